@@ -28,14 +28,16 @@ def strict_array_length(text: Column) -> Column:
     follows the first value. The text is parsed inside a wrapper that ends with a mark instead: the
     parser only gets to the mark if the text is exactly one value.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{_END_MARK}":true}}'))
-    # Casting the elements to boolean counts them without copying their content.
-    parsed = F.try_parse_json(wrapped).try_cast(
-        f"struct<value: array<boolean>, `{_END_MARK}`: boolean>"
-    )
-    # The one-element array binds the parsed document to a variable, so it is parsed only once.
-    lengths = F.transform(F.array(parsed), lambda p: F.when(p[_END_MARK], F.array_size(p["value"])))
-    return lengths[0]
+
+    def length(wrapper: Column) -> Column:
+        # Casting the elements to boolean counts them without copying their content.
+        elements = F.try_variant_get(wrapper, "$[0]", "array<boolean>")
+        is_whole = F.try_variant_get(wrapper, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.array_size(elements))
+
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    # The one-element array binds the parsed text to a variable, so it is parsed only once.
+    return F.transform(F.array(parsed), length)[0]
 
 
 def quote_numbers(text: Column, keys: Iterable[str]) -> Column:

@@ -30,8 +30,7 @@ def train_segments(order_records: DataFrame, segments: int = 5, restarts: int =
     totals = buyer_totals(order_records).withColumn("spend", F.col("spend").cast("double"))
     buyers = materialize(totals)
     if buyers.isEmpty():
-        unsegmented = buyers.withColumn("segment", F.lit(0))
-        return Trained(unsegmented, unsegmented.groupBy("segment").agg(F.count("*").alias("size")))
+        return _single_segment(buyers)
 
     logs = ", ".join(f"log1p(greatest({name}, 0)) AS log_{name}" for name in SEGMENT_MEASURES)
     scaling = Pipeline(
@@ -41,6 +40,9 @@ def train_segments(order_records: DataFrame, segments: int = 5, restarts: int =
             StandardScaler(inputCol="logs", outputCol="features", withMean=True),
         ]
     ).fit(buyers)
+    if not any(scaling.stages[-1].std):
+        return _single_segment(buyers)
+
     points = scaling.transform(buyers)
     starts = [KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01) for seed in range(restarts)]
     clusterings = run_together(buyers.sparkSession, *(partial(start.fit, points) for start in starts))
@@ -96,6 +98,12 @@ def area_under_roc(rows: DataFrame, score: str, outcome: str) -> DataFrame:
     return ranked.agg(F.try_divide(wins, F.sum(positives) * F.sum(negatives)).alias("area_under_roc"))
 
 
+def _single_segment(buyers: DataFrame) -> Trained:
+    """The outcome when there are no two different buyers to tell apart."""
+    segmented = buyers.withColumn("segment", F.lit(0))
+    return Trained(segmented, segmented.groupBy("segment").agg(F.count("*").alias("size")))
+
+
 def _buyers_as_of(history: DataFrame, cutoff_age: int) -> DataFrame:
     """Each buyer's record up to the cutoff day, and whether they ``returned`` after it."""
     days_before = F.when(F.col("age") >= cutoff_age, F.col("age") - cutoff_age)

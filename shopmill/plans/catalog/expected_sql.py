@@ -13,11 +13,11 @@ def number(text: str) -> str:
 def timestamp(text: str) -> str:
     """SQL that reads ``text`` as a UTC timestamp, null if it is unreadable."""
     pattern = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?( UTC|Z|[+-]\d\d:\d\d)?)?"
-    return rf"""CASE WHEN regexp_full_match(trim({text}, ' '), '{pattern}') THEN
-        try_cast(regexp_replace({text}, '( UTC|Z|[+-]\d\d:\d\d) *$', '') AS TIMESTAMP)
-        - coalesce(try_cast(regexp_extract({text}, '(?:\+|(-))(\d\d:\d\d) *$', 1)
-            || regexp_extract({text}, '[+-](\d\d:\d\d) *$', 1) || ':00' AS INTERVAL), INTERVAL 0 DAY)
-        END"""
+    text = f"trim({text}, ' ')"
+    offset = rf"replace(regexp_extract({text}, '[+-]\d\d:\d\d$'), '+', '')"
+    return rf"""CASE WHEN regexp_full_match({text}, '{pattern}') THEN
+        try_cast(regexp_replace({text}, '( UTC|Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
+        - (coalesce(nullif({offset}, ''), '00:00') || ':00')::INTERVAL END"""
 
 
 def cleaned(relation: str) -> str:

@@ -37,12 +37,12 @@ def customer_rfm(order_records: DataFrame) -> DataFrame:
     values = buyers.unpivot([], [merit.alias(n) for n, merit in merits.items()], "score", "merit")
     histogram = values.groupBy("score", "merit").count()
     ranked = ordered_window(histogram, ["score"], ["merit"], {"worse": total_before(F.col("count"))})
-    level = F.expr(f"{SCORE_LEVELS} * worse DIV {max(buyers.count(), 1)}")
+    level = F.expr(f"int(1 + {SCORE_LEVELS} * worse DIV {max(buyers.count(), 1)}) AS level")
     starts = ranked.groupBy("score", level).agg(F.min("merit").alias("merit")).collect()
 
     def score(name: str) -> Column:
-        reached = [merits[name] >= start.merit for start in starts if start.score == name]
-        return sum((step.cast("int") for step in reached), F.lit(0)).alias(name)
+        reached = [F.when(merits[name] >= s.merit, s.level) for s in starts if s.score == name]
+        return F.array_max(F.array(F.lit(1), *reached)).alias(name)
 
     spend = F.col("spend").cast("double")
     return buyers.select("customer_id", "recency_days", "orders", spend, *map(score, merits))

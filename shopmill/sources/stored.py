@@ -132,6 +132,10 @@ class StoredTable:
         """Rewrite the table as one plain Parquet folder, which any tool can read."""
         self.replace(self.read())
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the streaming batch has been written already."""
+        return self._load().has_batch(batch_id)
+
     def live_folders(self) -> list[str]:
         """The Parquet folders that the current version consists of."""
         manifest = self._load()

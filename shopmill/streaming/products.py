@@ -13,7 +13,7 @@ from shopmill.plans.catalog.cleaning import clean_products
 from shopmill.plans.catalog.merging import newest_versions
 from shopmill.sources.stored import StoredTable
 from shopmill.sources.workspace import materialize
-from shopmill.streaming.runner import start_batches
+from shopmill.streaming.runner import start_batches, start_upserts
 
 
 def start_catalog_upsert(
@@ -25,11 +25,7 @@ def start_catalog_upsert(
     and never reads the table.
     """
     products = StoredTable(updates.sparkSession, f"{output_dir}/newest_products")
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        products.upsert(changed, ["id"], batch_id=batch_id)
-
-    return start_batches(newest_versions(updates), write_batch, products.path, interval)
+    return start_upserts(newest_versions(updates), products, ["id"], interval)
 
 
 def start_cleaning_monitor(
@@ -51,11 +47,7 @@ def start_cleaning_monitor(
         .groupBy("day")
         .agg(F.count("*").alias("updates"), *(F.count_if(name).alias(name) for name in repairs))
     )
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        counts.upsert(changed, ["day"], batch_id=batch_id)
-
-    return start_batches(daily, write_batch, counts.path, interval)
+    return start_upserts(daily, counts, ["day"], interval)
 
 
 def start_stockout_alerts(

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopmill.concurrency import run_together
 from shopmill.sources.arrivals import split_by_arrival
+from shopmill.sources.stored import StoredTable
 from shopmill.sources.tables import SCHEMAS, read_tables
 
 
@@ -44,6 +45,21 @@ def start_batches(
     )
 
 
+def start_upserts(
+    aggregate: DataFrame, table: StoredTable, key: Sequence[str], interval: str | None
+) -> StreamingQuery:
+    """Mirror a streaming aggregate in ``table`` by upserting the rows that each batch changes."""
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # Spark only saves a batch's state if the batch is computed, so a replay must be too.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, key, batch_id=batch_id)
+
+    return start_batches(aggregate, write_batch, table.path, interval)
+
+
 def backfill(
     spark: SparkSession,
     start_job: Callable[..., StreamingQuery],
