@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shopmill.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_data import OddTables
+from tests.support import AS_IF_LARGE, settings, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +33,29 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> dict[str, list[dict]]:
+    return OddTables(seed=1).build()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, odd_tables, tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_large(spark) -> Iterator[None]:
+    with settings(spark, AS_IF_LARGE):
+        yield
