@@ -1,6 +1,7 @@
 """Strict tests and small rewrites of JSON text."""
 
-from collections.abc import Iterable
+import json
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ EMPTY_VALUE_PATTERN = (
 )
 
 _END_MARK = "end of document"
+_STRICT_PARSING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_empty_value(text: Column) -> Column:
@@ -26,30 +28,36 @@ def strict_array_length(text: Column) -> Column:
 
     ``json_array_length`` accepts single quotes, and all of Spark's JSON parsers ignore whatever
     follows the first value. The text is parsed inside a wrapper that ends with a mark instead: the
-    parser only gets to the mark if the text is exactly one value.
+    mark comes second only if the text is exactly one value.
     """
+    wrapped = F.concat(F.lit("["), text, F.lit(f',[{{"{_END_MARK}":true}}]]'))
+    # This type skips the elements' content. The faster parser gives up on elements that are not
+    # objects, and leaves those texts to the variant parser.
+    outline = f"array<array<struct<`{_END_MARK}`: boolean>>>"
+    parsed = F.coalesce(
+        F.from_json(wrapped, outline, _STRICT_PARSING), F.try_parse_json(wrapped).try_cast(outline)
+    )
 
     def length(wrapper: Column) -> Column:
-        # Casting the elements to boolean counts them without copying their content.
-        elements = F.try_variant_get(wrapper, "$[0]", "array<boolean>")
-        is_whole = F.try_variant_get(wrapper, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.array_size(elements))
+        is_whole = F.get(F.get(wrapper, 1), 0)[_END_MARK]
+        return F.when(is_whole, F.array_size(F.get(wrapper, 0)))
 
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     # The one-element array binds the parsed text to a variable, so it is parsed only once.
     return F.transform(F.array(parsed), length)[0]
 
 
-def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
-    """Turn the numbers held by the given keys into JSON strings, so ``12.90`` stays ``12.90``."""
-    spellings = "|".join("".join(map(_character_pattern, key)) for key in sorted(keys))
-    if not spellings:
-        return text
-    pattern = rf'("(?:{spellings})"(?<!\\"){_SPACE}:{_SPACE})(-?\d[\d.eE+-]*+)'
-    return F.regexp_replace(text, pattern, '$1"$2"')
+def quote_numbers(text: Column, key: str) -> Column:
+    """Turn the numbers that ``key`` holds into JSON strings, so that ``12.90`` stays ``12.90``."""
+    characters = [rf"\x{{{ord(character):x}}}" for character in key]
+    escapes = [rf"\\u(?i:{ord(character):04x})" for character in key]
 
+    def quote(spelling: str) -> Column:
+        pattern = rf'"{spelling}"{_SPACE}:{_SPACE}(-?\d[\d.eE+-]*+)'
+        return F.regexp_replace(text, pattern, re.sub(r"[\\$]", r"\\\g<0>", json.dumps(key)) + ':"$1"')
 
-def _character_pattern(character: str) -> str:
-    """Matches one character of a key, written as itself or as a JSON escape."""
-    code = ord(character)
-    return rf"(?:\x{{{code:x}}}|\\u(?i:{code:04x}))"
+    # Searching for a fixed spelling is several times faster, and keys are hardly ever escaped.
+    any_spelling = "".join(f"(?:{c}|{e})" for c, e in zip(characters, escapes, strict=True))
+    codes = "|".join(f"{ord(character):04x}" for character in key)
+    return F.when(text.rlike(rf"\\u(?i:{codes})"), quote(any_spelling)).otherwise(
+        quote("".join(characters))
+    )

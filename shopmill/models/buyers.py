@@ -27,8 +27,7 @@ def train_segments(order_records: DataFrame, segments: int = 5, restarts: int =
     K-means can settle on a poor clustering, so the best of several seeded starts is kept. The report
     gives each segment's size and its centre, both standardised and as plain means.
     """
-    totals = buyer_totals(order_records).withColumn("spend", F.col("spend").cast("double"))
-    buyers = materialize(totals)
+    buyers = buyer_totals(order_records).withColumn("spend", F.col("spend").cast("double"))
     if buyers.isEmpty():
         return _single_segment(buyers)
 
@@ -65,8 +64,8 @@ def train_return_model(order_records: DataFrame) -> Trained:
     The model learns from the same question asked another 90 days earlier, whose answer is known by
     then. The last 90 days only give ``returned`` and the report's area under the ROC curve.
     """
-    known_sales = with_age(sales(order_records)).dropna(subset="customer_id")
-    history = materialize(known_sales.select("customer_id", "age"))
+    sale_days = materialize(sales(order_records).select("customer_id", "day"))
+    history = with_age(sale_days).dropna(subset="customer_id")
     past = history.where(F.col("age") >= RETURN_DAYS)
     examples = _buyers_as_of(past, 2 * RETURN_DAYS).drop("customer_id", "past_orders")
     inputs = [name for name in examples.columns if name != "returned"]

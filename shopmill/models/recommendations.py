@@ -1,13 +1,16 @@
 """Recommending products from communities of buyers with similar taste.
 
-The model is a mixture of multinomials, fitted by hard expectation-maximisation: buyers start in
-random communities and move, pass by pass, to the one whose other members best explain their
-purchases. A buyer is then offered the community's favourites that they do not own yet.
+Communities are found by label propagation on the graph of purchases. A buyer starts in the community
+of their best-known niche product. In each pass a product then joins the community that buys it most,
+and a buyer the community that most of their products joined. Finally each buyer is offered the
+community's favourites that they do not own yet.
 
 Buyers are never compared with buyers nor products with products, and no buyer is scored against the
 whole catalogue, so the work grows in step with the number of purchases.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +22,15 @@ from shopmill.sources.stored import parquet_snapshot
 from shopmill.sources.workspace import materialize
 
 HELD_OUT_DAYS = 90
-MAX_COMMUNITIES = 128
-MIN_COMMUNITY_BUYERS = 25
 
+# A purchase is a vote of this weight. Whole numbers add up alike in any order, so a fit repeats.
+FULL_VOTE = 1000
 # An account with more products than this, such as a shop's counter, has its votes scaled down.
 FULL_VOTE_PRODUCTS = 20
+# Counted as undecided votes on every product, so that a rarely bought one says little.
+PRIOR_VOTES = 3 * FULL_VOTE
 
 _PAIR = ["customer_id", "product_id"]
-_EVERYONE = -1
 _POSITIONS_PER_TASK = 1024
 
 
@@ -44,57 +48,59 @@ def recommend_products(
     return Trained(stored, hits.agg(F.count("*").alias("hits")))
 
 
-def recommend(owned: DataFrame, count: int = 10, passes: int = 4) -> DataFrame:
-    """The ``count`` best products that each customer lacks, given distinct pairs of both ids.
+def recommend(owned: DataFrame, count: int = 10, passes: int = 2) -> DataFrame:
+    """The ``count`` best products that each customer lacks, given stored, distinct pairs of ids.
 
     ``score`` is the product's votes in the buyer's community plus those in an average community.
     """
     buyers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
-    communities = max(1, min(MAX_COMMUNITIES, buyers.count() // MIN_COMMUNITY_BUYERS))
-    members = buyers.withColumn("community", F.pmod(F.hash("customer_id"), F.lit(communities)))
-    for _ in range(passes if communities > 1 else 0):
-        members = materialize(_regroup(owned, members, communities))
+    members = _first_communities(owned, buyers)
+    for _ in range(passes):
+        members = _regroup(materialize(_ballots(owned, members)))
+    members = materialize(members)
 
-    votes = materialize(_tally(_ballots(owned, members), communities))
-    offers = _candidates(members, votes, count).join(owned, _PAIR, "left_anti")
+    offers = _candidates(members, materialize(_tally(_ballots(owned, members))), count)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = offers.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= count).select("customer_id", "rank", "product_id", "score")
+    return (
+        offers.join(owned, _PAIR, "left_anti")
+        .select("customer_id", F.row_number().over(best_first).alias("rank"), "product_id", "score")
+        .where(F.col("rank") <= count)
+    )
+
+
+def _first_communities(owned: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Name each buyer's community after their most bought product that is not a shop-wide hit."""
+    popularity = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    is_niche = F.col("buyers") <= math.sqrt(buyers.count())
+    fit = F.struct(F.when(is_niche, F.col("buyers")).otherwise(-F.col("buyers")), "product_id")
+    anchors = lookup_join(owned, popularity, ["product_id"]).groupBy("customer_id")
+    return anchors.agg(F.max_by("product_id", fit).alias("community")).join(buyers, "customer_id")
 
 
 def _ballots(owned: DataFrame, members: DataFrame) -> DataFrame:
     """Each purchase with its buyer's community and the ``weight`` of its vote."""
-    # Whole-number weights add up to the same in any order, which makes the fit repeatable.
-    weight = F.ceil(1000 * F.least(F.lit(1.0), FULL_VOTE_PRODUCTS / F.col("products")))
+    weight = F.ceil(FULL_VOTE * F.least(F.lit(1.0), FULL_VOTE_PRODUCTS / F.col("products")))
     return lookup_join(owned, members, ["customer_id"]).withColumn("weight", weight)
 
 
-def _tally(ballots: DataFrame, communities: int) -> DataFrame:
-    """Each product's ``votes`` per community, and the ``usual_votes`` it gets in an average one."""
-    votes = ballots.groupBy("product_id", "community").agg(F.sum("weight").alias("votes"))
-    all_votes = F.sum("votes").over(Window.partitionBy("product_id"))
-    return votes.withColumn("usual_votes", all_votes / communities)
+def _tally(ballots: DataFrame) -> DataFrame:
+    return ballots.groupBy("product_id", "community").agg(F.sum("weight").alias("votes"))
 
 
-def _regroup(owned: DataFrame, members: DataFrame, communities: int) -> DataFrame:
-    """Move each buyer to the community under which their purchases are likeliest."""
-    ballots = _ballots(owned, members)
-    votes = materialize(_tally(ballots, communities))
-    sizes = votes.groupBy("community").agg(F.sum("votes").alias("size"))
-    usual_size = votes.select(F.sum("votes") / communities).scalar()
-
-    own_vote = F.when(F.col("community") == F.col("home"), F.col("weight")).otherwise(0)
-    support = F.log1p((F.col("votes") - own_vote) / F.col("usual_votes"))
-    mover = ballots.withColumnRenamed("community", "home")
+def _regroup(ballots: DataFrame) -> DataFrame:
+    """Move each buyer to the community that other buyers' votes tie their products to."""
+    leaders = _tally(ballots).groupBy("product_id").agg(
+        F.max(F.struct("votes", "community")).alias("leader"), F.sum("votes").alias("all_votes")
+    )
+    own_vote = F.when(F.col("community") == F.col("leader.community"), F.col("weight")).otherwise(0)
+    share = (F.col("leader.votes") - own_vote) / (F.col("all_votes") + PRIOR_VOTES)
     options = (
-        lookup_join(mover, votes, ["product_id"], probe=owned)
-        .groupBy("customer_id", "products", "community")
-        .agg(F.sum(support.cast("float")).alias("support"))
-        .join(F.broadcast(sizes), "community")
+        lookup_join(ballots, leaders, ["product_id"])
+        .groupBy("customer_id", "products", "leader.community")
+        .agg(F.sum(F.floor(FULL_VOTE * share)).alias("support"))
     )
-    likelihood = F.col("support") - F.col("products") * F.log1p(F.col("size") / usual_size)
     return options.groupBy("customer_id", "products").agg(
-        F.max_by("community", F.struct(likelihood, "community")).alias("community")
+        F.max(F.struct("support", "community"))["community"].alias("community")
     )
 
 
@@ -102,25 +108,32 @@ def _candidates(members: DataFrame, votes: DataFrame, count: int) -> DataFrame:
     """Scored products that are sure to include each buyer's ``count`` best unowned ones.
 
     A buyer who owns n products finds them among the first n + ``count`` of the community's chart or,
-    for products that the community never bought, of everyone's chart.
+    for products that the community never bought, of the chart of all buyers.
     """
-    own_charts = votes.select("community", "product_id", F.expr("votes + usual_votes").alias("points"))
-    overall = votes.select(F.lit(_EVERYONE), "product_id", "usual_votes").distinct()
-    entries = own_charts.union(overall).withColumn("descending", -F.col("points"))
+    own_chart = F.struct(F.lit(False).alias("overall"), "community")
+    overall_chart = F.struct(F.lit(True).alias("overall"), F.lit(0).cast("bigint").alias("community"))
+
+    communities = max(members.select("community").distinct().count(), 1)
+    usual = votes.groupBy("product_id").agg((F.sum("votes") / communities).alias("usual_votes"))
+    entries = (
+        lookup_join(votes, usual, ["product_id"])
+        .select(own_chart.alias("chart"), "product_id", F.expr("votes + usual_votes AS points"))
+        .union(usual.select(overall_chart, "product_id", "usual_votes"))
+        .withColumn("descending", -F.col("points"))
+    )
     charts = ordered_window(
-        entries, ["community"], ["descending", "product_id"], {"position": rows_before()}
+        entries, ["chart"], ["descending", "product_id"], {"position": rows_before()}
     )
 
     # The positions are counted out in two steps, so that a large account spreads over many tasks.
-    last = F.col("products") + count - 1
-    starts = members.select(
-        "customer_id",
-        last.alias("last"),
-        F.explode(F.array("community", F.lit(_EVERYONE))).alias("community"),
-    ).withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(_POSITIONS_PER_TASK))))
+    starts = members.withColumn("last", F.col("products") + count - 1).withColumn(
+        "start", F.explode(F.sequence(F.lit(0), "last", F.lit(_POSITIONS_PER_TASK)))
+    )
     positions = F.sequence("start", F.least("last", F.col("start") + _POSITIONS_PER_TASK - 1))
-    wanted = starts.repartition("customer_id", "start").select(
-        "customer_id", "community", F.explode(positions).alias("position")
+    wanted = (
+        starts.repartition("customer_id", "start")
+        .withColumn("chart", F.explode(F.array(own_chart, overall_chart)))
+        .select("customer_id", "chart", F.explode(positions).alias("position"))
     )
-    found = lookup_join(wanted, charts, ["community", "position"])
-    return found.groupBy(*_PAIR).agg((F.max("points") / 1000).alias("score"))
+    found = lookup_join(wanted, charts, ["chart", "position"])
+    return found.groupBy(*_PAIR).agg((F.max("points") / FULL_VOTE).alias("score"))

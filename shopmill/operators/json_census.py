@@ -33,9 +33,9 @@ _INT64 = range(-(2**63), 2**63)
 def key_census(pages: DataFrame, by: Sequence[str] = (), enter_lists: bool = False) -> DataFrame:
     """Count the values of each ``kind`` at each path of ``keys``, per group of ``by``.
 
-    ``pages.body`` holds valid JSON arrays of records. Whole numbers that fit 64 bits are of kind
-    ``integer`` and other numbers of kind ``number``. With ``enter_lists``, the entries of a list
-    are counted too, under a null key.
+    ``pages.body`` holds valid JSON arrays, whose elements are at the empty path. Whole numbers that
+    fit 64 bits are of kind ``integer`` and other numbers of kind ``number``. With ``enter_lists``,
+    the entries of a list are counted too, under a null key.
     """
     by = list(by)
     tally_columns = StructType.fromDDL("keys array<string>, kind string, records bigint")
@@ -57,7 +57,7 @@ def path_kinds(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     kind = F.when(F.col("kind") == "integer", "number").otherwise(F.col("kind"))
     return (
         key_census(pages, by)
-        .where(F.col("kind") != "object")
+        .where((F.col("kind") != "object") & (F.array_size("keys") > 0))
         .groupBy(*by, F.array_join("keys", ".").alias("path"), kind.alias("kind"))
         .agg(F.sum("records").alias("records"))
     )
@@ -67,10 +67,8 @@ def _tally_batch(batch: pa.RecordBatch, by: list[str], enter_lists: bool) -> pa.
     first_row_of_group, counts = {}, Counter()
     for index, page in enumerate(batch.to_pylist()):
         group_row = first_row_of_group.setdefault(tuple(page[name] for name in by), index)
-        records = [record for record in json.loads(page["body"]) if type(record) is dict]
-        for keys, kind, count in _tally(records, (), enter_lists):
-            if keys:
-                counts[group_row, keys, kind] += count
+        for keys, kind, count in _tally(json.loads(page["body"]), (), enter_lists):
+            counts[group_row, keys, kind] += count
     group_rows = pa.array([row for row, _, _ in counts], pa.int64())
     return pa.record_batch(
         {

@@ -1,13 +1,14 @@
 """Turning pages of JSON records into a flat, typed table.
 
-A page is a row whose ``body`` is a valid JSON array. Its records are parsed once, in the JVM, into
-Spark's variant type, and each column is then picked out by its key path.
+A page is a row whose ``body`` is a valid JSON array. Records that all fit one struct type are parsed
+straight into it. Otherwise they go through Spark's variant type, which is slower but takes anything.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,32 +48,44 @@ class RecordField:
         return ".".join(self.keys)
 
 
-def declared_fields(types: Mapping[str, str]) -> list[RecordField]:
-    """Fields for known dotted paths, such as ``{"product.id": "bigint"}``."""
-    return [RecordField(tuple(p.split(".")), DataType.fromDDL(ddl)) for p, ddl in types.items()]
+@dataclass(frozen=True)
+class RecordLayout:
+    """The fields of the flat table, and the struct type that all records fit, if there is one."""
+
+    fields: list[RecordField]
+    struct: StructType | None = None
+
+
+def declared_layout(types: Mapping[str, str]) -> RecordLayout:
+    """The layout for known dotted paths, such as ``{"product.id": "bigint"}``."""
+    return RecordLayout(
+        [RecordField(tuple(path.split(".")), DataType.fromDDL(ddl)) for path, ddl in types.items()]
+    )
 
 
-def derive_fields(pages: DataFrame, text_paths: Collection[str] = ()) -> list[RecordField]:
-    """A field for every key path that holds a value in any record, however rare.
+def derive_layout(pages: DataFrame, text_paths: Collection[str] = ()) -> RecordLayout:
+    """A layout with a field for every key path that holds a value in any record, however rare.
 
     Objects are expanded; lists stay whole, with typed entries. A path with mixed kinds is text,
     and so is every path in ``text_paths``, whatever this batch of records happens to hold.
     """
     census = key_census(pages, enter_lists=True).where(F.col("kind") != "null")
-    paths = census.groupBy("keys").agg(F.collect_set("kind")).limit(MAX_PATHS + 1).collect()
-    if len(paths) > MAX_PATHS:
+    findings = census.select("keys", "kind").limit(MAX_PATHS + 1).collect()
+    if len(findings) > MAX_PATHS:
         raise ValueError(f"the records have more than {MAX_PATHS} distinct key paths")
 
     root = _Shape()
-    for keys, kinds in paths:
-        shape = root
-        for key in keys:
-            shape = shape.children[key]
-        shape.kinds = frozenset(kinds)
-    return [
-        RecordField(found.keys, StringType(), found.kinds) if found.path in text_paths else found
-        for found in root.fields(())
-    ]
+    for keys, kind in findings:
+        shape = reduce(lambda parent, key: parent.children[key], keys, root)
+        shape.kinds |= {kind}
+        if None not in keys and ".".join(keys) in text_paths:
+            shape.kinds |= {"string"}
+
+    fields = [found for key, child in root.members() for found in child.fields((key,))]
+    # Quoting numbers goes by key, so it would also reach a numeric field with the same key.
+    quoted = _keys_to_quote(fields)
+    is_regular = root.kinds == {"object"} and fields and root.is_regular(quoted)
+    return RecordLayout(fields, root.data_type(root.kinds) if is_regular else None)
 
 
 def explode_records(pages: DataFrame) -> DataFrame:
@@ -83,23 +96,26 @@ def explode_records(pages: DataFrame) -> DataFrame:
     return exploded.select(*others, "pos", F.col("value").alias("record"))
 
 
-def parse_records(pages: DataFrame, fields: Iterable[RecordField] | None = None) -> DataFrame:
+def parse_records(pages: DataFrame, layout: RecordLayout | None = None) -> DataFrame:
     """One row per record: the page's other columns, ``pos`` and a dotted column per field.
 
-    Without ``fields`` they are derived from all records, which takes an extra pass. An absent key
+    Without a ``layout`` it is derived from all records, which takes an extra pass. An absent key
     gives null. A number in a derived text column keeps its spelling. Spark ignores case in column
-    names, so a path that would clash with an earlier column gets a trailing underscore.
+    names, so a path that would clash with another column gets a trailing underscore.
     """
-    fields = derive_fields(pages) if fields is None else list(fields)
-    spelled_out = {
-        found.keys[-1]
-        for found in fields
-        if found.data_type == StringType() and found.kinds & _NUMBER_KINDS
-    }
-    records = explode_records(pages.withColumn("body", quote_numbers(F.col("body"), spelled_out)))
-    page_columns = [name for name in records.columns if name != "record"]
-    names = _column_names(fields, page_columns)
-    return records.select(*page_columns, *(_extract(found).alias(names[found]) for found in fields))
+    layout = layout or derive_layout(pages)
+    for key in sorted(_keys_to_quote(layout.fields)):
+        pages = pages.withColumn("body", quote_numbers(F.col("body"), key))
+
+    if layout.struct is None:
+        records, extract = explode_records(pages), _from_variant
+    else:
+        elements = F.posexplode(F.from_json("body", ArrayType(layout.struct)))
+        records, extract = pages.select("*", elements.alias("pos", "record")), _from_struct
+
+    kept = [name for name in records.columns if name not in ("body", "record")]
+    names = _column_names(layout.fields, kept)
+    return records.select(*kept, *(extract(found).alias(names[found]) for found in layout.fields))
 
 
 @dataclass
@@ -118,6 +134,17 @@ class _Shape:
         for key, child in self.members():
             yield from child.fields((*keys, key))
 
+    def is_regular(self, quoted_keys: set[str]) -> bool:
+        """Whether ``from_json`` reads everything below this shape without losing a value."""
+        if "object" in self.kinds and self.members():
+            if not isinstance(self.data_type(self.kinds), StructType):
+                return False
+        return all(
+            child.is_regular(quoted_keys)
+            and not (key in quoted_keys and child.kinds <= _NUMBER_KINDS)
+            for key, child in self.children.items()
+        )
+
     def data_type(self, kinds: frozenset[str]) -> DataType:
         """The narrowest type for values of these kinds. JSON text holds what no other type can."""
         if kinds == {"boolean"}:
@@ -147,7 +174,16 @@ def _column_names(fields: list[RecordField], reserved: list[str]) -> dict[Record
     return names
 
 
-def _extract(found: RecordField) -> Column:
+def _keys_to_quote(fields: list[RecordField]) -> set[str]:
+    """The last keys of the text fields that hold numbers."""
+    return {f.keys[-1] for f in fields if f.data_type == StringType() and f.kinds & _NUMBER_KINDS}
+
+
+def _from_struct(found: RecordField) -> Column:
+    return reduce(lambda value, key: value[key], found.keys, F.col("record"))
+
+
+def _from_variant(found: RecordField) -> Column:
     as_object = "map<string, variant>"
     value = F.col("record")
     if all(_PLAIN_KEY.fullmatch(key) for key in found.keys):

@@ -1,0 +1,67 @@
+"""Cutting pages into the text of their records, exactly as it was sent.
+
+Spark can only parse an element and write it out again, which respells numbers and takes twice as
+long as finding where the element ends. This small step therefore runs in Python, on Arrow batches.
+"""
+
+import json
+import re
+import sys
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+# Tasks carry this module's code with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BEFORE_ELEMENT = re.compile(r"\s*+[\[,]\s*+(?!\])")
+
+
+def split_records(pages: DataFrame, envelopes: Sequence[str]) -> DataFrame:
+    """One row per element of ``body``, a valid JSON array, beside the page's other columns.
+
+    ``pos`` counts from 0 and ``record`` is the element's text. ``record_id`` is the ``id`` inside
+    the first of the element's ``envelopes`` that has one.
+    """
+    others = pages.drop("body").schema
+    added = StructType.fromDDL("pos int, record_id bigint, record string")
+
+    def split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (page_row, pos, _record_id(element, envelopes), text)
+                for page_row, body in enumerate(batch["body"].to_pylist())
+                for pos, (element, text) in enumerate(_elements(body))
+            ]
+            if rows:
+                page_rows, positions, ids, texts = zip(*rows, strict=True)
+                yield (
+                    batch.drop_columns("body")
+                    .take(pa.array(page_rows))
+                    .append_column("pos", pa.array(positions, pa.int32()))
+                    .append_column("record_id", pa.array(ids, pa.int64()))
+                    .append_column("record", pa.array(texts, pa.string()))
+                )
+
+    return pages.mapInArrow(split_batches, StructType([*others, *added]))
+
+
+def _elements(body: str) -> Iterator[tuple[object, str]]:
+    decoder, end = json.JSONDecoder(), 0
+    while gap := _BEFORE_ELEMENT.match(body, end):
+        element, end = decoder.raw_decode(body, gap.end())
+        yield element, body[gap.end() : end]
+
+
+def _record_id(element: object, envelopes: Sequence[str]) -> int | None:
+    for envelope in envelopes:
+        try:
+            record_id = int(element[envelope]["id"])
+        except (KeyError, TypeError, ValueError, OverflowError):
+            continue
+        if -(2**63) <= record_id < 2**63:
+            return record_id
+    return None

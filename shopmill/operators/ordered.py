@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopmill.functions.columns import named
-from shopmill.operators.skew import hot_keys
 from shopmill.sources.workspace import materialize
 
 
@@ -67,17 +66,17 @@ def ordered_window(
     keys: Sequence[str],
     order: Sequence[str],
     outputs: Mapping[str, Running],
-    probe: DataFrame | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """Add ``outputs``, computed over each group of ``keys`` in ascending ``order``.
 
     Without keys the whole table is one group. ``order`` should be unique within a group, since
     equal rows cannot be told apart or split.
 
-    ``probe`` is an optional, cheap table in which the keys are distributed alike. If it shows that
-    no group is too large for a task, a plain window is used, which saves a shuffle.
+    A caller who knows that no group is too large for a task (see ``skew.has_hot_key``) can turn
+    ``split`` off and get a plain window, which saves a shuffle.
     """
-    if keys and probe is not None and not hot_keys(probe, keys):
+    if not split:
         window = Window.partitionBy(*keys).orderBy(*map(named, order))
         return rows.withColumns(
             {n: out.combine(out.over(out.value, window), F.lit(None)) for n, out in outputs.items()}
@@ -105,7 +104,7 @@ def as_of_join(
     key: str,
     time: str,
     event_id: str,
-    probe: DataFrame | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """Give each event the columns of its key's latest state at or before the event's time.
 
@@ -120,7 +119,7 @@ def as_of_join(
         allowMissingColumns=True,
     )
     in_force = {"_in_force": last_before(F.col("_state"))}
-    filled = ordered_window(timeline, [key], [time, "_is_event", event_id], in_force, probe)
+    filled = ordered_window(timeline, [key], [time, "_is_event", event_id], in_force, split)
     return filled.where("_is_event").select(*events.columns, "_in_force.*")
 
 

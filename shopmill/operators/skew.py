@@ -37,6 +37,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(frequent.select("key_hash", slices.alias("slices")).where("slices > 1").collect())
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key has more rows than one task should get."""
+    return bool(hot_keys(rows, keys))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

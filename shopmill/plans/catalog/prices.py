@@ -11,7 +11,7 @@ from shopmill.operators.ordered import (
     rows_before,
     total_before,
 )
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.skew import has_hot_key, lookup_join
 from shopmill.plans.catalog.cleaning import (
     clean_products,
     current_products,
@@ -57,28 +57,31 @@ def price_history(product_records: DataFrame, product_updates: DataFrame) -> Dat
     """
 
     def deliveries(records: DataFrame, number: str, is_update: bool) -> DataFrame:
+        precedence = F.struct(F.lit(is_update).alias("is_update"), F.col(number).alias("number"))
         return clean_products(records, keep=[number]).select(
             "id",
             F.col("updated_at").alias("valid_from"),
             real_price().alias("price"),
-            F.lit(is_update).alias("is_update"),
-            F.col(number).alias("delivery"),
+            precedence.alias("precedence"),
         )
 
     delivered = deliveries(product_records, "record_no", is_update=False).unionByName(
         deliveries(product_updates, "update_no", is_update=True)
     )
-    versions = latest_per_key(delivered.dropna(), ["id", "valid_from"], ["is_update", "delivery"])
-    versions = versions.select("id", "valid_from", "price")
+    # Unusable versions drop out inside the aggregate; a filter would have the text parsed twice.
+    is_usable = F.isnotnull("id") & F.isnotnull("valid_from") & F.isnotnull("price")
+    winner = F.max_by("price", F.when(is_usable, F.col("precedence"))).alias("price")
+    versions = delivered.groupBy("id", "valid_from").agg(winner).dropna(subset="price")
 
+    split = has_hot_key(delivered, ["id"])
     previous = {"previous_price": last_before(F.col("price"))}
-    compared = ordered_window(versions, ["id"], ["valid_from"], previous, probe=delivered)
+    compared = ordered_window(versions, ["id"], ["valid_from"], previous, split)
     changes = compared.where("price IS DISTINCT FROM previous_price").drop("previous_price")
 
     period = {"earlier": rows_before(), "valid_to": next_value(F.col("valid_from"))}
-    return ordered_window(changes, ["id"], ["valid_from"], period, probe=delivered).select(
-        "id", (F.col("earlier") + 1).cast("int").alias("version_no"), "price", "valid_from", "valid_to"
-    )
+    periods = ordered_window(changes, ["id"], ["valid_from"], period, split)
+    version_no = (F.col("earlier") + 1).cast("int").alias("version_no")
+    return periods.select("id", version_no, "price", "valid_from", "valid_to")
 
 
 def _priced_products(product_records: DataFrame) -> DataFrame:
@@ -89,7 +92,8 @@ def _priced_products(product_records: DataFrame) -> DataFrame:
 def _median_prices(products: DataFrame) -> DataFrame:
     """Each type's exact middle price, the lower one for an even count, from a price histogram."""
     histogram = products.groupBy("type", "price").count()
-    running = ordered_window(histogram, ["type"], ["price"], {"below": total_before(F.col("count"))})
+    below = {"below": total_before(F.col("count"))}
+    running = ordered_window(histogram, ["type"], ["price"], below, has_hot_key(products, ["type"]))
     sizes = products.groupBy("type").agg(F.count("*").alias("size"))
     lower_half = lookup_join(running, sizes, ["type"], probe=products).where("2 * below < size")
     return lower_half.groupBy("type").agg(F.max("price").alias("median_price"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmill.operators.json_records import declared_fields, parse_records
+from shopmill.operators.json_records import declared_layout, parse_records
 from shopmill.operators.latest import latest_per_key
 from shopmill.operators.reshape import conform
 from shopmill.operators.skew import lookup_join
@@ -56,7 +56,7 @@ def known_columns(snapshot: DataFrame, endpoint: str) -> DataFrame:
 def parse_known_columns(pages: DataFrame, endpoint: str) -> DataFrame:
     """The known columns straight from an endpoint's pages, without deriving a schema first."""
     types = _known_types(endpoint)
-    records = parse_records(pages.where(F.col("endpoint") == endpoint), declared_fields(types))
+    records = parse_records(pages.where(F.col("endpoint") == endpoint), declared_layout(types))
     return records.withColumnsRenamed(dict(zip(types, KNOWN_COLUMNS[endpoint], strict=True)))
 
 

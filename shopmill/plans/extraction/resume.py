@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmill.plans.extraction.scans import PAGE, accepted_pages, page_ledger, record_texts
+from shopmill.plans.extraction.scans import (
+    PAGE,
+    RESPONSE,
+    accepted_pages,
+    judge_responses,
+    place_pages,
+    record_texts,
+)
 from shopmill.sources.stored import StoredTable
 from shopmill.sources.workspace import materialize
 
@@ -19,7 +26,7 @@ def store_records(
     this start after so many instalments, for a job that has to fit into a time slot.
     """
     table = StoredTable(responses.sparkSession, f"{output_dir}/records")
-    pending, start_no = page_ledger(responses).where("accepted"), 1
+    pending, start_no = _saved_ledger(responses, output_dir).where("accepted"), 1
     if table.exists():
         done = table.read().where(F.col("pos") == 0)
         pending = materialize(pending.join(done, PAGE, "left_anti"))
@@ -47,6 +54,15 @@ def stored_page_report(records: DataFrame) -> DataFrame:
     )
 
 
+def _saved_ledger(responses: DataFrame, output_dir: str) -> DataFrame:
+    """The log's ledger. A restart reuses it, and so parses no body, unless the log has grown."""
+    saved = StoredTable(responses.sparkSession, f"{output_dir}/page_ledger")
+    last_attempts = responses.groupBy(*PAGE).agg(F.max("attempt").alias("attempt"))
+    if saved.exists() and last_attempts.join(saved.read(), RESPONSE, "left_anti").isEmpty():
+        return saved.read()
+    return saved.replace(place_pages(judge_responses(responses)))
+
+
 def _split_range(lowest: int, highest: int, parts: int) -> list[tuple[int, int]]:
     """At most ``parts`` inclusive ranges of equal width that cover ``lowest`` to ``highest``."""
     width = (highest - lowest) // parts + 1

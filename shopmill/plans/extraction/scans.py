@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.json_text import is_empty_value, strict_array_length
-from shopmill.operators.json_records import explode_records
+from shopmill.operators.json_split import split_records
 from shopmill.operators.latest import latest_per_key
 from shopmill.operators.ordered import ordered_window, total_before
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.skew import has_hot_key, lookup_join
 from shopmill.sources.workspace import materialize
 
 SCAN = ["shop_id", "run_no", "endpoint"]
@@ -63,7 +63,7 @@ def place_pages(judged: DataFrame) -> DataFrame:
     }
     reached = F.col("usable_before") + 1 == F.col("page")
     return (
-        ordered_window(pages, SCAN, ["page"], running, probe=judged)
+        ordered_window(pages, SCAN, ["page"], running, split=has_hot_key(judged, SCAN))
         .withColumns({"accepted": reached & usable, "is_stop": reached & ~usable})
         .drop("usable_before")
     )
@@ -130,9 +130,7 @@ def concat_pages(responses: DataFrame) -> DataFrame:
 
 def record_texts(pages: DataFrame) -> DataFrame:
     """One row per record of the pages, with its ``pos``, ``record_id`` and JSON ``record``."""
-    return explode_records(pages).withColumns(
-        {"record_id": record_id(), "record": F.to_json("record")}
-    )
+    return split_records(pages, list(ENVELOPES.values()))
 
 
 def record_id() -> Column:

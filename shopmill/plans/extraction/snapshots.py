@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopmill.concurrency import run_together
 from shopmill.functions.columns import named
-from shopmill.operators.json_records import derive_fields, parse_records
+from shopmill.operators.json_records import derive_layout, parse_records
 from shopmill.operators.skew import lookup_join
 from shopmill.plans.extraction.scans import (
     EMPTY,
@@ -171,7 +171,7 @@ def _write_snapshots(
 ) -> dict[str, DataFrame]:
     def write(endpoint: str) -> DataFrame:
         own = pages.where(F.col("endpoint") == endpoint).select("shop_id", "run_no", "page", "body")
-        records = parse_records(own, derive_fields(own, TEXT_PATHS))
+        records = parse_records(own, derive_layout(own, TEXT_PATHS))
         return parquet_snapshot(records, output_dir, f"{endpoint}_raw")
 
     written = run_together(pages.sparkSession, *(partial(write, name) for name in endpoints))

@@ -1,5 +1,6 @@
 """Checks that orders, their lines, customers and products agree with each other."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,20 @@ def orphan_references(
     product_records: DataFrame,
 ) -> DataFrame:
     """Ids that current orders or lines refer to but no stored record has, with their referrers."""
-    lines = distinct_lines(order_lines)
-    relations = {
-        "order_customer": (current_records(order_records), "customer_id", customer_records),
-        "line_order": (lines, "order_id", order_records),
-        "line_product": (lines, "product_id", product_records),
+    targets = {
+        "order_customer": customer_records,
+        "line_order": order_records,
+        "line_product": product_records,
     }
-    return reduce(DataFrame.unionByName, (_orphans(name, *of) for name, of in relations.items()))
+    known = reduce(DataFrame.union, (_ids(table, {name: "id"}) for name, table in targets.items()))
+    from_orders = _ids(current_records(order_records), {"order_customer": "customer_id"})
+    from_lines = _ids(
+        distinct_lines(order_lines), {"line_order": "order_id", "line_product": "product_id"}
+    )
+    # Both sides are reduced to one row per id first, so a frequent id cannot skew the join.
+    wanted = from_orders.union(from_lines).dropna().groupBy("relation", "id").count()
+    orphans = wanted.join(known.distinct(), ["relation", "id"], "left_anti")
+    return orphans.toDF("relation", "missing_id", "referrers")
 
 
 def order_total_mismatches(order_records: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -45,11 +53,7 @@ def order_total_mismatches(order_records: DataFrame, order_lines: DataFrame) ->
     )
 
 
-def _orphans(relation: str, referrers: DataFrame, column: str, target: DataFrame) -> DataFrame:
-    """Both sides are reduced to one row per id first, so a frequent id cannot skew the join."""
-    referenced = referrers.dropna(subset=column).groupBy(F.col(column).alias("id")).count()
-    return referenced.join(target.select("id").distinct(), "id", "left_anti").select(
-        F.lit(relation).alias("relation"),
-        F.col("id").alias("missing_id"),
-        F.col("count").alias("referrers"),
-    )
+def _ids(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """For each row and each relation in ``columns``, the ``relation`` and the ``id`` it holds."""
+    pairs = [F.struct(F.lit(r).alias("relation"), F.col(c).alias("id")) for r, c in columns.items()]
+    return rows.select(F.inline(F.array(*pairs)))

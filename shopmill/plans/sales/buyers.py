@@ -7,7 +7,7 @@ from shopmill.functions.times import month_of
 from shopmill.operators.components import connected_components
 from shopmill.operators.latest import current_records
 from shopmill.operators.ordered import ordered_window, total_before
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.skew import has_hot_key, lookup_join
 from shopmill.plans.sales.orders import sales, with_age
 from shopmill.sources.workspace import materialize
 
@@ -16,12 +16,13 @@ SCORE_LEVELS = 5
 
 def buyer_totals(order_records: DataFrame) -> DataFrame:
     """Per customer: days from their last sale to the latest of all, sales, and exact spend."""
-    known_buyers = with_age(sales(order_records)).dropna(subset="customer_id")
-    return known_buyers.groupBy("customer_id").agg(
-        F.min("age").alias("recency_days"),
-        F.count("*").alias("orders"),
-        F.sum("total").alias("spend"),
+    totals = materialize(
+        sales(order_records)
+        .groupBy("customer_id")
+        .agg(F.max("day").alias("day"), F.count("*").alias("orders"), F.sum("total").alias("spend"))
     )
+    known_buyers = with_age(totals).dropna(subset="customer_id")
+    return known_buyers.select("customer_id", F.col("age").alias("recency_days"), "orders", "spend")
 
 
 def customer_rfm(order_records: DataFrame) -> DataFrame:
@@ -31,12 +32,13 @@ def customer_rfm(order_records: DataFrame) -> DataFrame:
     starts. Those at most fifteen values are then compared in place, without joining on a value that
     a large part of the buyers may share.
     """
-    buyers = materialize(buyer_totals(order_records))
+    buyers = buyer_totals(order_records)
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("orders"), "m_score": F.col("spend")}
 
     values = buyers.unpivot([], [merit.alias(n) for n, merit in merits.items()], "score", "merit")
     histogram = values.groupBy("score", "merit").count()
-    ranked = ordered_window(histogram, ["score"], ["merit"], {"worse": total_before(F.col("count"))})
+    worse = {"worse": total_before(F.col("count"))}
+    ranked = ordered_window(histogram, ["score"], ["merit"], worse, has_hot_key(values, ["score"]))
     level = F.expr(f"int(1 + {SCORE_LEVELS} * worse DIV {max(buyers.count(), 1)}) AS level")
     starts = ranked.groupBy("score", level).agg(F.min("merit").alias("merit")).collect()
 

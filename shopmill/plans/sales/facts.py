@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.latest import current_records
 from shopmill.operators.ordered import as_of_join
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.skew import has_hot_key, lookup_join
 from shopmill.plans.catalog.cleaning import current_products
 from shopmill.plans.sales.orders import sale_lines, sales
 
@@ -54,12 +54,13 @@ def list_price_at_sale(
         F.col("valid_from").alias("sold_at"),
         F.col("price").alias("list_price"),
     )
+    product_ids = order_lines.select("product_id").union(list_prices.select("product_id"))
     priced = as_of_join(
         lines.select("line_id", "product_id", "sold_at", F.col("price").cast("double")),
         list_prices,
         key="product_id",
         time="sold_at",
         event_id="line_id",
-        probe=order_lines.select("product_id").union(list_prices.select("product_id")),
+        split=has_hot_key(product_ids, ["product_id"]),
     )
     return priced.withColumn("price_ratio", F.col("price") / F.col("list_price"))

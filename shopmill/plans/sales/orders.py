@@ -39,8 +39,8 @@ def sales(order_records: DataFrame) -> DataFrame:
 
 def with_age(all_sales: DataFrame) -> DataFrame:
     """Add ``age``: the calendar days from each sale to the latest one."""
-    latest_day = all_sales.select(F.max("day")).scalar()
-    return all_sales.withColumn("age", F.datediff(latest_day, "day"))
+    latest_day = all_sales.agg(F.max("day")).first()[0]
+    return all_sales.withColumn("age", F.datediff(F.lit(latest_day), "day"))
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:

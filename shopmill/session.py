@@ -15,6 +15,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Per-session class loaders make every streaming restart compile its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -58,15 +58,17 @@ def start_order_line_match(
     matches = StoredTable(spark, f"{output_dir}/line_matches")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = arrivals.append(batch.distinct(), batch_id)
+        new = arrivals.append(batch.distinct().withColumn("batch_id", F.lit(batch_id)), batch_id)
         first, last = (slot or 0 for slot in new.agg(F.min("slot"), F.max("slot")).first())
         nearby = arrivals.read().where(F.col("slot").between(first - 1, last + 1))
-        pairs = materialize(_pairs(new, nearby).union(_pairs(nearby, new)).distinct())
+        is_earlier = F.col("batch_id") < batch_id
+        pairs = materialize(_pairs(new, nearby).union(_pairs(nearby.where(is_earlier), new)))
 
         new_lines = new.dropna(subset="line_id").select("line_id", "order_id", "product_id")
         unmatched = new_lines.join(pairs, "line_id", "left_anti")
-        resolved = pairs.select("line_id", F.lit(None).cast("bigint").alias("record_no")).distinct()
-        rows = pairs.unionByName(unmatched, allowMissingColumns=True)
+        rows = pairs.drop("batch_id").distinct().unionByName(unmatched, allowMissingColumns=True)
+        no_record = F.lit(None).cast("bigint").alias("record_no")
+        resolved = pairs.where(is_earlier).select("line_id", no_record).distinct()
         matches.upsert(rows, ["line_id", "record_no"], resolved, batch_id)
 
     lines = order_lines.select("order_id", "received_at", "line_id", "product_id")
@@ -114,5 +116,5 @@ def _pairs(with_lines: DataFrame, with_records: DataFrame) -> DataFrame:
     return (
         lookup_join(lines, records, ["order_id", "slot"])
         .where(F.abs(line_time - record_time) <= F.make_dt_interval(secs=F.lit(MATCH_SECONDS)))
-        .select("line_id", "record_no", "order_id", "product_id", "status", gap)
+        .select("line_id", "record_no", "order_id", "product_id", "status", gap, "batch_id")
     )

@@ -8,7 +8,7 @@ from shopmill.functions.parsing import parse_number, parse_timestamp
 from shopmill.functions.times import day_of
 from shopmill.operators.latest import latest_per_key
 from shopmill.operators.ordered import last_before, next_value, ordered_window
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.skew import has_hot_key, lookup_join
 from shopmill.plans.catalog.cleaning import clean_products
 from shopmill.plans.catalog.merging import newest_versions
 from shopmill.sources.stored import StoredTable
@@ -87,15 +87,16 @@ def find_stockouts(readings: DataFrame) -> DataFrame:
     ``restocked_at`` is when it next had stock, null while the alert is open. Of the readings for one
     moment, the latest delivery counts.
     """
+    split = has_hot_key(readings, ["id"])
     versions = latest_per_key(readings, ["id", "updated_at"], ["update_no"])
     before = {"stock_before": last_before(F.col("stock"))}
-    compared = ordered_window(versions, ["id"], ["updated_at"], before, probe=readings)
+    compared = ordered_window(versions, ["id"], ["updated_at"], before, split)
 
     # Running out and restocking alternate, so the turn after a stockout is its restocking.
     turns = compared.where((F.col("stock") > 0) != (F.col("stock_before") > 0))
     after = {"restocked_at": next_value(F.col("updated_at"))}
     return (
-        ordered_window(turns, ["id"], ["updated_at"], after, probe=readings)
+        ordered_window(turns, ["id"], ["updated_at"], after, split)
         .where((F.col("stock") <= 0) & F.col("stock_notification"))
         .withColumnRenamed("updated_at", "out_at")
         .select("id", "out_at", "update_no", "stock_before", "restocked_at")

@@ -1,6 +1,7 @@
 """Judging JSON bodies, and deriving flat tables from their records."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shopmill.functions.json_text import is_empty_value, strict_array_length
 from shopmill.operators import json_records
 from shopmill.operators.json_census import path_kinds
-from shopmill.operators.json_records import declared_fields, derive_fields, parse_records
+from shopmill.operators.json_records import declared_layout, derive_layout, parse_records
 from shopmill.sources.workspace import materialize
 from tests.support import frame, physical_plan, rows_of
 
@@ -83,13 +84,24 @@ def test_numbers_in_text_columns_keep_their_spelling(spark):
     body = r"""[{"price": 12.90, "note": "\"price\": 1.50", "parts": [{"price": 2.50}]},
         {"pr\u0069ce" : -1E3}, {"price": 12345678901234567890.10}]"""
     pages = pages_of(spark, body)
-    assert parsed(pages, derive_fields(pages, text_paths=["price"])) == {
+    assert parsed(pages, derive_layout(pages, text_paths=["price"])) == {
         "note": ['"price": 1.50', None, None],
         "parts": [[{"price": 2.5}], None, None],
         "price": ["12.90", "-1E3", "12345678901234567890.10"],
     }
 
 
+def test_regular_records_read_alike_as_struct_and_as_variant(spark):
+    body = r"""[{"p": {"price": 1.50, "n": 1, "m": [1, "x"], "hollow": {}, "a b": [{"é": true}]}},
+        {"p": {"pr\u0069ce": "free", "n": 2.5, "m": null, "either": false}}, {"p": null}, null,
+        {"p": {"either": [2]}}]"""
+    pages = pages_of(spark, body)
+    layout = derive_layout(pages)
+    assert layout.struct is not None
+    assert parsed(pages, layout)["p.price"] == ["1.50", "free", None, None, None]
+    assert parsed(pages, layout) == parsed(pages, replace(layout, struct=None))
+
+
 def test_a_path_that_is_object_and_value_gets_both_columns(spark):
     pages = pages_of(spark, [{"address": {"city": "A"}}, {"address": "unknown"}])
     assert parsed(pages) == {"address": [None, "unknown"], "address.city": ["A", None]}
@@ -109,9 +121,9 @@ def test_awkward_keys_lose_no_values(spark):
     }
 
 
-def test_declared_fields_need_no_python(spark):
+def test_a_declared_layout_needs_no_python(spark):
     pages = pages_of(spark, [{"p": {"id": "12", "other": 1}}, {"p": {"id": "x"}}])
-    fields = declared_fields({"p.id": "bigint", "p.absent": "string"})
+    fields = declared_layout({"p.id": "bigint", "p.absent": "string"})
     assert parsed(pages, fields) == {"p.id": [12, None], "p.absent": [None, None]}
     assert "Arrow" not in physical_plan(parse_records(pages, fields))
 
@@ -119,7 +131,7 @@ def test_declared_fields_need_no_python(spark):
 def test_records_that_use_data_as_keys_are_refused(spark, monkeypatch):
     monkeypatch.setattr(json_records, "MAX_PATHS", 5)
     with pytest.raises(ValueError, match="more than 5 distinct key paths"):
-        derive_fields(pages_of(spark, [{f"sku{n}": 1} for n in range(6)]))
+        derive_layout(pages_of(spark, [{f"sku{n}": 1} for n in range(6)]))
 
 
 def test_path_kinds_count_records_and_do_not_enter_lists(spark):
