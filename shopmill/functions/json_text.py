@@ -1,12 +1,12 @@
 """Strict tests and small rewrites of JSON text."""
 
 import json
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"[ \t\r\n]*+"
+_NUMBER = r"-?\d[\d.eE+-]*+"
 
 # The JSON values that stand for "nothing": [], {}, null, "", false and zero.
 EMPTY_VALUE_PATTERN = (
@@ -48,16 +48,14 @@ def strict_array_length(text: Column) -> Column:
 
 def quote_numbers(text: Column, key: str) -> Column:
     """Turn the numbers that ``key`` holds into JSON strings, so that ``12.90`` stays ``12.90``."""
-    characters = [rf"\x{{{ord(character):x}}}" for character in key]
-    escapes = [rf"\\u(?i:{ord(character):04x})" for character in key]
+    codes = [f"{ord(character):04x}" for character in key]
+    plain_spelling = "".join(rf"\x{{{code}}}" for code in codes)
+    any_spelling = "".join(rf"(?:\x{{{code}}}|\\u(?i:{code}))" for code in codes)
+    replacement = json.dumps(key).replace("\\", "\\\\").replace("$", "\\$") + ':"$1"'
 
     def quote(spelling: str) -> Column:
-        pattern = rf'"{spelling}"{_SPACE}:{_SPACE}(-?\d[\d.eE+-]*+)'
-        return F.regexp_replace(text, pattern, re.sub(r"[\\$]", r"\\\g<0>", json.dumps(key)) + ':"$1"')
+        return F.regexp_replace(text, rf'"{spelling}"{_SPACE}:{_SPACE}({_NUMBER})', replacement)
 
     # Searching for a fixed spelling is several times faster, and keys are hardly ever escaped.
-    any_spelling = "".join(f"(?:{c}|{e})" for c, e in zip(characters, escapes, strict=True))
-    codes = "|".join(f"{ord(character):04x}" for character in key)
-    return F.when(text.rlike(rf"\\u(?i:{codes})"), quote(any_spelling)).otherwise(
-        quote("".join(characters))
-    )
+    may_be_escaped = text.rlike(rf"\\u(?i:{'|'.join(codes)})")
+    return F.when(may_be_escaped, quote(any_spelling)).otherwise(quote(plain_spelling))

@@ -1,5 +1,6 @@
 """Models of buyers: segments by behaviour, and the chance that a buyer comes back."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,7 +15,7 @@ from shopmill.concurrency import run_together
 from shopmill.models.results import Trained
 from shopmill.operators.ordered import ordered_window, total_before
 from shopmill.plans.sales.buyers import buyer_totals
-from shopmill.plans.sales.orders import sales, with_age
+from shopmill.plans.sales.orders import aged_sales
 from shopmill.sources.workspace import materialize
 
 SEGMENT_MEASURES = ("recency_days", "orders", "spend")
@@ -24,28 +25,21 @@ RETURN_DAYS = 90
 def train_segments(order_records: DataFrame, segments: int = 5, restarts: int = 3) -> Trained:
     """Cluster the buyers by the standardised logarithms of their recency, frequency and spend.
 
-    K-means can settle on a poor clustering, so the best of several seeded starts is kept. The report
-    gives each segment's size and its centre, both standardised and as plain means.
+    K-means can settle on a poor clustering, so the best of several seeded starts is kept. The
+    report gives each segment's size and its centre, both standardised and as plain means.
     """
     buyers = buyer_totals(order_records).withColumn("spend", F.col("spend").cast("double"))
     if buyers.isEmpty():
         return _single_segment(buyers)
 
-    logs = ", ".join(f"log1p(greatest({name}, 0)) AS log_{name}" for name in SEGMENT_MEASURES)
-    scaling = Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"log_{name}" for name in SEGMENT_MEASURES], outputCol="logs"),
-            StandardScaler(inputCol="logs", outputCol="features", withMean=True),
-        ]
-    ).fit(buyers)
+    scaling = _log_scaling(SEGMENT_MEASURES).fit(buyers)
     if not any(scaling.stages[-1].std):
         return _single_segment(buyers)
 
     points = scaling.transform(buyers)
-    starts = [KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01) for seed in range(restarts)]
-    clusterings = run_together(buyers.sparkSession, *(partial(start.fit, points) for start in starts))
-    best = min(clusterings, key=lambda clustering: clustering.summary.trainingCost)
+    k_means = partial(KMeans, k=segments, predictionCol="segment", tol=0.01)
+    fits = [partial(k_means(seed=seed).fit, points) for seed in range(restarts)]
+    best = min(run_together(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
 
     segmented = best.transform(points)
     point = vector_to_array(F.col("features"))
@@ -64,25 +58,13 @@ def train_return_model(order_records: DataFrame) -> Trained:
     The model learns from the same question asked another 90 days earlier, whose answer is known by
     then. The last 90 days only give ``returned`` and the report's area under the ROC curve.
     """
-    sale_days = materialize(sales(order_records).select("customer_id", "day"))
-    history = with_age(sale_days).dropna(subset="customer_id")
+    history = aged_sales(order_records).dropna(subset="customer_id")
     past = history.where(F.col("age") >= RETURN_DAYS)
-    examples = _buyers_as_of(past, 2 * RETURN_DAYS).drop("customer_id", "past_orders")
-    inputs = [name for name in examples.columns if name != "returned"]
-
-    # One neutral example of each outcome keeps the fit defined for a shop with little history.
-    neutral = history.sparkSession.range(0, 2, 1, 1).select((F.col("id") == 1).alias("returned"))
-    training = examples.unionByName(neutral, allowMissingColumns=True).fillna(0.0)
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=1e-3, tol=1e-3, predictionCol="probability"
-    )
-    model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), regression]).fit(
-        materialize(training.withColumn("label", F.col("returned").cast("double")))
-    )
+    model = _fit_returns(_buyers_as_of(past, 2 * RETURN_DAYS).drop("customer_id", "past_orders"))
 
     scored = model.transform(_buyers_as_of(history, RETURN_DAYS))
-    predictions = materialize(scored.select("customer_id", "past_orders", "returned", "probability"))
-    return Trained(predictions, area_under_roc(predictions, "probability", "returned"), model)
+    stored = materialize(scored.select("customer_id", "past_orders", "returned", "probability"))
+    return Trained(stored, area_under_roc(stored, "probability", "returned"), model)
 
 
 def area_under_roc(rows: DataFrame, score: str, outcome: str) -> DataFrame:
@@ -94,7 +76,20 @@ def area_under_roc(rows: DataFrame, score: str, outcome: str) -> DataFrame:
     )
     ranked = ordered_window(histogram, [], [score], {"negatives_below": total_before(negatives)})
     wins = F.sum(positives * (F.col("negatives_below") + negatives / 2))
-    return ranked.agg(F.try_divide(wins, F.sum(positives) * F.sum(negatives)).alias("area_under_roc"))
+    comparisons = F.sum(positives) * F.sum(negatives)
+    return ranked.agg(F.try_divide(wins, comparisons).alias("area_under_roc"))
+
+
+def _log_scaling(measures: Sequence[str]) -> Pipeline:
+    """Turns the measures into ``features``: logarithms with mean 0 and variance 1."""
+    logs = ", ".join(f"log1p(greatest({name}, 0)) AS log_{name}" for name in measures)
+    return Pipeline(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
+            VectorAssembler(inputCols=[f"log_{name}" for name in measures], outputCol="logs"),
+            StandardScaler(inputCol="logs", outputCol="features", withMean=True),
+        ]
+    )
 
 
 def _single_segment(buyers: DataFrame) -> Trained:
@@ -103,6 +98,21 @@ def _single_segment(buyers: DataFrame) -> Trained:
     return Trained(segmented, segmented.groupBy("segment").agg(F.count("*").alias("size")))
 
 
+def _fit_returns(examples: DataFrame) -> PipelineModel:
+    """A logistic regression of ``returned`` on all the other columns."""
+    # One neutral example of each outcome keeps the fit defined for a shop with little history.
+    neutral = examples.sparkSession.range(0, 2, 1, 1).select((F.col("id") == 1).alias("returned"))
+    training = examples.unionByName(neutral, allowMissingColumns=True).fillna(0.0)
+    stages = [
+        VectorAssembler(inputCols=examples.drop("returned").columns, outputCol="features"),
+        GeneralizedLinearRegression(
+            family="binomial", regParam=1e-3, tol=1e-3, predictionCol="probability"
+        ),
+    ]
+    labelled = training.withColumn("label", F.col("returned").cast("double"))
+    return Pipeline(stages=stages).fit(materialize(labelled))
+
+
 def _buyers_as_of(history: DataFrame, cutoff_age: int) -> DataFrame:
     """Each buyer's record up to the cutoff day, and whether they ``returned`` after it."""
     days_before = F.when(F.col("age") >= cutoff_age, F.col("age") - cutoff_age)
@@ -112,6 +122,6 @@ def _buyers_as_of(history: DataFrame, cutoff_age: int) -> DataFrame:
         F.log1p(F.min(days_before)).alias("log_recency"),
         F.log1p(F.max(days_before)).alias("log_tenure"),
         F.log1p(F.count(days_before)).alias("log_orders"),
-        *(F.log1p(F.count_if(days_before < days)).alias(f"log_orders_{days}d") for days in (90, 270)),
+        *(F.log1p(F.count_if(days_before < n)).alias(f"log_orders_{n}d") for n in (90, 270)),
     )
     return buyers.where(F.col("past_orders") > 0)

@@ -1,14 +1,14 @@
 """Filling in missing product types and prices from what similar products say about themselves.
 
-Both models are linear over hashed tokens, so their size is bounded however large the catalogue
-grows. The newest fifth of the products with a known value is held out to test them.
+Both models are linear over the commonest tokens, so their size is bounded however large the
+catalogue grows. The newest fifth of the products with a known value is held out to test them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,66 +27,71 @@ TOKENS = {
     "price": "array('price:' || round(2 * log2(price)))",
 }
 
-# The tokens are hashed to about one weight per training row, within these powers of two.
-MIN_HASH_BITS, MAX_HASH_BITS = 14, 20
+MAX_TOKENS = 2**17
 
 # Ridge penalties, counted in training rows, so that they weigh less as the evidence grows.
-TYPE_PENALTY, PRICE_PENALTY = 0.3, 1.5
+TYPE_PENALTY = 0.3
+PRICE_PENALTY = 1.5
+
+# Without standardisation the penalty holds back rare tokens more than common ones.
+_SOLVER = {"standardization": False, "maxIter": 20}
 
 
 def train_type_model(product_records: DataFrame) -> Trained:
     """Predict each product's type from its name, brand, price and categories."""
     products, train_rows = _with_roles(product_records, F.isnotnull("type"), "unlabelled")
-    model, scored = None, products.withColumn("predicted_type", F.lit(None).cast("string"))
     if train_rows:
-        train = products.where(F.col("role") == "train")
-        labels = StringIndexer(inputCol="type", outputCol="label").fit(train)
-        classifier = LogisticRegression(
-            family="multinomial",
-            regParam=TYPE_PENALTY / train_rows,
-            standardization=False,
-            maxIter=20,
-        )
-        stages = [
-            *_featurizers(["name", "brand", "price", "categories"], train_rows),
-            classifier,
-            IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
-        ]
-        model = Pipeline(stages=stages).fit(labels.transform(train))
+        model = _fit_types(products.where(F.col("role") == "train"), train_rows)
         scored = model.transform(products)
-
+    else:
+        model, scored = None, products.withColumn("predicted_type", F.lit(None).cast("string"))
     predictions = scored.select("id", "role", "type", "predicted_type")
     is_right = (F.col("type") == F.col("predicted_type")).cast("double")
     return Trained(predictions, _test_report(predictions, accuracy=is_right), model)
 
 
 def train_price_model(product_records: DataFrame) -> Trained:
-    """Predict each product's price from its name, brand, type and categories.
-
-    The model fits the logarithm of the price, so errors are relative and predictions positive. The
-    outermost percent of prices, mostly typing errors, is pulled in before it can sway the fit.
-    """
+    """Predict each product's price from its name, brand, type and categories."""
     products, train_rows = _with_roles(product_records, real_price().isNotNull(), "unpriced")
-    model, scored = None, products.withColumn("predicted_price", F.lit(None).cast("double"))
     if train_rows:
-        train = products.where(F.col("role") == "train")
-        low, high = train.agg(F.percentile_approx(F.log("price"), [0.01, 0.99])).first()[0]
-        plausible = f"least(greatest({{}}, {low}D), {high}D)".format
-        stages = [
-            *_featurizers(["name", "brand", "type", "categories"], train_rows),
-            LinearRegression(regParam=PRICE_PENALTY / train_rows, standardization=False, maxIter=20),
-            SQLTransformer(
-                statement=f"SELECT *, exp({plausible('prediction')}) AS predicted_price FROM __THIS__"
-            ),
-        ]
-        model = Pipeline(stages=stages).fit(train.selectExpr("*", plausible("ln(price)") + " label"))
+        model = _fit_prices(products.where(F.col("role") == "train"), train_rows)
         scored = model.transform(products)
-
+    else:
+        model, scored = None, products.withColumn("predicted_price", F.lit(None).cast("double"))
     predictions = scored.select("id", "role", "price", "predicted_price")
     log_error = F.abs(F.log("predicted_price") - F.log("price"))
     return Trained(predictions, _test_report(predictions, mean_log_error=log_error), model)
 
 
+def _fit_types(train: DataFrame, train_rows: int) -> PipelineModel:
+    labels = StringIndexer(inputCol="type", outputCol="label").fit(train)
+    stages = [
+        *_featurizers(["name", "brand", "price", "categories"], train_rows),
+        LogisticRegression(family="multinomial", regParam=TYPE_PENALTY / train_rows, **_SOLVER),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
+    ]
+    return Pipeline(stages=stages).fit(labels.transform(train))
+
+
+def _fit_prices(train: DataFrame, train_rows: int) -> PipelineModel:
+    """Fit the logarithm of the price, so that errors are relative and predictions positive.
+
+    The outermost percent of prices, mostly typing errors, is pulled in before it can sway the fit.
+    """
+    low, high = train.agg(F.percentile_approx(F.log("price"), [0.01, 0.99])).first()[0]
+
+    def plausible(log_price: str) -> str:
+        return f"least(greatest({log_price}, {low}D), {high}D)"
+
+    to_price = f"SELECT *, exp({plausible('prediction')}) AS predicted_price FROM __THIS__"
+    stages = [
+        *_featurizers(["name", "brand", "type", "categories"], train_rows),
+        LinearRegression(solver="l-bfgs", regParam=PRICE_PENALTY / train_rows, **_SOLVER),
+        SQLTransformer(statement=to_price),
+    ]
+    return Pipeline(stages=stages).fit(train.withColumn("label", F.expr(plausible("ln(price)"))))
+
+
 def _with_roles(
     product_records: DataFrame, is_known: Column, unknown_role: str
 ) -> tuple[DataFrame, int]:
@@ -101,12 +106,13 @@ def _with_roles(
     return products.withColumn("role", role), train_rows
 
 
-def _featurizers(inputs: Sequence[str], train_rows: int) -> list[Transformer]:
-    tokens = f"array_compact(concat({', '.join(TOKENS[name] for name in inputs)}))"
-    bits = min(max(train_rows.bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
+def _featurizers(inputs: Sequence[str], train_rows: int) -> list[Transformer | Estimator]:
+    """Tokens seen only once teach nothing. One token is on every row, so there is always some."""
+    tokens = f"array_compact(concat(array(''), {', '.join(TOKENS[name] for name in inputs)}))"
+    vectorizer = CountVectorizer(vocabSize=MAX_TOKENS, minDF=min(2, train_rows), binary=True)
     return [
         SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__"),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits, binary=True),
+        vectorizer.setInputCol("tokens").setOutputCol("features"),
     ]
 
 

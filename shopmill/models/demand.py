@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.models.results import Trained
-from shopmill.plans.sales.orders import is_purchase, sale_lines, sales, with_age
+from shopmill.plans.sales.orders import aged_sales, is_purchase, sale_lines
 from shopmill.sources.workspace import materialize
 
 HORIZON_DAYS = 28
@@ -20,10 +20,10 @@ HALF_LIVES = (28, 112, 448)
 def forecast_demand(order_records: DataFrame, order_lines: DataFrame) -> Trained:
     """Forecast the last 28 days of sales from the earlier ones, for each product sold before them.
 
-    The half-life is the one that would have done best one period earlier. The report sets the errors
-    against those of simply repeating the previous period.
+    The half-life is the one that would have done best one period earlier. The report sets the
+    errors against those of simply repeating the previous period.
     """
-    lines = sale_lines(with_age(sales(order_records)), order_lines.where(is_purchase()))
+    lines = sale_lines(aged_sales(order_records), order_lines.where(is_purchase()))
     period = F.floor(F.col("age") / HORIZON_DAYS)
     per_product = lines.groupBy("product_id").agg(
         F.max(period).alias("first_period"),
@@ -67,8 +67,8 @@ def _fit(products: DataFrame) -> tuple[int, float]:
         scale = F.try_divide(volume, F.sum(weight))
         # The sum of (scale * weight - units)², less the part that is equal for all half-lives.
         error = scale * scale * F.sum(weight * weight) - 2 * scale * F.sum(weight * units)
-        units_per_weight = F.zeroifnull(F.try_divide(volume, F.sum(f"weight_{days}")))
-        return F.struct(error.alias("error"), F.lit(days).alias("days"), units_per_weight.alias("rate"))
+        rate = F.zeroifnull(F.try_divide(volume, F.sum(f"weight_{days}")))
+        return F.struct(error.alias("error"), F.lit(days).alias("days"), rate.alias("rate"))
 
     best = products.agg(F.least(*map(trial, HALF_LIVES))).first()[0]
     return best.days, best.rate

@@ -1,9 +1,9 @@
 """Recommending products from communities of buyers with similar taste.
 
-Communities are found by label propagation on the graph of purchases. A buyer starts in the community
-of their best-known niche product. In each pass a product then joins the community that buys it most,
-and a buyer the community that most of their products joined. Finally each buyer is offered the
-community's favourites that they do not own yet.
+Communities are found by label propagation on the graph of purchases. A buyer starts in the
+community of their best-known niche product. In each pass a product then joins the community that
+buys it most, and a buyer the community that most of their products joined. Finally each buyer is
+offered the community's favourites that they do not own yet.
 
 Buyers are never compared with buyers nor products with products, and no buyer is scored against the
 whole catalogue, so the work grows in step with the number of purchases.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopmill.models.results import Trained
 from shopmill.operators.ordered import ordered_window, rows_before
 from shopmill.operators.skew import lookup_join
-from shopmill.plans.sales.orders import purchases, sales, with_age
+from shopmill.plans.sales.orders import aged_sales, purchases
 from shopmill.sources.stored import parquet_snapshot
 from shopmill.sources.workspace import materialize
 
@@ -38,7 +38,7 @@ def recommend_products(
     order_records: DataFrame, order_lines: DataFrame, output_dir: str, count: int = 10
 ) -> Trained:
     """Store ``recommendations`` learned without the last 90 days, and count their hits in those."""
-    bought = purchases(with_age(sales(order_records)).dropna(subset="customer_id"), order_lines)
+    bought = purchases(aged_sales(order_records).dropna(subset="customer_id"), order_lines)
     first_bought = materialize(bought.groupBy(*_PAIR).agg(F.max("age").alias("age")))
     is_past = F.col("age") >= HELD_OUT_DAYS
 
@@ -107,11 +107,11 @@ def _regroup(ballots: DataFrame) -> DataFrame:
 def _candidates(members: DataFrame, votes: DataFrame, count: int) -> DataFrame:
     """Scored products that are sure to include each buyer's ``count`` best unowned ones.
 
-    A buyer who owns n products finds them among the first n + ``count`` of the community's chart or,
-    for products that the community never bought, of the chart of all buyers.
+    A buyer who owns n products finds them among the first n + ``count`` of the community's chart
+    or, for products that the community never bought, of the chart of all buyers.
     """
     own_chart = F.struct(F.lit(False).alias("overall"), "community")
-    overall_chart = F.struct(F.lit(True).alias("overall"), F.lit(0).cast("bigint").alias("community"))
+    overall_chart = F.struct(F.lit(True).alias("overall"), F.lit(0).alias("community"))
 
     communities = max(members.select("community").distinct().count(), 1)
     usual = votes.groupBy("product_id").agg((F.sum("votes") / communities).alias("usual_votes"))
@@ -135,5 +135,6 @@ def _candidates(members: DataFrame, votes: DataFrame, count: int) -> DataFrame:
         .withColumn("chart", F.explode(F.array(own_chart, overall_chart)))
         .select("customer_id", "chart", F.explode(positions).alias("position"))
     )
-    found = lookup_join(wanted, charts, ["chart", "position"])
+    # Spark does not foresee how much the positions multiply the rows, and would broadcast them.
+    found = lookup_join(wanted, charts.hint("merge"), ["chart", "position"])
     return found.groupBy(*_PAIR).agg((F.max("points") / FULL_VOTE).alias("score"))

@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Trained:
-    """A model's predictions, a report of a few rows on its quality, and the model if there is one."""
+    """A model's predictions, a short report on its quality, and the model if there is one."""
 
     predictions: DataFrame
     report: DataFrame

@@ -121,7 +121,8 @@ def _blockwise_pairs(remaining: DataFrame) -> DataFrame:
 
 def _next_steps(level: DataFrame, links: DataFrame) -> DataFrame:
     """The items worth adding to each frequent set: they could also replace its last item."""
-    steps = lookup_join(level.select("items", F.element_at("items", -1).alias("last")), links, ["last"])
+    sets = level.select("items", F.element_at("items", -1).alias("last"))
+    steps = lookup_join(sets, links, ["last"])
     sibling = F.array_append(F.array_remove("items", F.col("last")), F.col("item"))
     siblings = level.select(F.col("items").alias("sibling"))
     viable = steps.withColumn("sibling", sibling).join(siblings, "sibling", "left_semi")

@@ -1,7 +1,8 @@
 """Turning pages of JSON records into a flat, typed table.
 
-A page is a row whose ``body`` is a valid JSON array. Records that all fit one struct type are parsed
-straight into it. Otherwise they go through Spark's variant type, which is slower but takes anything.
+A page is a row whose ``body`` is a valid JSON array. Records that all fit one struct type are
+parsed straight into it. Otherwise they go through Spark's variant type, which is slower but takes
+anything.
 """
 
 import re

@@ -7,7 +7,7 @@ lookup side here is usually an aggregate on the join key, so hot keys are salted
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Session setting: a key with fewer rows than this is never worth splitting.
@@ -16,6 +16,8 @@ DEFAULT_MIN_HOT_ROWS = 20_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SLICES_PER_PARTITION = 4
+# Spark estimates sizes from compressed files; in memory the rows take about this much more.
+_COMPRESSION_RATIO = 4
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -25,12 +27,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     most four per partition however large the table is. Sizes are estimated from a sample; they
     steer where rows go and never which rows come out.
     """
+    key_columns = rows.select(*keys)
+    if _is_small(key_columns):
+        return {}
+
     conf = rows.sparkSession.conf
     min_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     all_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
 
-    sample = rows.select(*keys).sample(fraction, seed=0)
+    sample = key_columns.sample(fraction, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     slices = F.ceil(F.col("count") * all_slices / counts.select(F.sum("count")).scalar())
     frequent = counts.where(F.col("count") >= min_rows * fraction)
@@ -51,9 +57,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to ``lookup``, which has few rows per key.
 
-    The result equals ``facts.join(lookup, keys, how)``. A lookup within Spark's broadcast limit is
-    left to Spark. Otherwise the facts of each hot key, null included, are dealt over several tasks
-    and only those keys' lookup rows are copied.
+    The result equals ``facts.join(lookup, keys, how)``. A lookup well within Spark's broadcast
+    limit is broadcast. Otherwise the facts of each hot key, null included, are dealt over several
+    tasks and only those keys' lookup rows are copied.
 
     Finding the hot keys takes one pass over the key columns. If ``facts`` is costly to compute,
     pass as ``probe`` a stored table in which the keys are distributed alike.
@@ -61,7 +67,9 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     keys = list(keys)
-    hot = {} if _fits_broadcast(lookup) else hot_keys(facts if probe is None else probe, keys)
+    if _is_small(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    hot = hot_keys(facts if probe is None else probe, keys)
     if not hot:
         return facts.join(lookup, keys, how)
 
@@ -71,7 +79,7 @@ def lookup_join(
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     slice_count = F.coalesce("_slices", F.lit(1))
 
-    def salted(rows: DataFrame, salt) -> DataFrame:
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(slices), key_hash == F.col("_key_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_slices")
 
@@ -82,7 +90,8 @@ def lookup_join(
     return joined.drop("_salt")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the rows fit ``spark.sql.autoBroadcastJoinThreshold``, by Spark's own estimate."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate * _COMPRESSION_RATIO <= limit

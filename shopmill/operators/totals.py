@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Stands in a dimension that a subtotal sums over.
@@ -23,9 +23,9 @@ def subtotals(
     dimensions = list(dict.fromkeys(name for names in levels.values() for name in names))
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
 
-    def label(level: str):
-        values = [F.col(d) if d in levels[level] else F.lit(ALL_VALUES).alias(d) for d in dimensions]
-        return F.struct(F.lit(level).alias("level"), *values)
+    def label(level: str) -> Column:
+        values = {d: F.col(d) if d in levels[level] else F.lit(ALL_VALUES) for d in dimensions}
+        return F.struct(F.lit(level).alias("level"), *(v.alias(d) for d, v in values.items()))
 
     cells = rows.groupBy(*dimensions).agg(*sums)
     labelled = cells.select(F.inline(F.array(*map(label, levels))), *measures)

@@ -66,7 +66,7 @@ def current_products(product_records: DataFrame) -> DataFrame:
 
 
 def real_price() -> Column:
-    """The cleaned price if it is finite and above 0; null for one that was filled in or is absurd."""
+    """The cleaned price if it is finite and above 0; null for a filled-in or absurd one."""
     price = F.col("price")
     return F.when((price > 0) & (price < float("inf")), price)
 

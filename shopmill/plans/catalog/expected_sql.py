@@ -139,7 +139,8 @@ FROM (SELECT brand AS b, coalesce(type, 'No especificado') AS t, stock, price FR
 GROUP BY CUBE (b, t)"""
 
 BRAND_SPELLINGS = f"""
-SELECT *, first_value(brand) OVER (PARTITION BY brand_key ORDER BY products DESC, brand) AS preferred
+SELECT *,
+    first_value(brand) OVER (PARTITION BY brand_key ORDER BY products DESC, brand) AS preferred
 FROM (SELECT brand, lower(trim(brand, ' ')) AS brand_key, count(*) AS products
       FROM {current("product_records")} GROUP BY brand)
 WHERE brand_key <> ''"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmill.operators.latest import latest_per_key
 from shopmill.operators.ordered import (
     last_before,
     next_value,

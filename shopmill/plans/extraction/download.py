@@ -14,7 +14,7 @@ from shopmill.sources.stored import parquet_snapshot
 def download_responses(
     runs: DataFrame, api: PagedApi, output_dir: str, endpoints: Sequence[str] = ENDPOINTS
 ) -> DataFrame:
-    """Download the endpoints for each ``shop_id`` and ``run_no`` and store the log, ``api_pages``."""
+    """Download the endpoints for each ``shop_id`` and ``run_no`` into the log ``api_pages``."""
     endpoint = F.explode(F.array(*map(F.lit, endpoints))).alias("endpoint")
     responses = rest_page_scan(runs.select("shop_id", "run_no", endpoint), api)
     return parquet_snapshot(responses, output_dir, "api_pages")

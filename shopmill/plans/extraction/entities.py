@@ -64,7 +64,8 @@ def unnest_order_lines(orders: DataFrame, products: DataFrame, customers: DataFr
     """One row per entry of each order's product list, with product name and customer segment.
 
     The arguments have the known columns and should be stored. Ids only mean something within a
-    shop. Where a shop sent an id twice, the later record counts; records without an id are left out.
+    shop. Where a shop sent an id twice, the later record counts; records without an id are left
+    out.
     """
 
     def current(records: DataFrame, id_name: str) -> DataFrame:

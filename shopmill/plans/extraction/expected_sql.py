@@ -140,7 +140,8 @@ SELECT * EXCLUDE (type) FROM {cleaned("raw")}"""
 ORDER_LINES_FROM_PAGES = f"""{SCANS},
 last_records AS (
     SELECT * FROM stored WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY shop_id, endpoint, id ORDER BY page DESC, pos DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY shop_id, endpoint, id ORDER BY page DESC, pos DESC) = 1),
 lines AS (
     SELECT shop_id, id AS order_id, record->>'$.order.status' AS status,
         (record->>'$.order.customer.id')::BIGINT AS customer_id,
@@ -188,7 +189,8 @@ last_two AS (
 raw AS (
     SELECT shop_id, recency, {_PRODUCT_FIELDS}
     FROM elements e JOIN last_two USING (shop_id, endpoint, run_no) WHERE e.id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY shop_id, run_no, e.id ORDER BY page DESC, pos DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY shop_id, run_no, e.id ORDER BY page DESC, pos DESC) = 1),
 products AS {cleaned("raw")}
 SELECT shop_id, id,
     CASE WHEN o.recency IS NULL THEN 'added' WHEN n.recency IS NULL THEN 'removed'

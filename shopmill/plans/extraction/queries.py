@@ -50,7 +50,7 @@ def extract_keep_last_good(
 
 
 def extract_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store all records over three starts: half of them, the rest, and a check that none is left."""
+    """Store all records over three starts: half, the rest, and a check that none is left."""
     responses = read_table(spark, data_dir, "api_pages")
     folder = output_folder(spark, output_dir)
     resume.store_records(responses, folder, instalments=2, stop_after=1)
@@ -61,7 +61,7 @@ def extract_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
 def catalog_from_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """From product responses through the raw snapshot to the clean catalogue with category names."""
+    """From responses through the raw snapshot to the clean catalogue with category names."""
     raw = _extract(spark, data_dir, output_dir, "products")
     cleaning.warn_about_null_dates(raw)
     catalog = cleaning.clean_products(raw, keep=["shop_id", "page", "pos"])
@@ -104,7 +104,7 @@ def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each endpoint's flattened columns and their JSON types, rare keys and mixed types included."""
+    """Each endpoint's flattened columns and their JSON types, however rare or mixed."""
     return audits.infer_record_schema(read_table(spark, data_dir, "api_pages"))
 
 

@@ -7,7 +7,7 @@ from shopmill.plans.extraction.scans import (
     PAGE,
     RESPONSE,
     accepted_pages,
-    judge_responses,
+    classify_responses,
     place_pages,
     record_texts,
 )
@@ -60,7 +60,7 @@ def _saved_ledger(responses: DataFrame, output_dir: str) -> DataFrame:
     last_attempts = responses.groupBy(*PAGE).agg(F.max("attempt").alias("attempt"))
     if saved.exists() and last_attempts.join(saved.read(), RESPONSE, "left_anti").isEmpty():
         return saved.read()
-    return saved.replace(place_pages(judge_responses(responses)))
+    return saved.replace(place_pages(classify_responses(responses)))
 
 
 def _split_range(lowest: int, highest: int, parts: int) -> list[tuple[int, int]]:

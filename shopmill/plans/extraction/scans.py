@@ -34,8 +34,11 @@ HTTP_ERROR = "http_error"
 NO_RESPONSE = "no_response"
 BAD_BODY = "bad_body"
 
+# All that has to be known about a classified response to place it in its scan.
+OUTCOME_COLUMNS = [*RESPONSE, "status", "outcome", "records"]
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+
+def classify_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and its number of ``records``."""
     status, body = F.col("status"), F.col("body")
     records = F.coalesce(F.when(status == 200, strict_array_length(body)), F.lit(0))
@@ -49,13 +52,13 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumn("records", records).withColumn("outcome", outcome)
 
 
-def place_pages(judged: DataFrame) -> DataFrame:
-    """One row per page of judged responses, with its place in the scan.
+def place_pages(classified: DataFrame) -> DataFrame:
+    """One row per page of classified responses, with its place in the scan.
 
     ``accepted`` and ``is_stop`` say what became of the page. For an accepted page,
     ``records_before`` counts the records that the scan had delivered until then.
     """
-    pages = latest_per_key(judged.select(*RESPONSE, "status", "outcome", "records"), PAGE, ["attempt"])
+    pages = latest_per_key(classified.select(*OUTCOME_COLUMNS), PAGE, ["attempt"])
     usable = (F.col("outcome") == HAS_RECORDS) & (F.col("page") >= 1)
     running = {
         "usable_before": total_before(usable.cast("int")),
@@ -63,7 +66,7 @@ def place_pages(judged: DataFrame) -> DataFrame:
     }
     reached = F.col("usable_before") + 1 == F.col("page")
     return (
-        ordered_window(pages, SCAN, ["page"], running, split=has_hot_key(judged, SCAN))
+        ordered_window(pages, SCAN, ["page"], running, split=has_hot_key(classified, SCAN))
         .withColumns({"accepted": reached & usable, "is_stop": reached & ~usable})
         .drop("usable_before")
     )
@@ -71,7 +74,7 @@ def place_pages(judged: DataFrame) -> DataFrame:
 
 def page_ledger(responses: DataFrame) -> DataFrame:
     """The stored ledger of a response log; see ``place_pages``."""
-    return materialize(place_pages(judge_responses(responses)))
+    return materialize(place_pages(classify_responses(responses)))
 
 
 def summarize_scans(ledger: DataFrame) -> DataFrame:
@@ -109,13 +112,13 @@ def accepted_pages(
 
 def page_cutoff(responses: DataFrame) -> DataFrame:
     """The accepted pages of every scan in a response log."""
-    return accepted_pages(responses, place_pages(judge_responses(responses)))
+    return accepted_pages(responses, place_pages(classify_responses(responses)))
 
 
 def ingest_summary(responses: DataFrame) -> DataFrame:
     """For every scan, how many pages and records were accepted and why it stopped."""
     label = F.concat(F.upper(F.substring("endpoint", 1, 1)), F.substr("endpoint", F.lit(2)))
-    return summarize_scans(place_pages(judge_responses(responses))).select(
+    return summarize_scans(place_pages(classify_responses(responses))).select(
         *SCAN, label.alias("label"), "pages", "records", "stop_reason", "stop_status"
     )
 

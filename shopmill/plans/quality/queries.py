@@ -30,7 +30,7 @@ def profile_products(
         "product_first_rows": profile.head_rows(raw, PREVIEW_ROWS, ["record_no"]),
         "product_types": profile.distinct_values(raw, "type", "record_no"),
     }
-    writes = [partial(stored.parquet_snapshot, rows, folder, name) for name, rows in reports.items()]
+    writes = [partial(stored.parquet_snapshot, rows, folder, n) for n, rows in reports.items()]
     return run_together(spark, *writes)[0]
 
 

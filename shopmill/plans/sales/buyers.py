@@ -33,7 +33,11 @@ def customer_rfm(order_records: DataFrame) -> DataFrame:
     a large part of the buyers may share.
     """
     buyers = buyer_totals(order_records)
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("orders"), "m_score": F.col("spend")}
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("orders"),
+        "m_score": F.col("spend"),
+    }
 
     values = buyers.unpivot([], [merit.alias(n) for n, merit in merits.items()], "score", "merit")
     histogram = values.groupBy("score", "merit").count()

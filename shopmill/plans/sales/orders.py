@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from shopmill.functions.times import day_of
 from shopmill.operators.latest import current_records
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.skew import has_hot_key, lookup_join
+from shopmill.sources.workspace import materialize
 
 PAID = "Paid"
 
+_LINE_COLUMNS = ("line_id", "order_id", "product_id", "qty", "price")
+
 
 def sale_time() -> Column:
     """When an order record says that the sale took place; null if it does not describe a sale."""
@@ -37,22 +40,32 @@ def sales(order_records: DataFrame) -> DataFrame:
     )
 
 
-def with_age(all_sales: DataFrame) -> DataFrame:
-    """Add ``age``: the calendar days from each sale to the latest one."""
-    latest_day = all_sales.agg(F.max("day")).first()[0]
-    return all_sales.withColumn("age", F.datediff(F.lit(latest_day), "day"))
+def aged_sales(order_records: DataFrame) -> DataFrame:
+    """The sales with their ``age``; see ``with_age``."""
+    return with_age(materialize(sales(order_records)))
+
+
+def with_age(stored: DataFrame) -> DataFrame:
+    """Add ``age``: the calendar days from each row's ``day`` to the latest of all rows."""
+    latest_day = stored.agg(F.max("day")).first()[0]
+    return stored.withColumn("age", F.datediff(F.lit(latest_day), "day"))
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
     """Each line once, with its ``amount``: quantity times price, 0 if either is missing."""
-    lines = order_lines.select("line_id", "order_id", "product_id", "qty", "price")
-    amount = F.zeroifnull(F.col("qty") * F.col("price"))
-    return lines.dropDuplicates(["line_id"]).withColumn("amount", amount)
+    return _with_amount(order_lines.select(*_LINE_COLUMNS).dropDuplicates(["line_id"]))
 
 
 def sale_lines(some_sales: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Each line of the given sales once, with the columns of its sale."""
-    return lookup_join(distinct_lines(order_lines), some_sales, ["order_id"], probe=order_lines)
+    """Each line of the given sales once, with its ``amount`` and the columns of its sale.
+
+    The copies of a line belong to one order, so they can be dropped right where the join puts them,
+    and the lines are shuffled once. Only if an order is too large for that are they dropped first.
+    """
+    if has_hot_key(order_lines, ["order_id"]):
+        return lookup_join(distinct_lines(order_lines), some_sales, ["order_id"], probe=order_lines)
+    with_copies = order_lines.select(*_LINE_COLUMNS).join(some_sales, "order_id")
+    return _with_amount(with_copies.dropDuplicates(["order_id", "line_id"]))
 
 
 def purchases(some_sales: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -67,3 +80,7 @@ def purchases(some_sales: DataFrame, order_lines: DataFrame) -> DataFrame:
 def is_purchase() -> Column:
     """Whether a line hands a known product to the buyer, unlike a return or an empty line."""
     return (F.col("qty") > 0) & F.isnotnull("product_id")
+
+
+def _with_amount(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("amount", F.zeroifnull(F.col("qty") * F.col("price")))

@@ -18,7 +18,7 @@ CLASS_B_PERCENT = 95
 
 
 def daily_sales(order_records: DataFrame) -> DataFrame:
-    """Orders, buyers and revenue for every day from the first sale to the last, and for its week."""
+    """Orders, buyers, revenue and seven-day revenue for every day from first to last sale."""
     daily = sales(order_records).groupBy("day").agg(
         F.count("*").alias("orders"),
         F.count_distinct("customer_id").alias("buyers"),
@@ -94,8 +94,9 @@ def top_products_per_category(
     top = listed.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
     totals = listed.groupBy("category_id").agg(F.sum("revenue").cast("double").alias("total"))
     revenue = F.col("revenue").cast("double")
+    share = (revenue / F.col("total")).alias("share")
     return top.join(totals, "category_id").select(
-        "category_id", "rank", "product_id", "name", revenue, (revenue / F.col("total")).alias("share")
+        "category_id", "rank", "product_id", "name", revenue, share
     )
 
 

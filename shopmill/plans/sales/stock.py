@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.plans.catalog.cleaning import current_products, real_price
-from shopmill.plans.sales.orders import is_purchase, purchases, sale_lines, sales, with_age
+from shopmill.plans.sales.orders import aged_sales, is_purchase, purchases, sale_lines
 
 COVER_DAYS = 30
 
@@ -13,7 +13,7 @@ def restock_alerts(
     product_records: DataFrame, order_records: DataFrame, order_lines: DataFrame
 ) -> DataFrame:
     """Products with stock warnings whose stock is gone or below the units sold in 30 days."""
-    recent_sales = with_age(sales(order_records)).where(F.col("age") < COVER_DAYS)
+    recent_sales = aged_sales(order_records).where(F.col("age") < COVER_DAYS)
     sold = (
         sale_lines(recent_sales, order_lines.where(is_purchase()))
         .groupBy(F.col("product_id").alias("id"))
@@ -26,7 +26,8 @@ def restock_alerts(
         .where("stock_notification")
         .join(sold, "id", "left")
         .where((stock <= 0) | (stock < units))
-        .select("id", "name", "brand", stock, units.alias("units_30d"), cover.alias("days_of_cover"))
+        .withColumns({"units_30d": units, "days_of_cover": cover})
+        .select("id", "name", "brand", "stock", "units_30d", "days_of_cover")
     )
 
 
@@ -35,7 +36,7 @@ def unsold_stock(
 ) -> DataFrame:
     """Stocked products that have not sold in the last ``days`` days of sales, and their value."""
     last_sales = (
-        purchases(with_age(sales(order_records)), order_lines)
+        purchases(aged_sales(order_records), order_lines)
         .groupBy(F.col("product_id").alias("id"))
         .agg(F.max("sold_at").alias("last_sold_at"), F.min("age").alias("age"))
     )

@@ -14,7 +14,8 @@ def split_by_arrival(
 ) -> list[list[DataFrame]]:
     """Split the time that the tables span into equal periods, and list each one's share of them.
 
-    ``arrival`` is a non-null timestamp column of all the tables. Every row is in exactly one period.
+    ``arrival`` is a non-null timestamp column of all the tables. Every row is in exactly one
+    period.
     """
     second = seconds_between(epoch(), F.col(arrival))
     times = reduce(DataFrame.union, (table.select(second.alias("second")) for table in tables))

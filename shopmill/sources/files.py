@@ -23,15 +23,24 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is an error."""
-    file_system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _resolve(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name. An existing one of that name is an error."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
         raise FileExistsError(path)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"could not rename {draft} to {path}")
 
 
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -32,8 +32,8 @@ def rest_page_scan(
     """Read each scan from page 1 up to and including its first page without records.
 
     ``scans`` has an ``endpoint`` column and any others that identify a scan, such as ``shop_id``.
-    The result adds ``page``, ``attempt``, ``status``, ``body``, ``fetched_at`` and ``request``, with
-    one row per request that a serial reader would have made.
+    The result adds ``page``, ``attempt``, ``status``, ``body``, ``fetched_at`` and ``request``,
+    with one row per request that a serial reader would have made.
 
     Pages are fetched in waves. Each wave asks the scans still running for eight times as many pages
     as the last, split among at most ``max_readers_per_scan`` readers to spare the API. A reader
@@ -77,7 +77,7 @@ def _fetch_wave(
         while rows := list(islice(pending, _RESPONSES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    # These rows are tiny but slow to process, so the number of tasks is fixed and not left to Spark.
+    # These rows are tiny but slow to process, so Spark must not merge them into few tasks.
     tasks = int(scans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     work = scans.withColumn("reader", F.explode(F.sequence(F.lit(0), F.lit(readers - 1))))
     return work.repartition(tasks, *work.columns).mapInArrow(fetch, schema)

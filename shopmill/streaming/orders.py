@@ -72,7 +72,7 @@ def start_order_line_match(
         matches.upsert(rows, ["line_id", "record_no"], resolved, batch_id)
 
     lines = order_lines.select("order_id", "received_at", "line_id", "product_id")
-    records = order_records.select(F.col("id").alias("order_id"), "received_at", "record_no", "status")
+    records = order_records.selectExpr("id AS order_id", "received_at", "record_no", "status")
     slot = F.floor(seconds_between(epoch(), F.col("received_at")) / MATCH_SECONDS)
     both = lines.unionByName(records, allowMissingColumns=True).withColumn("slot", slot)
     return start_batches(both, write_batch, matches.path, interval)
@@ -93,7 +93,10 @@ def _apply_changes(totals: StoredTable, changes: DataFrame) -> DataFrame:
         totals.read_or_empty(differences)
         .unionByName(differences.dropna(subset="hour_start"))
         .groupBy("hour_start")
-        .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        )
         .where(F.col("orders") > 0)
     )
 

@@ -9,9 +9,10 @@ from shopmill.operators.skew import lookup_join
 from shopmill.plans.extraction.scans import (
     EMPTY,
     HAS_RECORDS,
+    OUTCOME_COLUMNS,
     RESPONSE,
     SCAN,
-    judge_responses,
+    classify_responses,
     place_pages,
     record_texts,
     summarize_scans,
@@ -34,12 +35,13 @@ def start_page_landing(
     rejected = StoredTable(spark, f"{output_dir}/rejected_responses")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = materialize(judge_responses(batch), spark=spark)
-        pages = judged.where(F.col("outcome") == HAS_RECORDS).select(*RESPONSE, "fetched_at", "body")
-        failures = judged.where(~F.col("outcome").isin(HAS_RECORDS, EMPTY)).drop("records")
+        classified = materialize(classify_responses(batch), spark=spark)
+        pages = classified.where(F.col("outcome") == HAS_RECORDS)
+        records = record_texts(pages.select(*RESPONSE, "fetched_at", "body"))
+        failures = classified.where(~F.col("outcome").isin(HAS_RECORDS, EMPTY)).drop("records")
         run_together(
             spark,
-            lambda: landed.append(record_texts(pages), batch_id),
+            lambda: landed.append(records, batch_id),
             lambda: rejected.append(failures, batch_id),
         )
 
@@ -49,10 +51,10 @@ def start_page_landing(
 def start_scan_progress(
     responses: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``scan_progress``: each scan's next page, its records so far, and whether it is complete.
+    """Keep ``scan_progress``: each scan's next page, its records, and whether it is complete.
 
     A retry can repair or break any earlier page, so every response's outcome is kept, without its
-    body, and the scans that a batch touches are judged again from their outcomes.
+    body, and the scans that a batch touches are worked out again from their outcomes.
     """
     spark = responses.sparkSession
     outcomes = StoredTable(spark, f"{output_dir}/response_outcomes")
@@ -70,5 +72,5 @@ def start_scan_progress(
         )
         progress.upsert(scans, SCAN, batch_id=batch_id)
 
-    judged = judge_responses(responses).select(*RESPONSE, "status", "outcome", "records")
-    return start_batches(judged, write_batch, progress.path, interval)
+    classified = classify_responses(responses).select(*OUTCOME_COLUMNS)
+    return start_batches(classified, write_batch, progress.path, interval)

@@ -31,7 +31,7 @@ def start_catalog_upsert(
 def start_cleaning_monitor(
     updates: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``cleaning_counts``: per day of arrival, the values that cleaning had to fill or null."""
+    """Keep ``cleaning_counts``: per day of arrival, the values that cleaning fills or nulls."""
     counts = StoredTable(updates.sparkSession, f"{output_dir}/cleaning_counts")
     repairs = {
         "filled_names": F.isnull("name"),
@@ -68,8 +68,9 @@ def start_stockout_alerts(
         touched = readings.append(batch, batch_id).select("id").distinct()
         known = lookup_join(readings.read(), touched, ["id"], "left_semi")
         current = materialize(find_stockouts(known))
-        earlier = lookup_join(alerts.read_or_empty(current).select(key), touched, ["id"], "left_semi")
-        alerts.upsert(current, key, earlier.join(current, key, "left_anti"), batch_id)
+        earlier = lookup_join(alerts.read_or_empty(current), touched, ["id"], "left_semi")
+        withdrawn = earlier.join(current, key, "left_anti")
+        alerts.upsert(current, key, withdrawn, batch_id)
 
     return start_batches(stock_readings(updates), write_batch, alerts.path, interval)
 
@@ -84,8 +85,8 @@ def stock_readings(updates: DataFrame) -> DataFrame:
 def find_stockouts(readings: DataFrame) -> DataFrame:
     """One row each time a product with stock warnings goes from some stock to none.
 
-    ``restocked_at`` is when it next had stock, null while the alert is open. Of the readings for one
-    moment, the latest delivery counts.
+    ``restocked_at`` is when it next had stock, null while the alert is open. Of the readings for
+    one moment, the latest delivery counts.
     """
     split = has_hot_key(readings, ["id"])
     versions = latest_per_key(readings, ["id", "updated_at"], ["update_no"])

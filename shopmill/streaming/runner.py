@@ -4,6 +4,7 @@ No job here sets a watermark: rows arrive days late and none may be dropped. Eac
 with its id, which makes a restart at any point lose and repeat nothing.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shopmill.concurrency import run_together
+from shopmill.sources import files
 from shopmill.sources.arrivals import split_by_arrival
 from shopmill.sources.stored import StoredTable
 from shopmill.sources.tables import SCHEMAS, read_tables
@@ -19,9 +21,9 @@ from shopmill.sources.tables import SCHEMAS, read_tables
 def read_inbox(
     spark: SparkSession, folder: str, table: str, max_batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the schema of ``table``."""
+    """The Parquet files that arrive under ``folder``, as a stream with the schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def start_batches(
@@ -74,9 +76,17 @@ def backfill(
     The rows go to an inbox under ``output_dir`` in several deliveries. After each one the job is
     started afresh from its saved progress, as a scheduler would start it.
     """
-    inboxes = [f"{output_dir}/inbox/{table}" for table in tables]
-    for delivery in split_by_arrival(read_tables(spark, data_dir, *tables), arrival, deliveries):
-        shares = zip(delivery, inboxes, strict=True)
-        run_together(spark, *(partial(rows.write.parquet, box, "append") for rows, box in shares))
-        streams = [read_inbox(spark, *source) for source in zip(inboxes, tables, strict=True)]
+    run = uuid.uuid4().hex[:8]
+    periods = split_by_arrival(read_tables(spark, data_dir, *tables), arrival, deliveries)
+    drafts = [
+        partial(rows.write.parquet, f"{output_dir}/outbox/{table}/{run}-{number}")
+        for number, shares in enumerate(periods)
+        for table, rows in zip(tables, shares, strict=True)
+    ]
+    run_together(spark, *drafts)
+    for number in range(deliveries):
+        for table in tables:
+            name = f"{table}/{run}-{number}"
+            files.publish(spark, f"{output_dir}/outbox/{name}", f"{output_dir}/inbox/{name}")
+        streams = [read_inbox(spark, f"{output_dir}/inbox/{table}", table) for table in tables]
         start_job(*streams, output_dir).awaitTermination()

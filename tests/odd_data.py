@@ -105,6 +105,7 @@ class OddTables:
         """Accounts 2 to 41 form one chain, linked by email and by phone in turn."""
         pick = self.random.choice
         region = {"id": self._maybe(number % 3), "name": pick(["Sur", "*", None])}
+        address = {"nation": pick(["A", "B", None]), "region": self._maybe(region)}
         chained = {
             "id": number - 118,
             "email": f" Chain{number // 2}@shop.example",
@@ -119,7 +120,7 @@ class OddTables:
             "record_no": number,
             **(chained if number >= 120 else loose),
             "segment": pick(["retail", "staff", None]),
-            "address": self._maybe({"nation": pick(["A", "B", None]), "region": self._maybe(region)}),
+            "address": self._maybe(address),
         }
 
     def _order(self, number: int) -> dict:
@@ -171,7 +172,7 @@ class OddTables:
     def _scan(self, scan: dict) -> list[dict]:
         length = 20 if scan["shop_id"] == scan["run_no"] == 1 else self.random.randint(0, 3)
         status, body = self.random.choice(LAST_PAGES)
-        rows = [response(page, self._body(scan), attempt=2, **scan) for page in range(1, length + 1)]
+        rows = [response(n, self._body(scan), attempt=2, **scan) for n in range(1, length + 1)]
         rows.append(response(length + 1, body, status, attempt=3, **scan))
         rows.append(response(length + 1, self._body(scan), attempt=1, **scan))
         rows.append(response(length + self.random.randint(2, 3), self._body(scan), **scan))

@@ -111,4 +111,5 @@ def test_download_to_snapshots(spark, tmp_path):
     runs = frame(spark, "shop_id bigint, run_no int", [(1, 1)])
     api = PagedApi(tmp_path.as_uri(), login_variable=None, max_attempts=1)
     extraction = extract_from_api(runs, api, str(tmp_path / "out"), ["products", "orders"])
-    assert rows_of(extraction.report()) == [(1, "orders", None, 0, 0, 0), (1, "products", 1, 2, 3, 1)]
+    report = rows_of(extraction.report())
+    assert report == [(1, "orders", None, 0, 0, 0), (1, "products", 1, 2, 3, 1)]

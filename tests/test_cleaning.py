@@ -50,7 +50,8 @@ def test_readable_timestamps_become_utc(spark, zone):
     }
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         assert converted(spark, coerce_timestamps, expected) == list(expected.values())
-        assert converted(spark, coerce_timestamps, [NOON.replace(tzinfo=UTC)], "timestamp") == [NOON]
+        zoned = NOON.replace(tzinfo=UTC)
+        assert converted(spark, coerce_timestamps, [zoned], "timestamp") == [NOON]
 
 
 def test_unreadable_timestamps_become_null(spark):

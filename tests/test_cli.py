@@ -33,6 +33,7 @@ def test_download_publishes_a_complete_scan(spark, tmp_path, monkeypatch):
         monkeypatch.setitem(spark.sparkContext.environment, variable, "made-up")
     for page, records in enumerate([products(1, 2), []], start=1):
         (tmp_path / f"products.json?page={page}&limit=50").write_text(json.dumps(records))
-    output = str(tmp_path / "out")
-    main(["download", "--address", tmp_path.as_uri(), "--output", output, "--endpoints", "products"])
-    assert rows_of(read_stored(spark, output, "products_raw").select("`product.id`")) == [(1,), (2,)]
+    address, output = tmp_path.as_uri(), str(tmp_path / "out")
+    main(["download", "--address", address, "--output", output, "--endpoints", "products"])
+    snapshot = read_stored(spark, output, "products_raw")
+    assert rows_of(snapshot.select("`product.id`")) == [(1,), (2,)]

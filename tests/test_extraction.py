@@ -48,7 +48,8 @@ def test_concatenated_records_are_numbered_and_equal_their_source(spark, request
     records = queries.concat_pages(spark, folder)
     assert_matches_sql(records.drop("record"), folder, expected_sql.NUMBERED_RECORD_IDS)
 
-    pages = run_sql(folder, f"{expected_sql.SCANS} SELECT {', '.join(scans.PAGE)}, body FROM accepted")
+    columns = ", ".join([*scans.PAGE, "body"])
+    pages = run_sql(folder, f"{expected_sql.SCANS} SELECT {columns} FROM accepted")
     elements = [element for *_, body in rows_of(pages) for element in json.loads(body)]
     assert [json.loads(row[-1]) for row in rows_of(records)] == elements
 
@@ -60,7 +61,7 @@ def test_parsed_customer_records_hold_every_value_of_their_source(spark, data_di
         return {} if value is None else {name[1:]: value}
 
     texts = queries.concat_pages(spark, data_dir).where("endpoint = 'customers'")
-    parsed = queries.parse_records(spark, data_dir).orderBy(snapshots.ORIGIN).drop(*snapshots.ORIGIN)
+    parsed = queries.parse_records(spark, data_dir).sort(snapshots.ORIGIN).drop(*snapshots.ORIGIN)
     expected = [leaves(json.loads(row[-1])) for row in rows_of(texts)]
     assert [leaves(row) for row in parsed.toArrow().to_pylist()] == expected
 
@@ -84,7 +85,7 @@ def test_a_failed_scan_keeps_the_rows_of_an_earlier_publication(spark, tmp_path)
 
     def complete(shop_id, run_no, *ids):
         bodies = [products(*ids), []] if ids else [[]]
-        return [response(n, body, shop_id=shop_id, run_no=run_no) for n, body in enumerate(bodies, 1)]
+        return [response(n, b, shop_id=shop_id, run_no=run_no) for n, b in enumerate(bodies, 1)]
 
     publish(*complete(1, 1, 10), *complete(2, 1, 20), *complete(3, 1, 30))
     expired = [response(1, products(11, 12), run_no=2), response(2, None, 401, run_no=2)]

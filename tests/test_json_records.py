@@ -1,4 +1,4 @@
-"""Judging JSON bodies, and deriving flat tables from their records."""
+"""Classifying JSON bodies, and deriving flat tables from their records."""
 
 import json
 from dataclasses import replace

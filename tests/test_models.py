@@ -13,7 +13,7 @@ from shopmill.models.results import load_model
 from shopmill.plans.catalog.cleaning import current_products
 from shopmill.plans.catalog.expected_sql import PRODUCTS, REAL_PRICE
 from shopmill.plans.sales.expected_sql import CUSTOMER_RFM, SALE_LINES, SALES
-from shopmill.plans.sales.orders import sales, with_age
+from shopmill.plans.sales.orders import aged_sales
 from shopmill.sources.stored import read_stored
 from shopmill.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, rows_of, run_sql, write_data_dir
@@ -123,7 +123,7 @@ def test_returning_buyers_are_ranked_first(spark, data_dir, tmp_path):
 
 def test_recent_sales_do_not_influence_return_probabilities(spark, odd_dir):
     records = read_table(spark, odd_dir, "order_records")
-    recent = [row.order_id for row in with_age(sales(records)).where("age < 90").collect()]
+    recent = [row.order_id for row in aged_sales(records).where("age < 90").collect()]
     anonymous = F.when(~F.col("id").isin(recent), F.col("customer_id"))
     before, after = (
         dict(rows_of(buyers.train_return_model(r).predictions.select("customer_id", "probability")))
@@ -165,7 +165,7 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir, tmp_path):
 
 def test_recommendations_on_odd_tables_ignore_held_out_lines(spark, odd_dir, as_if_large, tmp_path):
     records, lines = read_tables(spark, odd_dir, "order_records", "order_lines")
-    recent = with_age(sales(records)).where("age < 90")
+    recent = aged_sales(records).where("age < 90")
     with_recent, without_recent = (
         recommendations.recommend_products(records, some_lines, str(tmp_path)).predictions
         for some_lines in (lines, lines.join(recent, "order_id", "left_anti"))
@@ -196,7 +196,7 @@ def test_forecasts_beat_the_previous_period_and_the_mean(spark, data_dir, tmp_pa
 
 def test_the_test_period_does_not_influence_forecasts(spark, odd_dir):
     records, lines = read_tables(spark, odd_dir, "order_records", "order_lines")
-    recent = with_age(sales(records)).where("age < 28")
+    recent = aged_sales(records).where("age < 28")
     before, after = (
         {row[0]: row[-1] for row in rows_of(demand.forecast_demand(records, some).predictions)}
         for some in (lines, lines.join(recent, "order_id", "left_anti"))

@@ -46,7 +46,7 @@ def test_conform_adds_casts_and_matches_entry_fields_by_name(spark):
     rows = frame(
         spark,
         "n string, other array<struct<extra: int, name: string>>, text string, bare array<string>",
-        [("12", [{"extra": 1, "name": "A"}, None], '[{"id": 3}]', []), ("x", None, "no list", None)],
+        [("12", [{"extra": 1, "name": "A"}, None], '[{"id": 3}]', []), ("x", None, "junk", None)],
     )
     types = {"n": "bigint", "absent": "boolean", "other": ENTRIES, "text": ENTRIES, "bare": ENTRIES}
     assert rows_of(reshape.conform(rows, types)) == [

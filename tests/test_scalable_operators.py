@@ -1,7 +1,7 @@
 """The operators built for hot keys and long chains, each against its naive equivalent."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
@@ -109,7 +109,7 @@ def test_lineages_of_a_deep_chain_and_of_loops(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = Random(0).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:], strict=False), *((1000, n) for n in range(1001, 1100)), (-1, -1)]
+    edges = [*pairwise(chain), *((1000, n) for n in range(1001, 1100)), (-1, -1)]
     components = connected_components(frame(spark, "a bigint, b bigint", edges))
     groups = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert rows_of(groups.drop("component")) == [(-1, -1, 1), (0, 299, 300), (1000, 1099, 100)]

@@ -14,15 +14,15 @@ from tests.support import assert_matches_sql, response, rows_of, run_sql, write_
 
 NOON = datetime(2024, 5, 1, 12)
 
-# For each result table: the job, the tables it reads, and the SQL for its final rows.
+# For each result table: the job that keeps it and the tables that the job reads.
 JOBS = {
-    "landed_records": (pages.start_page_landing, ["api_pages"], expected_sql.LANDED_RECORDS),
-    "scan_progress": (pages.start_scan_progress, ["api_pages"], expected_sql.SCAN_PROGRESS),
-    "newest_products": (products.start_catalog_upsert, ["product_updates"], expected_sql.NEWEST_PRODUCTS),
-    "cleaning_counts": (products.start_cleaning_monitor, ["product_updates"], expected_sql.CLEANING_COUNTS),
-    "stockout_alerts": (products.start_stockout_alerts, ["product_updates"], expected_sql.STOCKOUT_ALERTS),
-    "hourly_sales": (orders.start_hourly_sales, ["order_records"], expected_sql.HOURLY_SALES),
-    "line_matches": (orders.start_order_line_match, ["order_lines", "order_records"], expected_sql.LINE_MATCHES),
+    "landed_records": (pages.start_page_landing, ["api_pages"]),
+    "scan_progress": (pages.start_scan_progress, ["api_pages"]),
+    "newest_products": (products.start_catalog_upsert, ["product_updates"]),
+    "cleaning_counts": (products.start_cleaning_monitor, ["product_updates"]),
+    "stockout_alerts": (products.start_stockout_alerts, ["product_updates"]),
+    "hourly_sales": (orders.start_hourly_sales, ["order_records"]),
+    "line_matches": (orders.start_order_line_match, ["order_lines", "order_records"]),
 }
 
 
@@ -31,7 +31,8 @@ class Feed:
 
     def __init__(self, spark, folder, result: str):
         self.spark, self.folder, self.result = spark, folder, result
-        self.start_job, self.tables, self.sql = JOBS[result]
+        self.start_job, self.tables = JOBS[result]
+        self.sql = getattr(expected_sql, result.upper())
         self.deliveries = 0
 
     def deliver(self, **rows: list[dict]):
