@@ -3,14 +3,18 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import DataFrame
 
 from shopmill.models import queries as models
+from shopmill.operators.reshape import MissingColumnsError
 from shopmill.plans.catalog import queries as catalog
 from shopmill.plans.extraction import queries as extraction
 from shopmill.plans.extraction.download import download_responses
+from shopmill.plans.extraction.scans import EMPTY
 from shopmill.plans.extraction.snapshots import ENDPOINTS, ingest_all, publish_complete_scans
 from shopmill.plans.quality import queries as quality
 from shopmill.plans.sales import queries as sales
@@ -28,11 +32,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _build_parser()
-    arguments = parser.parse_args(argv)
+    arguments = _build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shopmill").setLevel(logging.INFO)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (AnalysisException, MissingColumnsError) as error:
+        sys.exit(f"shopmill: {str(error).splitlines()[0]}")
+    except PythonException as error:
+        sys.exit(f"shopmill: {str(error).strip().splitlines()[-1]}")
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -58,7 +66,10 @@ def _download(arguments: argparse.Namespace) -> None:
     runs = spark.createDataFrame(shop_runs, "shop_id bigint, run_no int")
     responses = download_responses(runs, api, arguments.output, arguments.endpoints)
     write_snapshots = ingest_all if arguments.accept_partial else publish_complete_scans
-    write_snapshots(responses, arguments.output, arguments.endpoints).report().show()
+    written = write_snapshots(responses, arguments.output, arguments.endpoints)
+    written.report().show()
+    if incomplete := written.scans.where(written.scans.stop_reason != EMPTY).count():
+        sys.exit(f"shopmill: {incomplete} of the scans did not reach their end")
 
 
 def _job_name(name: str) -> str:

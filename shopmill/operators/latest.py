@@ -14,13 +14,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     The last ``order`` column must not be null; in the others, null sorts first.
 
     This is an aggregate and not a window, so each task reduces its share of a frequent key to one
-    row before the shuffle. Columns are aggregated one by one, which lets Spark prune unused ones.
+    row before the shuffle.
     """
-    rank = named(order[0]) if len(order) == 1 else F.struct(*map(named, order))
+    groups = rows.groupBy(*map(named, keys))
     values = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*map(named, keys)).agg(
-        *(F.max_by(named(name), rank).alias(name) for name in values)
-    )
+    if len(order) == 1:
+        # One aggregate per column lets Spark prune the unused ones, but each carries the rank.
+        latest = groups.agg(*(F.max_by(named(name), named(*order)).alias(name) for name in values))
+    else:
+        winner = F.max_by(F.struct(*map(named, values)), F.struct(*map(named, order)))
+        latest = groups.agg(winner.alias("_row")).select(*map(named, keys), "_row.*")
     return latest.select(*map(named, rows.columns))
 
 

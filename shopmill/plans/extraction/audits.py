@@ -1,11 +1,13 @@
 """What the response log says about the API and about the changes from one reload to the next."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.times import day_of
 from shopmill.operators.json_census import path_kinds
 from shopmill.operators.json_records import explode_records
+from shopmill.operators.ordered import last_before, next_value, ordered_window
+from shopmill.operators.skew import has_hot_key
 from shopmill.plans.catalog.cleaning import clean_products
 from shopmill.plans.extraction.entities import parse_known_columns
 from shopmill.plans.extraction.scans import (
@@ -69,7 +71,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     """Paths that appear, vanish or change JSON kind between a shop's complete, non-empty scans."""
     ledger = page_ledger(responses)
     has_schema = (F.col("stop_reason") == EMPTY) & (F.col("records") > 0)
-    scans = _link_runs(summarize_scans(ledger).where(has_schema).select(*SCAN))
+    scans = _link_runs(summarize_scans(ledger).where(has_schema).select(*SCAN), ledger)
     kinds = path_kinds(accepted_pages(responses, ledger, scans), scans.columns)
 
     def kinds_where(side: Column) -> Column:
@@ -97,7 +99,7 @@ def snapshot_overwrite_losses(responses: DataFrame) -> DataFrame:
     """
     ledger = page_ledger(responses)
     replacing = summarize_scans(ledger).where(F.col("stop_reason").isin(*REPLACING_STOPS))
-    scans = _link_runs(replacing.select(*SCAN, "stop_reason"))
+    scans = _link_runs(replacing.select(*SCAN, "stop_reason"), ledger)
     records = explode_records(accepted_pages(responses, ledger, scans))
     ids = records.select(*SCAN, "previous_run_no", "next_run_no", record_id().alias("id"))
 
@@ -122,7 +124,7 @@ def snapshot_diff(responses: DataFrame) -> DataFrame:
     """The products added, removed or changed between each shop's last two complete scans."""
     responses = responses.where(F.col("endpoint") == "products")
     ledger = page_ledger(responses)
-    complete = _link_runs(summarize_scans(ledger).where(F.col("stop_reason") == EMPTY))
+    complete = _link_runs(summarize_scans(ledger).where(F.col("stop_reason") == EMPTY), ledger)
     last_two = complete.where(F.isnull("next_run_no")).select(
         *SERIES, F.posexplode(F.array("previous_run_no", "run_no")).alias("side", "run_no")
     )
@@ -153,17 +155,13 @@ def snapshot_diff(responses: DataFrame) -> DataFrame:
     )
 
 
-def _link_runs(scans: DataFrame) -> DataFrame:
-    """Add ``previous_run_no`` and ``next_run_no``, and keep the scans that have either.
-
-    The window sees one row per reload of a shop's endpoint, however large the shop is.
-    """
-    series = Window.partitionBy(*SERIES).orderBy("run_no")
-    neighbours = {
-        "previous_run_no": F.lag("run_no").over(series),
-        "next_run_no": F.lead("run_no").over(series),
-    }
-    return scans.withColumns(neighbours).dropna(how="all", subset=list(neighbours))
+def _link_runs(scans: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``previous_run_no`` and ``next_run_no``, and keep the scans that have either."""
+    run_no = F.col("run_no")
+    neighbours = {"previous_run_no": last_before(run_no), "next_run_no": next_value(run_no)}
+    split = has_hot_key(ledger.where("page = 1"), SERIES)
+    linked = ordered_window(scans, SERIES, ["run_no"], neighbours, split)
+    return linked.dropna(how="all", subset=list(neighbours))
 
 
 def _in_both_comparisons(rows: DataFrame) -> DataFrame:

@@ -122,6 +122,12 @@ LEFT JOIN scans USING (shop_id, endpoint, run_no)
 LEFT JOIN (SELECT shop_id, endpoint, run_no, count(DISTINCT path) AS filled
            FROM leaves WHERE kind <> 'null' GROUP BY ALL) USING (shop_id, endpoint, run_no)"""
 
+SNAPSHOT_COLUMNS = f"""{SCANS}, {_LEAVES}
+SELECT endpoint, path AS column_name, count(*) AS non_null, row_count
+FROM leaves JOIN stored_scans USING (shop_id, endpoint, run_no)
+JOIN (SELECT endpoint, count(*) AS row_count FROM stored GROUP BY endpoint) USING (endpoint)
+WHERE kind <> 'null' GROUP BY ALL"""
+
 EXTRACT_KEEP_LAST_GOOD = f"""{SCANS}
 SELECT shop_id, endpoint, max(run_no) AS last_run_no,
     arg_max(stop_reason, run_no) AS last_stop_reason,

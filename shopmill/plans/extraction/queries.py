@@ -41,6 +41,19 @@ def extract_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _extract(spark, data_dir, output_dir, "orders").withColumns(lines).drop("products")
 
 
+def ingest_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all three snapshots and list the columns derived for each, with how many are filled."""
+    responses = read_table(spark, data_dir, "api_pages")
+    return snapshots.ingest_all(responses, output_folder(spark, output_dir)).column_report()
+
+
+def ingest_endpoint(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the raw customer snapshot and return it whole, with every column that was found."""
+    responses = read_table(spark, data_dir, "api_pages")
+    folder = output_folder(spark, output_dir)
+    return _without_dots(snapshots.ingest_endpoint(responses, folder, "customers"))
+
+
 def extract_keep_last_good(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -100,7 +113,7 @@ def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "api_pages").where(F.col("endpoint") == "customers")
     pages = scans.accepted_pages(responses, scans.page_ledger(responses))
     records = json_records.parse_records(pages.select("shop_id", "run_no", "page", "body"))
-    return records.toDF(*(name.replace(".", "_") for name in records.columns))
+    return _without_dots(records)
 
 
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +146,11 @@ def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.api_error_rates(read_table(spark, data_dir, "api_pages"))
 
 
+def _without_dots(flat: DataFrame) -> DataFrame:
+    """Names such as ``customer_address_nation``, which need no quoting in SQL."""
+    return flat.toDF(*(name.replace(".", "_") for name in flat.columns))
+
+
 def _extract(
     spark: SparkSession, data_dir: str, output_dir: str | None, endpoint: str
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shopmill.concurrency import run_together
 from shopmill.functions.columns import named
 from shopmill.operators.json_records import derive_layout, parse_records
+from shopmill.operators.profile import schema_profile
 from shopmill.operators.skew import lookup_join
 from shopmill.plans.extraction.scans import (
     EMPTY,
@@ -59,6 +60,16 @@ class Extraction:
             .fillna(0, ["pages", "records", "filled_columns"])
         )
 
+    def column_report(self) -> DataFrame:
+        """For every derived column of each snapshot, the records with a value and all records."""
+        profiles = [
+            schema_profile(snapshot.drop(*ORIGIN)).select(
+                F.lit(endpoint).alias("endpoint"), "column_name", "non_null", "row_count"
+            )
+            for endpoint, snapshot in self.snapshots.items()
+        ]
+        return reduce(DataFrame.unionByName, profiles)
+
 
 @dataclass(frozen=True)
 class Publication:

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,26 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs inside one process instead of on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def partitions_for_this_machine(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, give an untuned local session one shuffle partition per core.
+
+    Adaptive execution merges small partitions of batch jobs, but a stream keeps a state store for
+    each of Spark's default 200.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if not is_local(spark) or spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -1,16 +1,24 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmill.session import is_local
 from shopmill.sources import files
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach.
@@ -21,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shopmill-"))
     return context.getCheckpointDir()
@@ -29,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     """The folder that a job writes to: the one asked for, or a new one in the shared folder."""
-    return requested or f"{shared_folder(spark)}/shopmill/output/{uuid.uuid4().hex}"
+    folder = requested or f"{shared_folder(spark)}/shopmill/output/{uuid.uuid4().hex}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def materialize(
@@ -38,15 +48,27 @@ def materialize(
     """Compute ``rows`` once and return them as a scan of Parquet files in the shared folder.
 
     This cuts the lineage as a checkpoint does, but later steps still get column pruning and true
-    size statistics. The files last until the application ends. ``spark`` is the session that reads
-    them back, by default the one of ``rows``.
+    size statistics. The files last until the enclosing ``scratch_scope`` or else the application
+    ends. ``spark`` is the session that reads them back, by default the one of ``rows``.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    folder = _scope_folder.get() or _scratch_folder(spark, shared_folder(spark))
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what is materialized inside the block as it ends, for long-running applications."""
+    with files.temporary_folder(spark, _scratch_folder(spark, shared_folder(spark))) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 @cache
 def _scratch_folder(spark: SparkSession, shared: str) -> str:
     return files.new_temporary_folder(spark, f"{shared}/shopmill/scratch")

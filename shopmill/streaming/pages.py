@@ -19,7 +19,7 @@ from shopmill.plans.extraction.scans import (
 )
 from shopmill.sources.stored import StoredTable
 from shopmill.sources.workspace import materialize
-from shopmill.streaming.runner import start_batches
+from shopmill.streaming.runner import start_batches, without_copies
 
 
 def start_page_landing(
@@ -45,7 +45,7 @@ def start_page_landing(
             lambda: rejected.append(failures, batch_id),
         )
 
-    return start_batches(responses.dropDuplicates(RESPONSE), write_batch, landed.path, interval)
+    return start_batches(without_copies(responses, RESPONSE), write_batch, landed.path, interval)
 
 
 def start_scan_progress(

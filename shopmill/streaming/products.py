@@ -13,7 +13,7 @@ from shopmill.plans.catalog.cleaning import clean_products
 from shopmill.plans.catalog.merging import newest_versions
 from shopmill.sources.stored import StoredTable
 from shopmill.sources.workspace import materialize
-from shopmill.streaming.runner import start_batches, start_upserts
+from shopmill.streaming.runner import start_batches, start_upserts, without_copies
 
 
 def start_catalog_upsert(
@@ -43,7 +43,7 @@ def start_cleaning_monitor(
     daily = (
         updates.withColumns(repairs)
         .select("update_no", day_of("received_at").alias("day"), *repairs)
-        .dropDuplicates(["update_no"])
+        .transform(without_copies, ["update_no"])
         .groupBy("day")
         .agg(F.count("*").alias("updates"), *(F.count_if(name).alias(name) for name in repairs))
     )

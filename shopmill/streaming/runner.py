@@ -5,17 +5,20 @@ with its id, which makes a restart at any point lose and repeat nothing.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shopmill.concurrency import run_together
+from shopmill.session import partitions_for_this_machine
 from shopmill.sources import files
 from shopmill.sources.arrivals import split_by_arrival
 from shopmill.sources.stored import StoredTable
 from shopmill.sources.tables import SCHEMAS, read_tables
+from shopmill.sources.workspace import scratch_scope
 
 
 def read_inbox(
@@ -26,6 +29,21 @@ def read_inbox(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``key`` of the stream once, however late a copy comes. The state holds only the keys.
+
+    Spark's streaming operator sends every copy to its key's task, so copies that lie close together
+    are dropped before the shuffle. That keeps a much repeated row from swamping one task.
+    """
+    key = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
 def start_batches(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -37,14 +55,16 @@ def start_batches(
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it works off
     what has arrived and stops, which suits a scheduler.
     """
+    spark = stream.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{table_path}/_progress")
-        .trigger(**trigger)
-        .start()
-    )
+    with partitions_for_this_machine(spark):
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(scratch_scope(spark)(write_batch))
+            .option("checkpointLocation", f"{table_path}/_progress")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def start_upserts(

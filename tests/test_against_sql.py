@@ -19,6 +19,7 @@ EXPECTED = {
     extraction.extract_products: extraction_sql.EXTRACT_PRODUCTS,
     extraction.extract_customers: extraction_sql.EXTRACT_CUSTOMERS,
     extraction.extract_orders: extraction_sql.EXTRACT_ORDERS,
+    extraction.ingest_all: extraction_sql.SNAPSHOT_COLUMNS,
     extraction.extract_keep_last_good: extraction_sql.EXTRACT_KEEP_LAST_GOOD,
     extraction.catalog_from_pages: extraction_sql.CATALOG_FROM_PAGES,
     extraction.order_lines_from_pages: extraction_sql.ORDER_LINES_FROM_PAGES,

@@ -21,19 +21,29 @@ def test_an_unknown_job_is_refused(capsys):
     assert "no job is called 'no_such_job'" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match=r"^shopmill: .*order_records.parquet.*$"):
+        main(["run", "daily_sales", "--data", str(tmp_path)])
+
+
 def test_a_job_stores_its_tables_and_its_result(spark, odd_dir, tmp_path):
     main(["run", "spread_array", "--data", odd_dir, "--output", str(tmp_path)])
     assert read_stored(spark, str(tmp_path), "categories_wide").count() == 200
     assert read_stored(spark, str(tmp_path), "results/spread_array").count() == 200
 
 
-def test_download_publishes_a_complete_scan(spark, tmp_path, monkeypatch):
+def test_download_keeps_the_last_good_scan_and_reports_a_failed_one(spark, tmp_path, monkeypatch):
     # Made-up credentials, placed where Spark takes the executors' environment from.
     for variable in ("SHOP_API_LOGIN", "SHOP_API_TOKEN"):
         monkeypatch.setitem(spark.sparkContext.environment, variable, "made-up")
     for page, records in enumerate([products(1, 2), []], start=1):
         (tmp_path / f"products.json?page={page}&limit=50").write_text(json.dumps(records))
     address, output = tmp_path.as_uri(), str(tmp_path / "out")
-    main(["download", "--address", address, "--output", output, "--endpoints", "products"])
+    command = ["download", "--address", address, "--output", output, "--endpoints", "products"]
+    main(command)
+
+    (tmp_path / "products.json?page=1&limit=50").write_text("<html>sign in</html>")
+    with pytest.raises(SystemExit, match="1 of the scans did not reach their end"):
+        main([*command, "--run", "2"])
     snapshot = read_stored(spark, output, "products_raw")
     assert rows_of(snapshot.select("`product.id`")) == [(1,), (2,)]

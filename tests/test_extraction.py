@@ -54,14 +54,19 @@ def test_concatenated_records_are_numbered_and_equal_their_source(spark, request
     assert [json.loads(row[-1]) for row in rows_of(records)] == elements
 
 
-def test_parsed_customer_records_hold_every_value_of_their_source(spark, data_dir):
+@pytest.mark.parametrize(
+    ("job", "records"), [(queries.parse_records, "elements"), (queries.ingest_endpoint, "stored")]
+)
+def test_flat_customers_hold_every_value_of_their_source(spark, data_dir, job, records):
     def leaves(value, name=""):
         if isinstance(value, dict):
             return {k: v for key in value for k, v in leaves(value[key], f"{name}_{key}").items()}
         return {} if value is None else {name[1:]: value}
 
-    texts = queries.concat_pages(spark, data_dir).where("endpoint = 'customers'")
-    parsed = queries.parse_records(spark, data_dir).sort(snapshots.ORIGIN).drop(*snapshots.ORIGIN)
+    columns = ", ".join([*snapshots.ORIGIN, "record::VARCHAR"])
+    sql = f"{expected_sql.SCANS} SELECT {columns} FROM {records} WHERE endpoint = 'customers'"
+    texts = run_sql(data_dir, sql)
+    parsed = job(spark, data_dir).sort(snapshots.ORIGIN).drop(*snapshots.ORIGIN)
     expected = [leaves(json.loads(row[-1])) for row in rows_of(texts)]
     assert [leaves(row) for row in parsed.toArrow().to_pylist()] == expected
 

@@ -2,14 +2,16 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shopmill.concurrency import run_together
 from shopmill.sources import stored
 from shopmill.sources.stored import StoredTable
-from shopmill.sources.workspace import materialize, shared_folder
+from shopmill.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.support import frame, rows_of
 
 
@@ -84,6 +86,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark, pairs):
     assert all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_scratch_scope_discards_only_its_own_results(spark, pairs):
+    def file_of(rows) -> Path:
+        return Path(urlsplit(materialize(rows).inputFiles()[0]).path)
+
+    before = file_of(pairs((1, "a")))
+    with scratch_scope(spark):
+        [inside] = run_together(spark, lambda: file_of(pairs((2, "b"))))
+        assert inside.exists()
+    assert not inside.exists()
+    assert before.exists()
+    assert file_of(pairs((3, "c"))).exists()
+
+
 def session_without_shared_folder(master: str) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(
