@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopmill.models.results import Trained
 from shopmill.operators.ordered import ordered_window, rows_before
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.skew import lookup_join, spread
 from shopmill.plans.sales.orders import aged_sales, purchases
 from shopmill.sources.stored import parquet_snapshot
 from shopmill.sources.workspace import materialize
@@ -131,7 +131,7 @@ def _candidates(members: DataFrame, votes: DataFrame, count: int) -> DataFrame:
     )
     positions = F.sequence("start", F.least("last", F.col("start") + _POSITIONS_PER_TASK - 1))
     wanted = (
-        starts.repartition("customer_id", "start")
+        spread(starts, ["customer_id", "start"])
         .withColumn("chart", F.explode(F.array(own_chart, overall_chart)))
         .select("customer_id", "chart", F.explode(positions).alias("position"))
     )

@@ -4,7 +4,9 @@
 root. Parents may loop.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmill.operators.skew import lookup_join
@@ -33,6 +35,33 @@ def lineages(nodes: DataFrame) -> DataFrame:
     return finished.drop("next")
 
 
+def distinct_rollup(placements: DataFrame, tree: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """For each ``node``, sum the ``measures`` of the distinct members in it or anywhere below it.
+
+    ``placements`` has one row per ``member`` and ``node``, with the member's measures; ``tree`` is
+    the result of ``lineages``. Nodes that nothing reaches are left out.
+
+    Members do not climb the tree. Taken in depth-first order, each of a member's nodes overlaps the
+    earlier ones exactly from where its lineage meets the previous one's. The member is therefore
+    added at its nodes and subtracted at those meeting points, and only the nodes' sums climb.
+    """
+    # A lineage ends at a root or inside a loop; the lowest id from there on names the whole tree.
+    tops = tree.select(F.col("node").alias("top"), F.array_min("lineage").alias("tree_id"))
+    named_trees = lookup_join(tree.withColumn("top", F.element_at("lineage", -1)), tops, ["top"])
+    placed = lookup_join(placements, materialize(named_trees), ["node"])
+
+    depth_first = Window.partitionBy("member", "tree_id").orderBy(F.reverse("lineage"))
+    meeting_point = F.get(F.array_intersect("lineage", F.lag("lineage").over(depth_first)), 0)
+    bookings = placed.withColumn("meeting_point", meeting_point).select(
+        F.posexplode(F.array("node", "meeting_point")).alias("side", "node"), *measures
+    )
+    sign = F.when(F.col("side") == 0, 1).otherwise(-1)
+    sums = bookings.groupBy("node").agg(*(F.sum(sign * F.col(m)).alias(m) for m in measures))
+
+    climbing = sums.join(tree, "node").select(F.explode("lineage").alias("node"), *measures)
+    return climbing.groupBy("node").agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def _extend(unfinished: DataFrame, everything: DataFrame) -> DataFrame:
     above = everything.select(
         F.col("node").alias("next"), F.struct("lineage", "next", "rooted").alias("above")

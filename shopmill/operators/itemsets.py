@@ -8,7 +8,7 @@ expanded into all its pairs.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.skew import lookup_join, spread
 from shopmill.sources.workspace import materialize
 
 # Baskets up to this size are paired up in place, at fewer than 16 pairs per item.
@@ -116,7 +116,8 @@ def _blockwise_pairs(remaining: DataFrame) -> DataFrame:
     own_block = F.pmod(F.xxhash64("item"), blocks)
     left = remaining.select("basket", every_block.alias("block"), F.col("item").alias("a"))
     right = remaining.select("basket", own_block.alias("block"), F.col("item").alias("b"))
-    return left.join(right.hint("merge"), ["basket", "block"]).where(F.col("a") < F.col("b"))
+    block = ["basket", "block"]
+    return spread(left, block).join(spread(right, block), block).where(F.col("a") < F.col("b"))
 
 
 def _next_steps(level: DataFrame, links: DataFrame) -> DataFrame:

@@ -31,10 +31,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if _is_small(key_columns):
         return {}
 
-    conf = rows.sparkSession.conf
-    min_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    all_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    all_slices = _SLICES_PER_PARTITION * _shuffle_partitions(rows)
 
     sample = key_columns.sample(fraction, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
@@ -90,6 +89,19 @@ def lookup_join(
     return joined.drop("_salt")
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows by ``keys`` over all shuffle partitions, however few bytes they are.
+
+    For rows that are about to multiply or are slow to process. Spark would go by their size and
+    merge them into a few tasks.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether the rows fit ``spark.sql.autoBroadcastJoinThreshold``, by Spark's own estimate."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.sources.workspace import materialize
+
 # Stands in a dimension that a subtotal sums over.
 ALL_VALUES = "*"
 GRAND_TOTAL = "total"
@@ -41,6 +43,7 @@ def trailing_days(daily: DataFrame, days: int) -> DataFrame:
     says how many days earlier the row's values were recorded. A day whose window is empty gets one
     row of nulls, so grouping by ``day`` gives a calendar without gaps.
     """
+    daily = materialize(daily)
     span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
     aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

@@ -4,33 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.columns import join_values
-from shopmill.operators.hierarchy import lineages
+from shopmill.operators.hierarchy import distinct_rollup, lineages
 from shopmill.operators.latest import current_records, latest_per_key
-from shopmill.operators.skew import lookup_join
 from shopmill.sources.workspace import materialize
 
 
-def listed_category_ids() -> Column:
-    """The distinct, non-null ids in a product's ``categories``."""
-    return F.array_distinct(F.array_compact("categories.id"))
+def listed_categories(field: str) -> Column:
+    """The distinct, non-null values of one field in a product's ``categories``.
 
-
-def category_parents(product_records: DataFrame) -> DataFrame:
-    """Each ``category_id`` with the ``parent_id`` of its most recent mention."""
-    mentions = product_records.select("record_no", F.posexplode("categories")).select(
-        F.col("col.id").alias("category_id"), "col.parent_id", "record_no", "pos"
-    )
-    mentions = mentions.dropna(subset="category_id")
-    return latest_per_key(mentions, ["category_id"], ["record_no", "pos"]).drop("record_no", "pos")
+    Taken before the current records are picked, this spares reading and shuffling the other fields.
+    """
+    return F.array_distinct(F.array_compact(f"categories.{field}"))
 
 
 def category_paths(product_records: DataFrame) -> DataFrame:
     """Each category's root, depth and path from the root; all null if its parents loop."""
-    parents = materialize(category_parents(product_records))
+    parents = _category_parents(product_records)
     upwards = F.when(F.col("rooted"), F.col("lineage"))
-    return parents.join(_lineages(parents), "category_id").select(
-        "category_id",
-        "parent_id",
+    return parents.join(lineages(parents), "node").select(
+        F.col("node").alias("category_id"),
+        F.col("parent").alias("parent_id"),
         F.element_at(upwards, -1).alias("root_id"),
         (F.array_size(upwards) - 1).alias("depth"),
         join_values(F.reverse(upwards), "/").alias("path"),
@@ -38,32 +31,26 @@ def category_paths(product_records: DataFrame) -> DataFrame:
 
 
 def category_tree_stock(product_records: DataFrame) -> DataFrame:
-    """Per category: its own products, and the distinct products and units in or below it.
-
-    Products that list the same categories count towards the same ones, so they are added up first
-    and each such listing climbs the tree once.
-    """
-    tree = _lineages(materialize(category_parents(product_records)))
-    listings = (
-        current_records(product_records)
-        .groupBy(F.sort_array(listed_category_ids()).alias("listing"))
-        .agg(F.count("*").alias("products"), F.sum(F.greatest("stock", F.lit(0))).alias("units"))
-    )
-    entries = listings.withColumn("category_id", F.explode("listing"))
-    mentions = product_records.select(F.explode("categories.id").alias("category_id"))
-    reached = (
-        lookup_join(entries, tree, ["category_id"], probe=mentions)
-        .select("listing", "products", "units", F.explode("lineage").alias("category_id"))
-        .distinct()
-    )
-    is_listed = F.array_contains("listing", F.col("category_id"))
-    totals = reached.groupBy("category_id").agg(
-        F.sum(F.when(is_listed, F.col("products"))).alias("direct_products"),
-        F.sum("products").alias("products"),
-        F.sum("units").alias("units"),
+    """Per category: its own products, and the distinct products and units in or below it."""
+    parents = _category_parents(product_records)
+    products = current_records(product_records.withColumn("nodes", listed_categories("id")))
+    listed = products.select(
+        F.col("id").alias("member"),
+        F.explode("nodes").alias("node"),
+        F.lit(1).alias("products"),
+        F.greatest("stock", F.lit(0)).alias("units"),
     )
-    return tree.select("category_id").join(totals, "category_id", "left").fillna(0)
+    placements = materialize(listed)
+    direct = placements.groupBy("node").agg(F.count("*").alias("direct_products"))
+    below = distinct_rollup(placements, lineages(parents), ["products", "units"])
+    counts = parents.select("node").join(direct, "node", "left").join(below, "node", "left")
+    return counts.fillna(0).withColumnRenamed("node", "category_id")
 
 
-def _lineages(parents: DataFrame) -> DataFrame:
-    return lineages(parents.toDF("node", "parent")).withColumnRenamed("node", "category_id")
+def _category_parents(product_records: DataFrame) -> DataFrame:
+    """Each category as a ``node``, with the ``parent`` that its most recent mention gives it."""
+    mentions = product_records.select("record_no", F.posexplode("categories")).select(
+        F.col("col.id").alias("node"), F.col("col.parent_id").alias("parent"), "record_no", "pos"
+    )
+    latest = latest_per_key(mentions.dropna(subset="node"), ["node"], ["record_no", "pos"])
+    return materialize(latest.select("node", "parent"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.latest import current_records
 from shopmill.operators.totals import subtotals
+from shopmill.plans.catalog.categories import listed_categories
 from shopmill.plans.catalog.cleaning import current_products, or_unspecified, real_price
 
 
@@ -13,11 +14,10 @@ def category_summary(product_records: DataFrame) -> DataFrame:
 
     A product counts once under each of its names, and as unspecified if it has none.
     """
-    names = F.array_distinct(F.array_compact("categories.name"))
-    products = current_products(product_records).select(
-        names.alias("names"), "stock", real_price().alias("price")
+    products = current_products(product_records.withColumn("categories", listed_categories("name")))
+    listed = products.select(
+        F.explode_outer("categories").alias("category"), "stock", real_price().alias("price")
     )
-    listed = products.select(F.explode_outer("names").alias("category"), "stock", "price")
     return listed.groupBy(or_unspecified("category").alias("category")).agg(
         F.count("*").alias("products"),
         F.count_if(F.col("stock") > 0).alias("in_stock"),

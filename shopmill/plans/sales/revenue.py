@@ -7,7 +7,7 @@ from shopmill.operators.latest import current_records
 from shopmill.operators.ordered import ordered_window, rows_before, total_before
 from shopmill.operators.profile import SKETCH_BITS
 from shopmill.operators.totals import subtotals, trailing_days
-from shopmill.plans.catalog.categories import listed_category_ids
+from shopmill.plans.catalog.categories import listed_categories
 from shopmill.plans.catalog.cleaning import current_products, or_unspecified
 from shopmill.plans.sales.orders import distinct_lines, sale_lines, sales
 from shopmill.sources.workspace import materialize
@@ -83,11 +83,10 @@ def top_products_per_category(
     product_records: DataFrame, order_records: DataFrame, order_lines: DataFrame, count: int = 5
 ) -> DataFrame:
     """The ``count`` products with the most revenue in each category, and their share of it."""
-    products = current_products(product_records).select(
-        F.col("id").alias("product_id"), "name", listed_category_ids().alias("category_ids")
-    )
+    products = current_products(product_records.withColumn("categories", listed_categories("id")))
+    products = products.select(F.col("id").alias("product_id"), "name", "categories")
     sellers = materialize(products.join(product_revenue(order_records, order_lines), "product_id"))
-    listed = sellers.withColumn("category_id", F.explode("category_ids"))
+    listed = sellers.withColumn("category_id", F.explode("categories"))
 
     # Spark applies a rank limit within each task before the shuffle, so a large category is cheap.
     best_first = Window.partitionBy("category_id").orderBy(F.desc("revenue"), "product_id")

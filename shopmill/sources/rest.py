@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.skew import lookup_join, spread
 from shopmill.sources.api_client import PagedApi
 from shopmill.sources.workspace import materialize
 
@@ -77,7 +77,5 @@ def _fetch_wave(
         while rows := list(islice(pending, _RESPONSES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    # These rows are tiny but slow to process, so Spark must not merge them into few tasks.
-    tasks = int(scans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     work = scans.withColumn("reader", F.explode(F.sequence(F.lit(0), F.lit(readers - 1))))
-    return work.repartition(tasks, *work.columns).mapInArrow(fetch, schema)
+    return spread(work, work.columns).mapInArrow(fetch, schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators import itemsets, ordered
 from shopmill.operators.components import connected_components
-from shopmill.operators.hierarchy import lineages
+from shopmill.operators.hierarchy import distinct_rollup, lineages
 from shopmill.operators.latest import latest_per_key
 from shopmill.operators.skew import hot_keys, lookup_join
 from shopmill.sources.workspace import materialize
@@ -92,19 +92,34 @@ def test_as_of_join_takes_the_state_at_or_before_the_event(spark, as_if_large):
     assert [row[-1] for row in rows_of(joined)] == [None, "first", "first", None, None, None]
 
 
+def walk_up(parents: dict, node: int) -> tuple[list[int], bool]:
+    lineage = []
+    while node in parents and node not in lineage:
+        lineage.append(node)
+        node = parents[node]
+    return lineage, node not in parents
+
+
 def test_lineages_of_a_deep_chain_and_of_loops(spark):
     parents = {n: n - 1 for n in range(70)}
     parents |= {100: 100, 101: 100, 200: None, 300: 301, 301: 302, 302: 300, 303: 302, 304: 303}
+    found = lineages(frame(spark, "node bigint, parent bigint", parents.items()))
+    assert rows_of(found) == [(node, *walk_up(parents, node)) for node in parents]
 
-    def walk(node: int) -> tuple[list[int], bool]:
-        lineage = []
-        while node in parents and node not in lineage:
-            lineage.append(node)
-            node = parents[node]
-        return lineage, node not in parents
 
-    found = lineages(frame(spark, "node bigint, parent bigint", parents.items()))
-    assert rows_of(found) == [(node, *walk(node)) for node in parents]
+def test_rollup_counts_each_member_once_in_trees_and_interleaved_loops(spark):
+    random = Random(0)
+    parents = {n: (n + 3) % 12 for n in range(12)} | {12: None, 13: 999}
+    parents |= {n: random.randrange(n) for n in range(14, 80)}
+    members = {member: random.sample(range(80), random.randint(1, 9)) for member in range(150)}
+    expected = Counter()
+    for member, nodes in members.items():
+        expected.update({above: member for node in nodes for above in walk_up(parents, node)[0]})
+
+    rows = [(member, node, member) for member, nodes in members.items() for node in nodes]
+    placements = frame(spark, "member int, node bigint, weight bigint", rows)
+    tree = lineages(frame(spark, "node bigint, parent bigint", parents.items()))
+    assert dict(rows_of(distinct_rollup(placements, tree, ["weight"]))) == expected
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
