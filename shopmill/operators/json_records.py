@@ -1,8 +1,7 @@
 """Turning pages of JSON records into a flat, typed table.
 
 A page is a row whose ``body`` is a valid JSON array. Records that all fit one struct type are
-parsed straight into it. Otherwise they go through Spark's variant type, which is slower but takes
-anything.
+parsed straight into it. Others go through Spark's variant type, which is slower but takes anything.
 """
 
 import re
@@ -83,9 +82,7 @@ def derive_layout(pages: DataFrame, text_paths: Collection[str] = ()) -> RecordL
             shape.kinds |= {"string"}
 
     fields = [found for key, child in root.members() for found in child.fields((key,))]
-    # Quoting numbers goes by key, so it would also reach a numeric field with the same key.
-    quoted = _keys_to_quote(fields)
-    is_regular = root.kinds == {"object"} and fields and root.is_regular(quoted)
+    is_regular = root.kinds == {"object"} and fields and root.is_regular(_keys_to_quote(fields))
     return RecordLayout(fields, root.data_type(root.kinds) if is_regular else None)
 
 
@@ -111,7 +108,7 @@ def parse_records(pages: DataFrame, layout: RecordLayout | None = None) -> DataF
     if layout.struct is None:
         records, extract = explode_records(pages), _from_variant
     else:
-        elements = F.posexplode(F.from_json("body", ArrayType(layout.struct)))
+        elements = F.posexplode(F.from_json("body", ArrayType(layout.struct), {"mode": "FAILFAST"}))
         records, extract = pages.select("*", elements.alias("pos", "record")), _from_struct
 
     kept = [name for name in records.columns if name not in ("body", "record")]
@@ -137,9 +134,10 @@ class _Shape:
 
     def is_regular(self, quoted_keys: set[str]) -> bool:
         """Whether ``from_json`` reads everything below this shape without losing a value."""
-        if "object" in self.kinds and self.members():
-            if not isinstance(self.data_type(self.kinds), StructType):
-                return False
+        needs_struct = self.members() or self.kinds > {"object"}
+        if needs_struct and not isinstance(self.data_type(self.kinds), StructType):
+            return False
+        # Quoting numbers goes by key, so it also reaches a numeric field with the same key.
         return all(
             child.is_regular(quoted_keys)
             and not (key in quoted_keys and child.kinds <= _NUMBER_KINDS)

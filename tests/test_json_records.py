@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,35 @@ def test_anything_but_one_valid_array_has_no_length(spark):
     assert evaluate(spark, strict_array_length, texts) == [None] * len(texts)
 
 
+def random_value(random: Random, depth: int):
+    scalars = [None, True, 0, -7, 2**40, 2.5, "", "12", 'q"\\é🍵']
+    shape = random.choice(["scalar", "list", "object", "object"]) if depth else "scalar"
+    if shape == "scalar":
+        return random.choice(scalars)
+    keys = random.sample(["a", "b", "c d"], random.randint(0, 3))
+    values = {key: random_value(random, depth - 1) for key in keys}
+    return values if shape == "object" else list(values.values())
+
+
+def test_damaged_bodies_are_valid_exactly_if_python_can_read_them(spark):
+    """The bodies are made up and then cut off or given a wrong character."""
+    random, texts = Random(0), []
+    for _ in range(5000):
+        text = json.dumps([random_value(random, 3) for _ in range(random.randint(0, 2))])
+        cut, noise = random.randint(0, len(text)), random.choice(["", *"[]{},:\"'\\ 0e\n"])
+        texts.append(text[:cut] + noise + random.choice(["", text[cut:], text[cut + 1 :]]))
+
+    def length(text: str) -> int | None:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return None
+        return len(value) if isinstance(value, list) else None
+
+    lengths = evaluate(spark, strict_array_length, texts)
+    assert [text for text, n in zip(texts, lengths, strict=True) if n != length(text)] == []
+
+
 def test_empty_values(spark):
     empty = ["[]", " [ ]\n", "{ }", "null", '""', "0", "-0.0", "false"]
     others = ["", " ", '" "', "1", "00", "true", "[0]", "[]x", "NULL"]
@@ -105,6 +135,7 @@ def test_regular_records_read_alike_as_struct_and_as_variant(spark):
 def test_a_path_that_is_object_and_value_gets_both_columns(spark):
     pages = pages_of(spark, [{"address": {"city": "A"}}, {"address": "unknown"}])
     assert parsed(pages) == {"address": [None, "unknown"], "address.city": ["A", None]}
+    assert parsed(pages_of(spark, [{"a": {}}, {"a": "x"}])) == {"a": [None, "x"]}
 
 
 def test_awkward_keys_lose_no_values(spark):
@@ -121,6 +152,34 @@ def test_awkward_keys_lose_no_values(spark):
     }
 
 
+def leaves(value, path: str = "") -> dict:
+    if isinstance(value, dict):
+        return {p: v for key in value for p, v in leaves(value[key], f"{path}.{key}").items()}
+    return {path[1:]: value} if path and value is not None else {}
+
+
+def holds(stored, sent) -> bool:
+    """Whether a stored value is the one sent, allowing for JSON text and for absent keys."""
+    if isinstance(stored, str) and not isinstance(sent, str):
+        return holds(json.loads(stored), sent)
+    if isinstance(stored, dict) and isinstance(sent, dict):
+        return all(holds(stored.get(key), sent.get(key)) for key in {*stored, *sent})
+    if isinstance(stored, list) and isinstance(sent, list):
+        return len(stored) == len(sent) and all(map(holds, stored, sent))
+    return stored == sent
+
+
+@pytest.mark.parametrize("seed", range(40, 52))
+def test_random_records_lose_no_value(spark, seed):
+    random = Random(seed)
+    count = seed % 4 + 1
+    records = [{"x": random_value(random, 4), "y": random_value(random, 2)} for _ in range(count)]
+    columns, sent = parsed(pages_of(spark, records)), [leaves(record) for record in records]
+    assert set(columns) == set().union(*sent)
+    for name, stored in columns.items():
+        assert holds(stored, [values.get(name) for values in sent])
+
+
 def test_a_declared_layout_needs_no_python(spark):
     pages = pages_of(spark, [{"p": {"id": "12", "other": 1}}, {"p": {"id": "x"}}])
     fields = declared_layout({"p.id": "bigint", "p.absent": "string"})
