@@ -89,6 +89,8 @@ def ordered_window(
     carried = _carried_values(pieces, bool(keys), order, outputs)
 
     window = Window.partitionBy("_range", *keys).orderBy(*map(named, order))
+    # Each range is one file. Hashing them to tasks would give some several and others none.
+    pieces = pieces.repartitionById(len(pieces.inputFiles()), "_range")
     return pieces.join(F.broadcast(carried), ["_range", "_group"], "left").select(
         *map(named, rows.columns),
         *(

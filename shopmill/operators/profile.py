@@ -19,7 +19,8 @@ _NESTED_TYPES = (ArrayType, MapType, StructType)
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """One row per column: ``column_name`` and ``null_count``, in which NaN counts as null."""
-    return _per_column(rows, {"null_count": lambda field: F.count_if(is_missing(field))})
+    measures = {"null_count": lambda field: F.count_if(is_missing(field))}
+    return _per_column(rows, measures).drop("ordinal")
 
 
 def schema_profile(rows: DataFrame) -> DataFrame:
@@ -32,7 +33,6 @@ def schema_profile(rows: DataFrame) -> DataFrame:
     return _per_column(
         rows,
         {
-            "ordinal": lambda field: F.lit(rows.columns.index(field.name)),
             "data_type": type_name,
             "non_null": lambda field: F.count_if(~is_missing(field)),
             "null_count": lambda field: F.count_if(is_missing(field)),
@@ -51,10 +51,8 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
 
     scalars = [f.name for f in rows.schema if not isinstance(f.dataType, _NESTED_TYPES)]
-    return _per_column(
-        select_available(rows, scalars),
-        {"non_null": lambda field: F.count(named(field.name)), "distinct_estimate": estimate},
-    )
+    measures = {"non_null": lambda f: F.count(named(f.name)), "distinct_estimate": estimate}
+    return _per_column(select_available(rows, scalars), measures).drop("ordinal")
 
 
 def timestamp_null_audit(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,8 +98,9 @@ def _per_column(
     summaries = [
         F.struct(
             F.lit(field.name).alias("column_name"),
+            F.lit(ordinal).alias("ordinal"),
             *(measure(field).alias(name) for name, measure in measures.items()),
         )
-        for field in rows.schema
+        for ordinal, field in enumerate(rows.schema)
     ]
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

@@ -32,7 +32,7 @@ def merge_updates(catalog: StoredTable, product_updates: DataFrame) -> None:
     ``action`` says how a row relates to the snapshot that the catalogue began with: kept, updated
     or inserted. The outcome does not depend on how the updates are split, ordered or repeated.
     """
-    stored = catalog.read().select(
+    stored = catalog.read(matching=product_updates.select("id")).select(
         "id", F.struct(*VERSION_ORDER).alias("stored"), F.col("action").alias("stored_action")
     )
     was_in_snapshot = F.col("stored_action").isin("kept", "updated")

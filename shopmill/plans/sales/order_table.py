@@ -22,19 +22,20 @@ def merge_order_load(load: DataFrame, output_dir: str) -> DataFrame:
     seen = StoredTable(spark, f"{output_dir}/order_versions")
 
     load = load.dropna(subset="id")
-    numbers = load.select("id", "record_no")
-    seen.append(numbers.join(seen.read_or_empty(numbers), ["id", "record_no"], "left_anti"))
+    touched, numbers = load.select("id"), load.select("id", "record_no")
+    known = seen.read_or_empty(numbers, matching=touched)
+    fresh = seen.append(numbers.join(known, numbers.columns, "left_anti"))
+    versions = known.union(fresh).groupBy("id").agg(F.count("*").alias("versions"))
 
-    touched = load.select("id").distinct()
     arrivals = load.select(
         "id",
         *_RECORD_VALUES,
         F.col("record_no").alias("first_record_no"),
         F.col("status").alias("first_status"),
     )
-    stored = orders.read_or_empty(arrivals).select(*arrivals.columns)
+    stored = orders.read_or_empty(arrivals, matching=touched).select(*arrivals.columns)
     merged = (
-        arrivals.unionByName(stored.join(touched, "id", "left_semi"))
+        arrivals.unionByName(stored)
         .groupBy("id")
         .agg(
             *(F.max_by(name, "record_no").alias(name) for name in _RECORD_VALUES),
@@ -42,7 +43,6 @@ def merge_order_load(load: DataFrame, output_dir: str) -> DataFrame:
             F.min_by("first_status", "first_record_no").alias("first_status"),
         )
     )
-    versions = seen.read().groupBy("id").agg(F.count("*").alias("versions"))
     changes = merged.join(versions, "id").select(
         "id",
         *_RECORD_VALUES,

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopmill.functions.columns import named
 from shopmill.operators.latest import latest_per_key
+from shopmill.operators.skew import lookup_join
 from shopmill.sources import files
 
 # Readers apply pending changes on the fly; at this many, the table is rewritten without any.
@@ -58,17 +60,21 @@ class StoredTable:
         """Whether any write has completed."""
         return self._load().schema is not None
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them after later writes."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows. The DataFrame keeps showing them after later writes.
+
+        With ``matching``, which has some of the key columns, only the rows that agree with one of
+        its rows are read. If it is small, the table is then scanned but not shuffled.
+        """
         manifest = self._load()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(manifest.schema)
-        rows = self._scan(manifest.row_folders, schema)
+        rows = self._scan(manifest.row_folders, schema, matching)
         if not manifest.change_folders:
             return rows
         change_schema = StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
-        changes = self._scan(manifest.change_folders, change_schema)
+        changes = self._scan(manifest.change_folders, change_schema, matching)
         changed = F.struct(*(rows[name] for name in manifest.key)) == F.struct(
             *(changes[name] for name in manifest.key)
         )
@@ -77,9 +83,9 @@ class StoredTable:
             changes = latest_per_key(changes, manifest.key, [_VERSION])
         return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED, _VERSION))
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The current rows or, before the first write, none with the columns of ``like``."""
-        return self.read() if self.exists() else like.limit(0)
+    def read_or_empty(self, like: DataFrame, matching: DataFrame | None = None) -> DataFrame:
+        """As ``read``, but before the first write gives no rows with the columns of ``like``."""
+        return self.read(matching) if self.exists() else like.limit(0)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, with their schema, and return them as stored."""
@@ -152,8 +158,14 @@ class StoredTable:
             raise ValueError(f"{self.path} has the key {manifest.key}, not {key}")
         manifest.key = key
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+    def _scan(
+        self, folders: Sequence[str], schema: StructType, matching: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        if matching is None:
+            return rows
+        found = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
+        return found.select(*map(named, rows.columns))
 
     def _write(self, rows: DataFrame) -> str:
         name = f"v{self._version + 1}-{uuid.uuid4().hex[:8]}"

@@ -31,7 +31,8 @@ def start_hourly_sales(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = current_records(batch)
-        stored = contributions.read_or_empty(arrived).select("id", F.struct("*").alias("old"))
+        stored = contributions.read_or_empty(arrived, matching=batch.select("id"))
+        stored = stored.select("id", F.struct("*").alias("old"))
         newer = arrived.join(stored, "id", "left").where("old IS NULL OR record_no > old.record_no")
         changes = materialize(newer, spark=spark)
         # The totals go first: until the contributions are written, a replay finds the same changes.

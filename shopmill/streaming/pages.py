@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopmill.concurrency import run_together
-from shopmill.operators.skew import lookup_join
 from shopmill.plans.extraction.scans import (
     EMPTY,
     HAS_RECORDS,
@@ -61,8 +60,7 @@ def start_scan_progress(
     progress = StoredTable(spark, f"{output_dir}/scan_progress")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = outcomes.append(batch, batch_id).select(*SCAN).distinct()
-        known = lookup_join(outcomes.read(), touched, SCAN, "left_semi")
+        known = outcomes.read(matching=outcomes.append(batch, batch_id).select(*SCAN))
         scans = summarize_scans(place_pages(known)).select(
             *SCAN,
             (F.col("pages") + 1).alias("next_page"),

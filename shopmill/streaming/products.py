@@ -8,7 +8,7 @@ from shopmill.functions.parsing import parse_number, parse_timestamp
 from shopmill.functions.times import day_of
 from shopmill.operators.latest import latest_per_key
 from shopmill.operators.ordered import last_before, next_value, ordered_window
-from shopmill.operators.skew import has_hot_key, lookup_join
+from shopmill.operators.skew import has_hot_key
 from shopmill.plans.catalog.cleaning import clean_products
 from shopmill.plans.catalog.merging import newest_versions
 from shopmill.sources.stored import StoredTable
@@ -65,11 +65,9 @@ def start_stockout_alerts(
     key = ["id", "out_at"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = readings.append(batch, batch_id).select("id").distinct()
-        known = lookup_join(readings.read(), touched, ["id"], "left_semi")
-        current = materialize(find_stockouts(known))
-        earlier = lookup_join(alerts.read_or_empty(current), touched, ["id"], "left_semi")
-        withdrawn = earlier.join(current, key, "left_anti")
+        touched = readings.append(batch, batch_id).select("id")
+        current = materialize(find_stockouts(readings.read(matching=touched)))
+        withdrawn = alerts.read_or_empty(current, matching=touched).join(current, key, "left_anti")
         alerts.upsert(current, key, withdrawn, batch_id)
 
     return start_batches(stock_readings(updates), write_batch, alerts.path, interval)

@@ -54,6 +54,8 @@ def test_upserts_overwrite_delete_and_revive_keys(table, pairs):
     assert rows_of(table.read()) == [(None, "e"), (1, None)]
     table.upsert(pairs((2, "back")), ["id"], deleted=pairs((None, "")))
     assert rows_of(table.read()) == [(1, None), (2, "back")]
+    some_keys = pairs((2, ""), (2, ""), (3, "")).select("id")
+    assert rows_of(table.read(matching=some_keys)) == [(2, "back")]
 
 
 def test_a_replayed_batch_is_ignored(table, pairs):
