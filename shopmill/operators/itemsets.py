@@ -1,8 +1,7 @@
 """Exact counts of the items that often share a basket.
 
 ``members`` has one row per distinct ``basket`` and ``item`` and should be stored, since it is read
-several times. Every basket counts in full, but a large one is never gathered into one row or
-expanded into all its pairs.
+several times. Every basket counts in full, but a large one is never gathered into one row or task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -26,7 +25,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     Large baskets go through a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each item
     sets aside its ``min_baskets - 1`` largest baskets. The smallest basket that a frequent pair
     shares is then set aside by neither item, so the pair is still found, and the baskets set aside
-    are only asked whether they hold the pairs found elsewhere.
+    are only asked whether they hold the pairs found elsewhere. In a large basket, this leaves only
+    the items that are frequent among the large baskets alone to be compared with each other.
     """
     support = members.groupBy("item").agg(F.count("*").alias("support"))
     support = materialize(support.where(F.col("support") >= min_baskets))

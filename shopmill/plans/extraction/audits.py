@@ -159,6 +159,7 @@ def _link_runs(scans: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``previous_run_no`` and ``next_run_no``, and keep the scans that have either."""
     run_no = F.col("run_no")
     neighbours = {"previous_run_no": last_before(run_no), "next_run_no": next_value(run_no)}
+    # First pages stand in for the scans, which are not stored.
     split = has_hot_key(ledger.where("page = 1"), SERIES)
     linked = ordered_window(scans, SERIES, ["run_no"], neighbours, split)
     return linked.dropna(how="all", subset=list(neighbours))

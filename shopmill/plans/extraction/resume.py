@@ -24,6 +24,8 @@ def store_records(
     table is its own progress log: a page is done exactly if its records are there, and the two can
     never disagree. ``start_no`` tells which start of the job stored a record. ``stop_after`` ends
     this start after so many instalments, for a job that has to fit into a time slot.
+
+    The log may grow between starts, but a page once stored is not revisited for a later attempt.
     """
     table = StoredTable(responses.sparkSession, f"{output_dir}/records")
     pending, start_no = _saved_ledger(responses, output_dir).where("accepted"), 1

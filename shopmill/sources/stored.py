@@ -41,7 +41,12 @@ class _Manifest:
     last_batch: int = -1
 
     def has_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self.last_batch
+        # Spark only ever replays its last batch. An older id would silently discard new data.
+        if batch_id is not None and batch_id < self.last_batch:
+            raise ValueError(
+                f"batch {batch_id} follows batch {self.last_batch}: the stream lost its progress"
+            )
+        return batch_id == self.last_batch
 
 
 class StoredTable:
@@ -173,8 +178,13 @@ class StoredTable:
         return name
 
     def _load(self) -> _Manifest:
-        while files.exists(self.spark, self._manifest_path(self._version + 1)):
-            self._version += 1
+        """The newest manifest, found in growing and shrinking strides from the last one seen."""
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._manifest_path(self._version + stride)):
+                self._version, stride = self._version + stride, stride * 2
+            else:
+                stride //= 2
         if self._version == 0:
             return _Manifest()
         text = files.read_text(self.spark, self._manifest_path(self._version))

@@ -66,6 +66,12 @@ def test_a_replayed_batch_is_ignored(table, pairs):
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
 
+def test_a_stream_that_starts_counting_again_is_refused(table, pairs):
+    table.append(pairs((1, "a")), batch_id=5)
+    with pytest.raises(ValueError, match="lost its progress"):
+        table.append(pairs((2, "b")), batch_id=0)
+
+
 def test_pending_changes_are_folded_into_plain_parquet(table, pairs, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 2)
     for batch_id, value in enumerate("abc"):

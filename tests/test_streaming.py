@@ -7,10 +7,11 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shopmill.session import partitions_for_this_machine
 from shopmill.sources.stored import StoredTable, read_stored
 from shopmill.streaming import expected_sql, orders, pages, products
 from shopmill.streaming.runner import read_inbox
-from tests.support import assert_matches_sql, response, rows_of, run_sql, write_table
+from tests.support import assert_matches_sql, response, rows_of, run_sql, settings, write_table
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -78,6 +79,17 @@ def test_shuffled_rows_and_a_crash_after_every_write(
     assert_matches_sql(final.select(run_sql(odd_dir, feed.sql).column_names), odd_dir, feed.sql)
 
 
+def test_an_untuned_local_session_gets_a_partition_per_core_for_the_start_only(spark):
+    setting = "spark.sql.shuffle.partitions"
+    with settings(spark, {setting: "37"}):
+        with partitions_for_this_machine(spark):
+            assert spark.conf.get(setting) == "37"
+        spark.conf.unset(setting)
+        with partitions_for_this_machine(spark):
+            assert int(spark.conf.get(setting)) == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(setting, None) is None
+
+
 def test_failed_responses_are_quarantined_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, "landed_records")
     answers = [("[1]", 200), ("[]", 200), ("[1", 200), ("[1]", 500), (None, None)]
@@ -112,6 +124,26 @@ def test_a_cancellation_empties_its_hour_and_a_stale_record_does_not_refill_it(s
     assert rows_of(feed.deliver(order_records=record(2, "Paid"))) == []
 
 
+def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
+    def deliver(number: int) -> None:
+        order = {"record_no": number, "id": number, "status": "Paid", "created_at": NOON}
+        write_table(tmp_path / "draft.parquet", "order_records", [order])
+        (tmp_path / "draft.parquet").rename(tmp_path / "inbox" / f"{number}.parquet")
+
+    (tmp_path / "inbox").mkdir()
+    stream = read_inbox(spark, str(tmp_path / "inbox"), "order_records")
+    query = orders.start_hourly_sales(stream, str(tmp_path), interval="100 milliseconds")
+    try:
+        for number in (1, 2):
+            deliver(number)
+            # The first wait may end with a look at the inbox that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(read_stored(spark, str(tmp_path), "hourly_sales")) == [(NOON, number, 0)]
+    finally:
+        query.stop()
+
+
 def test_an_unmatched_line_shows_until_its_order_arrives(spark, tmp_path):
     feed = Feed(spark, tmp_path, "line_matches")
     line = {"line_id": 1, "order_id": 5, "product_id": 9, "received_at": NOON}
