@@ -11,6 +11,7 @@ from shopmill.plans.catalog.cleaning import or_unspecified
 from shopmill.plans.extraction.scans import ENVELOPES
 from shopmill.plans.extraction.snapshots import ORIGIN
 from shopmill.sources.tables import CATEGORIES_TYPE
+from shopmill.sources.workspace import materialize
 
 # For each endpoint: column name -> (path inside the record's envelope, type).
 KNOWN_COLUMNS = {
@@ -60,13 +61,16 @@ def parse_known_columns(pages: DataFrame, endpoint: str) -> DataFrame:
     return records.withColumnsRenamed(dict(zip(types, KNOWN_COLUMNS[endpoint], strict=True)))
 
 
-def unnest_order_lines(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def unnest_order_lines(pages: DataFrame) -> DataFrame:
     """One row per entry of each order's product list, with product name and customer segment.
 
-    The arguments have the known columns and should be stored. Ids only mean something within a
-    shop. Where a shop sent an id twice, the later record counts; records without an id are left
-    out.
+    ``pages`` holds one scan per shop and endpoint. Ids only mean something within a shop. Where a
+    shop sent an id twice, the later record counts; records without an id are left out.
     """
+    products, customers, orders = (
+        parse_known_columns(pages, endpoint) for endpoint in ("products", "customers", "orders")
+    )
+    orders = materialize(orders.drop("created_at", "total"))
 
     def current(records: DataFrame, id_name: str) -> DataFrame:
         latest = latest_per_key(records.dropna(subset="id"), ["shop_id", "id"], ["page", "pos"])

@@ -84,11 +84,11 @@ def catalog_from_pages(
 def order_lines_from_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Extract all endpoints and store the orders' lines with product name and customer segment."""
-    folder = output_folder(spark, output_dir)
-    extraction = snapshots.ingest_all(read_table(spark, data_dir, "api_pages"), folder)
-    known = {name: entities.known_columns(raw, name) for name, raw in extraction.snapshots.items()}
-    return stored.parquet_snapshot(entities.unnest_order_lines(**known), folder, "order_lines")
+    """Store the lines of the extracted orders with product name and customer segment."""
+    responses = read_table(spark, data_dir, "api_pages")
+    pages = snapshots.snapshot_pages(responses, scans.page_ledger(responses))
+    lines = entities.unnest_order_lines(pages)
+    return stored.parquet_snapshot(lines, output_folder(spark, output_dir), "order_lines")
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,11 +101,8 @@ def ingest_all(
 ) -> Extraction:
     """Write ``<endpoint>_raw`` for each endpoint, replacing any earlier snapshot."""
     ledger = page_ledger(responses)
-    scans = summarize_scans(ledger)
-    stored = newest_scans(scans, REPLACING_STOPS).where(F.col("endpoint").isin(*endpoints))
-    pages = accepted_pages(responses, ledger, stored).select(*PAGE, "body")
-    pages = materialize(pages, partition_by=["endpoint"])
-    return Extraction(_write_snapshots(pages, endpoints, output_dir), scans)
+    pages = snapshot_pages(responses.where(F.col("endpoint").isin(*endpoints)), ledger)
+    return Extraction(_write_snapshots(pages, endpoints, output_dir), summarize_scans(ledger))
 
 
 def ingest_endpoint(responses: DataFrame, output_dir: str, endpoint: str) -> DataFrame:
@@ -143,6 +140,13 @@ def publish_complete_scans(
     return Publication(snapshots, _scans_in(published.read()), scans, quarantine)
 
 
+def snapshot_pages(responses: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The pages whose records ``ingest_all`` stores, kept in one folder per endpoint."""
+    stored = newest_scans(summarize_scans(ledger), REPLACING_STOPS)
+    pages = accepted_pages(responses, ledger, stored).select(*PAGE, "body")
+    return materialize(pages, partition_by=["endpoint"])
+
+
 def newest_scans(scans: DataFrame, stop_reasons: Collection[str]) -> DataFrame:
     """Per shop and endpoint, the highest run among the scans that stopped for these reasons."""
     eligible = scans.where(F.col("stop_reason").isin(*stop_reasons))
