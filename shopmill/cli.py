@@ -13,9 +13,9 @@ from shopmill.models import queries as models
 from shopmill.operators.reshape import MissingColumnsError
 from shopmill.plans.catalog import queries as catalog
 from shopmill.plans.extraction import queries as extraction
-from shopmill.plans.extraction.download import download_responses
+from shopmill.plans.extraction.download import extract_from_api
 from shopmill.plans.extraction.scans import EMPTY
-from shopmill.plans.extraction.snapshots import ENDPOINTS, ingest_all, publish_complete_scans
+from shopmill.plans.extraction.snapshots import ENDPOINTS
 from shopmill.plans.quality import queries as quality
 from shopmill.plans.sales import queries as sales
 from shopmill.session import build_session
@@ -64,9 +64,9 @@ def _download(arguments: argparse.Namespace) -> None:
     )
     shop_runs = [(shop_id, arguments.run) for shop_id in arguments.shops]
     runs = spark.createDataFrame(shop_runs, "shop_id bigint, run_no int")
-    responses = download_responses(runs, api, arguments.output, arguments.endpoints)
-    write_snapshots = ingest_all if arguments.accept_partial else publish_complete_scans
-    written = write_snapshots(responses, arguments.output, arguments.endpoints)
+    written = extract_from_api(
+        runs, api, arguments.output, arguments.endpoints, arguments.accept_partial
+    )
     written.report().show()
     if incomplete := written.scans.where(written.scans.stop_reason != EMPTY).count():
         sys.exit(f"shopmill: {incomplete} of the scans did not reach their end")

@@ -5,23 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmill.plans.extraction.snapshots import ENDPOINTS, Extraction, ingest_all
+from shopmill.plans.extraction.snapshots import ENDPOINTS, Publication, publish_scans
 from shopmill.sources.api_client import PagedApi
 from shopmill.sources.rest import rest_page_scan
 from shopmill.sources.stored import parquet_snapshot
 
 
-def download_responses(
-    runs: DataFrame, api: PagedApi, output_dir: str, endpoints: Sequence[str] = ENDPOINTS
-) -> DataFrame:
-    """Download the endpoints for each ``shop_id`` and ``run_no`` into the log ``api_pages``."""
+def extract_from_api(
+    runs: DataFrame,
+    api: PagedApi,
+    output_dir: str,
+    endpoints: Sequence[str] = ENDPOINTS,
+    accept_partial: bool = False,
+) -> Publication:
+    """Download the endpoints for each ``shop_id`` and ``run_no``, and publish their snapshots.
+
+    The responses are stored as the log ``api_pages``; ``publish_scans`` describes the rest.
+    """
     endpoint = F.explode(F.array(*map(F.lit, endpoints))).alias("endpoint")
     responses = rest_page_scan(runs.select("shop_id", "run_no", endpoint), api)
-    return parquet_snapshot(responses, output_dir, "api_pages")
-
-
-def extract_from_api(
-    runs: DataFrame, api: PagedApi, output_dir: str, endpoints: Sequence[str] = ENDPOINTS
-) -> Extraction:
-    """Download the endpoints and replace their raw snapshots."""
-    return ingest_all(download_responses(runs, api, output_dir, endpoints), output_dir, endpoints)
+    log = parquet_snapshot(responses, output_dir, "api_pages")
+    return publish_scans(log, output_dir, endpoints, accept_partial)

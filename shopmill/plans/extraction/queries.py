@@ -59,7 +59,7 @@ def extract_keep_last_good(
 ) -> DataFrame:
     """Publish only complete scans, quarantine the rest, and report both per shop and endpoint."""
     responses = read_table(spark, data_dir, "api_pages")
-    return snapshots.publish_complete_scans(responses, output_folder(spark, output_dir)).report()
+    return snapshots.publish_scans(responses, output_folder(spark, output_dir)).report()
 
 
 def extract_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

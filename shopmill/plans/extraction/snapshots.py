@@ -1,8 +1,9 @@
 """Writing the raw snapshots: one flat Parquet table per endpoint, holding one scan per shop.
 
-There are two policies for which scan that is. ``ingest_all`` takes the newest scan that the API
+``ingest_all`` rebuilds them from a log of all runs. It takes each shop's newest scan that the API
 answered to its end or refused, so an HTTP error leaves a shop with the pages before it.
-``publish_complete_scans`` takes only scans that reached their end, so a failure erases nothing.
+``publish_scans`` builds on what it published before and by default takes only scans that reached
+their end, so a failure erases nothing.
 """
 
 from collections.abc import Collection, Sequence
@@ -111,29 +112,35 @@ def ingest_endpoint(responses: DataFrame, output_dir: str, endpoint: str) -> Dat
     return ingest_all(own_responses, output_dir, [endpoint]).snapshots[endpoint]
 
 
-def publish_complete_scans(
-    responses: DataFrame, output_dir: str, endpoints: Sequence[str] = ENDPOINTS
+def publish_scans(
+    responses: DataFrame,
+    output_dir: str,
+    endpoints: Sequence[str] = ENDPOINTS,
+    accept_partial: bool = False,
 ) -> Publication:
-    """Write the snapshots from complete scans only, and quarantine the pages of the others.
+    """Write the snapshots from complete scans, and quarantine the pages of the others.
+
+    With ``accept_partial``, a scan cut short by an HTTP error is published too, as far as it got.
 
     The pages behind the snapshots are kept as ``published_pages``. A later call may therefore bring
-    only new runs: a shop without a newer complete scan keeps its rows, and each schema is still
+    only new runs: a shop without a newer scan to publish keeps its rows, and each schema is still
     derived from all the records that the snapshot holds. ``held_pages`` has the accepted pages of
-    the incomplete scans in ``responses``, with their stop reason.
+    the other scans in ``responses``, with their stop reason.
     """
+    good_stops = REPLACING_STOPS if accept_partial else (EMPTY,)
     spark = responses.sparkSession
     ledger = page_ledger(responses)
     scans = summarize_scans(ledger)
     published = StoredTable(spark, f"{output_dir}/published_pages")
 
     def publish() -> dict[str, DataFrame]:
-        pages = _pages_to_publish(responses, ledger, newest_scans(scans, [EMPTY]), published)
+        pages = _pages_to_publish(responses, ledger, newest_scans(scans, good_stops), published)
         stored = published.replace(pages.sortWithinPartitions("endpoint"))
         return _write_snapshots(stored.where(F.col("page") > 0), endpoints, output_dir)
 
     def hold() -> DataFrame:
-        incomplete = scans.where(F.col("stop_reason") != EMPTY).select(*SCAN, "stop_reason")
-        pages = accepted_pages(responses, ledger, incomplete).drop("records_before")
+        failed = scans.where(~F.col("stop_reason").isin(*good_stops)).select(*SCAN, "stop_reason")
+        pages = accepted_pages(responses, ledger, failed).drop("records_before")
         return parquet_snapshot(pages, output_dir, "held_pages")
 
     snapshots, quarantine = run_together(spark, publish, hold)
@@ -154,9 +161,9 @@ def newest_scans(scans: DataFrame, stop_reasons: Collection[str]) -> DataFrame:
 
 
 def _pages_to_publish(
-    responses: DataFrame, ledger: DataFrame, complete: DataFrame, published: StoredTable
+    responses: DataFrame, ledger: DataFrame, newest: DataFrame, published: StoredTable
 ) -> DataFrame:
-    """The pages of each series' newest complete scan, from the log or from earlier publications.
+    """The pages of each series' newest good scan, from the log or from earlier publications.
 
     Every scan also gets a page 0 without a body, so that one without records leaves a trace.
     """
@@ -166,11 +173,11 @@ def _pages_to_publish(
         return pages.unionByName(scans.withColumn("page", F.lit(0)), allowMissingColumns=True)
 
     if not published.exists():
-        return pages_of(complete)
+        return pages_of(newest)
     earlier = published.read()
     earlier_runs = _scans_in(earlier).withColumnRenamed("run_no", "earlier_run_no")
     newer = (
-        complete.join(earlier_runs, SERIES, "left")
+        newest.join(earlier_runs, SERIES, "left")
         .where("earlier_run_no IS NULL OR run_no >= earlier_run_no")
         .select(*SCAN)
     )

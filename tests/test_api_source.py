@@ -78,6 +78,12 @@ def test_http_errors_are_answers_and_logins_do_not_follow_redirects(monkeypatch)
     assert http_get("https://shop.example", {"Authorization": "made-up"}, 1) == (429, "más")
 
 
+def test_files_are_answers_and_a_missing_one_is_a_failed_connection(tmp_path):
+    (tmp_path / "page").write_text("[]")
+    assert http_get((tmp_path / "page").as_uri(), {}, 1) == (200, "[]")
+    assert http_get((tmp_path / "absent").as_uri(), {}, 1) == (None, None)
+
+
 def numbered_api() -> PagedApi:
     """Shop n has n pages, then fails once, then goes on serving pages for ever."""
 
@@ -105,11 +111,18 @@ def test_a_scan_that_never_ends_is_an_error(spark):
         rest_page_scan(endless, numbered_api(), max_pages=100)
 
 
-def test_download_to_snapshots(spark, tmp_path):
-    for page, records in enumerate([products(1, 2), products(3), []], start=1):
-        (tmp_path / f"products.json?page={page}&limit=50").write_text(json.dumps(records))
-    runs = frame(spark, "shop_id bigint, run_no int", [(1, 1)])
-    api = PagedApi(tmp_path.as_uri(), login_variable=None, max_attempts=1)
-    extraction = extract_from_api(runs, api, str(tmp_path / "out"), ["products", "orders"])
-    report = rows_of(extraction.report())
-    assert report == [(1, "orders", None, 0, 0, 0), (1, "products", 1, 2, 3, 1)]
+def test_a_partial_download_is_published_but_a_lost_connection_erases_nothing(spark, tmp_path):
+    def download(run_no: int, second_answer: tuple) -> list[tuple]:
+        first_answer = 200, json.dumps(products(run_no))
+        api = PagedApi(
+            "https://shop.example",
+            login_variable=None,
+            max_attempts=1,
+            transport=lambda url, *_: first_answer if "page=1&" in url else second_answer,
+        )
+        runs = frame(spark, "shop_id bigint, run_no int", [(1, run_no)])
+        written = extract_from_api(runs, api, str(tmp_path), ["products"], accept_partial=True)
+        return rows_of(written.snapshots["products"].select("`product.id`"))
+
+    assert download(1, (500, "")) == [(1,)]
+    assert download(2, (None, None)) == [(1,)]

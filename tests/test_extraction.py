@@ -86,7 +86,7 @@ def test_a_rerun_replaces_the_snapshots_and_their_schemas(spark, tmp_path):
 def test_a_failed_scan_keeps_the_rows_of_an_earlier_publication(spark, tmp_path):
     def publish(*responses):
         log = log_of(spark, *responses)
-        return snapshots.publish_complete_scans(log, str(tmp_path), ["products"])
+        return snapshots.publish_scans(log, str(tmp_path), ["products"])
 
     def complete(shop_id, run_no, *ids):
         bodies = [products(*ids), []] if ids else [[]]
