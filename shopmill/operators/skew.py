@@ -33,7 +33,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    all_slices = _SLICES_PER_PARTITION * _shuffle_partitions(rows)
+    all_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
 
     sample = key_columns.sample(fraction, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
@@ -95,15 +95,20 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     For rows that are about to multiply or are slow to process. Spark would go by their size and
     merge them into a few tasks.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session of ``rows`` gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer assumes, from file sizes and without reading any row."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether the rows fit ``spark.sql.autoBroadcastJoinThreshold``, by Spark's own estimate."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate * _COMPRESSION_RATIO <= limit
+    return estimated_bytes(rows) * _COMPRESSION_RATIO <= limit

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit the library's jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -40,18 +40,25 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def partitions_for_this_machine(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, give an untuned local session one shuffle partition per core.
-
-    Adaptive execution merges small partitions of batch jobs, but a stream keeps a state store for
-    each of Spark's default 200.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    if not is_local(spark) or spark.conf.get(setting, None) is not None:
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Inside the block, give a setting this value unless the session has its own."""
+    if spark.conf.get(name, None) is not None:
         yield
         return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        spark.conf.unset(name)
+
+
+def partitions_for_this_machine(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, give an untuned local session one shuffle partition per core.
+
+    Adaptive execution merges small partitions of batch jobs, but a stream keeps a state store for
+    each of Spark's default 200.
+    """
+    if not is_local(spark):
+        return nullcontext()
+    cores = str(spark.sparkContext.defaultParallelism)
+    return default_setting(spark, "spark.sql.shuffle.partitions", cores)

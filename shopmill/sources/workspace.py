@@ -10,12 +10,13 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmill.session import is_local
+from shopmill.session import default_setting, is_local
 from shopmill.sources import files
 
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -54,7 +55,9 @@ def materialize(
     spark = spark or rows.sparkSession
     folder = _scope_folder.get() or _scratch_folder(spark, shared_folder(spark))
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    # Nothing reads these shuffles again, so their files need not wait for a garbage collection.
+    with default_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
