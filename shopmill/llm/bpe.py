@@ -9,6 +9,7 @@ ones until one is compatible, and steps back from dead ends, which it never ente
 import json
 import math
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -26,7 +27,23 @@ from shopmill.llm.tasks import across_cores, map_rows, per_row, readable
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How byte-level tokenizers cut a text into pieces that no token crosses.
-_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+_LATIN = re.compile(r"[\x00-\xff]*+")
+# The letters and numbers added after Unicode 16, which the tokenizers library takes for symbols.
+_TOO_NEW = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4"
+    r"\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959"
+    r"\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB"
+    r"\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    r"\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE"
+    r"\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
 # The bytes that tokenizer files write as themselves. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -89,7 +106,12 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._pieces = regex.compile(_PIECES)
+        everywhere = {name: f"[{kind}--[{_TOO_NEW}]]" for name, kind in _CLASSES.items()}
+        self._any_pieces = regex.compile(_PIECES.format_map(everywhere), regex.V1)
+        # The standard library's matcher is much faster, but needs its classes spelled out.
+        latin = bytes(range(256)).decode("latin-1")
+        in_latin = {name: "".join(regex.findall(kind, latin)) for name, kind in _CLASSES.items()}
+        self._latin_pieces = re.compile(_PIECES.format_map(in_latin))
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
@@ -100,12 +122,12 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. The string of a special token becomes that token."""
-        parts = []
+        parts, pieces = [], self._latin_pieces if _LATIN.fullmatch(text) else self._any_pieces
         for place, part in enumerate(self._specials.split(text)):
             if place % 2:
                 parts.append(_packed([self._vocabulary.specials[part]]))
             else:
-                parts.extend(map(self._piece_ids.__getitem__, self._pieces.findall(part)))
+                parts.extend(map(self._piece_ids.__getitem__, pieces.findall(part)))
         return np.frombuffer(b"".join(parts), np.int32)
 
 
