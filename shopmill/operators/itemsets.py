@@ -4,7 +4,9 @@
 several times. Every basket counts in full, but a large one is never gathered into one row or task.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmill.operators.skew import lookup_join, spread
@@ -16,6 +18,9 @@ SMALL_BASKET = 32
 # One task compares the items of a larger basket with about this many others.
 _BLOCK_SIZE = 256
 
+# An item's baskets are hashed into a bitmap of so many 64-bit words.
+_BITMAP_WORDS = [f"bits{word}" for word in range(8)]
+
 
 def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs ``a < b`` in at least ``min_baskets`` baskets.
@@ -27,22 +32,26 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     shares is then set aside by neither item, so the pair is still found, and the baskets set aside
     are only asked whether they hold the pairs found elsewhere. In a large basket, this leaves only
     the items that are frequent among the large baskets alone to be compared with each other.
+    Even these are only paired if bitmaps of their baskets overlap enough for a frequent pair.
     """
-    support = members.groupBy("item").agg(F.count("*").alias("support"))
+    support = members.groupBy("item").agg(F.count("*").alias("support"), *_basket_bitmap())
     support = materialize(support.where(F.col("support") >= min_baskets))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large_sizes = materialize(sizes.where(F.col("size") > SMALL_BASKET))
 
-    frequent = lookup_join(members, support, ["item"], "left_semi")
+    frequent = lookup_join(members, support.select("item"), ["item"], "left_semi")
     small = lookup_join(frequent, large_sizes, ["basket"], "left_anti", probe=members)
-    counts = _count_pairs(_small_basket_pairs(small))
-    if not large_sizes.isEmpty():
+    small_pairs = _small_basket_pairs(small)
+    if large_sizes.isEmpty():
+        counts = _count_pairs(small_pairs)
+    else:
         large = materialize(lookup_join(frequent, large_sizes, ["basket"], probe=members))
-        counts = _add_large_baskets(counts, large, min_baskets)
+        counts = _count_with_large(small_pairs, large, support, members, min_baskets)
 
     pairs = found = materialize(counts.where(F.col("baskets") >= min_baskets))
     for side in ("a", "b"):
-        pairs = lookup_join(pairs, support.toDF(side, f"baskets_{side}"), [side], probe=found)
+        totals = support.select("item", "support").toDF(side, f"baskets_{side}")
+        pairs = lookup_join(pairs, totals, [side], probe=found)
     return pairs.select("a", "b", "baskets", "baskets_a", "baskets_b")
 
 
@@ -51,7 +60,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
 
     Sets grow one item per pass, and only by items that form a frequent pair with their last one.
     Items are taken from rare to common, so the best sellers, which are in the most baskets, have
-    the fewest extensions to try.
+    the fewest extensions to try. A small basket offers only the items that it holds.
     """
     a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
     rare_first = F.when(a_is_rarer, F.array("a", "b")).otherwise(F.array("b", "a"))
@@ -59,11 +68,23 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     found = level = pairs = materialize(pairs)
     links = pairs.select(F.col("items")[0].alias("last"), F.col("items")[1].alias("item"))
 
-    singles = members.select("basket", F.array("item").alias("items"))
-    first_steps = links.select(F.array("last").alias("items"), "item")
-    occurrences = materialize(_extend(singles, first_steps, members))
+    linked = pairs.select(F.explode("items").alias("item")).distinct()
+    members = materialize(lookup_join(members, linked, ["item"], "left_semi"))
+    sizes = members.groupBy("basket").count()
+    large_sizes = materialize(sizes.where(F.col("count") > SMALL_BASKET))
+    large = lookup_join(members, large_sizes, ["basket"], "left_semi")
+    small = lookup_join(members, large_sizes, ["basket"], "left_anti").groupBy("basket")
+    singles = (
+        small.agg(F.collect_list("item").alias("contents"))
+        .withColumn("item", F.explode("contents"))
+        .unionByName(large, allowMissingColumns=True)
+        .select("basket", F.array("item").alias("items"), _other_contents())
+    )
+    extend = partial(_extend, large=None if large_sizes.isEmpty() else large)
+
+    occurrences = extend(materialize(singles), links.select(F.array("last").alias("items"), "item"))
     while not level.isEmpty():
-        occurrences = materialize(_extend(occurrences, _next_steps(level, links), members))
+        occurrences = extend(occurrences, _next_steps(level, links))
         counts = occurrences.groupBy("items").agg(F.count("*").alias("baskets"))
         level = materialize(counts.where(F.col("baskets") >= min_baskets))
         found = found.unionByName(level)
@@ -74,10 +95,6 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
 
 
-def _add_counts(first: DataFrame, second: DataFrame) -> DataFrame:
-    return first.unionByName(second).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
-
-
 def _small_basket_pairs(small: DataFrame) -> DataFrame:
     baskets = small.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("index", "a"))
@@ -85,39 +102,72 @@ def _small_basket_pairs(small: DataFrame) -> DataFrame:
     return firsts.select("a", F.explode(later_items).alias("b"))
 
 
-def _add_large_baskets(counts: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
-    """Complete the counts from small baskets for every pair that can be frequent."""
+def _basket_bitmap() -> list[Column]:
+    """Aggregates that set one bit for each basket."""
+    place = F.pmod(F.hash("basket"), F.lit(64 * len(_BITMAP_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    return [
+        F.bit_or(F.when(F.shiftright(place, 6) == word, bit).otherwise(0)).alias(name)
+        for word, name in enumerate(_BITMAP_WORDS)
+    ]
+
+
+def _bitmaps(support: DataFrame, side: str) -> DataFrame:
+    """Each item's bitmap, and how many of its baskets hide behind a bit that another one set."""
+    hidden = F.col("support") - sum(map(F.bit_count, _BITMAP_WORDS))
+    names = (f"{name}_{side}" for name in ("hidden", *_BITMAP_WORDS))
+    return support.select("item", hidden, *_BITMAP_WORDS).toDF(side, *names)
+
+
+def _most_shared_baskets() -> Column:
+    """An upper bound on the baskets that hold both ``a`` and ``b``, from their bitmaps."""
+    common = sum(F.expr(f"bit_count({name}_a & {name}_b)") for name in _BITMAP_WORDS)
+    return common + F.least("hidden_a", "hidden_b")
+
+
+def _count_with_large(
+    small: DataFrame, large: DataFrame, support: DataFrame, members: DataFrame, min_baskets: int
+) -> DataFrame:
+    """Count every pair that can be frequent, given the pairs of the ``small`` baskets."""
     # Spark applies a rank limit within each task before the shuffle, so a common item is no burden.
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     ranked = large.withColumn("rank", F.row_number().over(largest_first))
     set_aside = ranked.where(F.col("rank") < min_baskets).select("basket", "item")
 
-    remaining = large.join(set_aside, ["basket", "item"], "left_anti")
-    counts = materialize(_add_counts(counts, _count_pairs(_blockwise_pairs(remaining))))
+    remaining = materialize(large.join(set_aside, ["basket", "item"], "left_anti"))
+    counts = _count_pairs(small.union(_blockwise_pairs(remaining, support, min_baskets)))
 
-    aside_lists = set_aside.groupBy("item").agg(F.collect_list("basket"))
-    candidates = counts.select("a", "b")
+    aside_lists = set_aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
     for side in ("a", "b"):
-        lists = aside_lists.toDF(side, f"aside_{side}")
-        candidates = lookup_join(candidates, lists, [side], probe=counts)
-    shared = candidates.select(
-        "a", "b", F.explode(F.array_union("aside_a", "aside_b")).alias("basket")
-    )
+        lists = _bitmaps(support, side).join(aside_lists.toDF(side, f"aside_{side}"), side)
+        counts = lookup_join(counts, lists, [side], "left", probe=members.select("item").toDF(side))
+    unasked, counted = F.array_union("aside_a", "aside_b"), F.col("baskets")
+    most = F.least(counted + F.zeroifnull(F.array_size(unasked)), _most_shared_baskets())
+    counts = counts.where(most >= min_baskets).select("a", "b", counted, unasked.alias("unasked"))
+    counts = materialize(counts)
+
+    shared = asked = counts.select("a", "b", F.explode("unasked").alias("basket"))
     for side in ("a", "b"):
         holders = large.select("basket", F.col("item").alias(side))
-        shared = lookup_join(shared, holders, ["basket", side], "left_semi")
-    return _add_counts(counts, _count_pairs(shared))
+        shared = lookup_join(shared, holders, ["basket", side], "left_semi", probe=asked)
+    tallies = counts.drop("unasked").union(shared.select("a", "b", F.lit(1)))
+    return tallies.groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
 
 
-def _blockwise_pairs(remaining: DataFrame) -> DataFrame:
+def _blockwise_pairs(remaining: DataFrame, support: DataFrame, min_baskets: int) -> DataFrame:
     """Pair up what the prefix filter left of the large baskets, one block of items per task."""
     blocks = F.ceil(F.col("size") / _BLOCK_SIZE)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    own_block = F.pmod(F.xxhash64("item"), blocks)
-    left = remaining.select("basket", every_block.alias("block"), F.col("item").alias("a"))
-    right = remaining.select("basket", own_block.alias("block"), F.col("item").alias("b"))
     block = ["basket", "block"]
-    return spread(left, block).join(spread(right, block), block).where(F.col("a") < F.col("b"))
+
+    def in_blocks(side: str, block_number: Column) -> DataFrame:
+        items = remaining.withColumnRenamed("item", side)
+        with_bitmaps = lookup_join(items, _bitmaps(support, side), [side])
+        return spread(with_bitmaps.withColumn("block", block_number).drop("size"), block)
+
+    left = in_blocks("a", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    right = in_blocks("b", F.pmod(F.xxhash64("b"), blocks))
+    promising = (F.col("a") < F.col("b")) & (_most_shared_baskets() >= min_baskets)
+    return left.join(right, block).where(promising).select("a", "b")
 
 
 def _next_steps(level: DataFrame, links: DataFrame) -> DataFrame:
@@ -130,8 +180,20 @@ def _next_steps(level: DataFrame, links: DataFrame) -> DataFrame:
     return viable.select("items", "item")
 
 
-def _extend(occurrences: DataFrame, steps: DataFrame, members: DataFrame) -> DataFrame:
-    """Take each step from a set in every basket that holds both the set and the step's item."""
-    tried = lookup_join(occurrences, steps, ["items"])
-    held = tried.join(members, ["basket", "item"], "left_semi")
-    return held.select("basket", F.array_append("items", F.col("item")).alias("items"))
+def _extend(occurrences: DataFrame, steps: DataFrame, large: DataFrame | None) -> DataFrame:
+    """Take each step from a set in every basket that holds both the set and the step's item.
+
+    An occurrence in a small basket lists the basket's other ``contents``. Those of large baskets
+    are looked up in ``large``.
+    """
+    offered = occurrences.withColumn("item", F.explode("contents"))
+    held = lookup_join(offered, steps, ["items", "item"], "left_semi")
+    if large is not None:
+        tried = lookup_join(occurrences.where("contents IS NULL"), steps, ["items"])
+        held = held.unionByName(tried.join(large, ["basket", "item"], "left_semi"))
+    longer = F.array_append("items", F.col("item")).alias("items")
+    return materialize(held.select("basket", longer, _other_contents()))
+
+
+def _other_contents() -> Column:
+    return F.array_remove("contents", F.col("item")).alias("contents")
