@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmill.operators.ordered import ordered_window, rows_before
 from shopmill.operators.skew import lookup_join
 from shopmill.sources.workspace import materialize
 
@@ -44,16 +45,24 @@ def distinct_rollup(placements: DataFrame, tree: DataFrame, measures: Sequence[s
     Members do not climb the tree. Taken in depth-first order, each of a member's nodes overlaps the
     earlier ones exactly from where its lineage meets the previous one's. The member is therefore
     added at its nodes and subtracted at those meeting points, and only the nodes' sums climb.
+    Members carry just a depth-first number, and lineages meet once per distinct pair of nodes.
     """
     # A lineage ends at a root or inside a loop; the lowest id from there on names the whole tree.
     tops = tree.select(F.col("node").alias("top"), F.array_min("lineage").alias("tree_id"))
     named_trees = lookup_join(tree.withColumn("top", F.element_at("lineage", -1)), tops, ["top"])
-    placed = lookup_join(placements, materialize(named_trees), ["node"])
+    from_top = named_trees.select("node", "tree_id", F.reverse("lineage").alias("path"))
+    numbered = ordered_window(from_top, [], ["path"], {"number": rows_before()}).drop("path")
+    placed = lookup_join(placements, materialize(numbered), ["node"])
 
-    depth_first = Window.partitionBy("member", "tree_id").orderBy(F.reverse("lineage"))
-    meeting_point = F.get(F.array_intersect("lineage", F.lag("lineage").over(depth_first)), 0)
-    bookings = placed.withColumn("meeting_point", meeting_point).select(
-        F.posexplode(F.array("node", "meeting_point")).alias("side", "node"), *measures
+    previous = F.lag("node").over(Window.partitionBy("member", "tree_id").orderBy("number"))
+    steps = placed.withColumn("previous", previous).groupBy("node", "previous")
+    steps = distinct_steps = materialize(steps.agg(*(F.sum(name).alias(name) for name in measures)))
+    for end in ("node", "previous"):
+        above = tree.select("node", "lineage").toDF(end, f"above_{end}")
+        steps = lookup_join(steps, above, [end], "left", probe=distinct_steps)
+    meeting_point = F.get(F.array_intersect("above_node", "above_previous"), 0)
+    bookings = steps.select(
+        F.posexplode(F.array("node", meeting_point)).alias("side", "node"), *measures
     )
     sign = F.when(F.col("side") == 0, 1).otherwise(-1)
     sums = bookings.groupBy("node").agg(*(F.sum(sign * F.col(m)).alias(m) for m in measures))
