@@ -36,7 +36,7 @@ def train_segments(order_records: DataFrame, segments: int = 5, restarts: int =
     if not any(scaling.stages[-1].std):
         return _single_segment(buyers)
 
-    points = scaling.transform(buyers)
+    points = materialize(scaling.transform(buyers))
     k_means = partial(KMeans, k=segments, predictionCol="segment", tol=0.01)
     fits = [partial(k_means(seed=seed).fit, points) for seed in range(restarts)]
     best = min(run_together(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)

@@ -1,14 +1,16 @@
 """Filling in missing product types and prices from what similar products say about themselves.
 
-Both models are linear over the commonest tokens, so their size is bounded however large the
-catalogue grows. The newest fifth of the products with a known value is held out to test them.
+Both models are linear over hashed tokens, so every token counts and yet their size is bounded
+however large the catalogue grows. The newest fifth of the products with a known value is held out
+to test them.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from shopmill.operators.profile import row_at
 from shopmill.plans.catalog.cleaning import current_products, real_price
 from shopmill.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # SQL for the tokens that each input contributes. The prefixes keep the inputs apart.
 TOKENS = {
     "name": r"regexp_extract_all(lower(name), '\\p{L}+', 0)",
@@ -27,14 +31,15 @@ TOKENS = {
     "price": "array('price:' || round(2 * log2(price)))",
 }
 
-MAX_TOKENS = 2**17
+# Tokens are hashed to about as many weights as there are training rows, within these bounds.
+FEWEST_WEIGHTS, MOST_WEIGHTS = 2**14, 2**20
 
 # Ridge penalties, counted in training rows, so that they weigh less as the evidence grows.
 TYPE_PENALTY = 0.3
 PRICE_PENALTY = 1.5
 
 # Without standardisation the penalty holds back rare tokens more than common ones.
-_SOLVER = {"standardization": False, "maxIter": 20}
+_SOLVER = {"standardization": False, "tol": 1e-3, "maxIter": 1000}
 
 
 def train_type_model(product_records: DataFrame) -> Trained:
@@ -70,7 +75,7 @@ def _fit_types(train: DataFrame, train_rows: int) -> PipelineModel:
         LogisticRegression(family="multinomial", regParam=TYPE_PENALTY / train_rows, **_SOLVER),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(train))
+    return _fit(stages, labels.transform(train))
 
 
 def _fit_prices(train: DataFrame, train_rows: int) -> PipelineModel:
@@ -89,7 +94,15 @@ def _fit_prices(train: DataFrame, train_rows: int) -> PipelineModel:
         LinearRegression(solver="l-bfgs", regParam=PRICE_PENALTY / train_rows, **_SOLVER),
         SQLTransformer(statement=to_price),
     ]
-    return Pipeline(stages=stages).fit(train.withColumn("label", F.expr(plausible("ln(price)"))))
+    return _fit(stages, train.withColumn("label", F.expr(plausible("ln(price)"))))
+
+
+def _fit(stages: list, train: DataFrame) -> PipelineModel:
+    """Fit until the solver, the last stage but one, has converged; warn if it never does."""
+    model = Pipeline(stages=stages).fit(train)
+    if model.stages[-2].summary.totalIterations >= _SOLVER["maxIter"]:
+        log.warning("%s has not converged", model.stages[-2].uid)
+    return model
 
 
 def _with_roles(
@@ -106,13 +119,12 @@ def _with_roles(
     return products.withColumn("role", role), train_rows
 
 
-def _featurizers(inputs: Sequence[str], train_rows: int) -> list[Transformer | Estimator]:
-    """Tokens seen only once teach nothing. One token is on every row, so there is always some."""
-    tokens = f"array_compact(concat(array(''), {', '.join(TOKENS[name] for name in inputs)}))"
-    vectorizer = CountVectorizer(vocabSize=MAX_TOKENS, minDF=min(2, train_rows), binary=True)
+def _featurizers(inputs: Sequence[str], train_rows: int) -> list[Transformer]:
+    tokens = f"array_compact(concat({', '.join(TOKENS[name] for name in inputs)}))"
+    weights = min(max(2 ** train_rows.bit_length(), FEWEST_WEIGHTS), MOST_WEIGHTS)
     return [
         SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__"),
-        vectorizer.setInputCol("tokens").setOutputCol("features"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=weights, binary=True),
     ]
 
 
