@@ -7,8 +7,8 @@ that time today. Text therefore has to match a pattern before it is cast.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, point and exponent, or "inf".
-NUMBER_PATTERN = r"^[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|inf)\z"
+# A decimal number with optional sign, point and exponent, or "inf" or "infinity" in any case.
+NUMBER_PATTERN = r"^[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?))\z"
 
 # An ISO date, alone or with a time, fraction and zone. Group 1 is everything but the zone.
 TIMESTAMP_PATTERN = (

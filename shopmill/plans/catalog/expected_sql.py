@@ -3,7 +3,7 @@
 
 def number(text: str) -> str:
     """SQL that reads ``text`` as a price, null if it is unreadable."""
-    pattern = r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|inf)"
+    pattern = r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?))"
     return (
         f"CASE WHEN regexp_full_match(trim({text}, ' '), '{pattern}') "
         f"THEN try_cast(trim({text}, ' ') AS DOUBLE) END"

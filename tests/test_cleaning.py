@@ -24,6 +24,7 @@ def converted(spark, operator, values, data_type="string", **options) -> list:
 
 def test_readable_numbers(spark):
     expected = {" 12.5 ": 12.5, "1e3": 1000, "-5": -5, "+.5": 0.5, "7.": 7, "inf": math.inf}
+    expected |= {"+Infinity": math.inf, "-INF": -math.inf, "infinit": 0}
     assert converted(spark, coerce_numeric, expected) == list(expected.values())
 
 
