@@ -5,6 +5,8 @@ lookup side here is usually an aggregate on the join key, so hot keys are salted
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SLICES_PER_PARTITION = 4
 # Spark estimates sizes from compressed files; in memory the rows take about this much more.
 _COMPRESSION_RATIO = 4
+# A prefilter has at most this many 64-bit words, enough for a few million keys.
+_FILTER_WORDS = 2**19
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -25,18 +29,31 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     A key is overfull if it would take more than a quarter of a shuffle partition, so there are at
     most four per partition however large the table is. Sizes are estimated from a sample; they
-    steer where rows go and never which rows come out.
+    steer where rows go and never which rows come out. Each table is searched once for each key.
     """
     key_columns = rows.select(*keys)
     if _is_small(key_columns):
         return {}
 
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     all_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
+    identity = _optimized_plan(key_columns).semanticHash(), estimated_bytes(key_columns)
+    return _search_hot_keys(_KeyColumns(identity, key_columns), min_rows, all_slices)
+
+
+@dataclass(frozen=True)
+class _KeyColumns:
+    """Rows that count as equal if their plans and sizes are."""
+
+    identity: tuple[int, int]
+    rows: DataFrame = field(compare=False)
 
-    sample = key_columns.sample(fraction, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+
+@lru_cache(maxsize=64)
+def _search_hot_keys(keys: _KeyColumns, min_rows: int, all_slices: int) -> dict[int, int]:
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    sample = keys.rows.sample(fraction, seed=0)
+    counts = sample.groupBy(F.xxhash64(*sample.columns).alias("key_hash")).count()
     slices = F.ceil(F.col("count") * all_slices / counts.select(F.sum("count")).scalar())
     frequent = counts.where(F.col("count") >= min_rows * fraction)
     return dict(frequent.select("key_hash", slices.alias("slices")).where("slices > 1").collect())
@@ -89,6 +106,24 @@ def lookup_join(
     return joined.drop("_salt")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose ``keys`` are not in ``wanted``, and no other.
+
+    For wide rows that are about to be joined. What is broadcast is a Bloom filter in the form of a
+    table, whose size is bounded however many keys are wanted.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(key_hash, 12), F.lit(_FILTER_WORDS))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, F.lit(64)).cast("int"))
+        for part in (key_hash, F.shiftright(key_hash, 6))
+    )
+    bits = first.bitwiseOR(second)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_wanted, "left_semi")
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows by ``keys`` over all shuffle partitions, however few bytes they are.
 
@@ -105,7 +140,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimizer assumes, from file sizes and without reading any row."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(_optimized_plan(rows).stats().sizeInBytes()))
+
+
+def _optimized_plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
 
 
 def _is_small(rows: DataFrame) -> bool:

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -93,8 +94,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
@@ -112,6 +113,26 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The rows that an action's stages read, shuffle and write, and the bytes they shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    totals = Counter()
+    for stage_id in range(first_stage, context.dagScheduler().nextStageId()):
+        if not spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            continue
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        totals.update(
+            read=stage.inputRecords(),
+            shuffled=stage.shuffleWriteRecords(),
+            shuffled_bytes=stage.shuffleWriteBytes(),
+            written=stage.outputRecords(),
+        )
+    return totals
+
+
 def _arrow_table(ddl: str, rows: Iterable[tuple | dict]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     named = [r if isinstance(r, dict) else dict(zip(schema.names, r, strict=True)) for r in rows]

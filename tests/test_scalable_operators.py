@@ -14,7 +14,7 @@ from shopmill.operators.hierarchy import distinct_rollup, lineages
 from shopmill.operators.latest import latest_per_key
 from shopmill.operators.skew import hot_keys, lookup_join
 from shopmill.sources.workspace import materialize
-from tests.support import frame, physical_plan, rows_of, settings
+from tests.support import frame, physical_plan, rows_of, settings, work_done
 
 
 @pytest.fixture
@@ -158,10 +158,35 @@ def test_giant_baskets_are_not_expanded_into_their_pairs(spark):
     assert rows_of(pairs.groupBy(F.expr("b - a"), "baskets").count()) == [(1, 3, 50_000)]
 
 
-def test_frequent_sets_of_every_size(spark):
+@pytest.mark.parametrize("small_basket", [32, 4])
+def test_frequent_sets_of_every_size(spark, monkeypatch, small_basket):
+    monkeypatch.setattr(itemsets, "SMALL_BASKET", small_basket)
     random = Random(0)
     baskets = [random.sample(range(14), random.randint(1, 7)) for _ in range(150)]
     baskets += [[1, 3, 5, 7, 9, 11]] * 4
     sets = itemsets.frequent_sets(members_of(spark, baskets), 4)
     expected = {k: n for size in range(2, 8) for k, n in count_subsets(baskets, size, 4).items()}
     assert sorted((tuple(items), n) for items, n in rows_of(sets)) == sorted(expected.items())
+
+
+def test_pairs_that_cannot_be_frequent_never_leave_their_large_basket(spark):
+    random = Random(0)
+    baskets = [random.sample(range(5000), 400) for _ in range(40)]
+    members, found = members_of(spark, baskets), []
+    work = work_done(spark, lambda: found.extend(rows_of(itemsets.frequent_pairs(members, 3))))
+    assert {(a, b): count for a, b, count, _, _ in found} == count_subsets(baskets, 2, 3)
+    assert max(work["shuffled"], work["written"]) < 4 * (len(found) + members.count())
+
+
+def test_sets_grow_by_what_their_basket_holds_and_not_by_every_partner(spark):
+    random = Random(0)
+    members = members_of(spark, [random.sample(range(80), 3) for _ in range(6000)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work = work_done(spark, lambda: itemsets.frequent_sets(members, 3).count())
+    assert work["shuffled"] < 25 * members.count()
+
+
+def test_a_table_is_searched_for_hot_keys_once(spark, skewed, as_if_large):
+    stored = materialize(skewed)
+    assert work_done(spark, lambda: hot_keys(stored, ["key"]))["read"]
+    assert not work_done(spark, lambda: hot_keys(stored.drop("n"), ["key"]))["read"]
