@@ -20,7 +20,7 @@ from shopmill.plans.quality import queries as quality
 from shopmill.plans.sales import queries as sales
 from shopmill.session import build_session
 from shopmill.sources.api_client import PagedApi
-from shopmill.sources.stored import parquet_snapshot
+from shopmill.sources.snapshot import parquet_snapshot
 from shopmill.streaming import queries as streaming
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -65,7 +65,12 @@ def _download(arguments: argparse.Namespace) -> None:
     shop_runs = [(shop_id, arguments.run) for shop_id in arguments.shops]
     runs = spark.createDataFrame(shop_runs, "shop_id bigint, run_no int")
     written = extract_from_api(
-        runs, api, arguments.output, arguments.endpoints, arguments.accept_partial
+        runs,
+        api,
+        arguments.output,
+        arguments.endpoints,
+        arguments.accept_partial,
+        arguments.max_pages,
     )
     written.report().show()
     if incomplete := written.scans.where(written.scans.stop_reason != EMPTY).count():
@@ -99,6 +104,7 @@ def _build_parser() -> argparse.ArgumentParser:
     download.add_argument("--run", type=int, default=1, help="number of this reload")
     download.add_argument("--endpoints", nargs="+", default=ENDPOINTS)
     download.add_argument("--page-size", type=int, default=PagedApi.page_size)
+    download.add_argument("--max-pages", type=int, help="give up on a scan after so many pages")
     download.add_argument("--login-variable", default=PagedApi.login_variable)
     download.add_argument("--token-variable", default=PagedApi.token_variable)
     download.add_argument(

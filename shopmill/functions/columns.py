@@ -1,5 +1,7 @@
 """Helpers for columns whose names or types are only known at run time."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -10,6 +12,16 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unique_names(names: Iterable[str]) -> list[str]:
+    """The names, with underscores added to each that is empty or repeats an earlier in any case."""
+    taken: dict[str, str] = {}
+    for name in names:
+        while not name or name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())
+
+
 def is_missing(field: StructField) -> Column:
     """True where the column is null or, for floating-point columns, NaN."""
     value = named(field.name)

@@ -53,9 +53,32 @@ def quote_numbers(text: Column, key: str) -> Column:
     any_spelling = "".join(rf"(?:\x{{{code}}}|\\u(?i:{code}))" for code in codes)
     replacement = json.dumps(key).replace("\\", "\\\\").replace("$", "\\$") + ':"$1"'
 
-    def quote(spelling: str) -> Column:
-        return F.regexp_replace(text, rf'"{spelling}"{_SPACE}:{_SPACE}({_NUMBER})', replacement)
+    def quoted(bound: Column) -> Column:
+        escaped, plain = (
+            F.regexp_replace(bound, rf'"{spelling}"{_SPACE}:{_SPACE}({_NUMBER})', replacement)
+            for spelling in (any_spelling, plain_spelling)
+        )
+        # Searching for a fixed spelling is several times faster, and keys are hardly ever escaped.
+        return F.when(bound.rlike(rf"\\u(?i:{'|'.join(codes)})"), escaped).otherwise(plain)
 
-    # Searching for a fixed spelling is several times faster, and keys are hardly ever escaped.
-    may_be_escaped = text.rlike(rf"\\u(?i:{'|'.join(codes)})")
-    return F.when(may_be_escaped, quote(any_spelling)).otherwise(quote(plain_spelling))
+    return F.transform(F.array(text), quoted)[0]
+
+
+def canonical_json(variant: Column) -> Column:
+    """A text that is equal exactly for equal JSON values.
+
+    Writing a variant sorts its keys and settles its spacing, escapes and decimals. Numbers that
+    came with an exponent are still written as doubles, so texts that may have one are respelled.
+    """
+
+    def plain(token: Column) -> Column:
+        digits = F.format_string("%.330f", token.cast("double") + 0.0)
+        spelled = F.regexp_replace(digits, r"\.?0++$", "")
+        return F.when(token.rlike(r"^-?\d++\.(?:0$|\d++E)"), spelled).otherwise(token)
+
+    def respelled(text: Column) -> Column:
+        tokens = F.regexp_extract_all(text, F.lit(rf'"(?:[^"\\]++|\\.)*+"|{_NUMBER}|.'), 0)
+        has_double = text.rlike(r"\d(?:\.0\b|E-?\d)")
+        return F.when(has_double, F.array_join(F.transform(tokens, plain), "")).otherwise(text)
+
+    return F.transform(F.array(F.to_json(variant)), respelled)[0]

@@ -18,7 +18,7 @@ from shopmill.models.results import Trained
 from shopmill.operators.ordered import ordered_window, rows_before
 from shopmill.operators.skew import lookup_join, spread
 from shopmill.plans.sales.orders import aged_sales, purchases
-from shopmill.sources.stored import parquet_snapshot
+from shopmill.sources.snapshot import parquet_snapshot
 from shopmill.sources.workspace import materialize
 
 HELD_OUT_DAYS = 90

@@ -8,7 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.sources.stored import parquet_snapshot, read_stored
+from shopmill.sources.snapshot import parquet_snapshot
+from shopmill.sources.stored import read_stored
 
 log = logging.getLogger(__name__)
 

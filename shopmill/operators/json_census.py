@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopmill.operators.skew import lookup_join
+from shopmill.sources.workspace import materialize
+
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,15 +30,19 @@ _KINDS = {
     bool: "boolean",
     type(None): "null",
 }
+_EXACT_IN_DOUBLE = range(-(2**53), 2**53 + 1)
 _INT64 = range(-(2**63), 2**63)
 
+NUMBER_KINDS = frozenset({"integer", "long", "huge", "number"})
+
 
 def key_census(pages: DataFrame, by: Sequence[str] = (), enter_lists: bool = False) -> DataFrame:
     """Count the values of each ``kind`` at each path of ``keys``, per group of ``by``.
 
-    ``pages.body`` holds valid JSON arrays, whose elements are at the empty path. Whole numbers that
-    fit 64 bits are of kind ``integer`` and other numbers of kind ``number``. With ``enter_lists``,
-    the entries of a list are counted too, under a null key.
+    ``pages.body`` holds valid JSON arrays, whose elements are at the empty path. Whole numbers are
+    of kind ``integer``, ``long`` if a double would round them, or ``huge`` beyond 64 bits; others
+    are of kind ``number``. With ``enter_lists``, a list's entries are counted too, under a null
+    key.
     """
     by = list(by)
     tally_columns = StructType.fromDDL("keys array<string>, kind string, records bigint")
@@ -49,12 +56,43 @@ def key_census(pages: DataFrame, by: Sequence[str] = (), enter_lists: bool = Fal
     return tallies.groupBy(*by, "keys", "kind").agg(F.sum("records").alias("records"))
 
 
+def schema_paths(pages: DataFrame, width: int) -> list[tuple[list[str | None], list[str], bool]]:
+    """The paths for a schema of ``width`` or fewer: keys, kinds, and whether children are left out.
+
+    If there are more, those outside lists come first, then those in narrow lists, and within each
+    the commonest. A path is thus never listed without its parent.
+    """
+    census = key_census(pages, enter_lists=True).where(F.col("kind") != "null")
+    if len(findings := census.take(width + 1)) <= width:
+        return [(keys, [kind], False) for keys, kind, _ in findings]
+
+    keys = F.col("keys")
+    list_depth = F.array_position(F.transform(keys, lambda key: key.isNull()), True).cast("int")
+    paths = materialize(
+        census.groupBy(keys)
+        .agg(F.collect_set("kind").alias("kinds"), F.sum("records").alias("records"))
+        .withColumn("in_list", F.slice(keys, 1, list_depth))
+    )
+    list_widths = paths.where(F.size("in_list") > 0).groupBy("in_list").count()
+    chosen = (
+        lookup_join(paths, list_widths, ["in_list"], "left")
+        .orderBy(F.asc_nulls_first("count"), "in_list", F.desc("records"), keys)
+        .limit(width)
+        .select("keys", "kinds")
+    )
+    parent = F.slice(keys, 1, F.size(keys) - 1).alias("keys")
+    children = paths.where(F.size(keys) > 0).groupBy(parent).count()
+    found = chosen.join(children, "keys", "left").collect()
+    listed = Counter(tuple(keys[:-1]) for keys, _, _ in found if keys)
+    return [(keys, kinds, listed[tuple(keys)] < (count or 0)) for keys, kinds, count in found]
+
+
 def path_kinds(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the records with each dotted ``path`` and ``kind``, per group of ``by``.
 
     Objects are expanded and lists are not. Kinds are string, number, boolean, array and null.
     """
-    kind = F.when(F.col("kind") == "integer", "number").otherwise(F.col("kind"))
+    kind = F.when(F.col("kind").isin(*NUMBER_KINDS), "number").otherwise(F.col("kind"))
     return (
         key_census(pages, by)
         .where((F.col("kind") != "object") & (F.array_size("keys") > 0))
@@ -83,10 +121,14 @@ def _tally_batch(batch: pa.RecordBatch, by: list[str], enter_lists: bool) -> pa.
 def _tally(values: list, keys: tuple, enter_lists: bool) -> Iterator[tuple[tuple, str, int]]:
     """Count the kinds of all the values found at one path, then those of their children."""
     types = Counter(map(type, values))
-    if int in types and any(type(value) is int and value not in _INT64 for value in values):
-        types[float] += types.pop(int)
+    if int in types:
+        large = [value for value in values if type(value) is int and value not in _EXACT_IN_DOUBLE]
+        types[int] -= len(large)
+        for value in large:
+            yield keys, "long" if value in _INT64 else "huge", 1
     for value_type, count in types.items():
-        yield keys, _KINDS[value_type], count
+        if count:
+            yield keys, _KINDS[value_type], count
 
     children = defaultdict(list)
     if dict in types:

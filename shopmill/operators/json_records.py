@@ -23,15 +23,14 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from shopmill.functions.columns import unique_names
 from shopmill.functions.json_text import quote_numbers
-from shopmill.operators.json_census import key_census
-
-# Records with more distinct paths than this use data as keys, and no table can hold them flat.
-MAX_PATHS = 20_000
+from shopmill.operators.json_census import NUMBER_KINDS, schema_paths
+from shopmill.session import allow_repeated_json_keys
 
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
-_NUMBER_KINDS = frozenset({"integer", "number"})
 _CONTAINER_KINDS = frozenset({"object", "array"})
+_OBJECT, _LIST = "map<string, variant>", "array<variant>"
 
 
 @dataclass(frozen=True)
@@ -42,11 +41,17 @@ class RecordField:
     data_type: DataType
     # The JSON kinds that occur at the path, as far as they are known.
     kinds: frozenset[str] = frozenset()
+    # Whether objects at the path are stored too, because not all of their members have a column.
+    holds_objects: bool = False
 
     @property
     def path(self) -> str:
         return ".".join(self.keys)
 
+    @property
+    def spells_numbers(self) -> bool:
+        return self.data_type == StringType() and bool(self.keys and self.kinds & NUMBER_KINDS)
+
 
 @dataclass(frozen=True)
 class RecordLayout:
@@ -63,31 +68,32 @@ def declared_layout(types: Mapping[str, str]) -> RecordLayout:
     )
 
 
-def derive_layout(pages: DataFrame, text_paths: Collection[str] = ()) -> RecordLayout:
-    """A layout with a field for every key path that holds a value in any record, however rare.
+def derive_layout(
+    pages: DataFrame, text_paths: Collection[str] = (), typed_paths: int = 4096
+) -> RecordLayout:
+    """A layout that holds every value of every record, however rare its key.
 
-    Objects are expanded; lists stay whole, with typed entries. A path with mixed kinds is text,
-    and so is every path in ``text_paths``, whatever this batch of records happens to hold.
-    """
-    census = key_census(pages, enter_lists=True).where(F.col("kind") != "null")
-    findings = census.select("keys", "kind").limit(MAX_PATHS + 1).collect()
-    if len(findings) > MAX_PATHS:
-        raise ValueError(f"the records have more than {MAX_PATHS} distinct key paths")
+    Objects are expanded; lists stay whole, with typed entries. A path is text if its kinds are
+    mixed, if no numeric type holds all of its integers exactly, or if it is in ``text_paths``.
 
+    Records that use data as keys have more paths than a table can have columns. Beyond
+    ``typed_paths``, the lists and objects that contain the remaining ones are stored as JSON text.
+    """
     root = _Shape()
-    for keys, kind in findings:
+    for keys, kinds, has_more in schema_paths(pages, typed_paths):
         shape = reduce(lambda parent, key: parent.children[key], keys, root)
-        shape.kinds |= {kind}
-        if None not in keys and ".".join(keys) in text_paths:
-            shape.kinds |= {"string"}
+        is_text = None not in keys and ".".join(keys) in text_paths
+        shape.kinds |= {*kinds, "string"} if is_text else {*kinds}
+        shape.has_more = has_more
 
-    fields = [found for key, child in root.members() for found in child.fields((key,))]
+    fields = list(root.fields(()))
     is_regular = root.kinds == {"object"} and fields and root.is_regular(_keys_to_quote(fields))
     return RecordLayout(fields, root.data_type(root.kinds) if is_regular else None)
 
 
 def explode_records(pages: DataFrame) -> DataFrame:
     """One row per array element: the page's other columns, ``pos`` from 0 and ``record``."""
+    allow_repeated_json_keys(pages.sparkSession)
     elements = pages.sparkSession.tvf.variant_explode(F.col("body").outer())
     exploded = pages.withColumn("body", F.parse_json("body")).lateralJoin(elements)
     others = [name for name in pages.columns if name != "body"]
@@ -101,17 +107,24 @@ def parse_records(pages: DataFrame, layout: RecordLayout | None = None) -> DataF
     gives null. A number in a derived text column keeps its spelling. Spark ignores case in column
     names, so a path that would clash with another column gets a trailing underscore.
     """
+    allow_repeated_json_keys(pages.sparkSession)
     layout = layout or derive_layout(pages)
-    for key in sorted(_keys_to_quote(layout.fields)):
-        pages = pages.withColumn("body", quote_numbers(F.col("body"), key))
+    quoted_keys = sorted(_keys_to_quote(layout.fields))
+    quoted = reduce(quote_numbers, quoted_keys, F.col("body"))
 
-    if layout.struct is None:
-        records, extract = explode_records(pages), _from_variant
-    else:
-        elements = F.posexplode(F.from_json("body", ArrayType(layout.struct), {"mode": "FAILFAST"}))
+    if layout.struct is not None:
+        elements = F.posexplode(F.from_json(quoted, ArrayType(layout.struct), {"mode": "FAILFAST"}))
         records, extract = pages.select("*", elements.alias("pos", "record")), _from_struct
+    elif quoted_keys:
+        # Quoting reaches every key of that name, so all other values come from the body as sent.
+        both = F.arrays_zip(*(F.parse_json(body).cast(_LIST) for body in (F.col("body"), quoted)))
+        zipped = pages.select("*", F.posexplode(both).alias("pos", "record"))
+        sides = {"quoted": F.col("record")["1"], "record": F.col("record")["0"]}
+        records, extract = zipped.withColumns(sides), _from_variant
+    else:
+        records, extract = explode_records(pages), _from_variant
 
-    kept = [name for name in records.columns if name not in ("body", "record")]
+    kept = [*(name for name in pages.columns if name != "body"), "pos"]
     names = _column_names(layout.fields, kept)
     return records.select(*kept, *(extract(found).alias(names[found]) for found in layout.fields))
 
@@ -122,34 +135,45 @@ class _Shape:
 
     kinds: frozenset[str] = frozenset()
     children: dict = field(default_factory=lambda: defaultdict(_Shape))
+    # Whether the records have further children here.
+    has_more: bool = False
 
     def members(self) -> list[tuple[str, "_Shape"]]:
         return sorted((key, child) for key, child in self.children.items() if key is not None)
 
+    def is_complete(self) -> bool:
+        return not self.has_more and all(child.is_complete() for child in self.children.values())
+
     def fields(self, keys: tuple[str, ...]) -> Iterator[RecordField]:
-        if value_kinds := self.kinds - {"object"}:
+        if self.has_more:
+            yield RecordField(keys, StringType(), self.kinds, holds_objects=True)
+        elif keys and (value_kinds := self.kinds - {"object"}):
             yield RecordField(keys, self.data_type(value_kinds), self.kinds)
         for key, child in self.members():
             yield from child.fields((*keys, key))
 
     def is_regular(self, quoted_keys: set[str]) -> bool:
         """Whether ``from_json`` reads everything below this shape without losing a value."""
-        needs_struct = self.members() or self.kinds > {"object"}
+        needs_struct = self.members() or self.kinds > {"object"} or self.has_more
         if needs_struct and not isinstance(self.data_type(self.kinds), StructType):
             return False
         # Quoting numbers goes by key, so it also reaches a numeric field with the same key.
         return all(
             child.is_regular(quoted_keys)
-            and not (key in quoted_keys and child.kinds <= _NUMBER_KINDS)
-            for key, child in self.children.items()
+            and not (key in quoted_keys and child.data_type(child.kinds) != StringType())
+            for key, child in list(self.children.items())
         )
 
     def data_type(self, kinds: frozenset[str]) -> DataType:
         """The narrowest type for values of these kinds. JSON text holds what no other type can."""
         if kinds == {"boolean"}:
             return BooleanType()
-        if kinds and kinds <= _NUMBER_KINDS:
-            return DoubleType() if "number" in kinds else LongType()
+        if kinds and kinds <= {"integer", "long"}:
+            return LongType()
+        if kinds and kinds <= {"integer", "number"}:
+            return DoubleType()
+        if not self.is_complete():
+            return StringType()
         if kinds == {"array"}:
             entries = self.children[None]
             entry_type = entries.data_type(entries.kinds)
@@ -163,19 +187,14 @@ class _Shape:
 
 def _column_names(fields: list[RecordField], reserved: list[str]) -> dict[RecordField, str]:
     """Unique names. In a clash, lower case and true nesting keep the plain name."""
-    taken, names = {name.lower() for name in reserved}, {}
-    for found in sorted(fields, key=lambda f: (f.path, len(f.keys)), reverse=True):
-        name = found.path
-        while not name or name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names[found] = name
-    return names
+    ordered = sorted(fields, key=lambda f: (f.path, len(f.keys)), reverse=True)
+    names = unique_names([*reserved, *(found.path for found in ordered)])
+    return dict(zip(ordered, names[len(reserved) :], strict=True))
 
 
 def _keys_to_quote(fields: list[RecordField]) -> set[str]:
     """The last keys of the text fields that hold numbers."""
-    return {f.keys[-1] for f in fields if f.data_type == StringType() and f.kinds & _NUMBER_KINDS}
+    return {found.keys[-1] for found in fields if found.spells_numbers}
 
 
 def _from_struct(found: RecordField) -> Column:
@@ -183,16 +202,23 @@ def _from_struct(found: RecordField) -> Column:
 
 
 def _from_variant(found: RecordField) -> Column:
-    as_object = "map<string, variant>"
-    value = F.col("record")
-    if all(_PLAIN_KEY.fullmatch(key) for key in found.keys):
-        if "object" not in found.kinds and not isinstance(found.data_type, ArrayType):
-            return F.try_variant_get(value, f"$.{found.path}", found.data_type.simpleString())
-        value = F.try_variant_get(value, f"$.{found.path}", "variant")
-    else:
-        for key in found.keys:
-            value = value.try_cast(as_object)[key]
-    if "object" in found.kinds:
+    source = "quoted" if found.spells_numbers else "record"
+    if not found.kinds & _CONTAINER_KINDS and not isinstance(found.data_type, ArrayType):
+        return _value_at(source, found.keys, found.data_type.simpleString())
+
+    sent = _value_at("record", found.keys, "variant")
+    value, is_object = sent.try_cast(found.data_type), sent.try_cast(_OBJECT).isNotNull()
+    if found.spells_numbers:
+        is_container = is_object | sent.try_cast(_LIST).isNotNull()
+        value = F.when(is_container, value).otherwise(_value_at(source, found.keys, "string"))
+    if "object" in found.kinds and not found.holds_objects:
         # Where the path holds an object, the object's members have columns of their own.
-        value = F.when(value.try_cast(as_object).isNull(), value)
-    return value.try_cast(found.data_type)
+        value = F.when(~is_object, value)
+    return value
+
+
+def _value_at(variant: str, keys: tuple[str, ...], type_name: str) -> Column:
+    if all(_PLAIN_KEY.fullmatch(key) for key in keys):
+        return F.try_variant_get(variant, ".".join(["$", *keys]), type_name)
+    value = reduce(lambda parent, key: parent.try_cast(_OBJECT)[key], keys, F.col(variant))
+    return value.try_cast(type_name)

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 from shopmill.functions.columns import named
 
@@ -96,12 +96,25 @@ def spread_array(rows: DataFrame, column: str, width: int | None = None) -> Data
 def _convert(value: Column, found: DataType, wanted: DataType) -> Column:
     if found.simpleString() == wanted.simpleString():
         return value
+    if isinstance(found, StringType) and isinstance(wanted, IntegralType):
+        # A decimal also reads "7.0" and "1e3", and unlike a double it keeps every digit.
+        return value.try_cast("decimal(38,18)").try_cast(wanted)
+    if isinstance(found, StructType) and isinstance(wanted, StructType):
+        fields = (
+            _convert(value[f.name], found[f.name].dataType, f.dataType).alias(f.name)
+            if f.name in found.names
+            else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in wanted
+        )
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(wanted, StructType):
+        return F.lit(None).cast(wanted)
     if not isinstance(wanted, ArrayType):
-        return (F.to_json(value) if isinstance(found, ArrayType) else value).try_cast(wanted)
-    # Variant casts match struct fields by name, so entries may lack fields or have further ones.
+        is_nested = isinstance(found, ArrayType | StructType)
+        return (F.to_json(value) if is_nested else value).try_cast(wanted)
     if not isinstance(found, ArrayType):
         return F.try_parse_json(value.cast(StringType())).try_cast(wanted)
-    return F.to_variant_object(value).try_cast(wanted)
+    return F.transform(value, lambda entry: _convert(entry, found.elementType, wanted.elementType))
 
 
 def _require_unique(names: Sequence[str]) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopmill.functions.columns import join_values
 from shopmill.operators import coerce, reshape
 from shopmill.plans.catalog import categories, cleaning, merging, prices, summaries
-from shopmill.sources.stored import parquet_snapshot
+from shopmill.sources.snapshot import parquet_snapshot
 from shopmill.sources.tables import read_table, read_tables
 from shopmill.sources.workspace import output_folder
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.functions.json_text import canonical_json
 from shopmill.functions.times import day_of
 from shopmill.operators.json_census import path_kinds
 from shopmill.operators.json_records import explode_records
@@ -51,10 +52,10 @@ def infer_record_schema(responses: DataFrame) -> DataFrame:
 def pagination_duplicates(responses: DataFrame) -> DataFrame:
     """Ids that one scan delivered more than once, because the pages shifted while it ran.
 
-    ``differs`` says whether the record was edited in between. Writing a parsed record out again
-    sorts its keys and settles its spacing and escapes, so only a hash of that has to be shuffled.
+    ``differs`` says whether the record was edited in between, however each copy was spelled. Only a
+    hash of each record's value is shuffled.
     """
-    content = F.xxhash64(F.to_json("record"))
+    content = F.xxhash64(canonical_json(F.col("record")))
     records = explode_records(page_cutoff(responses)).select(
         *SCAN, "page", record_id().alias("id"), content.alias("content")
     )

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.plans.extraction.scans import SCAN
 from shopmill.plans.extraction.snapshots import ENDPOINTS, Publication, publish_scans
 from shopmill.sources.api_client import PagedApi
 from shopmill.sources.rest import rest_page_scan
-from shopmill.sources.stored import parquet_snapshot
+from shopmill.sources.snapshot import merge_snapshot
+from shopmill.sources.workspace import materialize
 
 
 def extract_from_api(
@@ -17,12 +19,16 @@ def extract_from_api(
     output_dir: str,
     endpoints: Sequence[str] = ENDPOINTS,
     accept_partial: bool = False,
+    max_pages: int | None = None,
 ) -> Publication:
     """Download the endpoints for each ``shop_id`` and ``run_no``, and publish their snapshots.
 
-    The responses are stored as the log ``api_pages``; ``publish_scans`` describes the rest.
+    The responses are added to the log ``api_pages``, in place of any earlier ones of the same
+    scans, so the audits can take ``output_dir`` as their data folder. ``rest_page_scan`` and
+    ``publish_scans`` describe the rest.
     """
     endpoint = F.explode(F.array(*map(F.lit, endpoints))).alias("endpoint")
-    responses = rest_page_scan(runs.select("shop_id", "run_no", endpoint), api)
-    log = parquet_snapshot(responses, output_dir, "api_pages")
-    return publish_scans(log, output_dir, endpoints, accept_partial)
+    scans = runs.select("shop_id", "run_no", endpoint)
+    responses = materialize(rest_page_scan(scans, api, max_pages=max_pages))
+    merge_snapshot(responses, output_dir, "api_pages", replaced=scans, keys=SCAN)
+    return publish_scans(responses, output_dir, endpoints, accept_partial)

@@ -1,5 +1,7 @@
 """Products, customers and orders with fixed columns, whatever else the shops happen to send."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from shopmill.operators.latest import latest_per_key
 from shopmill.operators.reshape import conform
 from shopmill.operators.skew import lookup_join
 from shopmill.plans.catalog.cleaning import or_unspecified
-from shopmill.plans.extraction.scans import ENVELOPES
-from shopmill.plans.extraction.snapshots import ORIGIN
+from shopmill.plans.extraction.scans import ENVELOPES, SERIES
+from shopmill.plans.extraction.snapshots import ORIGIN, snapshot_contents
 from shopmill.sources.tables import CATEGORIES_TYPE
 from shopmill.sources.workspace import materialize
 
@@ -61,6 +63,20 @@ def parse_known_columns(pages: DataFrame, endpoint: str) -> DataFrame:
     return records.withColumnsRenamed(dict(zip(types, KNOWN_COLUMNS[endpoint], strict=True)))
 
 
+def snapshot_inventory(snapshots: dict[str, DataFrame]) -> DataFrame:
+    """Per endpoint and shop with rows: the stored run, records, distinct ids and filled columns."""
+    ids = (
+        known_columns(rows, name).select("shop_id", F.lit(name).alias("endpoint"), "run_no", "id")
+        for name, rows in snapshots.items()
+    )
+    counts = reduce(DataFrame.union, ids).groupBy(*SERIES).agg(
+        F.max("run_no").alias("stored_run_no"), F.count_distinct("id").alias("ids")
+    )
+    return counts.join(snapshot_contents(snapshots), SERIES).select(
+        "endpoint", "shop_id", "stored_run_no", "records", "ids", "filled_columns"
+    )
+
+
 def unnest_order_lines(pages: DataFrame) -> DataFrame:
     """One row per entry of each order's product list, with product name and customer segment.
 

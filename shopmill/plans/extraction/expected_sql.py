@@ -242,3 +242,36 @@ SELECT fetched_at::DATE AS day, endpoint, count(*) AS requests, count(DISTINCT s
     count(*) FILTER (attempt > 1) AS retries, count(*) FILTER (status = 429) AS throttled,
     count(*) FILTER (status IS DISTINCT FROM 200) AS failed, failed / requests AS failure_rate
 FROM (SELECT DISTINCT * FROM api_pages) GROUP BY 1, 2"""
+
+RELOAD_RAW_SNAPSHOTS = f"""{SCANS}, {_LEAVES},
+in_force AS (
+    SELECT after_run_no, endpoint, shop_id, max(run_no) AS run_no
+    FROM scans JOIN (SELECT DISTINCT run_no AS after_run_no FROM api_pages)
+        ON run_no <= after_run_no
+    WHERE stop_reason IN ('empty', 'http_error') AND endpoint IN ('products', 'customers', 'orders')
+    GROUP BY ALL),
+counts AS (
+    SELECT endpoint, shop_id, run_no, count(*) AS records, count(DISTINCT id) AS ids
+    FROM elements GROUP BY ALL),
+filled AS (
+    SELECT endpoint, shop_id, run_no, count(DISTINCT path) AS paths
+    FROM leaves WHERE kind <> 'null' GROUP BY ALL)
+SELECT after_run_no, endpoint, shop_id, run_no AS stored_run_no, records, ids,
+    coalesce(paths, 0)::INT AS filled_columns
+FROM in_force JOIN counts USING (endpoint, shop_id, run_no)
+LEFT JOIN filled USING (endpoint, shop_id, run_no)"""
+
+PRUNE_RESPONSE_LOG = f"""{SCANS},
+complete AS (
+    SELECT shop_id, endpoint, max(run_no) AS complete_run_no
+    FROM scans WHERE stop_reason = 'empty' GROUP BY ALL),
+logged AS (
+    SELECT shop_id, run_no, endpoint, page, attempt, count(*) AS n, max(strlen(body)) AS bytes,
+        max(attempt) OVER (PARTITION BY shop_id, run_no, endpoint, page) AS last_attempt
+    FROM api_pages GROUP BY shop_id, run_no, endpoint, page, attempt)
+SELECT shop_id, run_no, endpoint, page, attempt,
+    CASE WHEN run_no < complete_run_no THEN 'expired' WHEN attempt < last_attempt THEN 'superseded'
+        ELSE 'kept' END AS fate,
+    n AS copies, (fate = 'kept')::BIGINT AS copies_left,
+    (n - copies_left) * coalesce(bytes, 0) AS freed_bytes
+FROM logged LEFT JOIN complete USING (shop_id, endpoint)"""

@@ -1,15 +1,17 @@
 """The extraction jobs, run on the response log ``api_pages`` of a data folder."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.columns import join_values
+from shopmill.functions.columns import join_values, unique_names
 from shopmill.operators import json_records
 from shopmill.plans.catalog import cleaning
-from shopmill.plans.extraction import audits, entities, resume, scans, snapshots
-from shopmill.sources import stored
+from shopmill.plans.extraction import audits, entities, resume, retention, scans, snapshots
+from shopmill.sources.snapshot import parquet_snapshot
 from shopmill.sources.tables import read_table
-from shopmill.sources.workspace import output_folder
+from shopmill.sources.workspace import materialize, output_folder, scratch_scope
 
 
 def extract_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,6 +64,30 @@ def extract_keep_last_good(
     return snapshots.publish_scans(responses, output_folder(spark, output_dir)).report()
 
 
+def reload_raw_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the logged runs to the raw snapshots one by one, and report on them after each."""
+    responses, folder = read_table(spark, data_dir, "api_pages"), output_folder(spark, output_dir)
+    run_numbers = sorted(row.run_no for row in responses.select("run_no").distinct().collect())
+    reports = []
+    for run_no in run_numbers or [0]:
+        with scratch_scope(spark):
+            snapshots.apply_reload(responses.where(F.col("run_no") == run_no), folder)
+        tables = {name: read_table(spark, folder, f"{name}_raw") for name in snapshots.ENDPOINTS}
+        report = entities.snapshot_inventory(tables)
+        reports.append(materialize(report.select(F.lit(run_no).alias("after_run_no"), "*")))
+    return reduce(DataFrame.union, reports)
+
+
+def prune_response_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the response log without replaced runs, retried attempts and copies; list what went."""
+    responses = read_table(spark, data_dir, "api_pages")
+    return retention.prune_log(responses, output_folder(spark, output_dir))
+
+
 def extract_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all records over three starts: half, the rest, and a check that none is left."""
     responses = read_table(spark, data_dir, "api_pages")
@@ -88,7 +114,7 @@ def order_lines_from_pages(
     responses = read_table(spark, data_dir, "api_pages")
     pages = snapshots.snapshot_pages(responses, scans.page_ledger(responses))
     lines = entities.unnest_order_lines(pages)
-    return stored.parquet_snapshot(lines, output_folder(spark, output_dir), "order_lines")
+    return parquet_snapshot(lines, output_folder(spark, output_dir), "order_lines")
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +174,7 @@ def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _without_dots(flat: DataFrame) -> DataFrame:
     """Names such as ``customer_address_nation``, which need no quoting in SQL."""
-    return flat.toDF(*(name.replace(".", "_") for name in flat.columns))
+    return flat.toDF(*unique_names(name.replace(".", "_") for name in flat.columns))
 
 
 def _extract(

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.json_text import is_empty_value, strict_array_length
-from shopmill.operators.json_split import split_records
+from shopmill.operators.json_records import explode_records
 from shopmill.operators.latest import latest_per_key
 from shopmill.operators.ordered import ordered_window, total_before
-from shopmill.operators.skew import has_hot_key, lookup_join
+from shopmill.operators.skew import has_hot_key, lookup_join, prefilter
+from shopmill.session import allow_repeated_json_keys
 from shopmill.sources.workspace import materialize
 
 SCAN = ["shop_id", "run_no", "endpoint"]
@@ -40,6 +41,7 @@ OUTCOME_COLUMNS = [*RESPONSE, "status", "outcome", "records"]
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and its number of ``records``."""
+    allow_repeated_json_keys(responses.sparkSession)
     status, body = F.col("status"), F.col("body")
     records = F.coalesce(F.when(status == 200, strict_array_length(body)), F.lit(0))
     outcome = (
@@ -99,11 +101,12 @@ def accepted_pages(
 ) -> DataFrame:
     """The accepted pages with their ``body``, ``records`` and ``records_before``.
 
-    Given ``scans``, only their pages are kept, and any further columns of ``scans`` are added.
+    Given ``scans``, only their pages are kept, and any further columns of ``scans`` are added. The
+    bodies of other scans are then dropped before the shuffle.
     """
     pages = ledger.where("accepted").select(*RESPONSE, "records", "records_before")
     if scans is not None:
-        pages = lookup_join(pages, scans, SCAN)
+        pages, responses = lookup_join(pages, scans, SCAN), prefilter(responses, scans, SCAN)
     # Rows logged more than once are equal, so any one of them will do.
     bodies = responses.where("status = 200").select(*RESPONSE, "body").dropDuplicates(RESPONSE)
     # Bodies compress so well that Spark would take them for a small table and broadcast them.
@@ -133,7 +136,9 @@ def concat_pages(responses: DataFrame) -> DataFrame:
 
 def record_texts(pages: DataFrame) -> DataFrame:
     """One row per record of the pages, with its ``pos``, ``record_id`` and JSON ``record``."""
-    return split_records(pages, list(ENVELOPES.values()))
+    records = explode_records(pages)
+    added = record_id().alias("record_id"), F.to_json("record").alias("record")
+    return records.select(*records.drop("record").columns, *added)
 
 
 def record_id() -> Column:

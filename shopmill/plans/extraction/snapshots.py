@@ -2,8 +2,9 @@
 
 ``ingest_all`` rebuilds them from a log of all runs. It takes each shop's newest scan that the API
 answered to its end or refused, so an HTTP error leaves a shop with the pages before it.
-``publish_scans`` builds on what it published before and by default takes only scans that reached
-their end, so a failure erases nothing.
+``apply_reload`` follows the same rule, but builds on what the folder holds. So does
+``publish_scans``, which by default takes only scans that reached their end, so that a failure
+erases nothing.
 """
 
 from collections.abc import Collection, Sequence
@@ -29,7 +30,8 @@ from shopmill.plans.extraction.scans import (
     page_ledger,
     summarize_scans,
 )
-from shopmill.sources.stored import StoredTable, parquet_snapshot
+from shopmill.sources.snapshot import has_snapshot, merge_snapshot, parquet_snapshot
+from shopmill.sources.tables import read_table
 from shopmill.sources.workspace import materialize
 
 ENDPOINTS = tuple(ENVELOPES)
@@ -43,6 +45,8 @@ ORIGIN = ["shop_id", "run_no", "page", "pos"]
 # Shops send these as numbers or as text; they are stored as written and parsed during cleaning.
 TEXT_PATHS = ("product.price",)
 
+_PUBLISHED_PAGES = "published_pages"
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -57,7 +61,7 @@ class Extraction:
         series = self.scans.select("shop_id").distinct().withColumn("endpoint", endpoint)
         return (
             series.join(newest_scans(self.scans, REPLACING_STOPS), SERIES, "left")
-            .join(_contents(self.snapshots), SERIES, "left")
+            .join(snapshot_contents(self.snapshots), SERIES, "left")
             .fillna(0, ["pages", "records", "filled_columns"])
         )
 
@@ -91,7 +95,7 @@ class Publication:
         held = self.quarantine.groupBy(*SERIES).agg(F.sum("records").alias("held_records"))
         return (
             last.join(published, SERIES, "left")
-            .join(_contents(self.snapshots).select(*SERIES, "records"), SERIES, "left")
+            .join(snapshot_contents(self.snapshots).select(*SERIES, "records"), SERIES, "left")
             .join(held, SERIES, "left")
             .fillna(0, ["records", "held_records"])
         )
@@ -100,7 +104,7 @@ class Publication:
 def ingest_all(
     responses: DataFrame, output_dir: str, endpoints: Sequence[str] = ENDPOINTS
 ) -> Extraction:
-    """Write ``<endpoint>_raw`` for each endpoint, replacing any earlier snapshot."""
+    """Write ``<endpoint>_raw.parquet`` for each endpoint, replacing any earlier snapshot."""
     ledger = page_ledger(responses)
     pages = snapshot_pages(responses.where(F.col("endpoint").isin(*endpoints)), ledger)
     return Extraction(_write_snapshots(pages, endpoints, output_dir), summarize_scans(ledger))
@@ -124,27 +128,36 @@ def publish_scans(
 
     The pages behind the snapshots are kept as ``published_pages``. A later call may therefore bring
     only new runs: a shop without a newer scan to publish keeps its rows, and each schema is still
-    derived from all the records that the snapshot holds. ``held_pages`` has the accepted pages of
-    the other scans in ``responses``, with their stop reason.
+    derived from all the records that the snapshot holds. ``held_pages`` gathers the accepted pages
+    of the other scans, with their stop reason; a scan that comes again replaces its earlier pages.
     """
     good_stops = REPLACING_STOPS if accept_partial else (EMPTY,)
     spark = responses.sparkSession
     ledger = page_ledger(responses)
-    scans = summarize_scans(ledger)
-    published = StoredTable(spark, f"{output_dir}/published_pages")
-
-    def publish() -> dict[str, DataFrame]:
-        pages = _pages_to_publish(responses, ledger, newest_scans(scans, good_stops), published)
-        stored = published.replace(pages.sortWithinPartitions("endpoint"))
-        return _write_snapshots(stored.where(F.col("page") > 0), endpoints, output_dir)
+    scans = materialize(summarize_scans(ledger))
 
     def hold() -> DataFrame:
         failed = scans.where(~F.col("stop_reason").isin(*good_stops)).select(*SCAN, "stop_reason")
         pages = accepted_pages(responses, ledger, failed).drop("records_before")
-        return parquet_snapshot(pages, output_dir, "held_pages")
+        return merge_snapshot(pages, output_dir, "held_pages", replaced=scans, keys=SCAN)
 
+    newest = newest_scans(scans, good_stops)
+    publish = partial(_publish, responses, ledger, newest, output_dir, endpoints)
     snapshots, quarantine = run_together(spark, publish, hold)
-    return Publication(snapshots, _scans_in(published.read()), scans, quarantine)
+    published = _scans_in(read_table(spark, output_dir, _PUBLISHED_PAGES))
+    return Publication(snapshots, published, scans, quarantine)
+
+
+def apply_reload(
+    responses: DataFrame, output_dir: str, endpoints: Sequence[str] = ENDPOINTS
+) -> dict[str, DataFrame]:
+    """Replace the rows of the shops whose scan was answered to its end or refused.
+
+    The rows of all other shops stay, and applying the same responses again changes nothing.
+    """
+    ledger = page_ledger(responses)
+    newest = materialize(newest_scans(summarize_scans(ledger), REPLACING_STOPS))
+    return _publish(responses, ledger, newest, output_dir, endpoints)
 
 
 def snapshot_pages(responses: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -160,10 +173,29 @@ def newest_scans(scans: DataFrame, stop_reasons: Collection[str]) -> DataFrame:
     return eligible.groupBy(*SERIES).agg(F.max("run_no").alias("run_no"))
 
 
-def _pages_to_publish(
-    responses: DataFrame, ledger: DataFrame, newest: DataFrame, published: StoredTable
-) -> DataFrame:
-    """The pages of each series' newest good scan, from the log or from earlier publications.
+def snapshot_contents(snapshots: dict[str, DataFrame]) -> DataFrame:
+    """Per shop and endpoint: stored pages, records, and columns with at least one value."""
+
+    def contents(endpoint: str, snapshot: DataFrame) -> DataFrame:
+        value_counts = [F.count(named(name)) for name in snapshot.columns if name not in ORIGIN]
+        return snapshot.groupBy("shop_id").agg(
+            F.lit(endpoint).alias("endpoint"),
+            F.count_if(F.col("pos") == 0).alias("pages"),
+            F.count("*").alias("records"),
+            F.size(F.array_remove(F.array(F.lit(0), *value_counts), 0)).alias("filled_columns"),
+        )
+
+    return reduce(DataFrame.unionByName, (contents(*item) for item in snapshots.items()))
+
+
+def _publish(
+    responses: DataFrame,
+    ledger: DataFrame,
+    newest: DataFrame,
+    output_dir: str,
+    endpoints: Sequence[str],
+) -> dict[str, DataFrame]:
+    """Write the snapshots from each series' newest good scan, in the log or published earlier.
 
     Every scan also gets a page 0 without a body, so that one without records leaves a trace.
     """
@@ -172,16 +204,20 @@ def _pages_to_publish(
         pages = accepted_pages(responses, ledger, scans).select(*PAGE, "body")
         return pages.unionByName(scans.withColumn("page", F.lit(0)), allowMissingColumns=True)
 
-    if not published.exists():
-        return pages_of(newest)
-    earlier = published.read()
-    earlier_runs = _scans_in(earlier).withColumnRenamed("run_no", "earlier_run_no")
-    newer = (
-        newest.join(earlier_runs, SERIES, "left")
-        .where("earlier_run_no IS NULL OR run_no >= earlier_run_no")
-        .select(*SCAN)
-    )
-    return pages_of(newer).unionByName(lookup_join(earlier, newer, SERIES, "left_anti"))
+    spark = responses.sparkSession
+    if has_snapshot(spark, output_dir, _PUBLISHED_PAGES):
+        earlier = read_table(spark, output_dir, _PUBLISHED_PAGES)
+        earlier_runs = _scans_in(earlier).withColumnRenamed("run_no", "earlier_run_no")
+        newer = materialize(
+            newest.join(earlier_runs, SERIES, "left")
+            .where("earlier_run_no IS NULL OR run_no >= earlier_run_no")
+            .select(*SCAN)
+        )
+        pages = pages_of(newer).unionByName(lookup_join(earlier, newer, SERIES, "left_anti"))
+    else:
+        pages = pages_of(newest)
+    stored = parquet_snapshot(pages.sortWithinPartitions("endpoint"), output_dir, _PUBLISHED_PAGES)
+    return _write_snapshots(stored.where(F.col("page") > 0), endpoints, output_dir)
 
 
 def _scans_in(published_pages: DataFrame) -> DataFrame:
@@ -198,18 +234,3 @@ def _write_snapshots(
 
     written = run_together(pages.sparkSession, *(partial(write, name) for name in endpoints))
     return dict(zip(endpoints, written, strict=True))
-
-
-def _contents(snapshots: dict[str, DataFrame]) -> DataFrame:
-    """Per shop and endpoint: stored pages, records, and columns with at least one value."""
-
-    def contents(endpoint: str, snapshot: DataFrame) -> DataFrame:
-        value_counts = [F.count(named(name)) for name in snapshot.columns if name not in ORIGIN]
-        return snapshot.groupBy("shop_id").agg(
-            F.lit(endpoint).alias("endpoint"),
-            F.count_if(F.col("pos") == 0).alias("pages"),
-            F.count("*").alias("records"),
-            F.size(F.array_remove(F.array(F.lit(0), *value_counts), 0)).alias("filled_columns"),
-        )
-
-    return reduce(DataFrame.unionByName, (contents(*item) for item in snapshots.items()))

@@ -11,7 +11,7 @@ from shopmill.operators import profile, reshape
 from shopmill.operators.latest import current_records
 from shopmill.plans.catalog.cleaning import DATE_COLUMNS, with_category_names
 from shopmill.plans.quality import consistency, validation
-from shopmill.sources import stored
+from shopmill.sources import snapshot
 from shopmill.sources.tables import read_table, read_tables
 from shopmill.sources.workspace import output_folder
 
@@ -30,7 +30,7 @@ def profile_products(
         "product_first_rows": profile.head_rows(raw, PREVIEW_ROWS, ["record_no"]),
         "product_types": profile.distinct_values(raw, "type", "record_no"),
     }
-    writes = [partial(stored.parquet_snapshot, rows, folder, n) for n, rows in reports.items()]
+    writes = [partial(snapshot.parquet_snapshot, rows, folder, n) for n, rows in reports.items()]
     return run_together(spark, *writes)[0]
 
 
@@ -95,7 +95,7 @@ def parquet_snapshot(
 ) -> DataFrame:
     """Store each customer's current record as a flat snapshot that replaces any earlier one."""
     customers = current_records(flatten_structs(spark, data_dir))
-    return stored.parquet_snapshot(customers, output_folder(spark, output_dir), "customers")
+    return snapshot.parquet_snapshot(customers, output_folder(spark, output_dir), "customers")
 
 
 def validate_products(

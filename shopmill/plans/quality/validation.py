@@ -7,7 +7,7 @@ from shopmill.concurrency import run_together
 from shopmill.functions.parsing import parse_number, parse_timestamp
 from shopmill.operators.skew import lookup_join
 from shopmill.plans.catalog.cleaning import clean_products
-from shopmill.sources.stored import parquet_snapshot
+from shopmill.sources.snapshot import parquet_snapshot
 from shopmill.sources.workspace import materialize
 
 # The text columns that have to be readable, and their readers.

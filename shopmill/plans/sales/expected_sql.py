@@ -154,3 +154,18 @@ reached AS (
     UNION
     SELECT id, b FROM reached JOIN links ON a = other)
 SELECT id, min(other) AS identity_id, count(*) AS accounts FROM reached GROUP BY id"""
+
+ABANDONED_ORDER_RECOVERY = f"""
+WITH items AS (
+    SELECT order_id, product_id, customer_id, status, created_at, sum(amount)::DOUBLE AS amount
+    FROM {LINES} JOIN {current("order_records")} ON id = order_id
+    WHERE created_at IS NOT NULL AND qty > 0 AND product_id IS NOT NULL GROUP BY ALL)
+SELECT a.order_id, a.product_id, a.customer_id, a.created_at AS abandoned_at, a.amount,
+    s.order_id AS recovered_order_id, s.created_at AS recovered_at,
+    CASE WHEN s.order_id IS NULL THEN a.amount ELSE 0 END AS lost_amount
+FROM items a LEFT JOIN (FROM items WHERE status = 'Paid') s
+    ON s.customer_id = a.customer_id AND s.product_id = a.product_id
+    AND s.created_at > a.created_at AND s.created_at <= a.created_at + INTERVAL 720 HOURS
+WHERE a.status = 'Abandoned'
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY a.order_id, a.product_id ORDER BY s.created_at, s.order_id)"""

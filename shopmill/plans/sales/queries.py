@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmill.plans.catalog.prices import price_history
-from shopmill.plans.sales import baskets, buyers, facts, revenue, stock
+from shopmill.plans.sales import baskets, buyers, facts, recovery, revenue, stock
 from shopmill.plans.sales.order_table import merge_order_load
 from shopmill.sources.arrivals import split_by_arrival
-from shopmill.sources.stored import parquet_snapshot
+from shopmill.sources.snapshot import parquet_snapshot
 from shopmill.sources.tables import read_table, read_tables
 from shopmill.sources.workspace import materialize, output_folder
 
@@ -102,3 +102,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that belong to one person, by chains of shared emails or phone numbers."""
     return buyers.customer_identities(read_table(spark, data_dir, "customer_records"))
+
+
+def abandoned_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which abandoned products their customer bought within 30 days, and the value of the rest."""
+    return recovery.abandoned_order_recovery(*read_tables(spark, data_dir, *ORDERS))

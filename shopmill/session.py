@@ -9,8 +9,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # JSON lets an object repeat a key; without this, Spark rejects the whole page.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams accept rows however late they come, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,6 +37,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key win, as JSON parsers do; Spark would reject the whole text.
+
+    Spark reads this setting when a query runs, so it stays on for the rest of the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Inside the block, give a setting this value unless the session has its own."""

@@ -60,10 +60,12 @@ class PagedApi:
     first_pause_seconds: float = 1.0
     transport: Callable[[str, Mapping[str, str], float], Answer] = http_get
 
-    def read_pages(self, scan: Mapping, first_page: int, last_page: int) -> Iterator[dict]:
+    def read_pages(
+        self, scan: Mapping, first_page: int, last_page: int, step: int = 1
+    ) -> Iterator[dict]:
         """Yield a row per request, up to ``last_page`` or the first page without records."""
         address, headers = self.address.format_map(scan).rstrip("/"), self._headers(scan)
-        for page in range(first_page, last_page + 1):
+        for page in range(first_page, last_page + 1, step):
             request = f"{scan['endpoint']}.json?page={page}&limit={self.page_size}"
             for attempt in range(1, self.max_attempts + 1):
                 status, body = self.transport(f"{address}/{request}", headers, self.timeout_seconds)

@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
@@ -45,6 +51,12 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
+def remove_if_marked(spark: SparkSession, folder: str, mark: str) -> bool:
+    """Remove a folder only if it holds the file ``mark``, which the caller gave its own folders."""
+    file_system, location = _resolve(spark, folder)
+    return exists(spark, f"{folder}/{mark}") and file_system.delete(location, True)
+
+
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder under ``parent`` that goes away when the application ends."""
     path = f"{parent}/{uuid.uuid4().hex}"
@@ -55,9 +67,9 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[str]:
     """Create a uniquely named folder under ``parent`` that goes away when the block ends."""
-    path = f"{parent}/{uuid.uuid4().hex}"
+    path = f"{parent}/{prefix}{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     try:

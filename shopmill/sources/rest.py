@@ -1,5 +1,7 @@
 """Reading numbered API pages as a table, in parallel, without knowing how many there are."""
 
+import logging
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
@@ -10,15 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shopmill.operators.skew import lookup_join, spread
+from shopmill.operators.skew import lookup_join, shuffle_partitions
 from shopmill.sources.api_client import PagedApi
 from shopmill.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _RESPONSE_COLUMNS = (
     "page bigint, attempt int, status int, body string, fetched_at timestamp_ntz, "
     "request string, ends_scan boolean"
 )
 _WAVE_GROWTH = 8
+# A reader fetches no more in one wave, which bounds what the retry of a lost task asks for again.
+_PAGES_PER_READER = 1024
 _RESPONSES_PER_BATCH = 256
 
 
@@ -27,7 +33,7 @@ def rest_page_scan(
     api: PagedApi,
     first_wave_pages: int = 16,
     max_readers_per_scan: int = 32,
-    max_pages: int = 100_000_000,
+    max_pages: int | None = None,
 ) -> DataFrame:
     """Read each scan from page 1 up to and including its first page without records.
 
@@ -35,33 +41,36 @@ def rest_page_scan(
     The result adds ``page``, ``attempt``, ``status``, ``body``, ``fetched_at`` and ``request``,
     with one row per request that a serial reader would have made.
 
-    Pages are fetched in waves. Each wave asks the scans still running for eight times as many pages
-    as the last, split among at most ``max_readers_per_scan`` readers to spare the API. A reader
-    stops at its first page without records, so looking past the end costs it one request. Waves are
-    stored as they arrive, and using the result never calls the API again. A scan that goes on
-    beyond ``max_pages`` is an error, since the API is then likely to ignore the page number.
+    Pages are fetched in waves, which grow eightfold until every reader has its fill. At most
+    ``max_readers_per_scan`` readers take a scan's pages in turn, so they share even its last wave
+    evenly. A reader stops at its first page without records, so looking past the end costs it one
+    request. Waves are stored as they arrive, and using the result never calls the API again.
+
+    ``max_pages`` guards against an API that ignores the page number. A scan that gets so far is
+    left without an end page, so it counts as broken off while all others go through.
     """
     keys = scans.columns
     running, first_page, wave_pages, waves = scans.distinct(), 1, first_wave_pages, []
     while not waves or not running.isEmpty():
-        if first_page > max_pages:
-            raise RuntimeError(f"{running.first()} has not ended after {max_pages} pages")
-        readers = min(wave_pages // first_wave_pages, max_readers_per_scan)
-        pages_each = wave_pages // readers
-        wave = materialize(_fetch_wave(running, api, first_page, readers, pages_each))
+        if first_page > (max_pages or math.inf):
+            log.warning("giving up on %d scans after %d pages", running.count(), max_pages)
+            break
+        readers = min(math.ceil(wave_pages / first_wave_pages), max_readers_per_scan)
+        last_page = min(first_page + wave_pages - 1, max_pages or math.inf)
+        wave = materialize(_fetch_wave(running, api, first_page, last_page, readers))
 
         ends = wave.groupBy(*keys).agg(F.min(F.when(wave.ends_scan, wave.page)).alias("end"))
         if readers > 1:
             wave = lookup_join(wave, ends, keys).where("end IS NULL OR page <= end").drop("end")
         waves.append(wave)
         running = ends.where(F.isnull("end")).select(*keys)
-        first_page += readers * pages_each
-        wave_pages *= _WAVE_GROWTH
+        first_page = last_page + 1
+        wave_pages = min(wave_pages * _WAVE_GROWTH, max_readers_per_scan * _PAGES_PER_READER)
     return reduce(DataFrame.unionByName, waves).drop("ends_scan")
 
 
 def _fetch_wave(
-    scans: DataFrame, api: PagedApi, first_page: int, readers: int, pages_each: int
+    scans: DataFrame, api: PagedApi, first_page: int, last_page: int, readers: int
 ) -> DataFrame:
     schema = StructType([*scans.schema, *StructType.fromDDL(_RESPONSE_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
@@ -70,12 +79,15 @@ def _fetch_wave(
         def responses() -> Iterator[dict]:
             for batch in batches:
                 for scan in batch.to_pylist():
-                    start = first_page + scan.pop("reader") * pages_each
-                    yield from api.read_pages(scan, start, start + pages_each - 1)
+                    start = first_page + scan.pop("reader")
+                    yield from api.read_pages(scan, start, last_page, step=readers)
 
         pending = responses()
         while rows := list(islice(pending, _RESPONSES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     work = scans.withColumn("reader", F.explode(F.sequence(F.lit(0), F.lit(readers - 1))))
-    return spread(work, work.columns).mapInArrow(fetch, schema)
+    # A scan's readers go to consecutive tasks; hashing them would give some tasks several.
+    tasks = shuffle_partitions(scans)
+    task = F.pmod(F.hash(*scans.columns).cast("long") + F.col("reader"), F.lit(tasks))
+    return work.repartitionById(tasks, task.cast("int")).mapInArrow(fetch, schema)

@@ -1,11 +1,10 @@
-"""Parquet output that changes all at once or not at all.
+"""Parquet tables that merges and streams change bit by bit, each time all at once or not at all.
 
-Overwriting a Parquet folder deletes the old files first, so a failed job leaves nothing and a job
-cannot read the table that it replaces. Here every write goes to a new folder, and only then a
-numbered JSON manifest names the folders that make up the table::
+Every write goes to a new folder, and only then a numbered JSON manifest names the folders that make
+up the table::
 
-    products_raw/_manifests/1.json
-    products_raw/v1-3fa85f64/part-*.parquet
+    orders/_manifests/1.json
+    orders/v1-3fa85f64/part-*.parquet
 
 Nothing is ever deleted: a retention job may remove the data folders that ``live_folders`` does not
 list. A table takes one writer at a time and any number of readers.
@@ -13,7 +12,7 @@ list. A table takes one writer at a time and any number of readers.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +21,17 @@ from pyspark.sql.types import StructType
 
 from shopmill.functions.columns import named
 from shopmill.operators.latest import latest_per_key
+from shopmill.operators.ranges import covering_ranges
 from shopmill.operators.skew import lookup_join
 from shopmill.sources import files
+from shopmill.sources.tables import read_table
 
-# Readers apply pending changes on the fly; at this many, the table is rewritten without any.
+# Once a table has this many folders of appended rows or of changes, the small ones are merged.
 MAX_PENDING_CHANGES = 32
 
+# Parquet skips whole pages by their lowest and highest value, so sorted tables get small pages.
+_SORTED_PAGES = {"parquet.page.row.count.limit": "1024"}
+
 _VERSION = "_version"
 _DELETED = "_deleted"
 
@@ -54,11 +58,15 @@ class StoredTable:
 
     Streaming jobs pass their ``batch_id`` to a write. The table remembers it and ignores a batch
     that Spark replays after a restart, so each batch takes effect exactly once.
+
+    With ``sorted_by``, an integer column, the files are sorted so that a few of its values can be
+    read without the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.sorted_by = sorted_by
         self._version = 0
 
     def exists(self) -> bool:
@@ -69,17 +77,17 @@ class StoredTable:
         """The current rows. The DataFrame keeps showing them after later writes.
 
         With ``matching``, which has some of the key columns, only the rows that agree with one of
-        its rows are read. If it is small, the table is then scanned but not shuffled.
+        its rows are read. If it is small, the table is then not shuffled.
         """
         manifest = self._load()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(manifest.schema)
-        rows = self._scan(manifest.row_folders, schema, matching)
+        narrow = self._narrowing(matching)
+        rows = narrow(self._scan(manifest.row_folders, schema))
         if not manifest.change_folders:
             return rows
-        change_schema = StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
-        changes = self._scan(manifest.change_folders, change_schema, matching)
+        changes = narrow(self._scan(manifest.change_folders, _of_changes(schema)))
         changed = F.struct(*(rows[name] for name in manifest.key)) == F.struct(
             *(changes[name] for name in manifest.key)
         )
@@ -106,6 +114,10 @@ class StoredTable:
         manifest = self._load()
         if not manifest.has_batch(batch_id):
             self._adopt_layout(manifest, rows, key=[])
+            if len(manifest.row_folders) >= MAX_PENDING_CHANGES:
+                small = self._small_tail(manifest.row_folders)
+                merged = self._write(self._scan(manifest.row_folders[small], rows.schema))
+                manifest.row_folders[small] = [merged]
             manifest.row_folders.append(self._write(rows))
             self._commit(manifest, batch_id)
         return self._scan(manifest.row_folders[-1:], rows.schema)
@@ -120,7 +132,7 @@ class StoredTable:
         """Insert or overwrite ``rows`` by ``key`` and drop the keys in ``deleted``.
 
         A key may occur once in the two together; nulls in keys are equal. Only the changes are
-        written, so the cost does not depend on the size of the table.
+        written. The table itself is rewritten once they have grown as large as it is.
         """
         manifest = self._load()
         if manifest.has_batch(batch_id):
@@ -137,7 +149,7 @@ class StoredTable:
             manifest.row_folders.append(self._write(rows))
         self._commit(manifest, batch_id)
         if len(manifest.change_folders) >= MAX_PENDING_CHANGES:
-            self.compact()
+            self._merge_changes(manifest)
 
     def compact(self) -> None:
         """Rewrite the table as one plain Parquet folder, which any tool can read."""
@@ -163,18 +175,52 @@ class StoredTable:
             raise ValueError(f"{self.path} has the key {manifest.key}, not {key}")
         manifest.key = key
 
-    def _scan(
-        self, folders: Sequence[str], schema: StructType, matching: DataFrame | None = None
-    ) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+    def _merge_changes(self, manifest: _Manifest) -> None:
+        if self._bytes(manifest.change_folders) >= self._bytes(manifest.row_folders):
+            self.compact()
+            return
+        small = self._small_tail(manifest.change_folders)
+        schema = _of_changes(StructType.fromJson(manifest.schema))
+        changes = self._scan(manifest.change_folders[small], schema)
+        merged = self._write(latest_per_key(changes, manifest.key, [_VERSION]))
+        manifest.change_folders[small] = [merged]
+        self._commit(manifest)
+
+    def _small_tail(self, folders: Sequence[str]) -> slice:
+        """The newest folders, back to the first that is no larger than all after it together.
+
+        A merged row's folder thus doubles, so no row is rewritten more than a few times.
+        """
+        sizes = [self._bytes([name]) for name in folders]
+        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        return slice(next(outweighed, -2), None)
+
+    def _bytes(self, folders: Sequence[str]) -> int:
+        return sum(files.size(self.spark, f"{self.path}/{name}") for name in folders)
+
+    def _narrowing(self, matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         if matching is None:
-            return rows
-        found = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
-        return found.select(*map(named, rows.columns))
+            return lambda rows: rows
+        is_sorted = self.sorted_by in matching.columns
+        nearby = covering_ranges(matching, self.sorted_by) if is_sorted else F.lit(True)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            keys = matching.distinct()
+            found = lookup_join(rows.where(nearby), keys, keys.columns, "left_semi")
+            return found.select(*map(named, rows.columns))
+
+        return narrow
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _write(self, rows: DataFrame) -> str:
         name = f"v{self._version + 1}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{name}")
+        if self.sorted_by:
+            writer = rows.sortWithinPartitions(self.sorted_by).write.options(**_SORTED_PAGES)
+        else:
+            writer = rows.write
+        writer.parquet(f"{self.path}/{name}")
         return name
 
     def _load(self) -> _Manifest:
@@ -195,16 +241,17 @@ class StoredTable:
             manifest.last_batch = batch_id
         text = json.dumps(asdict(manifest))
         files.create_text(self.spark, self._manifest_path(self._version + 1), text)
+        self._version += 1
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version}.json"
 
 
-def parquet_snapshot(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Store ``rows`` as the table ``name``, replacing any earlier one, and read them back."""
-    return StoredTable(rows.sparkSession, f"{output_dir}/{name}").replace(rows)
+def read_stored(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The current rows of any table that a job wrote to ``output_dir``, plain ones included."""
+    table = StoredTable(spark, f"{output_dir}/{name}")
+    return table.read() if table.exists() else read_table(spark, output_dir, name)
 
 
-def read_stored(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The current rows of a table that a job wrote to ``output_dir``."""
-    return StoredTable(spark, f"{output_dir}/{name}").read()
+def _of_changes(schema: StructType) -> StructType:
+    return StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "integer")

@@ -21,6 +21,8 @@ EXPECTED = {
     extraction.extract_orders: extraction_sql.EXTRACT_ORDERS,
     extraction.ingest_all: extraction_sql.SNAPSHOT_COLUMNS,
     extraction.extract_keep_last_good: extraction_sql.EXTRACT_KEEP_LAST_GOOD,
+    extraction.reload_raw_snapshots: extraction_sql.RELOAD_RAW_SNAPSHOTS,
+    extraction.prune_response_log: extraction_sql.PRUNE_RESPONSE_LOG,
     extraction.catalog_from_pages: extraction_sql.CATALOG_FROM_PAGES,
     extraction.order_lines_from_pages: extraction_sql.ORDER_LINES_FROM_PAGES,
     extraction.ingest_summary: extraction_sql.INGEST_SUMMARY,
@@ -75,6 +77,7 @@ EXPECTED = {
     sales.customer_rfm: sales_sql.CUSTOMER_RFM,
     sales.cohort_retention: sales_sql.COHORT_RETENTION,
     sales.customer_identities: sales_sql.CUSTOMER_IDENTITIES,
+    sales.abandoned_order_recovery: sales_sql.ABANDONED_ORDER_RECOVERY,
     streaming.stream_page_records: streaming_sql.LANDED_RECORDS,
     streaming.stream_scan_progress: streaming_sql.SCAN_PROGRESS,
     streaming.stream_catalog_upsert: streaming_sql.NEWEST_PRODUCTS,

@@ -9,11 +9,14 @@ import urllib.error
 import urllib.request
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopmill.plans.extraction.download import extract_from_api
+from shopmill.plans.extraction.queries import snapshot_diff
 from shopmill.sources.api_client import PagedApi, http_get
 from shopmill.sources.rest import rest_page_scan
+from shopmill.sources.tables import read_table
 from tests.support import frame, products, rows_of
 
 SCAN = {"shop_id": 7, "endpoint": "orders"}
@@ -105,10 +108,40 @@ def test_parallel_readers_give_a_serial_readers_rows(spark, first_wave, readers)
     ]
 
 
-def test_a_scan_that_never_ends_is_an_error(spark):
-    endless = frame(spark, "shop_id int, endpoint string", [(-5, "products")])
-    with pytest.raises(RuntimeError, match="has not ended after 100 pages"):
-        rest_page_scan(endless, numbered_api(), max_pages=100)
+def test_a_scan_that_never_ends_fails_alone(spark, tmp_path):
+    runs = frame(spark, "shop_id bigint, run_no int", [(-5, 1), (3, 1)])
+    written = extract_from_api(runs, numbered_api(), str(tmp_path), ["products"], True, 100)
+    assert rows_of(written.report().drop("endpoint", "last_run_no")) == [
+        (-5, "no_response", None, 0, 100),
+        (3, "http_error", 1, 3, 0),
+    ]
+
+
+def test_readers_share_a_long_scan_evenly_in_short_tasks(spark):
+    scans = frame(spark, "shop_id int, endpoint string", [(12_000, "products")])
+    pages = rest_page_scan(scans, numbered_api(), max_readers_per_scan=4)
+    assert pages.count() == 12_001
+    per_task = [pq.read_metadata(urlsplit(name).path).num_rows for name in pages.inputFiles()]
+    assert max(per_task) <= 1024
+
+
+def test_downloads_add_up_to_one_log_and_one_quarantine(spark, tmp_path):
+    def download(run_no: int, second_answer: tuple):
+        first_answer = 200, json.dumps(products(run_no))
+        api = PagedApi(
+            "https://shop.example",
+            login_variable=None,
+            transport=lambda url, *_: first_answer if "page=1&" in url else second_answer,
+        )
+        runs = frame(spark, "shop_id bigint, run_no int", [(1, run_no)])
+        return extract_from_api(runs, api, str(tmp_path), ["products"]).report().first()
+
+    assert download(1, (401, "")).held_records == 1
+    assert download(2, (200, "[]")).held_records == 1
+    assert download(1, (200, "[]")).held_records == 0
+    assert read_table(spark, str(tmp_path), "api_pages").count() == 4
+    changes = snapshot_diff(spark, str(tmp_path)).select("id", "change")
+    assert rows_of(changes) == [(1, "removed"), (2, "added")]
 
 
 def test_a_partial_download_is_published_but_a_lost_connection_erases_nothing(spark, tmp_path):

@@ -2,13 +2,22 @@
 
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shopmill.plans.extraction import expected_sql, queries, resume, scans, snapshots
 from shopmill.sources.stored import StoredTable, read_stored
 from shopmill.sources.tables import read_table
-from tests.support import assert_matches_sql, products, response, rows_of, run_sql, table
+from tests.support import (
+    assert_matches_sql,
+    products,
+    response,
+    rows_of,
+    run_sql,
+    table,
+    write_data_dir,
+)
 
 
 def log_of(spark, *responses):
@@ -138,3 +147,41 @@ def test_a_crash_in_mid_write_is_invisible_and_made_up_for(spark, odd_dir, tmp_p
     finished = StoredTable(spark, f"{folder}/records").live_folders()
     resume.store_records(responses, folder)
     assert StoredTable(spark, f"{folder}/records").live_folders() == finished
+
+
+def test_reloads_keep_other_shops_and_leave_plain_parquet_without_copies(spark, tmp_path):
+    def reload(shop_id: int, run_no: int, records: list) -> None:
+        pages = [response(n, b, shop_id=shop_id, run_no=run_no) for n, b in ((1, records), (2, []))]
+        snapshots.apply_reload(log_of(spark, *pages), str(tmp_path), ["products", "orders"])
+
+    reload(1, 1, products(1, 2))
+    reload(2, 1, products(3))
+    reload(1, 2, products(4, colour="red"))
+    reload(1, 2, products(4, colour="red"))
+    stored = pd.read_parquet(tmp_path / "products_raw.parquet").sort_values("shop_id")
+    assert stored[["product.id", "product.colour"]].values.tolist() == [[4, "red"], [3, None]]
+    assert pd.read_parquet(tmp_path / "orders_raw.parquet").empty
+    tables = ["orders_raw.parquet", "products_raw.parquet", "published_pages.parquet"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == tables
+
+
+def test_a_pruned_log_gives_the_same_snapshots_and_has_nothing_to_spare(spark, odd_dir, tmp_path):
+    queries.prune_response_log(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(queries.extract_all(spark, str(tmp_path)), odd_dir, expected_sql.EXTRACT_ALL)
+    again = queries.prune_response_log(spark, str(tmp_path))
+    assert rows_of(again.select("fate", "copies").distinct()) == [("kept", 1)]
+
+
+def test_copies_are_equal_whatever_their_spelling_on_any_session(spark, tmp_path):
+    body = '[{"product":{"id":1,"price":1e3}}, {"product":{"id":1,"price":5,"price":1000}}]'
+    folder = write_data_dir(tmp_path, api_pages=[response(1, body)])
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    found = queries.pagination_duplicates(spark, folder)
+    assert rows_of(found.select("copies", "differs")) == [(2, False)]
+
+
+def test_flat_names_without_dots_are_unique(spark, tmp_path):
+    record = {"customer": {"address_nation": "a", "address": {"nation": "b"}}}
+    folder = write_data_dir(tmp_path, api_pages=[response(1, [record], endpoint="customers")])
+    flat = queries.parse_records(spark, folder).drop(*snapshots.ORIGIN).first().asDict()
+    assert flat == {"customer_address_nation": "b", "customer_address_nation_": "a"}

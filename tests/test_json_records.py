@@ -2,15 +2,16 @@
 
 import json
 from dataclasses import replace
+from itertools import groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopmill.functions.json_text import is_empty_value, strict_array_length
-from shopmill.operators import json_records
+from shopmill.functions.json_text import canonical_json, is_empty_value, strict_array_length
 from shopmill.operators.json_census import path_kinds
 from shopmill.operators.json_records import declared_layout, derive_layout, parse_records
+from shopmill.operators.reshape import conform
 from shopmill.sources.workspace import materialize
 from tests.support import frame, physical_plan, rows_of
 
@@ -187,10 +188,57 @@ def test_a_declared_layout_needs_no_python(spark):
     assert "Arrow" not in physical_plan(parse_records(pages, fields))
 
 
-def test_records_that_use_data_as_keys_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(json_records, "MAX_PATHS", 5)
-    with pytest.raises(ValueError, match="more than 5 distinct key paths"):
-        derive_layout(pages_of(spark, [{f"sku{n}": 1} for n in range(6)]))
+def test_a_list_that_uses_data_as_keys_is_stored_whole_beside_typed_ones(spark):
+    variants = [{f"sku{n}": n for n in range(20_001)}]
+    records = [{"p": {"id": 1, "variants": variants}}, {"p": {"id": 2, "tags": [{"n": 3}]}}]
+    columns = parsed(pages_of(spark, records))
+    assert json.loads(columns.pop("p.variants")[0]) == variants
+    assert columns == {"p.id": [1, 2], "p.tags": [None, [{"n": 3}]]}
+
+
+def test_an_object_that_uses_data_as_keys_keeps_its_common_columns_and_every_value(spark):
+    wide = {"id": 1, **{f"sku{n}": n for n in range(50)}}
+    pages = pages_of(spark, [{"p": wide}, {"p": {"id": 2}}])
+    columns = parsed(pages, derive_layout(pages, typed_paths=5))
+    assert columns["p.id"] == [1, 2] and len(columns) <= 5
+    assert [json.loads(text) for text in columns["p"]] == [wide, {"id": 2}]
+
+
+def test_large_integers_survive_beside_fractions(spark):
+    ids = ["9007199254740993", "7.0", "1e3", "123456789012345678901234567890"]
+    body = "[" + ",".join(f'{{"id": {n}, "lines": [{{"ref": {n}}}]}}' for n in ids) + "]"
+    records = materialize(parse_records(pages_of(spark, body))).orderBy("pos")
+    assert [row.id for row in records.collect()] == ids
+
+    typed = conform(records, {"id": "bigint", "lines": "array<struct<ref: bigint, qty: int>>"})
+    found = [(row.id, *row.lines[0]) for row in typed.collect()]
+    assert found == [(n, n, None) for n in (9007199254740993, 7, 1000, None)]
+
+
+def test_spelling_a_price_leaves_other_keys_of_that_name_alone(spark):
+    body = '[{"price": 1.50, "extra": [{"price": 3}, 7]}, {"price": [{"price": 4}]}]'
+    pages = pages_of(spark, body)
+    assert parsed(pages, derive_layout(pages, text_paths=["price"])) == {
+        "extra": ['[{"price":3},7]', None],
+        "price": ["1.50", '[{"price":4}]'],
+    }
+
+
+def test_equal_values_and_only_those_have_one_canonical_text(spark):
+    classes = [
+        ["[1e3]", "[1000]", "[1000.00]", "[10E+2]"],
+        ['{"a":1e21,"b":"x\\"1.0"}', '{"b":"x\\"1.0","a":1000000000000000000000}'],
+        ["[1290e-2]", "[12.90]"],
+        ["[1e-7]", "[0.0000001]"],
+        ["[-0e0]", "[0]"],
+        ['["1000.0"]'],
+        ['["1000"]'],
+        ["[9007199254740993,1e0]"],
+        ["[9007199254740992,1e0]"],
+    ]
+    texts = [text for spellings in classes for text in spellings]
+    canonical = evaluate(spark, lambda body: canonical_json(F.parse_json(body)), texts)
+    assert [len(list(run)) for _, run in groupby(canonical)] == list(map(len, classes))
 
 
 def test_path_kinds_count_records_and_do_not_enter_lists(spark):

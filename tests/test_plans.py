@@ -5,12 +5,13 @@ import re
 import pytest
 
 from shopmill.plans.catalog import queries as catalog
-from shopmill.plans.extraction.scans import accepted_pages, page_ledger
+from shopmill.plans.extraction.scans import accepted_pages, concat_pages, page_ledger
+from shopmill.plans.extraction.snapshots import snapshot_pages
 from shopmill.plans.sales import queries as sales_queries
 from shopmill.plans.sales.orders import sale_lines, sales
 from shopmill.sources.stored import StoredTable
 from shopmill.sources.tables import read_table, read_tables
-from tests.support import frame, physical_plan, settings
+from tests.support import frame, physical_plan, settings, work_done
 
 
 @pytest.fixture
@@ -28,6 +29,21 @@ def test_bodies_are_shuffled_once_to_be_deduplicated_and_joined(spark, data_dir)
     assert shuffles(accepted_pages(responses, page_ledger(responses))) == 2
 
 
+def test_superseded_runs_add_no_bodies_to_the_shuffle(spark, data_dir, without_broadcasts):
+    def shuffled_bytes(log) -> int:
+        ledger = page_ledger(log)
+        return work_done(spark, lambda: snapshot_pages(log, ledger))["shuffled_bytes"]
+
+    responses = longer = read_table(spark, data_dir, "api_pages")
+    for age in (100, 200, 300):
+        longer = longer.union(responses.withColumn("run_no", responses.run_no - age))
+    assert shuffled_bytes(longer) < 1.1 * shuffled_bytes(responses)
+
+
+def test_record_texts_need_no_python(spark, data_dir):
+    assert "Arrow" not in physical_plan(concat_pages(read_table(spark, data_dir, "api_pages")))
+
+
 def test_lines_and_orders_are_shuffled_once_each(spark, data_dir, without_broadcasts):
     records, lines = read_tables(spark, data_dir, "order_records", "order_lines")
     assert shuffles(sale_lines(sales(records), lines)) == 2

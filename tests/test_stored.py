@@ -81,6 +81,24 @@ def test_pending_changes_are_folded_into_plain_parquet(table, pairs, monkeypatch
     assert pq.read_table(folder).to_pylist() == [{"id": 1, "value": "c"}]
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, table, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 3)
+    table.upsert(spark.range(20_000).selectExpr("int(id) id", "string(id) value"), ["id"])
+    [base] = table.live_folders()
+    for number, value in enumerate("abcd", start=2):
+        table.upsert(pairs((1, value)), ["id"], deleted=pairs((number, "")))
+    assert table.live_folders()[0] == base and len(table.live_folders()) == 3
+    assert rows_of(table.read().where("id < 7")) == [(0, "0"), (1, "d"), (6, "6")]
+
+
+def test_appended_folders_are_merged_as_they_pile_up(table, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PENDING_CHANGES", 3)
+    for batch_id in [*range(6), 5]:
+        added = table.append(pairs((batch_id, "a")), batch_id)
+    assert rows_of(added) == [(5, "a")] and len(table.live_folders()) <= 3
+    assert rows_of(table.read()) == [(batch_id, "a") for batch_id in range(6)]
+
+
 def test_writes_with_other_columns_or_another_key_are_refused(table, pairs):
     table.upsert(pairs((1, "a")), ["id"])
     with pytest.raises(ValueError, match="has columns"):
