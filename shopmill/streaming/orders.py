@@ -27,7 +27,7 @@ def start_hourly_sales(
     """
     spark = order_records.sparkSession
     totals = StoredTable(spark, f"{output_dir}/hourly_sales")
-    contributions = StoredTable(spark, f"{output_dir}/order_contributions")
+    contributions = StoredTable(spark, f"{output_dir}/order_contributions", sorted_by="id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = current_records(batch)
@@ -55,13 +55,12 @@ def start_order_line_match(
     and hold back the unmatched lines at the end of the streams.
     """
     spark = order_lines.sparkSession
-    arrivals = StoredTable(spark, f"{output_dir}/order_arrivals")
+    arrivals = StoredTable(spark, f"{output_dir}/order_arrivals", sorted_by="slot")
     matches = StoredTable(spark, f"{output_dir}/line_matches")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = arrivals.append(batch.distinct().withColumn("batch_id", F.lit(batch_id)), batch_id)
-        first, last = (slot or 0 for slot in new.agg(F.min("slot"), F.max("slot")).first())
-        nearby = arrivals.read().where(F.col("slot").between(first - 1, last + 1))
+        nearby = arrivals.read(matching=new.select("slot").distinct().select(_adjacent_slots()))
         is_earlier = F.col("batch_id") < batch_id
         pairs = materialize(_pairs(new, nearby).union(_pairs(nearby.where(is_earlier), new)))
 
@@ -102,6 +101,10 @@ def _apply_changes(totals: StoredTable, changes: DataFrame) -> DataFrame:
     )
 
 
+def _adjacent_slots() -> Column:
+    return F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+
+
 def _pairs(with_lines: DataFrame, with_records: DataFrame) -> DataFrame:
     """Match the lines among one set of arrivals with the records among another.
 
@@ -110,7 +113,7 @@ def _pairs(with_lines: DataFrame, with_records: DataFrame) -> DataFrame:
     lines = with_lines.dropna(subset="line_id").drop("record_no", "status")
     records = with_records.dropna(subset="record_no").select(
         "order_id",
-        F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"),
+        _adjacent_slots(),
         "record_no",
         "status",
         F.col("received_at").alias("recorded_at"),

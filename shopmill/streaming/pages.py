@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopmill.concurrency import run_together
+from shopmill.operators.latest import latest_per_key
+from shopmill.operators.skew import lookup_join
 from shopmill.plans.extraction.scans import (
     EMPTY,
     HAS_RECORDS,
     OUTCOME_COLUMNS,
+    PAGE,
     RESPONSE,
     SCAN,
     classify_responses,
@@ -53,22 +56,57 @@ def start_scan_progress(
     """Keep ``scan_progress``: each scan's next page, its records, and whether it is complete.
 
     A retry can repair or break any earlier page, so every response's outcome is kept, without its
-    body, and the scans that a batch touches are worked out again from their outcomes.
+    body. A scan that a batch touches is worked out again from its earliest new page or its stop.
     """
     spark = responses.sparkSession
-    outcomes = StoredTable(spark, f"{output_dir}/response_outcomes")
-    progress = StoredTable(spark, f"{output_dir}/scan_progress")
+    outcomes = StoredTable(spark, f"{output_dir}/response_outcomes", sorted_by="shop_id")
+    progress = StoredTable(spark, f"{output_dir}/scan_progress", sorted_by="shop_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        known = outcomes.read(matching=outcomes.append(batch, batch_id).select(*SCAN))
-        scans = summarize_scans(place_pages(known)).select(
-            *SCAN,
-            (F.col("pages") + 1).alias("next_page"),
-            "records",
-            "waiting_pages",
-            (F.col("stop_reason") == EMPTY).alias("complete"),
-        )
-        progress.upsert(scans, SCAN, batch_id=batch_id)
+        new = outcomes.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        restarts = materialize(_restart_points(new, progress))
+        first_run, first_page = restarts.agg(F.min("run_no"), F.min("start")).first()
+        recent = (F.col("run_no") >= first_run) & (F.col("page") >= first_page)
+        known = outcomes.read(matching=restarts.select("shop_id")).where(recent)
+        tails = lookup_join(known, restarts, SCAN).where("page >= start")
+        progress.upsert(_advance(restarts, tails, batch_id), SCAN, batch_id=batch_id)
 
     classified = classify_responses(responses).select(*OUTCOME_COLUMNS)
     return start_batches(classified, write_batch, progress.path, interval)
+
+
+def _restart_points(new: DataFrame, progress: StoredTable) -> DataFrame:
+    """Each touched scan's progress so far, and the ``start``, before which no page can change."""
+    touched = new.groupBy(*SCAN).agg(F.min("page").alias("first_new"))
+    untouched = {"next_page": 1, "records": 0}
+    blank = new.select(*SCAN, *(F.lit(value).alias(name) for name, value in untouched.items()))
+    stored = progress.read_or_empty(blank, matching=new.select(*SCAN))
+    return (
+        touched.join(stored, SCAN, "left")
+        .fillna(untouched)
+        .select(
+            *SCAN,
+            F.greatest(F.least("first_new", "next_page"), F.lit(1)).alias("start"),
+            F.col("next_page").alias("earlier_stop"),
+            F.col("records").alias("earlier_records"),
+        )
+    )
+
+
+def _advance(restarts: DataFrame, tails: DataFrame, batch_id: int) -> DataFrame:
+    """The scans' progress, given all of their outcomes from the ``start`` on."""
+    counted = tails.where((F.col("batch_id") < batch_id) & (F.col("page") < F.col("earlier_stop")))
+    taken_back = latest_per_key(counted, PAGE, ["attempt"]).groupBy(*SCAN)
+    renumbered = tails.withColumn("page", F.col("page") - F.col("start") + 1)
+    return (
+        restarts.join(summarize_scans(place_pages(renumbered)), SCAN, "left")
+        .join(taken_back.agg(F.sum("records").alias("taken_back")), SCAN, "left")
+        .fillna(0)
+        .select(
+            *SCAN,
+            (F.col("start") + F.col("pages")).alias("next_page"),
+            (F.col("earlier_records") - F.col("taken_back") + F.col("records")).alias("records"),
+            "waiting_pages",
+            F.col("stop_reason").eqNullSafe(EMPTY).alias("complete"),
+        )
+    )

@@ -8,9 +8,9 @@ from shopmill.functions.parsing import parse_number, parse_timestamp
 from shopmill.functions.times import day_of
 from shopmill.operators.latest import latest_per_key
 from shopmill.operators.ordered import last_before, next_value, ordered_window
-from shopmill.operators.skew import has_hot_key
+from shopmill.operators.skew import has_hot_key, lookup_join
 from shopmill.plans.catalog.cleaning import clean_products
-from shopmill.plans.catalog.merging import newest_versions
+from shopmill.plans.catalog.merging import VERSION_ORDER, newest_versions
 from shopmill.sources.stored import StoredTable
 from shopmill.sources.workspace import materialize
 from shopmill.streaming.runner import start_batches, start_upserts, without_copies
@@ -56,19 +56,30 @@ def start_stockout_alerts(
     """Keep ``stockout_alerts`` (see ``find_stockouts``) as stock readings arrive.
 
     A late reading can fall anywhere in a product's past and add, change or withdraw alerts. The
-    readings are therefore kept in a table, and the products that a batch touches are worked out
-    again. Per-key stream state would have to hold a busy product's whole past in one task.
+    readings are therefore kept in a table, and each product that a batch touches is worked out
+    again from its earliest new reading. Per-key stream state would have to hold a busy product's
+    whole past in one task.
     """
     spark = updates.sparkSession
-    readings = StoredTable(spark, f"{output_dir}/stock_readings")
-    alerts = StoredTable(spark, f"{output_dir}/stockout_alerts")
+    readings = StoredTable(spark, f"{output_dir}/stock_readings", sorted_by="id")
+    alerts = StoredTable(spark, f"{output_dir}/stockout_alerts", sorted_by="id")
     key = ["id", "out_at"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = readings.append(batch, batch_id).select("id")
-        current = materialize(find_stockouts(readings.read(matching=touched)))
-        withdrawn = alerts.read_or_empty(current, matching=touched).join(current, key, "left_anti")
-        alerts.upsert(current, key, withdrawn, batch_id)
+        new = readings.append(batch.withColumn("day", day_of("updated_at")), batch_id)
+        changes = materialize(new.groupBy("id").agg(F.min("updated_at").alias("since")))
+        versions = materialize(_versions_since(readings, changes))
+        current = materialize(find_stockouts(versions))
+
+        stored = alerts.read_or_empty(current, matching=changes.select("id"))
+        stored = lookup_join(stored, changes, ["id"])
+        withdrawn = stored.where("out_at >= since").join(current, key, "left_anti")
+        still_open = stored.where("out_at < since AND coalesce(restocked_at >= since, true)")
+        restocks = versions.where("updated_at >= since AND stock > 0").groupBy("id")
+        continued = still_open.drop("since", "restocked_at").join(
+            restocks.agg(F.min("updated_at").alias("restocked_at")), "id", "left"
+        )
+        alerts.upsert(current.unionByName(continued), key, withdrawn, batch_id)
 
     return start_batches(stock_readings(updates), write_batch, alerts.path, interval)
 
@@ -80,14 +91,13 @@ def stock_readings(updates: DataFrame) -> DataFrame:
     return readings.dropna(subset=["id", "updated_at", "stock"])
 
 
-def find_stockouts(readings: DataFrame) -> DataFrame:
+def find_stockouts(versions: DataFrame) -> DataFrame:
     """One row each time a product with stock warnings goes from some stock to none.
 
-    ``restocked_at`` is when it next had stock, null while the alert is open. Of the readings for
-    one moment, the latest delivery counts.
+    ``restocked_at`` is when it next had stock, null while the alert is open. ``versions`` has one
+    reading per product and moment.
     """
-    split = has_hot_key(readings, ["id"])
-    versions = latest_per_key(readings, ["id", "updated_at"], ["update_no"])
+    split = has_hot_key(versions, ["id"])
     before = {"stock_before": last_before(F.col("stock"))}
     compared = ordered_window(versions, ["id"], ["updated_at"], before, split)
 
@@ -100,3 +110,21 @@ def find_stockouts(readings: DataFrame) -> DataFrame:
         .withColumnRenamed("updated_at", "out_at")
         .select("id", "out_at", "update_no", "stock_before", "restocked_at")
     )
+
+
+def _versions_since(readings: StoredTable, changes: DataFrame) -> DataFrame:
+    """Each changed product's readings from ``since`` on, and the last one before.
+
+    Of the readings for one moment, the latest delivery counts. The days before the changes are only
+    read for the products that were quiet until then, and so never for a busy one.
+    """
+    eve = F.lit(changes.agg(F.min(day_of("since")).cast("string")).first()[0]).cast("date") - 1
+    recent = readings.read(matching=changes.select("id")).where(F.col("day") >= eve)
+    recent = lookup_join(recent, changes, ["id"])
+    busy = recent.where("updated_at < since").select("id").distinct()
+    quiet = materialize(changes.join(busy, "id", "left_anti"))
+    older = readings.read(matching=quiet.select("id")).where(F.col("day") < eve)
+
+    known = recent.unionByName(lookup_join(older, quiet, ["id"]))
+    moment = F.when(F.col("updated_at") >= F.col("since"), F.col("updated_at"))
+    return latest_per_key(known.withColumn("moment", moment), ["id", "moment"], VERSION_ORDER)

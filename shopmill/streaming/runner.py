@@ -5,11 +5,12 @@ with its id, which makes a restart at any point lose and repeat nothing.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopmill.concurrency import run_together
@@ -33,15 +34,16 @@ def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``key`` of the stream once, however late a copy comes. The state holds only the keys.
 
     Spark's streaming operator sends every copy to its key's task, so copies that lie close together
-    are dropped before the shuffle. That keeps a much repeated row from swamping one task.
+    are dropped before the shuffle. That keeps a much repeated row from swamping one task. Only
+    the keys pass through Python for this.
     """
-    key = list(key)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+    @F.pandas_udf("boolean")
+    def is_first_in_batch(keys: pd.DataFrame) -> pd.Series:
+        return ~keys.duplicated()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+    thinned = stream.where(is_first_in_batch.asNondeterministic()(F.struct(*key)))
+    return thinned.dropDuplicates(list(key))
 
 
 def start_batches(

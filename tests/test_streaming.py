@@ -11,7 +11,15 @@ from shopmill.session import partitions_for_this_machine
 from shopmill.sources.stored import StoredTable, read_stored
 from shopmill.streaming import expected_sql, orders, pages, products
 from shopmill.streaming.runner import read_inbox
-from tests.support import assert_matches_sql, response, rows_of, run_sql, settings, write_table
+from tests.support import (
+    assert_matches_sql,
+    response,
+    rows_of,
+    run_sql,
+    settings,
+    work_done,
+    write_table,
+)
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -150,3 +158,33 @@ def test_an_unmatched_line_shows_until_its_order_arrives(spark, tmp_path):
     order = {"record_no": 2, "id": 5, "status": "Paid", "received_at": NOON + timedelta(hours=1)}
     assert rows_of(feed.deliver(order_lines=[line])) == [(1, None, 5, 9, None, None)]
     assert rows_of(feed.deliver(order_records=[order])) == [(1, 2, 5, 9, "Paid", -3600)]
+
+
+def history(numbers) -> dict[str, list[dict]]:
+    """Rows of every table, ten minutes apart. Product 0 gets half of the updates."""
+    times = {n: NOON + timedelta(minutes=10 * n) for n in numbers}
+    return {
+        "api_pages": [response(n % 50 + 1, "[1]", shop_id=n // 50) for n in numbers],
+        "product_updates": [
+            {"update_no": n, "id": n % 2 * n, "stock": 5, "updated_at": str(time)}
+            for n, time in times.items()
+        ],
+        "order_records": [
+            {"record_no": n, "id": n, "status": "Paid", "created_at": NOON, "received_at": time}
+            for n, time in times.items()
+        ],
+        "order_lines": [{"line_id": n, "order_id": n, "received_at": t} for n, t in times.items()],
+    }
+
+
+@pytest.mark.parametrize(
+    ("result", "late"),
+    [("scan_progress", [7]), ("hourly_sales", [7]), ("line_matches", [7]), ("stockout_alerts", [])],
+)
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, result, late):
+    def rows_read(length: int) -> int:
+        feed = Feed(spark, tmp_path / str(length), result)
+        feed.deliver(**history(range(length)))
+        return work_done(spark, lambda: feed.deliver(**history([*late, length])))["read"]
+
+    assert rows_read(50_000) < 2 * rows_read(5000)
