@@ -5,16 +5,17 @@ step see only two related languages each, so they spend their weights on what se
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.llm.svm import Features, OneVersusOne
-from shopmill.llm.tasks import across_cores, per_row, readable
+from shopmill.llm.tasks import across_cores, map_rows, per_row, readable
 
 UNDETERMINED = "und"
 
@@ -30,6 +31,8 @@ FAMILIES = {
 }
 
 _FEATURE_BITS = 14
+_FEATURES = 2**_FEATURE_BITS
+_PACKED = np.dtype([("position", np.uint16), ("value", np.float16)])
 _LONGEST_GRAM = 4
 _SPACE = ord(" ")
 # Each sampled text also yields an excerpt of so many words, which teaches the model short texts.
@@ -54,7 +57,7 @@ class _Featurizer:
         counts, grams = 0, np.zeros(len(points) + 1, np.uint32)
         for extra in range(_LONGEST_GRAM):
             grams = (grams[:-1] + points[extra:]) * np.uint32(0x9E3779B1)
-            counts += np.bincount(grams >> (32 - _FEATURE_BITS), minlength=2**_FEATURE_BITS)
+            counts += np.bincount(grams >> (32 - _FEATURE_BITS), minlength=_FEATURES)
         positions = np.flatnonzero(counts > 0)
         found = counts[positions]
         return positions, np.sqrt(found / found.sum(), dtype=np.float32)
@@ -64,7 +67,7 @@ class _Featurizer:
 class LanguageModel:
     """A classifier of families, and one of languages for each family."""
 
-    families: OneVersusOne
+    families: OneVersusOne | None
     languages: dict[str, OneVersusOne]
 
     def predict(self, text: Column | str) -> Column:
@@ -93,20 +96,20 @@ def fit_language_model(
     """Learn from ``text`` and ``lang`` of at most ``max_training_rows`` documents.
 
     The sample is drawn by a hash of ``doc_id``, evenly across languages. Rows without a ``lang`` or
-    without a letter teach nothing. Only feature vectors, whose size is bounded, leave the
-    executors.
+    without a letter teach nothing. The machines are fitted on an executor, from feature vectors of
+    bounded size, and only their weights come back.
     """
-    examples = _training_examples(labelled, max_training_rows)
     family_of = {language: family for family, members in families.items() for language in members}
-    by_family: dict[str, list[tuple[str, Features]]] = {}
-    for language, features in examples:
-        by_family.setdefault(family_of.get(language, "other"), []).append((language, features))
-
-    coarse = [(family, x) for family, members in by_family.items() for _, x in members]
-    return LanguageModel(
-        OneVersusOne.fit(coarse, 2**_FEATURE_BITS),
-        {family: OneVersusOne.fit(rows, 2**_FEATURE_BITS) for family, rows in by_family.items()},
+    fitted = map_rows(
+        _training_sample(labelled, max_training_rows),
+        partial(_fit_machines, family_of=family_of),
+        "family string, labels array<string>, weights binary",
     )
+    machines = {
+        family: OneVersusOne(labels, np.frombuffer(weights, np.float32).reshape(-1, _FEATURES))
+        for family, labels, weights in fitted.collect()
+    }
+    return LanguageModel(machines.pop(None, None), machines)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -127,11 +130,11 @@ def keep_identified(
     return documents.where(model.predict("text")["score"] > min_score)
 
 
-def _training_examples(labelled: DataFrame, max_rows: int) -> list[tuple[str, Features]]:
+def _training_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """One partition of sampled rows: a hash to ``order`` them, ``lang`` and packed ``views``."""
     rows = labelled.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
     sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_rows)
-    if not sizes:
-        return []
+    sizes = sizes or [(UNDETERMINED, 0)]
     size = F.create_map(*(F.lit(value) for pair in sizes for value in pair))[F.col("lang")]
     # Roughly the row's place in a random order of its language's rows, counted from 0.
     place = F.floor(F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52 * size)
@@ -139,23 +142,31 @@ def _training_examples(labelled: DataFrame, max_rows: int) -> list[tuple[str, Fe
 
     featurize = _Featurizer()
 
-    def views(text: str) -> list[Features]:
+    def views(text: str) -> list[bytes]:
         words = text.split()
         middle = len(words) // 2
         texts = [text, *(" ".join(words[middle : middle + n]) for n in _EXCERPT_WORDS)]
-        return [features for features in map(featurize, texts) if features]
+        return [np.rec.fromarrays(x, _PACKED).tobytes() for x in map(featurize, texts) if x]
 
-    to_views = per_row(views, "array<struct<positions: array<long>, values: array<float>>>")
     featurized = sample.select(
         "place",
-        "lang",
         F.xxhash64("text").alias("order"),
-        to_views(readable("text")).alias("views"),
+        "lang",
+        per_row(views, "array<binary>")(readable("text")).alias("views"),
     )
-    table = featurized.orderBy("place", "order").limit(max_rows).toArrow()
-    table = table.sort_by([("order", "ascending"), ("lang", "ascending")])
-    return [
-        (language, (view["positions"].values.to_numpy(), view["values"].values.to_numpy()))
-        for language, row in zip(table["lang"].to_pylist(), table["views"], strict=True)
-        for view in row
-    ]
+    return featurized.orderBy("place", "order").limit(max_rows).drop("place").coalesce(1)
+
+
+def _fit_machines(sample: Iterator[tuple], family_of: Mapping[str, str]) -> Iterator[tuple]:
+    """Each family's labels and weights, and under None those that tell the families apart."""
+    examples: dict[str | None, list[tuple[str, Features]]] = defaultdict(list)
+    for _, language, views in sorted(sample):
+        family = family_of.get(language, "other")
+        for view in views:
+            packed = np.frombuffer(view, _PACKED)
+            features = packed["position"].astype(np.intp), packed["value"].astype(np.float32)
+            examples[None].append((family, features))
+            examples[family].append((language, features))
+    for family, labelled in examples.items():
+        machine = OneVersusOne.fit(labelled, _FEATURES)
+        yield family, machine.labels, machine.weights.tobytes()

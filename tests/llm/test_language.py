@@ -76,8 +76,8 @@ def test_without_labels_nothing_is_learned_and_texts_with_letters_stay(spark):
 
 def test_sample_is_bounded_and_includes_rare_languages(spark):
     rows = [(i, "common words", "en") for i in range(3000)] + [(-1, "selten", "de")]
-    examples = language._training_examples(document_rows(spark, rows), 20)
-    assert len(examples) <= 3 * 20 and {lang for lang, _ in examples} == {"en", "de"}
+    sample = language._training_sample(document_rows(spark, rows), 20).collect()
+    assert len(sample) <= 20 and {row.lang for row in sample} == {"en", "de"}
 
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, data_dir, tmp_path):
