@@ -1,29 +1,55 @@
 """Turning links between documents into groups named after their smallest id."""
 
+from collections.abc import Iterator
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.llm.tasks import map_rows
 from shopmill.operators.skew import lookup_join
 from shopmill.sources.workspace import materialize
 
+_LINKS_AT_ONCE = 200_000
+
 
 def link_to_smallest(links: DataFrame) -> DataFrame:
     """Rewire links (``high`` > ``low``) until each id points at the smallest one it can reach.
 
-    In each pass an id's lowest link jumps to its grandparent, and its other links move up to the
-    parents of their ends (Liu and Tarjan, SOSA 2019). The links never multiply and chains halve.
-    Groups of copies are nearly stars to begin with, and settle in a pass or two.
+    In each pass, every task first shortens the chains among its own links. Then an id's lowest link
+    jumps to its grandparent, and its other links move up to the parents of their ends (Liu and
+    Tarjan, SOSA 2019). The links never multiply, and chains at least halve.
     """
     high, low, parent = F.col("high"), F.col("low"), F.col("parent")
     while True:
-        links = materialize(links.where(high != low).distinct())
-        parents = links.groupBy("high").agg(F.min("low").alias("parent"))
+        distinct = links.select(high, low).where(high != low).distinct()
+        links = materialize(map_rows(distinct, _shorten_chains, "high long, low long", 8192))
+        parents = links.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("n"))
+        grandparents = parents.drop("n").toDF("low", "above")
         hooked = lookup_join(links, parents, ["high"])
-        hooked = lookup_join(hooked, parents.toDF("low", "above"), ["low"], "left", probe=links)
-        above = F.coalesce("above", low)
-        if not hooked.where((low != parent) | (low != above)).count():
+        hooked = lookup_join(hooked, grandparents, ["low"], "left", probe=links)
+        if not hooked.where("n > 1 OR above IS NOT NULL").count():
             return links
+        above = F.coalesce("above", low)
         links = hooked.select(
             F.when(low == parent, high).otherwise(F.greatest(parent, above)).alias("high"),
             F.least(parent, above).alias("low"),
         )
+
+
+def _shorten_chains(links: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Union-find over a bounded number of links at a time."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.get(node)) is not None:
+            parents[node] = node = parents.get(parent, parent)
+        return node
+
+    for some in batched(links, _LINKS_AT_ONCE):
+        parents.clear()
+        for ends in some:
+            low, high = sorted(map(root, ends))
+            if low != high:
+                parents[high] = low
+        yield from [(node, root(node)) for node in parents]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from shopmill.llm.hashing import scramble
 from shopmill.llm.linking import link_to_smallest
 from shopmill.llm.shingles import MINWISE_TOKENS, Shingling, folded
-from shopmill.llm.tasks import across_cores, map_groups, per_row, utf8
+from shopmill.llm.tasks import across_cores, map_groups, map_rows, per_row, utf8
 from shopmill.operators.skew import lookup_join, spread
 from shopmill.sources.workspace import materialize
 
@@ -206,11 +206,17 @@ def _pairs_passing(
     pairs: DataFrame, by_id: DataFrame, test: Callable[..., bool], probe: DataFrame
 ) -> DataFrame:
     """The pairs for which ``test`` holds, given the columns of ``by_id`` for both ends."""
-    low, high = ([f"{end}_{name}" for name in by_id.columns[1:]] for end in ("low", "high"))
-    # Many pairs share a low end, so that join is salted and the costly test follows the other.
-    halves = lookup_join(pairs, by_id.toDF("low", *low), ["low"], probe=probe)
-    both = spread(halves, ["high"]).join(by_id.toDF("high", *high), "high")
-    return both.where(per_row(test, "boolean")(*low, *high)).select("high", "low")
+    arguments = []
+    for end in ("low", "high"):
+        names = [f"{end}_{name}" for name in by_id.columns[1:]]
+        pairs = lookup_join(pairs, by_id.toDF(end, *names), [end], probe=probe)
+        arguments += names
+    # Either end may be in very many pairs, so the costly test is dealt out by both.
+    return map_rows(
+        spread(pairs.select("high", "low", *arguments), ["high", "low"]),
+        lambda rows: (row[:2] for row in rows if test(*row[2:])),
+        "high long, low long",
+    )
 
 
 def _walk(

@@ -83,7 +83,7 @@ def test_bitmaps_never_rule_out_a_link(first, second):
     assert near_duplicates._bitmaps_agree(*sketches, shingling) or not shingling.are_alike(*texts)
 
 
-def test_long_chains_end_at_their_smallest_id(spark):
+def test_long_chains_end_at_their_smallest_id(spark, as_if_large):
     shuffled = random.Random(3).sample(range(1000, 1200), 200)
     links = [(max(p), min(p)) for ids in (range(200), shuffled) for p in pairwise(ids)]
     expected = [(i, i - i % 1000) for i in [*range(1, 200), *range(1001, 1200)]]
