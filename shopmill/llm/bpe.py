@@ -47,7 +47,7 @@ _TOO_NEW = (
 # The bytes that tokenizer files write as themselves. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_CACHE_ENTRIES = 500_000
+_CACHE_ENTRIES = 300_000
 _LONGEST_CACHED_PIECE = 40
 _IDS_AT_ONCE = 2**18
 _NONE = -1
@@ -147,22 +147,51 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return per_row(lambda ids: None if ids is None else vocabulary.decode(ids), "string")(token_ids)
 
 
-class _Backtracker:
+class _Merges:
+    """Which merge made each token, and so which tokens can stand side by side."""
+
     def __init__(self, vocabulary: Vocabulary):
-        # Bytes are handled as Latin-1 text, which is what the automaton takes.
-        data, offsets = vocabulary.data.tobytes().decode("latin-1"), vocabulary.offsets.tolist()
-        self._lengths = np.diff(offsets).tolist()
+        single_bytes = np.flatnonzero(np.diff(vocabulary.offsets) == 1).tolist()
+        self._origins = {token: (_NONE, token, token) for token in single_bytes}
         self._ranks: dict[tuple[int, int], int] = {}
-        self._origins: dict[int, tuple[int, int, int]] = {
-            token: (_NONE, token, token) for token, size in enumerate(self._lengths) if size == 1
-        }
         for rank, (left, right, merged) in enumerate(vocabulary.merges.tolist()):
             if merged in self._origins or not {left, right} <= self._origins.keys():
                 raise ValueError("each merge must make a new token from two earlier ones")
             self._ranks[left, right] = rank
             self._origins[merged] = rank, left, right
 
-        texts = {data[offsets[token] : offsets[token + 1]]: token for token in self._reachable()}
+    def reachable(self) -> set[int]:
+        """The tokens that their own text encodes to. No encoding contains any other."""
+        found = set()
+        for token, (rank, left, right) in self._origins.items():
+            if rank == _NONE or ({left, right} <= found and self.stay_apart(left, right, rank)):
+                found.add(token)
+        return found
+
+    def stay_apart(self, left: int, right: int, before: float = math.inf) -> bool:
+        """Undo both tokens' merges, latest first; no merge across their seam may have been due."""
+        while self._ranks.get((left, right), math.inf) >= before:
+            left_rank, _, left_tail = self._origins[left]
+            right_rank, right_head, _ = self._origins[right]
+            if left_rank > right_rank:
+                left, before = left_tail, left_rank
+            elif right_rank == _NONE:
+                return True
+            else:
+                # Equal merges apply from left to right, so here the seam would win a tie.
+                right, before = right_head, right_rank + 1
+        return False
+
+
+class _Backtracker:
+    def __init__(self, vocabulary: Vocabulary):
+        merges = _Merges(vocabulary)
+        self._compatible = _Memo(lambda pair: merges.stay_apart(*pair))
+        self._lengths = np.diff(vocabulary.offsets).tolist()
+
+        # Bytes are handled as Latin-1 text, which is what the automaton takes.
+        data, offsets = vocabulary.data.tobytes().decode("latin-1"), vocabulary.offsets.tolist()
+        texts = {data[offsets[token] : offsets[token + 1]]: token for token in merges.reachable()}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         self._shorter = {}
         for text, token in texts.items():
@@ -172,7 +201,6 @@ class _Backtracker:
                 prefix = prefix[:-1]
             self._shorter[token] = texts.get(prefix, _NONE)
         self._automaton.make_automaton()
-        self._compatible = _Memo(lambda pair: self._stay_apart(*pair))
 
     def encode(self, piece: str) -> bytes:
         """The packed ids of one piece."""
@@ -198,28 +226,6 @@ class _Backtracker:
                 token = longest[position]
         return _packed(tokens)
 
-    def _reachable(self) -> set[int]:
-        """The tokens that their own text encodes to. No encoding contains any other."""
-        found = set()
-        for token, (rank, left, right) in self._origins.items():
-            if rank == _NONE or ({left, right} <= found and self._stay_apart(left, right, rank)):
-                found.add(token)
-        return found
-
-    def _stay_apart(self, left: int, right: int, before: float = math.inf) -> bool:
-        """Undo both tokens' merges, latest first; no merge across their seam may have been due."""
-        while self._ranks.get((left, right), math.inf) >= before:
-            left_rank, _, left_tail = self._origins[left]
-            right_rank, right_head, _ = self._origins[right]
-            if left_rank > right_rank:
-                left, before = left_tail, left_rank
-            elif right_rank == _NONE:
-                return True
-            else:
-                # Equal merges apply from left to right, so here the seam would win a tie.
-                right, before = right_head, right_rank + 1
-        return False
-
 
 class _Memo(dict):
     """A table that fills itself on lookup, and starts afresh when it is full."""
