@@ -4,6 +4,8 @@ A stage takes the session, the documents that its predecessor kept, and the data
 last return rows with the columns they were given, and all turn an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from shopmill.llm.contamination import drop_contaminated
 from shopmill.llm.language import fit_language_model, keep_identified
 from shopmill.llm.near_duplicates import drop_near_duplicates
 from shopmill.llm.secret_scan import redact_secrets
+from shopmill.session import build_session
 from shopmill.sources.tables import read_table
 from shopmill.sources.workspace import materialize
 
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
