@@ -1,3 +1,3 @@
 """Extraction, cleaning and analysis of online-shop data on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
