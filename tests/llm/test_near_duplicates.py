@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
@@ -43,12 +44,15 @@ def test_equals_brute_force_on_families_chains_and_odd_texts(spark, size):
     assert rows_of(find_near_duplicates(documents(spark, texts), size)) == brute_force(texts, size)
 
 
-def test_crowded_nodes_branch_on_without_losing_links(spark):
+def test_crowded_nodes_branch_on_without_losing_links(spark, monkeypatch):
+    rounds = Mock(wraps=near_duplicates.trees_for_recall)
+    monkeypatch.setattr(near_duplicates, "trees_for_recall", rounds)
     rng = random.Random(0)
     base = prose(rng, 100)
     texts = [" ".join(edited(rng, base, rng.choice([3, 3, 4, 5, 6]))) for _ in range(160)]
     result = find_near_duplicates(documents(spark, texts), 2, leaf_size=24)
     assert rows_of(result) == brute_force(texts, 2)
+    assert rounds.call_count > 1
 
 
 def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
