@@ -104,10 +104,17 @@ class Publication:
 def ingest_all(
     responses: DataFrame, output_dir: str, endpoints: Sequence[str] = ENDPOINTS
 ) -> Extraction:
-    """Write ``<endpoint>_raw.parquet`` for each endpoint, replacing any earlier snapshot."""
+    """Write ``<endpoint>_raw.parquet`` for each endpoint, replacing any earlier snapshot.
+
+    The pages behind them are kept as ``published_pages``, on which later reloads can build.
+    """
     ledger = page_ledger(responses)
-    pages = snapshot_pages(responses.where(F.col("endpoint").isin(*endpoints)), ledger)
-    return Extraction(_write_snapshots(pages, endpoints, output_dir), summarize_scans(ledger))
+    scans = summarize_scans(ledger)
+    newest = newest_scans(scans.where(F.col("endpoint").isin(*endpoints)), REPLACING_STOPS)
+    pages = _pages_of(responses, ledger, newest).sortWithinPartitions("endpoint")
+    rebuilt = responses.sparkSession.tvf.explode(F.lit(list(endpoints))).toDF("endpoint")
+    stored = merge_snapshot(pages, output_dir, _PUBLISHED_PAGES, rebuilt, ["endpoint"])
+    return Extraction(_write_snapshots(stored, endpoints, output_dir), scans)
 
 
 def ingest_endpoint(responses: DataFrame, output_dir: str, endpoint: str) -> DataFrame:
@@ -195,15 +202,7 @@ def _publish(
     output_dir: str,
     endpoints: Sequence[str],
 ) -> dict[str, DataFrame]:
-    """Write the snapshots from each series' newest good scan, in the log or published earlier.
-
-    Every scan also gets a page 0 without a body, so that one without records leaves a trace.
-    """
-
-    def pages_of(scans: DataFrame) -> DataFrame:
-        pages = accepted_pages(responses, ledger, scans).select(*PAGE, "body")
-        return pages.unionByName(scans.withColumn("page", F.lit(0)), allowMissingColumns=True)
-
+    """Write the snapshots from each series' newest good scan, in the log or published earlier."""
     spark = responses.sparkSession
     if has_snapshot(spark, output_dir, _PUBLISHED_PAGES):
         earlier = read_table(spark, output_dir, _PUBLISHED_PAGES)
@@ -213,11 +212,18 @@ def _publish(
             .where("earlier_run_no IS NULL OR run_no >= earlier_run_no")
             .select(*SCAN)
         )
-        pages = pages_of(newer).unionByName(lookup_join(earlier, newer, SERIES, "left_anti"))
+        unchanged = lookup_join(earlier, newer, SERIES, "left_anti")
+        pages = _pages_of(responses, ledger, newer).unionByName(unchanged)
     else:
-        pages = pages_of(newest)
+        pages = _pages_of(responses, ledger, newest)
     stored = parquet_snapshot(pages.sortWithinPartitions("endpoint"), output_dir, _PUBLISHED_PAGES)
-    return _write_snapshots(stored.where(F.col("page") > 0), endpoints, output_dir)
+    return _write_snapshots(stored, endpoints, output_dir)
+
+
+def _pages_of(responses: DataFrame, ledger: DataFrame, scans: DataFrame) -> DataFrame:
+    """The scans' accepted pages, and a page 0 each, so that one without records leaves a trace."""
+    pages = accepted_pages(responses, ledger, scans).select(*PAGE, "body")
+    return pages.unionByName(scans.withColumn("page", F.lit(0)), allowMissingColumns=True)
 
 
 def _scans_in(published_pages: DataFrame) -> DataFrame:
@@ -228,7 +234,8 @@ def _write_snapshots(
     pages: DataFrame, endpoints: Sequence[str], output_dir: str
 ) -> dict[str, DataFrame]:
     def write(endpoint: str) -> DataFrame:
-        own = pages.where(F.col("endpoint") == endpoint).select("shop_id", "run_no", "page", "body")
+        is_own = (F.col("endpoint") == endpoint) & (F.col("page") > 0)
+        own = pages.where(is_own).select("shop_id", "run_no", "page", "body")
         records = parse_records(own, derive_layout(own, TEXT_PATHS))
         return parquet_snapshot(records, output_dir, f"{endpoint}_raw")
 

@@ -165,6 +165,15 @@ def test_reloads_keep_other_shops_and_leave_plain_parquet_without_copies(spark,
     assert sorted(path.name for path in tmp_path.iterdir()) == tables
 
 
+def test_a_reload_builds_on_a_full_extraction(spark, tmp_path):
+    first = log_of(spark, response(1, products(10)), response(2, []))
+    second = log_of(spark, response(1, products(20), shop_id=2), response(2, [], shop_id=2))
+    snapshots.ingest_endpoint(first, str(tmp_path), "products")
+    snapshots.ingest_endpoint(first, str(tmp_path), "orders")
+    snapshots.apply_reload(second, str(tmp_path), ["products"])
+    assert stored_ids(spark, tmp_path) == [(1, 1, 10), (2, 1, 20)]
+
+
 def test_a_pruned_log_gives_the_same_snapshots_and_has_nothing_to_spare(spark, odd_dir, tmp_path):
     queries.prune_response_log(spark, odd_dir, str(tmp_path))
     assert_matches_sql(queries.extract_all(spark, str(tmp_path)), odd_dir, expected_sql.EXTRACT_ALL)

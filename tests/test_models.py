@@ -167,8 +167,8 @@ def test_recommendations_on_odd_tables_ignore_held_out_lines(spark, odd_dir, as_
     records, lines = read_tables(spark, odd_dir, "order_records", "order_lines")
     recent = aged_sales(records).where("age < 90")
     with_recent, without_recent = (
-        recommendations.recommend_products(records, some_lines, str(tmp_path)).predictions
-        for some_lines in (lines, lines.join(recent, "order_id", "left_anti"))
+        recommendations.recommend_products(records, some_lines, f"{tmp_path}/{run}").predictions
+        for run, some_lines in enumerate([lines, lines.join(recent, "order_id", "left_anti")])
     )
     bought = run_sql(odd_dir, PURCHASES).to_pandas()
     assert_valid_recommendations(to_pandas(with_recent), bought[bought.past])
