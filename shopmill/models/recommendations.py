@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopmill.models.results import Trained
 from shopmill.operators.ordered import ordered_window, rows_before
-from shopmill.operators.skew import lookup_join, spread
+from shopmill.operators.skew import is_small, lookup_join, spread
 from shopmill.plans.sales.orders import aged_sales, purchases
 from shopmill.sources.snapshot import parquet_snapshot
 from shopmill.sources.workspace import materialize
@@ -56,7 +56,7 @@ def recommend(owned: DataFrame, count: int = 10, passes: int = 2) -> DataFrame:
     buyers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
     members = _first_communities(owned, buyers)
     for _ in range(passes):
-        members = _regroup(materialize(_ballots(owned, members)))
+        members = _regroup(materialize(_ballots(owned, members)), owned)
     members = materialize(members)
 
     offers = _candidates(members, materialize(_tally(_ballots(owned, members))), count)
@@ -87,7 +87,7 @@ def _tally(ballots: DataFrame) -> DataFrame:
     return ballots.groupBy("product_id", "community").agg(F.sum("weight").alias("votes"))
 
 
-def _regroup(ballots: DataFrame) -> DataFrame:
+def _regroup(ballots: DataFrame, owned: DataFrame) -> DataFrame:
     """Move each buyer to the community that other buyers' votes tie their products to."""
     leaders = _tally(ballots).groupBy("product_id").agg(
         F.max(F.struct("votes", "community")).alias("leader"), F.sum("votes").alias("all_votes")
@@ -95,7 +95,7 @@ def _regroup(ballots: DataFrame) -> DataFrame:
     own_vote = F.when(F.col("community") == F.col("leader.community"), F.col("weight")).otherwise(0)
     share = (F.col("leader.votes") - own_vote) / (F.col("all_votes") + PRIOR_VOTES)
     options = (
-        lookup_join(ballots, leaders, ["product_id"])
+        lookup_join(ballots, leaders, ["product_id"], probe=owned)
         .groupBy("customer_id", "products", "leader.community")
         .agg(F.sum(F.floor(FULL_VOTE * share)).alias("support"))
     )
@@ -121,9 +121,8 @@ def _candidates(members: DataFrame, votes: DataFrame, count: int) -> DataFrame:
         .union(usual.select(overall_chart, "product_id", "usual_votes"))
         .withColumn("descending", -F.col("points"))
     )
-    charts = ordered_window(
-        entries, ["chart"], ["descending", "product_id"], {"position": rows_before()}
-    )
+    best_first, position = ["descending", "product_id"], {"position": rows_before()}
+    charts = ordered_window(entries, ["chart"], best_first, position, split=not is_small(votes))
 
     # The positions are counted out in two steps, so that a large account spreads over many tasks.
     starts = members.withColumn("last", F.col("products") + count - 1).withColumn(

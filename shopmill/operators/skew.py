@@ -32,7 +32,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     steer where rows go and never which rows come out. Each table is searched once for each key.
     """
     key_columns = rows.select(*keys)
-    if _is_small(key_columns):
+    if is_small(key_columns):
         return {}
 
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
@@ -83,7 +83,7 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     keys = list(keys)
-    if _is_small(lookup):
+    if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     hot = hot_keys(facts if probe is None else probe, keys)
     if not hot:
@@ -143,11 +143,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(_optimized_plan(rows).stats().sizeInBytes()))
 
 
-def _optimized_plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()
-
-
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether the rows fit ``spark.sql.autoBroadcastJoinThreshold``, by Spark's own estimate."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) * _COMPRESSION_RATIO <= limit
+
+
+def _optimized_plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
