@@ -5,12 +5,11 @@ node of a tree draws about ``1 / threshold`` minwise tokens and branches its doc
 values, so that a similar pair tends to stay together while others part. Independent trees raise the
 recall.
 
-Only the groups are wanted, which keeps large families of copies from being paired up. In each
-round:
+Only the groups are wanted, which keeps large families of copies from being paired up. In each pass:
 
 1. The documents descend a few levels, and each is compared with the first of its node.
 2. The node's largest group are its *insiders*. If few *outsiders* are left, each is compared with
-   the whole node, slice by slice. Otherwise the node branches further in the next round.
+   the whole node, slice by slice. Otherwise the node branches further in the next pass.
 
 A comparison first looks at parity bitmaps, which rule out no true link, and then at the full sets.
 """
@@ -34,7 +33,7 @@ from shopmill.llm.tasks import across_cores, map_groups, map_rows, per_row, utf8
 from shopmill.operators.skew import lookup_join, spread
 from shopmill.sources.workspace import materialize
 
-_LEVELS_PER_ROUND = 4
+_LEVELS_PER_PASS = 4
 _SETS_AT_ONCE = 2048
 
 
@@ -121,13 +120,13 @@ class _ChosenPathJoin:
         """A link from each set (``high``) to the smallest other one of its group (``low``)."""
         groups = self._sets.select(F.col("id").alias("high"), F.col("id").alias("low")).limit(0)
         active, leaves, planted = self._sets, [], 0
-        for depth in count(_LEVELS_PER_ROUND, _LEVELS_PER_ROUND):
+        for depth in count(_LEVELS_PER_PASS, _LEVELS_PER_PASS):
             # Pairs part more often the deeper they go, so those that go on get further trees.
             trees = trees_for_recall(self._recall, self._threshold, depth)
             roots = F.array(*map(F.xxhash64, map(F.lit, range(planted, trees)))).cast("array<long>")
             members = self._descend(active, roots, depth)
             if planted:
-                members = members.union(self._descend(active, F.col("nodes"), _LEVELS_PER_ROUND))
+                members = members.union(self._descend(active, F.col("nodes"), _LEVELS_PER_PASS))
             planted = trees
 
             followers = materialize(_followers(members))

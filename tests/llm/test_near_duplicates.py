@@ -45,14 +45,14 @@ def test_equals_brute_force_on_families_chains_and_odd_texts(spark, size):
 
 
 def test_crowded_nodes_branch_on_without_losing_links(spark, monkeypatch):
-    rounds = Mock(wraps=near_duplicates.trees_for_recall)
-    monkeypatch.setattr(near_duplicates, "trees_for_recall", rounds)
+    passes = Mock(wraps=near_duplicates.trees_for_recall)
+    monkeypatch.setattr(near_duplicates, "trees_for_recall", passes)
     rng = random.Random(0)
     base = prose(rng, 100)
     texts = [" ".join(edited(rng, base, rng.choice([3, 3, 4, 5, 6]))) for _ in range(160)]
     result = find_near_duplicates(documents(spark, texts), 2, leaf_size=24)
     assert rows_of(result) == brute_force(texts, 2)
-    assert rounds.call_count > 1
+    assert passes.call_count > 1
 
 
 def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
