@@ -22,6 +22,9 @@ def covering_ranges(rows: DataFrame, name: str) -> Column:
         return F.col(name).between(*rows.agg(F.min(name), F.max(name)).first())
 
     gaps = sorted((a - b, a, b) for a, b in pairwise(values) if b - a > 1)[: _MAX_RANGES - 1]
+    if 2 * sum(b - a for _, a, b in gaps) < values[-1] - values[0]:
+        # Gaps that skip so little would not pay for a long condition.
+        gaps = []
     ends = sorted([values[0], values[-1], *(end for _, *gap in gaps for end in gap)])
     ranges = zip(ends[::2], ends[1::2], strict=True)
     return F.expr(" OR ".join(f"`{name}` BETWEEN {low} AND {high}" for low, high in ranges))
