@@ -61,6 +61,11 @@ def place_pages(classified: DataFrame) -> DataFrame:
     ``records_before`` counts the records that the scan had delivered until then.
     """
     pages = latest_per_key(classified.select(*OUTCOME_COLUMNS), PAGE, ["attempt"])
+    return place_last_attempts(pages, split=has_hot_key(classified, SCAN))
+
+
+def place_last_attempts(pages: DataFrame, split: bool) -> DataFrame:
+    """As ``place_pages``, given one row per page. ``split`` spreads a long scan over many tasks."""
     usable = (F.col("outcome") == HAS_RECORDS) & (F.col("page") >= 1)
     running = {
         "usable_before": total_before(usable.cast("int")),
@@ -68,7 +73,7 @@ def place_pages(classified: DataFrame) -> DataFrame:
     }
     reached = F.col("usable_before") + 1 == F.col("page")
     return (
-        ordered_window(pages, SCAN, ["page"], running, split=has_hot_key(classified, SCAN))
+        ordered_window(pages, SCAN, ["page"], running, split)
         .withColumns({"accepted": reached & usable, "is_stop": reached & ~usable})
         .drop("usable_before")
     )
@@ -79,11 +84,11 @@ def page_ledger(responses: DataFrame) -> DataFrame:
     return materialize(place_pages(classify_responses(responses)))
 
 
-def summarize_scans(ledger: DataFrame) -> DataFrame:
+def summarize_scans(ledger: DataFrame, *further: Column) -> DataFrame:
     """One row per scan: its accepted ``pages`` and ``records``, and why it stopped.
 
     ``stop_status`` is only set for an HTTP error. ``waiting_pages`` counts the pages with records
-    that lie beyond the stop.
+    that lie beyond the stop. Any ``further`` aggregates follow.
     """
     accepted, is_stop, outcome = F.col("accepted"), F.col("is_stop"), F.col("outcome")
     waiting = (outcome == HAS_RECORDS) & ~accepted & (F.col("page") >= 1)
@@ -93,6 +98,7 @@ def summarize_scans(ledger: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(is_stop, outcome)), F.lit(NO_RESPONSE)).alias("stop_reason"),
         F.max(F.when(is_stop & (outcome == HTTP_ERROR), F.col("status"))).alias("stop_status"),
         F.count_if(waiting).alias("waiting_pages"),
+        *further,
     )
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopmill.concurrency import run_together
-from shopmill.operators.latest import latest_per_key
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.skew import has_hot_key, lookup_join
 from shopmill.plans.extraction.scans import (
     EMPTY,
     HAS_RECORDS,
@@ -15,7 +14,7 @@ from shopmill.plans.extraction.scans import (
     RESPONSE,
     SCAN,
     classify_responses,
-    place_pages,
+    place_last_attempts,
     record_texts,
     summarize_scans,
 )
@@ -23,6 +22,9 @@ from shopmill.sources.stored import StoredTable
 from shopmill.sources.workspace import materialize
 from shopmill.streaming.runner import start_batches, without_copies
 
+# The restart point of a scan that nothing is known about yet.
+_FROM_THE_TOP = {"start": 1, "earlier_stop": 1, "earlier_records": 0}
+
 
 def start_page_landing(
     responses: DataFrame, output_dir: str, interval: str | None = None
@@ -64,49 +66,63 @@ def start_scan_progress(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = outcomes.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        restarts = materialize(_restart_points(new, progress))
-        first_run, first_page = restarts.agg(F.min("run_no"), F.min("start")).first()
-        recent = (F.col("run_no") >= first_run) & (F.col("page") >= first_page)
-        known = outcomes.read(matching=restarts.select("shop_id")).where(recent)
-        tails = lookup_join(known, restarts, SCAN).where("page >= start")
-        progress.upsert(_advance(restarts, tails, batch_id), SCAN, batch_id=batch_id)
+        if progress.exists():
+            tails, split = _tails(new, outcomes, progress, batch_id)
+        else:
+            tails = new.withColumns({name: F.lit(value) for name, value in _FROM_THE_TOP.items()})
+            split = has_hot_key(new, SCAN)
+        progress.upsert(_advance(tails, batch_id, split), SCAN, batch_id=batch_id)
 
     classified = classify_responses(responses).select(*OUTCOME_COLUMNS)
     return start_batches(classified, write_batch, progress.path, interval)
 
 
+def _tails(
+    new: DataFrame, outcomes: StoredTable, progress: StoredTable, batch_id: int
+) -> tuple[DataFrame, bool]:
+    """The touched scans' outcomes from their restart points on, and whether any scan is hot."""
+    restarts = materialize(_restart_points(new, progress))
+    first_run, first_page = restarts.agg(F.min("run_no"), F.min("start")).first()
+    is_earlier = F.col("batch_id") < batch_id
+    recent = (F.col("run_no") >= first_run) & (F.col("page") >= first_page)
+    earlier = outcomes.read(matching=restarts.select("shop_id")).where(is_earlier & recent)
+    known = new.unionByName(earlier)
+    tails = lookup_join(known, restarts, SCAN).where(~is_earlier | F.expr("page >= start"))
+    return tails, has_hot_key(known, SCAN)
+
+
 def _restart_points(new: DataFrame, progress: StoredTable) -> DataFrame:
     """Each touched scan's progress so far, and the ``start``, before which no page can change."""
     touched = new.groupBy(*SCAN).agg(F.min("page").alias("first_new"))
-    untouched = {"next_page": 1, "records": 0}
-    blank = new.select(*SCAN, *(F.lit(value).alias(name) for name, value in untouched.items()))
-    stored = progress.read_or_empty(blank, matching=new.select(*SCAN))
+    start = F.greatest(F.least("first_new", F.coalesce("next_page", F.lit(1))), F.lit(1))
     return (
-        touched.join(stored, SCAN, "left")
-        .fillna(untouched)
+        touched.join(progress.read(matching=new.select(*SCAN)), SCAN, "left")
         .select(
             *SCAN,
-            F.greatest(F.least("first_new", "next_page"), F.lit(1)).alias("start"),
+            start.alias("start"),
             F.col("next_page").alias("earlier_stop"),
             F.col("records").alias("earlier_records"),
         )
+        .fillna(_FROM_THE_TOP)
     )
 
 
-def _advance(restarts: DataFrame, tails: DataFrame, batch_id: int) -> DataFrame:
-    """The scans' progress, given all of their outcomes from the ``start`` on."""
-    counted = tails.where((F.col("batch_id") < batch_id) & (F.col("page") < F.col("earlier_stop")))
-    taken_back = latest_per_key(counted, PAGE, ["attempt"]).groupBy(*SCAN)
-    renumbered = tails.withColumn("page", F.col("page") - F.col("start") + 1)
-    return (
-        restarts.join(summarize_scans(place_pages(renumbered)), SCAN, "left")
-        .join(taken_back.agg(F.sum("records").alias("taken_back")), SCAN, "left")
-        .fillna(0)
-        .select(
-            *SCAN,
-            (F.col("start") + F.col("pages")).alias("next_page"),
-            (F.col("earlier_records") - F.col("taken_back") + F.col("records")).alias("records"),
-            "waiting_pages",
-            F.col("stop_reason").eqNullSafe(EMPTY).alias("complete"),
-        )
+def _advance(tails: DataFrame, batch_id: int, split: bool) -> DataFrame:
+    """The scans' progress, in one pass over their outcomes from the ``start`` on."""
+    was_counted = (F.col("batch_id") < batch_id) & (F.col("page") < F.col("earlier_stop"))
+    pages = tails.groupBy(*PAGE, "start", "earlier_records").agg(
+        *(F.max_by(name, "attempt").alias(name) for name in ("status", "outcome", "records")),
+        F.max_by("records", F.when(was_counted, F.col("attempt"))).alias("taken_back"),
+    )
+    renumbered = pages.withColumn("page", F.col("page") - F.col("start") + 1)
+    return summarize_scans(
+        place_last_attempts(renumbered, split),
+        F.max("start").alias("start"),
+        (F.max("earlier_records") - F.sum(F.zeroifnull("taken_back"))).alias("settled"),
+    ).select(
+        *SCAN,
+        (F.col("start") + F.col("pages")).alias("next_page"),
+        (F.col("settled") + F.col("records")).alias("records"),
+        "waiting_pages",
+        (F.col("stop_reason") == EMPTY).alias("complete"),
     )

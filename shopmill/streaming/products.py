@@ -67,6 +67,11 @@ def start_stockout_alerts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = readings.append(batch.withColumn("day", day_of("updated_at")), batch_id)
+        if not alerts.exists():
+            versions = materialize(latest_per_key(new, ["id", "updated_at"], VERSION_ORDER))
+            alerts.upsert(find_stockouts(versions), key, batch_id=batch_id)
+            return
+
         changes = materialize(new.groupBy("id").agg(F.min("updated_at").alias("since")))
         versions = materialize(_versions_since(readings, changes))
         current = materialize(find_stockouts(versions))

@@ -109,6 +109,20 @@ def test_failed_responses_are_quarantined_once(spark, tmp_path):
     assert rows_of(rejected.select("page", "outcome")) == expected
 
 
+def test_retries_repair_and_break_a_scan_and_a_stray_page_starts_one(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "scan_progress")
+
+    def progress_after(*responses: dict) -> list[tuple]:
+        progress = feed.deliver(api_pages=list(responses))
+        return rows_of(progress.drop("run_no", "endpoint", "shop_id"))
+
+    first = response(1, "[1, 2]"), response(2, None, 500), response(3, "[3]"), response(4, "[]")
+    assert progress_after(*first) == [(2, 2, 1, False)]
+    assert progress_after(response(2, "[4, 5, 6]") | {"attempt": 2}) == [(4, 6, 0, True)]
+    broken, stray = response(2, "[4,") | {"attempt": 3}, response(0, "[7]", shop_id=99)
+    assert progress_after(broken, stray) == [(1, 0, 0, False), (2, 2, 1, False)]
+
+
 def test_a_late_reading_moves_an_alert_and_a_restock_closes_it(spark, tmp_path):
     def reading(day: int, stock: int) -> dict:
         values = {"stock": stock, "stock_notification": True, "updated_at": f"2024-05-0{day}"}
