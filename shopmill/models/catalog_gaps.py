@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopmill.models.results import Trained
 from shopmill.operators.profile import row_at
+from shopmill.operators.skew import together_if_small
 from shopmill.plans.catalog.cleaning import current_products, real_price
 from shopmill.sources.workspace import materialize
 
@@ -109,7 +110,8 @@ def _with_roles(
     product_records: DataFrame, is_known: Column, unknown_role: str
 ) -> tuple[DataFrame, int]:
     """The current products with their ``role``, and the number of those to train on."""
-    products = materialize(current_products(product_records).select("record_no", "id", *TOKENS))
+    products = current_products(product_records).select("record_no", "id", *TOKENS)
+    products = together_if_small(materialize(products))
     known = products.where(is_known).select("record_no")
     known_rows = known.count()
     train_rows = known_rows - known_rows // 5

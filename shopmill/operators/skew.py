@@ -133,6 +133,15 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def together_if_small(stored: DataFrame) -> DataFrame:
+    """Read files that are small enough to broadcast as one partition; leave larger ones alone.
+
+    One partition can be grouped, sorted and joined without a shuffle. Adaptive execution would
+    merge so few rows too, but only after paying for each shuffle with a job of its own.
+    """
+    return stored.coalesce(1) if is_small(stored) else stored
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session of ``rows`` gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

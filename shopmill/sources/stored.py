@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from shopmill.functions.columns import named
 from shopmill.operators.latest import latest_per_key
 from shopmill.operators.ranges import covering_ranges
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.skew import lookup_join, together_if_small
 from shopmill.sources import files
 from shopmill.sources.tables import read_table
 
@@ -212,7 +212,8 @@ class StoredTable:
         return narrow
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        paths = (f"{self.path}/{name}" for name in folders)
+        return together_if_small(self.spark.read.schema(schema).parquet(*paths))
 
     def _write(self, rows: DataFrame) -> str:
         name = f"v{self._version + 1}-{uuid.uuid4().hex[:8]}"

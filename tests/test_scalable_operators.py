@@ -12,7 +12,7 @@ from shopmill.operators import itemsets, ordered
 from shopmill.operators.components import connected_components
 from shopmill.operators.hierarchy import distinct_rollup, lineages
 from shopmill.operators.latest import latest_per_key
-from shopmill.operators.skew import hot_keys, lookup_join
+from shopmill.operators.skew import hot_keys, lookup_join, together_if_small
 from shopmill.sources.workspace import materialize
 from tests.support import frame, physical_plan, rows_of, settings, work_done
 
@@ -190,3 +190,12 @@ def test_a_table_is_searched_for_hot_keys_once(spark, skewed, as_if_large):
     stored = materialize(skewed)
     assert work_done(spark, lambda: hot_keys(stored, ["key"]))["read"]
     assert not work_done(spark, lambda: hot_keys(stored.drop("n"), ["key"]))["read"]
+
+
+def test_a_small_table_is_grouped_without_a_shuffle(spark):
+    counts = together_if_small(spark.range(1000, numPartitions=4)).groupBy(F.col("id") % 7).count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_table_keeps_its_partitions(spark):
+    assert together_if_small(spark.range(10**9, numPartitions=4)).rdd.getNumPartitions() == 4
