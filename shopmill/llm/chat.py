@@ -5,18 +5,23 @@ therefore builds its trees in one streaming pass, and a system prompt that opens
 conversations simply spans many sorted ranges.
 """
 
+import hashlib
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.llm.bpe import Encoder, Vocabulary
 from shopmill.llm.spans import Span, merge_spans
-from shopmill.llm.tasks import map_rows, readable
+from shopmill.llm.tasks import map_rows, per_row, readable
+from shopmill.operators.ordered import ordered_window, total_before
+from shopmill.operators.skew import lookup_join
+from shopmill.sources.workspace import materialize
 
 TRAINED_ROLE = "assistant"
 
@@ -27,12 +32,20 @@ _TURN = re.compile(f"{_OPEN}(.*?){_SAYS}(.*?){_CLOSE}", re.DOTALL)
 _TREES = (
     "tree_id long, token_ids array<int>, position_ids array<int>, loss_mask array<tinyint>, "
     "nodes array<struct<start: int, end: int, ancestors: array<struct<start: int, end: int>>>>, "
-    "conversations array<struct<conv_id: long, last_node: int>>"
+    "conversations array<struct<conv_id: long, last_node: int>>, offset long"
+)
+_AUDIT = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "formatted_chars long"
 )
 
 
 def format_conversations(
-    turns: DataFrame, vocabulary: Vocabulary, max_tokens: int = 8192, max_conversations: int = 1024
+    turns: DataFrame,
+    vocabulary: Vocabulary,
+    max_tokens: int = 8192,
+    max_conversations: int = 1024,
+    max_whole_bytes: int = 2**20,
 ) -> DataFrame:
     """Pack the rows (``conv_id``, ``turn``, ``role``, ``text``) into one row per prefix tree.
 
@@ -43,40 +56,40 @@ def format_conversations(
       intervals in the node's ``ancestors``.
     * ``conversations`` names each one's ``last_node``; the first of them is the ``tree_id``.
 
-    A tree is closed before it exceeds ``max_tokens`` or ``max_conversations``. A conversation is
-    one training sequence and is never cut: a longer one gets a tree to itself.
+    A tree is closed before it exceeds ``max_tokens`` or ``max_conversations``, and a longer
+    conversation gets a tree to itself. One of over ``max_whole_bytes`` is not gathered at all: it
+    becomes several rows, *pieces* of whole turns and about ``max_tokens``, built by many tasks. A
+    piece's positions count from its ``offset``, the number of tokens in the earlier pieces, all of
+    which are its ancestors too. The ``offset`` of any other tree is null.
 
     Rows are ordered by ``turn`` (nulls last), then role and text, and repeated rows stay. A null
     role or text is empty. Rows without a ``conv_id`` belong to no conversation and are left out.
     """
     said = F.struct(readable("role").alias("role"), readable("text").alias("text")).alias("said")
-    ordered = F.array_sort(F.collect_list(F.struct(F.isnull("turn"), "turn", said)))
-    conversations = (
-        turns.where("conv_id IS NOT NULL")
-        .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(ordered["said"].alias("turns"))
-        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-    )
-    depth_first = conversations.repartitionByRange("path", "conv_id")
-    depth_first = depth_first.sortWithinPartitions("path", "conv_id").drop("path")
-    build = partial(
-        _build_trees,
-        template=_Template(vocabulary),
-        max_tokens=max_tokens,
-        max_conversations=max_conversations,
+    entries = turns.where("conv_id IS NOT NULL").select(
+        F.col("conv_id").cast("long").alias("conv_id"),
+        F.struct(F.isnull("turn").alias("unnumbered"), "turn", said).alias("entry"),
     )
-    return map_rows(depth_first, build, _TREES)
+    template = _Template(vocabulary)
+    oversized = materialize(_larger_than(entries, max_whole_bytes))
+    if oversized.isEmpty():
+        return _as_trees(entries, template, max_tokens, max_conversations)
+    short = lookup_join(entries, oversized, ["conv_id"], "left_anti")
+    long = lookup_join(entries, oversized, ["conv_id"], "left_semi")
+    trees = _as_trees(short, template, max_tokens, max_conversations)
+    return trees.union(_as_pieces(long, template, max_tokens))
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Recover from the trees' tokens what a model sees of each conversation.
 
     Gives ``conv_id``, the ``formatted`` text, its unescaped ``turns`` (role and text) and
-    ``loss_text``, all that lies under the loss mask, unescaped.
+    ``loss_text``, all that lies under the loss mask, unescaped. A conversation stored in pieces
+    gives a row for each, with its ``offset``.
     """
 
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for token_ids, loss_mask, nodes, conversations in rows:
+        for token_ids, loss_mask, nodes, conversations, offset in rows:
             for conversation in conversations:
                 last = nodes[conversation["last_node"]]
                 spans = [*last["ancestors"], last]
@@ -84,27 +97,57 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 formatted = vocabulary.decode(token_ids[seen])
                 turns = [tuple(map(_unescape, turn)) for turn in _TURN.findall(formatted)]
                 trained = vocabulary.decode(token_ids[seen][loss_mask[seen] == 1])
-                yield conversation["conv_id"], formatted, turns, _unescape(trained)
+                yield conversation["conv_id"], formatted, turns, _unescape(trained), offset
 
     return map_rows(
-        trees.select("token_ids", "loss_mask", "nodes", "conversations"),
+        trees.select("token_ids", "loss_mask", "nodes", "conversations", "offset"),
         read,
         "conv_id long, formatted string, turns array<struct<role: string, text: string>>, "
-        "loss_text string",
+        "loss_text string, offset long",
     )
 
 
 def audit_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Sizes and digests of what reads back, by which to check the trees against their source."""
+    """Sizes and digests of what reads back, by which to check the trees against their source.
+
+    A digest can only be computed in order, so the pieces of one conversation stream through one
+    task, a few at a time.
+    """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_conversations(trees, vocabulary).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    transcript = F.array_join(lines, "")
+    texts = F.struct("offset", transcript.alias("transcript"), "loss_text")
+    audited = materialize(
+        read_conversations(trees, vocabulary).select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(transcript, 256).alias("turns_sha256"),
+            F.length("loss_text").cast("long").alias("loss_chars"),
+            F.sha2("loss_text", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+            F.when(F.isnotnull("offset"), texts).alias("piece"),
+        )
+    )
+    pieces = (
+        audited.where("piece IS NOT NULL")
+        .select("conv_id", "piece.*", "n_turns", "formatted_chars")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "offset")
     )
+    whole = audited.where("piece IS NULL").drop("piece")
+    return whole.union(map_rows(pieces, _audit_pieces, _AUDIT))
+
+
+def _audit_pieces(pieces: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, in_order in groupby(pieces, lambda piece: piece[0]):
+        said, trained = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for _, _, transcript, loss_text, turns, chars in in_order:
+            said.update(transcript.encode())
+            trained.update(loss_text.encode())
+            n_turns += turns
+            loss_chars += len(loss_text)
+            formatted_chars += chars
+        yield conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
 
 
 class _Turn(NamedTuple):
@@ -167,7 +210,7 @@ class _Tree:
             self.size += len(turn.token_ids)
         self.conversations.append((conv_id, self._path[-1]))
 
-    def row(self) -> tuple:
+    def row(self, offset: int | None = None) -> tuple:
         positions = [
             np.arange(end - start, dtype=np.int32) + sum(b - a for a, b in ancestors)
             for start, end, ancestors in self._nodes
@@ -179,9 +222,58 @@ class _Tree:
             np.concatenate([turn.loss_mask for turn in self._turns]),
             self._nodes,
             self.conversations,
+            offset,
         )
 
 
+def _larger_than(entries: DataFrame, max_bytes: int) -> DataFrame:
+    """The ``conv_id`` of each conversation that has more bytes, its markup included."""
+    role, text = (F.octet_length(f"entry.said.{name}") for name in ("role", "text"))
+    size = F.sum(role + text + len(_OPEN + _SAYS + _CLOSE))
+    sizes = entries.groupBy("conv_id").agg(size.alias("bytes"))
+    return sizes.where(F.col("bytes") > max_bytes).select("conv_id")
+
+
+def _gathered_turns() -> Column:
+    return F.array_sort(F.collect_list("entry"))["said"].alias("turns")
+
+
+def _as_trees(
+    entries: DataFrame, template: _Template, max_tokens: int, max_conversations: int
+) -> DataFrame:
+    depth_first = (
+        entries.groupBy("conv_id")
+        .agg(_gathered_turns())
+        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+        .repartitionByRange("path", "conv_id")
+        .sortWithinPartitions("path", "conv_id")
+    )
+    build = partial(
+        _build_trees, template=template, max_tokens=max_tokens, max_conversations=max_conversations
+    )
+    return map_rows(depth_first.drop("path"), build, _TREES)
+
+
+def _as_pieces(entries: DataFrame, template: _Template, max_tokens: int) -> DataFrame:
+    """One row for the turns that start within each stretch of ``max_tokens`` of a conversation."""
+    count_tokens = per_row(lambda said: len(template.render(said).token_ids), "long")
+    counted = materialize(entries.withColumn("tokens", count_tokens("entry.said")))
+    starts = {"start": total_before(F.col("tokens"))}
+    pieces = (
+        ordered_window(counted, ["conv_id"], ["entry"], starts)
+        .groupBy("conv_id", F.floor(F.col("start") / max_tokens))
+        .agg(_gathered_turns(), F.min("start").alias("offset"))
+    )
+
+    def build(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, turns, offset in rows:
+            piece = _Tree()
+            piece.add(conv_id, 0, [template.render(said) for said in turns])
+            yield piece.row(offset)
+
+    return map_rows(pieces.select("conv_id", "turns", "offset"), build, _TREES)
+
+
 def _build_trees(
     conversations: Iterator[tuple], template: _Template, max_tokens: int, max_conversations: int
 ) -> Iterator[tuple]:

@@ -1,13 +1,14 @@
 import hashlib
 import random
+from itertools import accumulate
 
 import pytest
 
-from shopmill.llm.chat import format_conversations, read_conversations
+from shopmill.llm.chat import audit_conversations, format_conversations, read_conversations
 from shopmill.llm.queries import chat_round_trip
 from shopmill.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, with_clashing_columns
-from tests.support import frame, settings
+from tests.support import frame, rows_of, settings
 
 # All turns in this file are made up for the tests.
 TURNS = "conv_id long, turn long, role string, text string"
@@ -57,6 +58,27 @@ def test_a_hot_opening_is_spread_over_bounded_trees(spark, vocabulary, branching
     assert read_back(trees, vocabulary) == branching
 
 
+def test_a_huge_conversation_is_stored_in_pieces_that_add_up(spark, vocabulary, as_if_large):
+    rng = random.Random(2)
+    numbers, roles = [None, *range(40)], ["user", "assistant", None]
+    texts = [None, "é😀", *MARKUP]
+    rows = [(i % 3 and i, *map(rng.choice, (numbers, roles, texts))) for i in range(600)]
+    turns = with_clashing_columns(frame(spark, TURNS, rows + rows[:30]))
+    whole = format_conversations(turns, vocabulary, max_tokens=100)
+    cut = format_conversations(turns, vocabulary, max_tokens=100, max_whole_bytes=500)
+
+    [sequence] = whole.where("tree_id = 0").collect()
+    pieces = sorted(cut.where("tree_id = 0").collect(), key=lambda piece: piece.offset)
+    sizes = [len(piece.token_ids) for piece in pieces]
+    assert max(sizes) < 130
+    assert [piece.offset for piece in pieces] == list(accumulate(sizes[:-1], initial=0))
+    assert [token for piece in pieces for token in piece.token_ids] == sequence.token_ids
+    assert [bit for piece in pieces for bit in piece.loss_mask] == sequence.loss_mask
+    assert [p.offset + place for p in pieces for place in p.position_ids] == sequence.position_ids
+    audits = [rows_of(audit_conversations(trees, vocabulary)) for trees in (cut, whole)]
+    assert audits[0] == audits[1]
+
+
 def test_markup_in_texts_and_roles_is_escaped_reversibly(spark, vocabulary):
     rng = random.Random(1)
 
