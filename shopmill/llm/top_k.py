@@ -5,7 +5,8 @@ dimensions are dealt into ``lists`` slices, so that a score is the sum of one en
 
 1. Each block of vectors nominates the top k of each of its lists. The k-th best score among all
    nominees is a cutoff that no member of the result can fall below.
-2. The cutoff is sent to every block. A vector can only reach it if some list gives it at least
+2. The cutoffs are stored, broadcast to the queries (or joined, if they are too many for that) and
+   go with them to every block. A vector can only reach one if some list gives it at least
    ``cutoff / lists``, so only such entries are collected.
 3. Their remaining partial scores are looked up, and those that do reach the cutoff are ranked.
 
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmill.operators.skew import spread
+from shopmill.operators.skew import lookup_join, spread
 from shopmill.sources.workspace import materialize
 
 _QUERIES_AT_ONCE = 128
@@ -59,7 +60,7 @@ def top_k_inner_products(
     cutoffs = nominees.where(F.col("rank") == k).select(
         F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff")
     )
-    bounded = queries.join(cutoffs, "vec_id", "left").withColumn(
+    bounded = lookup_join(queries, materialize(cutoffs), ["vec_id"], "left").withColumn(
         "cutoff", F.coalesce("cutoff", F.lit(-_LARGEST))
     )
     return search(bounded, _above_uniform_threshold)

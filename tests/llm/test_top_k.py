@@ -5,7 +5,7 @@ import pytest
 from shopmill.llm.queries import nearest_embeddings
 from shopmill.llm.top_k import top_k_inner_products
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, physical_plan, rows_of
+from tests.support import AS_IF_LARGE, frame, physical_plan, rows_of, settings
 
 
 def vectors(spark, rows):
@@ -40,6 +40,15 @@ def test_cutoff_is_safe_when_all_scores_are_negative(spark):
     assert rows_of(result) == brute_force(queries, rows, 4)
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_cutoffs_are_broadcast_only_if_they_are_few(spark, few):
+    rows = [(i, [i % 5 - 2, i % 7 - 3]) for i in range(40)]
+    with settings(spark, {} if few else AS_IF_LARGE):
+        result = top_k_inner_products(vectors(spark, rows[:8]), vectors(spark, rows), k=3)
+        assert ("BroadcastHashJoin" in physical_plan(result)) == few
+        assert rows_of(result) == brute_force(rows[:8], rows, 3)
+
+
 def test_odd_vectors(spark):
     usable = [(1, [2**30 + 1, 3]), (2, [2**30 + 3]), (3, []), (4, [1, -1, 5])]
     rows = vectors(spark, [*usable, usable[0], (None, [9, 9]), (5, None), (6, [1, None])])
