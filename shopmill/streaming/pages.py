@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopmill.concurrency import run_together
+from shopmill.operators.ranges import covering_ranges
 from shopmill.operators.skew import has_hot_key, lookup_join
 from shopmill.plans.extraction.scans import (
     EMPTY,
@@ -85,7 +86,7 @@ def _tails(
     first_run, first_page = restarts.agg(F.min("run_no"), F.min("start")).first()
     is_earlier = F.col("batch_id") < batch_id
     recent = (F.col("run_no") >= first_run) & (F.col("page") >= first_page)
-    earlier = outcomes.read(matching=restarts.select("shop_id")).where(is_earlier & recent)
+    earlier = outcomes.read().where(covering_ranges(restarts, "shop_id") & is_earlier & recent)
     known = new.unionByName(earlier)
     tails = lookup_join(known, restarts, SCAN).where(~is_earlier | F.expr("page >= start"))
     return tails, has_hot_key(known, SCAN)

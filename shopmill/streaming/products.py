@@ -8,6 +8,7 @@ from shopmill.functions.parsing import parse_number, parse_timestamp
 from shopmill.functions.times import day_of
 from shopmill.operators.latest import latest_per_key
 from shopmill.operators.ordered import last_before, next_value, ordered_window
+from shopmill.operators.ranges import covering_ranges
 from shopmill.operators.skew import has_hot_key, lookup_join
 from shopmill.plans.catalog.cleaning import clean_products
 from shopmill.plans.catalog.merging import VERSION_ORDER, newest_versions
@@ -73,7 +74,7 @@ def start_stockout_alerts(
             return
 
         changes = materialize(new.groupBy("id").agg(F.min("updated_at").alias("since")))
-        versions = materialize(_versions_since(readings, changes))
+        versions = materialize(_versions_since(readings.read(), changes))
         current = materialize(find_stockouts(versions))
 
         stored = alerts.read_or_empty(current, matching=changes.select("id"))
@@ -117,19 +118,22 @@ def find_stockouts(versions: DataFrame) -> DataFrame:
     )
 
 
-def _versions_since(readings: StoredTable, changes: DataFrame) -> DataFrame:
+def _versions_since(readings: DataFrame, changes: DataFrame) -> DataFrame:
     """Each changed product's readings from ``since`` on, and the last one before.
 
     Of the readings for one moment, the latest delivery counts. The days before the changes are only
     read for the products that were quiet until then, and so never for a busy one.
     """
     eve = F.lit(changes.agg(F.min(day_of("since")).cast("string")).first()[0]).cast("date") - 1
-    recent = readings.read(matching=changes.select("id")).where(F.col("day") >= eve)
-    recent = lookup_join(recent, changes, ["id"])
+    recent = _of_products(readings.where(F.col("day") >= eve), changes)
     busy = recent.where("updated_at < since").select("id").distinct()
     quiet = materialize(changes.join(busy, "id", "left_anti"))
-    older = readings.read(matching=quiet.select("id")).where(F.col("day") < eve)
 
-    known = recent.unionByName(lookup_join(older, quiet, ["id"]))
+    known = recent.unionByName(_of_products(readings.where(F.col("day") < eve), quiet))
     moment = F.when(F.col("updated_at") >= F.col("since"), F.col("updated_at"))
     return latest_per_key(known.withColumn("moment", moment), ["id", "moment"], VERSION_ORDER)
+
+
+def _of_products(readings: DataFrame, products: DataFrame) -> DataFrame:
+    """Join stored readings to some products, skipping the Parquet pages of most others."""
+    return lookup_join(readings.where(covering_ranges(products, "id")), products, ["id"])
