@@ -189,6 +189,27 @@ def test_copies_are_equal_whatever_their_spelling_on_any_session(spark, tmp_path
     assert rows_of(found.select("copies", "differs")) == [(2, False)]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [queries.snapshot_diff, queries.snapshot_overwrite_losses, queries.order_lines_from_pages],
+)
+def test_the_last_of_a_repeated_key_counts_on_any_session(spark, tmp_path, job):
+    def result(name: str, price: str) -> list[tuple]:
+        product = '[{"product":{"id":1,' + price + "}}]"
+        order = '[{"order":{"id":7,"products":[{"id":1,"qty":2,' + price + "}]}}]"
+        bodies = {("products", 1): products(1, price=5), ("products", 2): product}
+        log = [
+            response(page, body, endpoint=endpoint, run_no=run_no)
+            for (endpoint, run_no), records in (bodies | {("orders", 1): order}).items()
+            for page, body in enumerate([records, []], 1)
+        ]
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+        return rows_of(job(spark, write_data_dir(tmp_path / name, api_pages=log)))
+
+    expected = result("plain", '"price":9')
+    assert expected and result("repeated", '"price":5,"price":9') == expected
+
+
 def test_flat_names_without_dots_are_unique(spark, tmp_path):
     record = {"customer": {"address_nation": "a", "address": {"nation": "b"}}}
     folder = write_data_dir(tmp_path, api_pages=[response(1, [record], endpoint="customers")])
