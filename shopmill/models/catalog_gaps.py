@@ -1,16 +1,22 @@
 """Filling in missing product types and prices from what similar products say about themselves.
 
-Both models are linear over hashed tokens, so every token counts and yet their size is bounded
-however large the catalogue grows. The newest fifth of the products with a known value is held out
-to test them.
+Both models are linear over tokens. Every token counts, and yet hashing bounds their size however
+large the catalogue grows. The newest fifth of the products with a known value is held out to test
+them.
 """
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.classification import LogisticRegression, OneVsRest, OneVsRestModel
+from pyspark.ml.feature import (
+    CountVectorizer,
+    HashingTF,
+    IndexToString,
+    SQLTransformer,
+    StringIndexer,
+)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,13 +78,31 @@ def train_price_model(product_records: DataFrame) -> Trained:
 def _fit_types(train: DataFrame, train_rows: int) -> PipelineModel:
     labels = StringIndexer(inputCol="type", outputCol="label").fit(train)
     stages = [
-        *_featurizers(["name", "brand", "price", "categories"], train_rows),
-        LogisticRegression(family="multinomial", regParam=TYPE_PENALTY / train_rows, **_SOLVER),
+        *_type_stages(train, train_rows, len(labels.labels)),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
     ]
     return _fit(stages, labels.transform(train))
 
 
+def _type_stages(train: DataFrame, train_rows: int, types: int) -> list:
+    """Stages that learn from every row and token, but never fit over ``MOST_WEIGHTS`` at once.
+
+    Each type has its own weights, and the solver keeps dozens of copies of them in one process.
+    Where hashing gives too many, only the tokens that occur get one. Where even those are too many,
+    they are hashed after all and the types are fitted one after the other.
+    """
+    tokenizer, hashing = _featurizers(["name", "brand", "price", "categories"], train_rows)
+    solver = LogisticRegression(family="multinomial", regParam=TYPE_PENALTY / train_rows, **_SOLVER)
+    if types * hashing.getNumFeatures() <= MOST_WEIGHTS:
+        return [tokenizer, hashing, solver]
+
+    tokens = tokenizer.transform(train).select(F.explode("tokens")).distinct().count()
+    if 0 < types * tokens <= MOST_WEIGHTS:
+        listing = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
+        return [tokenizer, listing.setVocabSize(tokens), solver]
+    return [tokenizer, hashing, OneVsRest(classifier=solver.setFamily("binomial"))]
+
+
 def _fit_prices(train: DataFrame, train_rows: int) -> PipelineModel:
     """Fit the logarithm of the price, so that errors are relative and predictions positive.
 
@@ -101,8 +125,10 @@ def _fit_prices(train: DataFrame, train_rows: int) -> PipelineModel:
 def _fit(stages: list, train: DataFrame) -> PipelineModel:
     """Fit until the solver, the last stage but one, has converged; warn if it never does."""
     model = Pipeline(stages=stages).fit(train)
-    if model.stages[-2].summary.totalIterations >= _SOLVER["maxIter"]:
-        log.warning("%s has not converged", model.stages[-2].uid)
+    solved = model.stages[-2]
+    for part in solved.models if isinstance(solved, OneVsRestModel) else [solved]:
+        if part.summary.totalIterations >= _SOLVER["maxIter"]:
+            log.warning("%s has not converged", part.uid)
     return model
 
 

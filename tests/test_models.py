@@ -16,7 +16,7 @@ from shopmill.plans.sales.expected_sql import CUSTOMER_RFM, SALE_LINES, SALES
 from shopmill.plans.sales.orders import aged_sales
 from shopmill.sources.stored import read_stored
 from shopmill.sources.tables import read_table, read_tables
-from tests.support import assert_matches_sql, rows_of, run_sql, write_data_dir
+from tests.support import assert_matches_sql, rows_of, run_sql, table, write_data_dir
 
 PURCHASES = f"""SELECT customer_id, product_id, max(age) >= 90 AS past FROM {SALE_LINES}
     WHERE qty > 0 AND product_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL"""
@@ -55,6 +55,38 @@ def test_types_halve_the_mistakes_of_the_commonest_type(spark, data_dir, tmp_pat
     assert rows_of(reused.select(columns)) == rows_of(result.select(columns))
 
 
+@pytest.mark.parametrize(("categories_each", "fits"), [(1, 1), (100, 3)])
+def test_the_weights_fitted_at_once_do_not_multiply_with_the_types(
+    spark, tmp_path, monkeypatch, categories_each, fits
+):
+    monkeypatch.setattr(catalog_gaps, "MOST_WEIGHTS", catalog_gaps.FEWEST_WEIGHTS)
+    kinds = [("mug", "physical"), ("ebook", "digital"), ("kit", "bundle")] * 30
+    records = [
+        {
+            "record_no": n,
+            "id": n,
+            "name": name,
+            "type": kind,
+            "categories": [{"id": 100 * n + entry} for entry in range(categories_each)],
+        }
+        for n, (name, kind) in enumerate(kinds)
+    ]
+    records = table(spark, "product_records", records)
+    trained = catalog_gaps.train_type_model(records).save(str(tmp_path), "product_type")
+
+    solved = trained.model.stages[-2]
+    sizes = [part.coefficientMatrix.toArray().size for part in getattr(solved, "models", [solved])]
+    assert max(sizes) <= catalog_gaps.MOST_WEIGHTS
+    assert len(sizes) == fits
+    assert sum(sizes) >= 3 * (3 + 72 * categories_each)
+
+    model = load_model(spark, str(tmp_path), "product_type")
+    for scored in (trained.predictions, model.transform(current_products(records).drop("type"))):
+        assert [row[1] for row in rows_of(scored.select("id", "predicted_type"))] == [
+            kind for _, kind in kinds
+        ]
+
+
 def test_prices_beat_the_median_price(spark, data_dir, tmp_path):
     result = queries.predict_missing_price(spark, data_dir, str(tmp_path))
     assert_matches_sql(result.select("id", "role"), data_dir, roles_sql(REAL_PRICE, "unpriced"))
