@@ -11,6 +11,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "shopmill.skew.minHotRows"
@@ -92,7 +93,7 @@ def lookup_join(
     slices = facts.sparkSession.createDataFrame(
         pa.table({"_key_hash": list(hot), "_slices": list(hot.values())})
     )
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(_key_type(facts, key)) for key in keys))
     slice_count = F.coalesce("_slices", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -112,7 +113,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     For wide rows that are about to be joined. What is broadcast is a Bloom filter in the form of a
     table, whose size is bounded however many keys are wanted.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).cast(_key_type(rows, key)) for key in keys))
     word = F.pmod(F.shiftright(key_hash, 12), F.lit(_FILTER_WORDS))
     first, second = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, F.lit(64)).cast("int"))
@@ -158,5 +159,10 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) * _COMPRESSION_RATIO <= limit
 
 
+def _key_type(rows: DataFrame, key: str) -> DataType:
+    """The type in which both sides of a join hash a key. The other side's may have nulls inside."""
+    return rows.schema.toNullable()[key].dataType
+
+
 def _optimized_plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()

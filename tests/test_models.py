@@ -16,7 +16,16 @@ from shopmill.plans.sales.expected_sql import CUSTOMER_RFM, SALE_LINES, SALES
 from shopmill.plans.sales.orders import aged_sales
 from shopmill.sources.stored import read_stored
 from shopmill.sources.tables import read_table, read_tables
-from tests.support import assert_matches_sql, rows_of, run_sql, table, write_data_dir
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    physical_plan,
+    rows_of,
+    run_sql,
+    settings,
+    table,
+    write_data_dir,
+)
 
 PURCHASES = f"""SELECT customer_id, product_id, max(age) >= 90 AS past FROM {SALE_LINES}
     WHERE qty > 0 AND product_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL"""
@@ -207,6 +216,15 @@ def test_recommendations_on_odd_tables_ignore_held_out_lines(spark, odd_dir, as_
     assert rows_of(with_recent) == rows_of(without_recent)
 
 
+def test_recommendations_when_the_top_of_a_chart_is_a_hot_key(spark, as_if_large):
+    pairs = [(buyer, buyer % 12) for buyer in range(48)]
+    owned = frame(spark, "customer_id bigint, product_id bigint", pairs)
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        offers = recommendations.recommend(owned)
+        assert "_salt" in physical_plan(offers)
+        assert_valid_recommendations(to_pandas(offers), to_pandas(owned))
+
+
 def test_forecasts_beat_the_previous_period_and_the_mean(spark, data_dir, tmp_path):
     result = queries.forecast_demand(spark, data_dir, str(tmp_path))
     units = f"""SELECT product_id,

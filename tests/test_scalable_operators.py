@@ -12,7 +12,7 @@ from shopmill.operators import itemsets, ordered
 from shopmill.operators.components import connected_components
 from shopmill.operators.hierarchy import distinct_rollup, lineages
 from shopmill.operators.latest import latest_per_key
-from shopmill.operators.skew import hot_keys, lookup_join, together_if_small
+from shopmill.operators.skew import hot_keys, lookup_join, prefilter, together_if_small
 from shopmill.sources.workspace import materialize
 from tests.support import frame, physical_plan, rows_of, settings, work_done
 
@@ -45,6 +45,27 @@ def test_salted_join_equals_the_plain_one(spark, skewed, as_if_large, how):
     assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how))
 
 
+@pytest.fixture
+def keyed_by_struct(spark, skewed):
+    """Facts whose struct key has a field that cannot be null, and a lookup in which it can."""
+    facts = skewed.withColumn("key", F.struct(F.lit(True).alias("flag"), F.col("key").alias("id")))
+    keys = [(True, 7), (True, None), (True, 8), (None, 7), None]
+    ddl = "key struct<flag: boolean, id: bigint>, label int"
+    return facts, frame(spark, ddl, [(key, label) for label, key in enumerate(keys)])
+
+
+def test_salted_join_takes_struct_keys_that_differ_in_nullability(keyed_by_struct, as_if_large):
+    facts, lookup = keyed_by_struct
+    joined = lookup_join(facts, lookup, ["key"])
+    assert "_salt" in physical_plan(joined)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key"))
+
+
+def test_prefilter_takes_struct_keys_that_differ_in_nullability(keyed_by_struct):
+    facts, wanted = keyed_by_struct
+    assert rows_of(prefilter(facts, wanted, ["key"])) == rows_of(facts.join(wanted, "key", "semi"))
+
+
 def test_salted_join_spreads_the_hot_key_over_tasks(spark, skewed, as_if_large):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = lookup_join(skewed, frame(spark, "key bigint", [(7,)]), ["key"], "left")
