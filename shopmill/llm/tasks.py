@@ -10,12 +10,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from shopmill.operators.skew import estimated_bytes, spread
+from shopmill.session import prefer_small_batches
 
 ROW_KEY = ["row_id", "row_check"]
 
 _ROWS_AT_ONCE = 128
 _BYTES_WORTH_A_CORE = 8 * 2**20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: Column | str) -> Column:
@@ -48,7 +48,7 @@ def per_row(function: Callable, return_type: str) -> Callable[..., Column]:
 
     Arrays of integers arrive as NumPy views. Only a few rows are Python objects at any time.
     """
-    _prefer_small_batches(SparkSession.active())
+    prefer_small_batches(SparkSession.active())
     data_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(data_type)
 
@@ -69,7 +69,7 @@ def map_rows(
     rows_at_once: int = _ROWS_AT_ONCE,
 ) -> DataFrame:
     """Stream each partition's rows, as tuples, through a generator of tuples."""
-    _prefer_small_batches(rows.sparkSession)
+    prefer_small_batches(rows.sparkSession)
     struct_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct_type)
 
@@ -105,12 +105,6 @@ def map_groups(
     return map_rows(spread(keys_first, keys).sortWithinPartitions(*keys), run, schema, 2048)
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """A task holds several copies of a batch off the heap. A session's own size is respected."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
-
-
 def _values(column: pa.Array) -> list:
     if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
         return [row.values.to_numpy(False) if row.is_valid else None for row in column]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopmill.operators.skew import lookup_join
+from shopmill.session import prefer_small_batches
 from shopmill.sources.workspace import materialize
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
@@ -44,6 +45,7 @@ def key_census(pages: DataFrame, by: Sequence[str] = (), enter_lists: bool = Fal
     are of kind ``number``. With ``enter_lists``, a list's entries are counted too, under a null
     key.
     """
+    prefer_small_batches(pages.sparkSession)
     by = list(by)
     tally_columns = StructType.fromDDL("keys array<string>, kind string, records bigint")
     schema = StructType([*pages.select(*by).schema, *tally_columns])
@@ -102,10 +104,12 @@ def path_kinds(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _tally_batch(batch: pa.RecordBatch, by: list[str], enter_lists: bool) -> pa.RecordBatch:
+    """Bodies are decoded one at a time, as a Python string can take four times their bytes."""
     first_row_of_group, counts = {}, Counter()
-    for index, page in enumerate(batch.to_pylist()):
-        group_row = first_row_of_group.setdefault(tuple(page[name] for name in by), index)
-        for keys, kind, count in _tally(json.loads(page["body"]), (), enter_lists):
+    groups = [batch[name].to_pylist() for name in by]
+    for index, body in enumerate(batch["body"]):
+        group_row = first_row_of_group.setdefault(tuple(values[index] for values in groups), index)
+        for keys, kind, count in _tally(json.loads(body.as_py()), (), enter_lists):
             counts[group_row, keys, kind] += count
     group_rows = pa.array([row for row, _, _ in counts], pa.int64())
     return pa.record_batch(

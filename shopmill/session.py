@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,6 +47,16 @@ def allow_repeated_json_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python a few megabytes at a time, unless the session has its own batch size.
+
+    A task holds several copies of a batch off the heap. Spark reads this setting when a query runs,
+    so it stays for the rest of the session.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Inside the block, give a setting this value unless the session has its own."""

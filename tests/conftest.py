@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shopmill.operators import json_census
 from shopmill.session import build_session
 from tests.odd_data import OddTables
 from tests.support import AS_IF_LARGE, settings, write_data_dir
@@ -61,3 +62,20 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def as_if_large(spark) -> Iterator[None]:
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def census_short_of_memory(spark, monkeypatch) -> Iterator[None]:
+    """One task gets all pages, the session has no batch size, and a batch of over 10 MiB fails."""
+    tally_batch = json_census._tally_batch
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def tally_if_small(batch, *arguments):
+        if batch.nbytes > 10 * 2**20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return tally_batch(batch, *arguments)
+
+    monkeypatch.setattr(json_census, "_tally_batch", tally_if_small)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", batch_bytes: "64m"}):
+        spark.conf.unset(batch_bytes)
+        yield

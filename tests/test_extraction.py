@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shopmill.plans.extraction import expected_sql, queries, resume, scans, snapshots
+from shopmill.plans.extraction import audits, expected_sql, queries, resume, scans, snapshots
 from shopmill.sources.stored import StoredTable, read_stored
 from shopmill.sources.tables import read_table
 from tests.support import (
@@ -215,3 +215,15 @@ def test_flat_names_without_dots_are_unique(spark, tmp_path):
     folder = write_data_dir(tmp_path, api_pages=[response(1, [record], endpoint="customers")])
     flat = queries.parse_records(spark, folder).drop(*snapshots.ORIGIN).first().asDict()
     assert flat == {"customer_address_nation": "b", "customer_address_nation_": "a"}
+
+
+def long_scan(run_no: int) -> list[dict]:
+    """A complete scan of 160 products, whose made-up descriptions take 16 MB."""
+    bodies = [*(products(n, description="x" * 100_000) for n in range(160)), []]
+    return [response(page, body, run_no=run_no) for page, body in enumerate(bodies, start=1)]
+
+
+def test_drift_in_a_long_scan_is_found_in_small_batches(spark, census_short_of_memory):
+    responses = log_of(spark, response(1, products(1)), response(2, []), *long_scan(run_no=2))
+    expected = [(1, "products", 2, "product.description", 1, "added", None, "string")]
+    assert rows_of(audits.schema_drift(responses)) == expected

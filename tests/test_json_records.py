@@ -1,15 +1,17 @@
 """Classifying JSON bodies, and deriving flat tables from their records."""
 
 import json
+import tracemalloc
 from dataclasses import replace
 from itertools import groupby
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shopmill.functions.json_text import canonical_json, is_empty_value, strict_array_length
-from shopmill.operators.json_census import path_kinds
+from shopmill.operators.json_census import _tally_batch, path_kinds
 from shopmill.operators.json_records import declared_layout, derive_layout, parse_records
 from shopmill.operators.reshape import conform
 from shopmill.sources.workspace import materialize
@@ -245,3 +247,20 @@ def test_path_kinds_count_records_and_do_not_enter_lists(spark):
     pages = pages_of(spark, [{"a": {"b": 1, "B": None}}, {"a": {"b": 2.5}}], [{"a": [{"b": "1"}]}])
     expected = [("a", "array", 1), ("a.B", "null", 1), ("a.b", "number", 2)]
     assert rows_of(path_kinds(pages)) == expected
+
+
+def test_the_census_decodes_one_page_at_a_time():
+    body = json.dumps([{"name": "\N{WRAPPED PRESENT}" + "x" * 10_000}], ensure_ascii=False)
+    batch = pa.record_batch({"shop_id": [1, None] * 200, "body": [body] * 400})
+    tracemalloc.start()
+    try:
+        tallies = _tally_batch(batch, ["shop_id"], enter_lists=False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < batch.nbytes / 4
+    assert rows_of(pa.table(tallies)) == [
+        (shop_id, keys, kind, 200)
+        for shop_id in (None, 1)
+        for keys, kind in [(["name"], "string"), ([], "object")]
+    ]
