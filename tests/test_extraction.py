@@ -227,3 +227,11 @@ def test_drift_in_a_long_scan_is_found_in_small_batches(spark, census_short_of_m
     responses = log_of(spark, response(1, products(1)), response(2, []), *long_scan(run_no=2))
     expected = [(1, "products", 2, "product.description", 1, "added", None, "string")]
     assert rows_of(audits.schema_drift(responses)) == expected
+
+
+def test_a_long_scan_is_published_from_small_batches(spark, tmp_path, census_short_of_memory):
+    cut_short = [response(1, products(1), run_no=2), response(2, None, 500, run_no=2)]
+    responses = log_of(spark, *long_scan(run_no=1), *cut_short)
+    report = snapshots.publish_scans(responses, str(tmp_path)).report()
+    assert rows_of(report) == [(1, "products", 2, "http_error", 1, 160, 1)]
+    assert stored_ids(spark, tmp_path) == [(1, 1, n) for n in range(160)]
