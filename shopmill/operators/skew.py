Match order lines with one outer join per batch

Symptom: stream_order_line_match read 32.1 million rows to match 1.9 million lines and records.
Evidence: Each stored batch was scanned nine times, its records were shuffled for two joins, and all pairs were written out and read twice more to find the unmatched lines.
Fix: One outer join now gives matched and unmatched lines together, each side reading only its own rows; earlier lines meet only the new records near them. For this, lookup_join takes a condition and StoredTable can sort kinds of rows apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 680 -> 652 s, shuffle 2.95 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.32 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2560 -> 2202 s, shuffle 17.96 -> 13.13 GB, spill 0.00 -> 0.00 GB, read 19.09 -> 13.13 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 784 -> 631 s, shuffle 2.79 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.38 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -71,6 +71,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     probe: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to ``lookup``, which has few rows per key.
 
@@ -80,15 +81,25 @@ def lookup_join(
 
     Finding the hot keys takes one pass over the key columns. If ``facts`` is costly to compute,
     pass as ``probe`` a stored table in which the keys are distributed alike.
+
+    With a ``condition``, rows with equal keys only match where it holds too.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if condition is None:
+            return left.join(right, on, how)
+        renamed = {key: f"_lookup_{key}" for key in on}
+        matches = [*(F.col(key) == F.col(renamed[key]) for key in on), condition]
+        return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
     keys = list(keys)
     if is_small(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
+        return join(facts, F.broadcast(lookup), keys)
     hot = hot_keys(facts if probe is None else probe, keys)
     if not hot:
-        return facts.join(lookup, keys, how)
+        return join(facts, lookup, keys)
 
     slices = facts.sparkSession.createDataFrame(
         pa.table({"_key_hash": list(hot), "_slices": list(hot.values())})
@@ -103,7 +114,7 @@ def lookup_join(
     # The salt is a hash of the row and not a random number, so a retried task deals alike.
     row_salt = F.coalesce(F.pmod(F.xxhash64(*facts.columns), "_slices"), F.lit(0))
     every_salt = F.explode(F.sequence(F.lit(0), slice_count - 1))
-    joined = salted(facts, row_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how)
+    joined = join(salted(facts, row_salt), salted(lookup, every_salt), [*keys, "_salt"])
     return joined.drop("_salt")
 
 

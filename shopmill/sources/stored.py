@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,13 +60,21 @@ class StoredTable:
     that Spark replays after a restart, so each batch takes effect exactly once.
 
     With ``sorted_by``, an integer column, the files are sorted so that a few of its values can be
-    read without the rest.
+    read without the rest. Rows that differ in ``grouped_by`` are sorted apart, for a table that
+    holds several kinds of rows and is read one kind at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        sorted_by: str | None = None,
+        grouped_by: Sequence[Column] = (),
+    ):
         self.spark = spark
         self.path = path
         self.sorted_by = sorted_by
+        self.grouped_by = grouped_by
         self._version = 0
 
     def exists(self) -> bool:
@@ -218,7 +226,8 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> str:
         name = f"v{self._version + 1}-{uuid.uuid4().hex[:8]}"
         if self.sorted_by:
-            writer = rows.sortWithinPartitions(self.sorted_by).write.options(**_SORTED_PAGES)
+            ordered = rows.sortWithinPartitions(*self.grouped_by, self.sorted_by)
+            writer = ordered.write.options(**_SORTED_PAGES)
         else:
             writer = rows.write
         writer.parquet(f"{self.path}/{name}")

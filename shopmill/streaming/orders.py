@@ -1,12 +1,13 @@
 """Streaming jobs on order records and order lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopmill.functions.times import epoch, hour_of, seconds_between
 from shopmill.operators.latest import current_records
-from shopmill.operators.skew import lookup_join
+from shopmill.operators.ranges import covering_ranges
+from shopmill.operators.skew import is_small, lookup_join, together_if_small
 from shopmill.plans.sales.orders import sale_time
 from shopmill.sources.stored import StoredTable
 from shopmill.sources.workspace import materialize
@@ -55,21 +56,23 @@ def start_order_line_match(
     and hold back the unmatched lines at the end of the streams.
     """
     spark = order_lines.sparkSession
-    arrivals = StoredTable(spark, f"{output_dir}/order_arrivals", sorted_by="slot")
+    arrivals = StoredTable(
+        spark, f"{output_dir}/order_arrivals", sorted_by="slot", grouped_by=[F.isnull("line_id")]
+    )
     matches = StoredTable(spark, f"{output_dir}/line_matches")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = arrivals.append(batch.distinct().withColumn("batch_id", F.lit(batch_id)), batch_id)
-        nearby = arrivals.read(matching=new.select("slot").distinct().select(_adjacent_slots()))
-        is_earlier = F.col("batch_id") < batch_id
-        pairs = materialize(_pairs(new, nearby).union(_pairs(nearby.where(is_earlier), new)))
-
-        new_lines = new.dropna(subset="line_id").select("line_id", "order_id", "product_id")
-        unmatched = new_lines.join(pairs, "line_id", "left_anti")
-        rows = pairs.drop("batch_id").distinct().unionByName(unmatched, allowMissingColumns=True)
-        no_record = F.lit(None).cast("bigint").alias("record_no")
-        resolved = pairs.where(is_earlier).select("line_id", no_record).distinct()
-        matches.upsert(rows, ["line_id", "record_no"], resolved, batch_id)
+        if matches.exists():
+            earlier = _neighbours(new, arrivals).where(F.col("batch_id") < batch_id)
+            within_reach = new.where(covering_ranges(_slots_around(earlier), "slot"))
+            overdue = materialize(_pairs(earlier, within_reach, "inner"))
+            pairs = _pairs(new, new.unionByName(earlier), "left").union(overdue)
+            no_record = F.lit(None).cast("bigint").alias("record_no")
+            resolved = overdue.select("line_id", no_record).distinct()
+        else:
+            pairs, resolved = _pairs(new, new, "left"), None
+        matches.upsert(_settled(pairs), ["line_id", "record_no"], resolved, batch_id)
 
     lines = order_lines.select("order_id", "received_at", "line_id", "product_id")
     records = order_records.selectExpr("id AS order_id", "received_at", "record_no", "status")
@@ -105,13 +108,25 @@ def _adjacent_slots() -> Column:
     return F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
 
 
-def _pairs(with_lines: DataFrame, with_records: DataFrame) -> DataFrame:
+def _slots_around(rows: DataFrame) -> DataFrame:
+    return rows.select("slot").distinct().select(_adjacent_slots()).distinct()
+
+
+def _neighbours(new: DataFrame, arrivals: StoredTable) -> DataFrame:
+    """The stored arrivals that lie close enough to a new one to match it."""
+    nearby = arrivals.read(matching=together_if_small(materialize(_slots_around(new))))
+    # An outer join cannot broadcast its lines, so a few of them would have all of this shuffled.
+    orders = new.select("order_id")
+    return lookup_join(nearby, orders, ["order_id"], "left_semi") if is_small(orders) else nearby
+
+
+def _pairs(with_lines: DataFrame, with_records: DataFrame, how: str) -> DataFrame:
     """Match the lines among one set of arrivals with the records among another.
 
     The hour of arrival is part of the join key, so a busy order's rows only meet their neighbours.
     """
-    lines = with_lines.dropna(subset="line_id").drop("record_no", "status")
-    records = with_records.dropna(subset="record_no").select(
+    lines = with_lines.where("line_id IS NOT NULL").drop("record_no", "status", "batch_id")
+    records = with_records.where("record_no IS NOT NULL").select(
         "order_id",
         _adjacent_slots(),
         "record_no",
@@ -119,9 +134,20 @@ def _pairs(with_lines: DataFrame, with_records: DataFrame) -> DataFrame:
         F.col("received_at").alias("recorded_at"),
     )
     line_time, record_time = F.col("received_at"), F.col("recorded_at")
+    is_close = F.abs(line_time - record_time) <= F.make_dt_interval(secs=F.lit(MATCH_SECONDS))
     gap = seconds_between(record_time, line_time).alias("gap_seconds")
-    return (
-        lookup_join(lines, records, ["order_id", "slot"])
-        .where(F.abs(line_time - record_time) <= F.make_dt_interval(secs=F.lit(MATCH_SECONDS)))
-        .select("line_id", "record_no", "order_id", "product_id", "status", gap, "batch_id")
+    joined = lookup_join(lines, records, ["order_id", "slot"], how, condition=is_close)
+    return joined.select("line_id", "record_no", "order_id", "product_id", "status", gap)
+
+
+def _settled(pairs: DataFrame) -> DataFrame:
+    """Each match once, and the rows without a record only for lines that have no match at all."""
+    matches_first = (
+        Window.partitionBy("line_id")
+        .orderBy(F.asc_nulls_last("record_no"), "order_id", "product_id", "status", "gap_seconds")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    is_first_copy = F.row_number().over(matches_first) == F.rank().over(matches_first)
+    has_no_match = F.count("record_no").over(matches_first) == 0
+    stays = F.when(F.isnull("record_no"), has_no_match).otherwise(is_first_copy)
+    return pairs.withColumn("stays", stays).where("stays").drop("stays")

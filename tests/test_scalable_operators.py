@@ -45,6 +45,16 @@ def test_salted_join_equals_the_plain_one(spark, skewed, as_if_large, how):
     assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_with_a_condition_equals_the_plain_one(spark, skewed, as_if_large, how):
+    lookup = frame(spark, "key int, below int", [(7, 50), (7, 90), (8, 0), (None, 600)])
+    condition = F.col("n") < F.col("below")
+    joined = lookup_join(skewed, lookup, ["key"], how, condition=condition)
+    plain = skewed.join(lookup, [skewed.key == lookup.key, condition], how).drop(lookup.key)
+    assert "_salt" in physical_plan(joined)
+    assert rows_of(joined) == rows_of(plain)
+
+
 @pytest.fixture
 def keyed_by_struct(spark, skewed):
     """Facts whose struct key has a field that cannot be null, and a lookup in which it can."""

@@ -12,6 +12,7 @@ from shopmill.sources.stored import StoredTable, read_stored
 from shopmill.streaming import expected_sql, orders, pages, products
 from shopmill.streaming.runner import read_inbox
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     response,
     rows_of,
@@ -202,3 +203,51 @@ def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path
         return work_done(spark, lambda: feed.deliver(**history([*late, length])))["read"]
 
     assert rows_read(50_000) < 2 * rows_read(5000)
+
+
+def test_matching_reads_a_batch_a_few_times_and_stores_no_pairs_on_the_way(spark, tmp_path):
+    feed, length = Feed(spark, tmp_path, "line_matches"), 40_000
+    feed.deliver(**history(range(length)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        work = work_done(spark, lambda: feed.deliver(**history(range(length, 2 * length))))
+    arrived, matched = 2 * length, length
+    assert work["read"] < 5 * arrived
+    assert work["written"] < 1.1 * (arrived + matched)
+
+
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_matching_with_null_keys_repeated_ids_and_an_empty_delivery(spark, tmp_path, session):
+    def line(line_id, order_id, seconds) -> dict:
+        time = None if seconds is None else NOON + timedelta(seconds=seconds)
+        return {"line_id": line_id, "order_id": order_id, "received_at": time}
+
+    def record(record_no, order_id, seconds) -> dict:
+        time = NOON + timedelta(seconds=seconds)
+        return {"record_no": record_no, "id": order_id, "received_at": time}
+
+    def matches_after(lines: list[dict], records: list[dict]) -> list[tuple]:
+        with settings(spark, session):
+            matches = feed.deliver(order_lines=lines, order_records=records)
+            return rows_of(matches.select("line_id", "record_no", "gap_seconds"))
+
+    feed = Feed(spark, tmp_path, "line_matches")
+    one_id = [line(1, 5, 0), line(1, 5, 0), line(1, 5, 0.5), line(1, 6, 0)]
+    with_nulls = [line(None, 5, 0), line(2, None, 0), line(3, 5, None)]
+    records = [record(1, 5, 0), record(2, None, 0), record(None, 7, 0), record(3, 7, 3600.5)]
+    first = [(1, 1, 0), (2, None, None), (3, None, None), (4, None, None)]
+    assert matches_after([*one_id, *with_nulls, line(4, 7, 0)], records) == first
+    assert matches_after([], []) == first
+
+    again = [line(1, 5, 0), line(2, None, 0), line(4, 7, 0), line(5, 7, 1)]
+    second = [*first[:3], (4, 4, 3600), (5, 3, -3599)]
+    assert matches_after(again, [record(1, 5, 0), record(4, 7, -3600)]) == second
+
+
+def test_a_few_late_lines_do_not_shuffle_the_other_orders_of_their_hour(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "line_matches")
+    records = [{"record_no": n, "id": n, "received_at": NOON} for n in range(40_000)]
+    late = [{"line_id": 1, "order_id": 7, "received_at": NOON}]
+    feed.deliver(order_records=records)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert work_done(spark, lambda: feed.deliver(order_lines=late))["shuffled"] < 1000
+    assert rows_of(feed.run().select("line_id", "record_no")) == [(1, 7)]
