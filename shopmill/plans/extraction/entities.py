@@ -1,16 +1,17 @@
 """Products, customers and orders with fixed columns, whatever else the shops happen to send."""
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.functions.columns import named
 from shopmill.operators.json_records import declared_layout, parse_records
 from shopmill.operators.latest import latest_per_key
 from shopmill.operators.reshape import conform
 from shopmill.operators.skew import lookup_join
 from shopmill.plans.catalog.cleaning import or_unspecified
-from shopmill.plans.extraction.scans import ENVELOPES, SERIES
+from shopmill.plans.extraction.scans import ENVELOPES
 from shopmill.plans.extraction.snapshots import ORIGIN, snapshot_contents
 from shopmill.sources.tables import CATEGORIES_TYPE
 from shopmill.sources.workspace import materialize
@@ -50,10 +51,10 @@ KNOWN_COLUMNS = {
 }
 
 
-def known_columns(snapshot: DataFrame, endpoint: str) -> DataFrame:
-    """A raw snapshot's origin and known columns, uncleaned. One that no record has is null."""
-    conformed = conform(snapshot, _known_types(endpoint), keep=ORIGIN)
-    return conformed.toDF(*ORIGIN, *KNOWN_COLUMNS[endpoint])
+def known_columns(snapshot: DataFrame, endpoint: str, keep: Sequence[str] = ()) -> DataFrame:
+    """A raw snapshot's origin, ``keep`` and known columns, uncleaned. An absent one is null."""
+    conformed = conform(snapshot, _known_types(endpoint), keep=[*ORIGIN, *keep])
+    return conformed.toDF(*ORIGIN, *keep, *KNOWN_COLUMNS[endpoint])
 
 
 def parse_known_columns(pages: DataFrame, endpoint: str) -> DataFrame:
@@ -65,16 +66,10 @@ def parse_known_columns(pages: DataFrame, endpoint: str) -> DataFrame:
 
 def snapshot_inventory(snapshots: dict[str, DataFrame]) -> DataFrame:
     """Per endpoint and shop with rows: the stored run, records, distinct ids and filled columns."""
-    ids = (
-        known_columns(rows, name).select("shop_id", F.lit(name).alias("endpoint"), "run_no", "id")
-        for name, rows in snapshots.items()
-    )
-    counts = reduce(DataFrame.union, ids).groupBy(*SERIES).agg(
-        F.max("run_no").alias("stored_run_no"), F.count_distinct("id").alias("ids")
-    )
-    return counts.join(snapshot_contents(snapshots), SERIES).select(
-        "endpoint", "shop_id", "stored_run_no", "records", "ids", "filled_columns"
-    )
+    outlines = {name: _outline(rows, name) for name, rows in snapshots.items()}
+    totals = {"stored_run_no": F.max("run_no"), "records": F.sum("records"), "ids": F.sum("ids")}
+    contents = snapshot_contents(outlines, totals)
+    return contents.select("endpoint", "shop_id", *totals, "filled_columns")
 
 
 def unnest_order_lines(pages: DataFrame) -> DataFrame:
@@ -117,6 +112,28 @@ def unnest_order_lines(pages: DataFrame) -> DataFrame:
     )
 
 
+def _outline(snapshot: DataFrame, endpoint: str) -> DataFrame:
+    """In one pass, a row for each id of a shop and for each set of columns that its records fill.
+
+    A distinct count beside the other counts would keep a counter per id and column instead.
+    """
+    has_value = [named(name).isNotNull() for name in snapshot.columns if name not in ORIGIN]
+    flagged = snapshot.withColumn("filled", F.array(*has_value).cast("array<boolean>"))
+    filled = F.col("filled")
+    return (
+        known_columns(flagged, endpoint, keep=["filled"])
+        .groupingSets([["shop_id", "id"], ["shop_id", "filled"]], "shop_id", "id", "filled")
+        .agg(F.max("run_no").alias("run_no"), F.count("*").alias("records"))
+        .select(
+            "shop_id",
+            "run_no",
+            F.when(filled.isNotNull(), F.col("records")).alias("records"),
+            F.col("id").isNotNull().cast("int").alias("ids"),
+            *(F.when(filled[n], True).alias(f"column_{n}") for n in range(len(has_value))),
+        )
+    )
+
+
 def _known_types(endpoint: str) -> dict[str, str]:
     """The known columns' types by their dotted names in a raw snapshot."""
     return {f"{ENVELOPES[endpoint]}.{path}": ddl for path, ddl in KNOWN_COLUMNS[endpoint].values()}

@@ -7,11 +7,11 @@ answered to its end or refused, so an HTTP error leaves a shop with the pages be
 erases nothing.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.concurrency import run_together
@@ -47,6 +47,9 @@ TEXT_PATHS = ("product.price",)
 
 _PUBLISHED_PAGES = "published_pages"
 
+# Parquet skips rows in blocks, by default of 20,000, so each endpoint would read all the bodies.
+_SMALL_BLOCKS = {"parquet.page.row.count.limit": "64"}
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -180,15 +183,22 @@ def newest_scans(scans: DataFrame, stop_reasons: Collection[str]) -> DataFrame:
     return eligible.groupBy(*SERIES).agg(F.max("run_no").alias("run_no"))
 
 
-def snapshot_contents(snapshots: dict[str, DataFrame]) -> DataFrame:
-    """Per shop and endpoint: stored pages, records, and columns with at least one value."""
+def snapshot_contents(
+    snapshots: dict[str, DataFrame], totals: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Per shop and endpoint: stored pages, records, and columns with at least one value.
+
+    For snapshots that are partly summed up already, ``totals`` has the aggregate for each column
+    of subtotals. These then take the place of the pages and records.
+    """
+    no_values = [*ORIGIN, *(totals or {})]
+    totals = totals or {"pages": F.count_if(F.col("pos") == 0), "records": F.count("*")}
 
     def contents(endpoint: str, snapshot: DataFrame) -> DataFrame:
-        value_counts = [F.count(named(name)) for name in snapshot.columns if name not in ORIGIN]
+        value_counts = [F.count(named(name)) for name in snapshot.columns if name not in no_values]
         return snapshot.groupBy("shop_id").agg(
             F.lit(endpoint).alias("endpoint"),
-            F.count_if(F.col("pos") == 0).alias("pages"),
-            F.count("*").alias("records"),
+            *(total.alias(name) for name, total in totals.items()),
             F.size(F.array_remove(F.array(F.lit(0), *value_counts), 0)).alias("filled_columns"),
         )
 
@@ -216,7 +226,8 @@ def _publish(
         pages = _pages_of(responses, ledger, newer).unionByName(unchanged)
     else:
         pages = _pages_of(responses, ledger, newest)
-    stored = parquet_snapshot(pages.sortWithinPartitions("endpoint"), output_dir, _PUBLISHED_PAGES)
+    by_endpoint = pages.sortWithinPartitions("endpoint")
+    stored = parquet_snapshot(by_endpoint, output_dir, _PUBLISHED_PAGES, _SMALL_BLOCKS)
     return _write_snapshots(stored, endpoints, output_dir)
 
 

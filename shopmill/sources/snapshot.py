@@ -10,7 +10,7 @@ deleted: it moves to ``_replaced/``, where its owner can restore or discard it.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +23,18 @@ log = logging.getLogger(__name__)
 _OWN_MARK = f"_written_by_{uuid.uuid4().hex}"
 
 
-def parquet_snapshot(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+def parquet_snapshot(
+    rows: DataFrame, output_dir: str, name: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Store ``rows`` as ``<output_dir>/<name>.parquet`` in place of any earlier ones.
 
     Returns them as stored. DataFrames that read the earlier table must not be used afterwards.
+    ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     table, outgoing = _paths(output_dir, name)
     with files.temporary_folder(spark, output_dir, prefix="_draft-") as draft:
-        rows.write.parquet(f"{draft}/rows")
+        rows.write.options(**(options or {})).parquet(f"{draft}/rows")
         files.create_text(spark, f"{draft}/rows/{_OWN_MARK}", "")
         if has_snapshot(spark, output_dir, name):
             _retire(spark, output_dir, name)

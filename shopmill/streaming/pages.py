@@ -19,6 +19,7 @@ from shopmill.plans.extraction.scans import (
     record_texts,
     summarize_scans,
 )
+from shopmill.session import default_setting
 from shopmill.sources.stored import StoredTable
 from shopmill.sources.workspace import materialize
 from shopmill.streaming.runner import start_batches, without_copies
@@ -26,6 +27,8 @@ from shopmill.streaming.runner import start_batches, without_copies
 # The restart point of a scan that nothing is known about yet.
 _FROM_THE_TOP = {"start": 1, "earlier_stop": 1, "earlier_records": 0}
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def start_page_landing(
     responses: DataFrame, output_dir: str, interval: str | None = None
@@ -40,10 +43,14 @@ def start_page_landing(
     rejected = StoredTable(spark, f"{output_dir}/rejected_responses")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = materialize(classify_responses(batch), spark=spark)
-        pages = classified.where(F.col("outcome") == HAS_RECORDS)
+        has_failed = ~F.col("outcome").isin(HAS_RECORDS, EMPTY)
+        marked = classify_responses(batch).withColumn("failed", has_failed)
+        # A task that reaches this limit sorts its bodies first, so it has to be above two folders.
+        with default_setting(batch.sparkSession, _OPEN_FILES_SETTING, "3"):
+            classified = materialize(marked, partition_by=["failed"], spark=spark)
+        pages = classified.where(~F.col("failed") & (F.col("outcome") == HAS_RECORDS))
         records = record_texts(pages.select(*RESPONSE, "fetched_at", "body"))
-        failures = classified.where(~F.col("outcome").isin(HAS_RECORDS, EMPTY)).drop("records")
+        failures = classified.where("failed").drop("records", "failed")
         run_together(
             spark,
             lambda: landed.append(records, batch_id),

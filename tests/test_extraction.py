@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmill.plans.extraction import audits, expected_sql, queries, resume, scans, snapshots
+from shopmill.plans.extraction.entities import snapshot_inventory
 from shopmill.sources.stored import StoredTable, read_stored
 from shopmill.sources.tables import read_table
 from tests.support import (
@@ -16,6 +17,7 @@ from tests.support import (
     rows_of,
     run_sql,
     table,
+    work_done,
     write_data_dir,
 )
 
@@ -165,6 +167,39 @@ def test_reloads_keep_other_shops_and_leave_plain_parquet_without_copies(spark,
     assert sorted(path.name for path in tmp_path.iterdir()) == tables
 
 
+def test_an_endpoint_reads_its_own_pages_and_the_inventory_each_record_once(spark, tmp_path):
+    pages = 2000
+    log = [
+        response(page, [{key: {"id": page}}] if page <= pages else [], endpoint=endpoint)
+        for endpoint, key in scans.ENVELOPES.items()
+        for page in range(1, pages + 2)
+    ]
+    written = snapshots.apply_reload(log_of(spark, *log), str(tmp_path))
+    orders = read_table(spark, str(tmp_path), "published_pages").where("endpoint = 'orders'")
+    assert work_done(spark, snapshot_inventory(written).collect)["read"] == 3 * pages
+    assert work_done(spark, orders.collect)["read"] < 1.5 * pages
+
+
+def test_reloads_count_null_and_repeated_ids_and_records_without_columns(spark, tmp_path):
+    def scan(endpoint: str, shop_id: int, run_no: int, records: list) -> list[dict]:
+        origin = {"endpoint": endpoint, "shop_id": shop_id, "run_no": run_no}
+        return [response(1, records, **origin), response(2, [], **origin)]
+
+    repeated = [*products(1, 1, name="a"), *products("1.0", brand="b"), *products(None, stock=0)]
+    unwrapped = [{"id": 1, "ids": 2, "filled": False, "records": 3, "column_0": None}]
+    log = [
+        *scan("products", 1, 1, [*repeated, {}, None]),
+        *scan("products", 2, 1, products(None, None)),
+        *scan("customers", 1, 1, unwrapped),
+        *scan("orders", 1, 1, [{}, {}]),
+        *scan("products", 1, 2, []),
+    ]
+    report = queries.reload_raw_snapshots(spark, write_data_dir(tmp_path, api_pages=log * 2))
+    kept = [("customers", 1, 1, 1, 0, 4), ("orders", 1, 1, 2, 0, 0), ("products", 2, 1, 2, 0, 0)]
+    expected = [(run_no, *row) for run_no in (1, 2) for row in kept]
+    assert rows_of(report) == sorted([(1, "products", 1, 1, 6, 1, 4), *expected])
+
+
 def test_a_reload_builds_on_a_full_extraction(spark, tmp_path):
     first = log_of(spark, response(1, products(10)), response(2, []))
     second = log_of(spark, response(1, products(20), shop_id=2), response(2, [], shop_id=2))

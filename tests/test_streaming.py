@@ -110,6 +110,24 @@ def test_failed_responses_are_quarantined_once(spark, tmp_path):
     assert rows_of(rejected.select("page", "outcome")) == expected
 
 
+def test_landing_and_quarantine_each_read_only_their_own_responses(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "landed_records")
+    rows = [response(page, "[1]", 200 if page % 10 else 500) for page in range(1000)]
+    assert work_done(spark, lambda: feed.deliver(api_pages=rows))["read"] == 2 * len(rows)
+
+
+def test_landing_takes_empty_batches_null_keys_and_batches_of_one_kind(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "landed_records")
+    assert rows_of(feed.deliver()) == []
+    assert rows_of(feed.deliver(api_pages=[response(None, None)] * 2)) == []
+    records = [{"product": {"id": 7}}, {"product": {"id": 7}}, None]
+    landed = feed.deliver(api_pages=[response(1, records, shop_id=None)] * 2)
+    expected = [(None, 0, 7), (None, 1, 7), (None, 2, None)]
+    assert rows_of(landed.select("shop_id", "pos", "record_id")) == expected
+    rejected = read_stored(spark, str(tmp_path / "out"), "rejected_responses")
+    assert rejected.toArrow().to_pylist() == [response(None, None) | {"outcome": "bad_body"}]
+
+
 def test_retries_repair_and_break_a_scan_and_a_stray_page_starts_one(spark, tmp_path):
     feed = Feed(spark, tmp_path, "scan_progress")
 
