@@ -166,7 +166,10 @@ def apply_reload(
     The rows of all other shops stay, and applying the same responses again changes nothing.
     """
     ledger = page_ledger(responses)
-    newest = materialize(newest_scans(summarize_scans(ledger), REPLACING_STOPS))
+    newest = newest_scans(summarize_scans(ledger.where("is_stop")), REPLACING_STOPS)
+    # Later reloads store their scans after comparing them with the published ones.
+    if not has_snapshot(responses.sparkSession, output_dir, _PUBLISHED_PAGES):
+        newest = materialize(newest)
     return _publish(responses, ledger, newest, output_dir, endpoints)
 
 
@@ -216,9 +219,11 @@ def _publish(
     spark = responses.sparkSession
     if has_snapshot(spark, output_dir, _PUBLISHED_PAGES):
         earlier = read_table(spark, output_dir, _PUBLISHED_PAGES)
-        earlier_runs = _scans_in(earlier).withColumnRenamed("run_no", "earlier_run_no")
+        earlier_runs = _scans_in(earlier).dropna().withColumnRenamed("run_no", "earlier_run_no")
         newer = materialize(
-            newest.join(earlier_runs, SERIES, "left")
+            newest.unionByName(earlier_runs, allowMissingColumns=True)
+            .groupBy(*SERIES)
+            .agg(F.max("run_no").alias("run_no"), F.max("earlier_run_no").alias("earlier_run_no"))
             .where("earlier_run_no IS NULL OR run_no >= earlier_run_no")
             .select(*SCAN)
         )

@@ -12,6 +12,7 @@ from shopmill.sources.stored import StoredTable, read_stored
 from shopmill.sources.tables import read_table
 from tests.support import (
     assert_matches_sql,
+    physical_plan,
     products,
     response,
     rows_of,
@@ -200,6 +201,40 @@ def test_reloads_count_null_and_repeated_ids_and_records_without_columns(spark,
     assert rows_of(report) == sorted([(1, "products", 1, 1, 6, 1, 4), *expected])
 
 
+def test_a_reload_chooses_its_scans_in_one_step_without_a_join(spark, tmp_path, monkeypatch):
+    plans, materialize = [], snapshots.materialize
+
+    def note_and_materialize(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(snapshots, "materialize", note_and_materialize)
+    for run_no in (1, 2):
+        pages = [response(1, products(7), run_no=run_no), response(2, [], run_no=run_no)]
+        snapshots.apply_reload(log_of(spark, *pages), str(tmp_path), ["products"])
+        assert len(plans) == run_no and "Join" not in plans[-1]
+    assert stored_ids(spark, tmp_path) == [(1, 2, 7)]
+
+
+def test_reloads_with_null_keys_stale_runs_and_unfinished_scans(spark, tmp_path, as_if_large):
+    def scan(shop_id: int | None, run_no: int | None, *answers: tuple) -> list[dict]:
+        pages = enumerate([(products(7), 200), *answers], 1)
+        return [response(n, *answer, shop_id=shop_id, run_no=run_no) for n, answer in pages]
+
+    def stored_after(*logged: list[dict]) -> list[tuple]:
+        rows = [row for responses in logged for row in responses * 2]
+        written = snapshots.apply_reload(log_of(spark, *rows), str(tmp_path), ["products"])
+        return rows_of(written["products"].select("shop_id", "run_no"))
+
+    end, refusal, no_body = ([], 200), (None, 500), (None, 200)
+    assert stored_after() == []
+    first = [scan(shop_id, 2, end) for shop_id in (None, 1, 2, 3, 4)]
+    assert stored_after(*first) == [(1, 2), (2, 2), (3, 2), (4, 2)]
+    ignored = [scan(None, 3, end), scan(1, 1, end), scan(2, None, end), scan(3, 3, no_body, end)]
+    successive = [scan(4, 3, end), scan(4, 4, refusal), scan(4, 5)]
+    assert stored_after(*ignored, *successive) == [(1, 2), (2, 2), (3, 2), (4, 4)]
+
+
 def test_a_reload_builds_on_a_full_extraction(spark, tmp_path):
     first = log_of(spark, response(1, products(10)), response(2, []))
     second = log_of(spark, response(1, products(20), shop_id=2), response(2, [], shop_id=2))
