@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopmill.concurrency import run_together
+from shopmill.functions.json_text import is_empty_value
 from shopmill.operators.ranges import covering_ranges
 from shopmill.operators.skew import has_hot_key, lookup_join
 from shopmill.plans.extraction.scans import (
@@ -28,6 +29,7 @@ from shopmill.streaming.runner import start_batches, without_copies
 _FROM_THE_TOP = {"start": 1, "earlier_stop": 1, "earlier_records": 0}
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_ROW_GROUP_SETTING = "parquet.block.size"
 
 
 def start_page_landing(
@@ -43,12 +45,18 @@ def start_page_landing(
     rejected = StoredTable(spark, f"{output_dir}/rejected_responses")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        has_failed = ~F.col("outcome").isin(HAS_RECORDS, EMPTY)
-        marked = classify_responses(batch).withColumn("failed", has_failed)
-        # A task that reaches this limit sorts its bodies first, so it has to be above two folders.
-        with default_setting(batch.sparkSession, _OPEN_FILES_SETTING, "3"):
+        # Empty pages go to neither table. A filter on the outcome would parse each body again.
+        is_empty = (F.col("status") == 200) & is_empty_value(F.col("body"))
+        kept = classify_responses(batch.where(~is_empty.eqNullSafe(True)))
+        marked = kept.withColumn("failed", F.col("outcome") != HAS_RECORDS)
+        with (
+            # A task that reaches this limit sorts its bodies, so it has to be above two folders.
+            default_setting(batch.sparkSession, _OPEN_FILES_SETTING, "3"),
+            # Each of the two open files buffers a row group, so each gets half the usual size.
+            default_setting(batch.sparkSession, _ROW_GROUP_SETTING, str(64 * 2**20)),
+        ):
             classified = materialize(marked, partition_by=["failed"], spark=spark)
-        pages = classified.where(~F.col("failed") & (F.col("outcome") == HAS_RECORDS))
+        pages = classified.where(~F.col("failed"))
         records = record_texts(pages.select(*RESPONSE, "fetched_at", "body"))
         failures = classified.where("failed").drop("records", "failed")
         run_together(

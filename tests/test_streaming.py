@@ -116,6 +116,23 @@ def test_landing_and_quarantine_each_read_only_their_own_responses(spark, tmp_pa
     assert work_done(spark, lambda: feed.deliver(api_pages=rows))["read"] == 2 * len(rows)
 
 
+def test_empty_pages_are_read_once_and_never_stored(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "landed_records")
+    rows = [response(page, "[]" if page % 10 else "[1]") for page in range(1000)]
+    work = work_done(spark, lambda: feed.deliver(api_pages=rows))
+    assert (work["read"], work["written"]) == (1000 + 100, 2 * 100)
+
+
+def test_an_empty_page_counts_as_seen_and_an_empty_failure_is_quarantined(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "landed_records")
+    answers = [("[]", 200), (" null ", 200), ("[]", 500), ("[]", None), (None, 200), ("", 200)]
+    feed.deliver(api_pages=[response(page, *answer) for page, answer in enumerate(answers)])
+    assert rows_of(feed.deliver(api_pages=[response(0, "[1]")])) == []
+    rejected = read_stored(spark, str(tmp_path / "out"), "rejected_responses")
+    expected = [(2, "http_error"), (3, "no_response"), (4, "bad_body"), (5, "bad_body")]
+    assert rows_of(rejected.select("page", "outcome")) == expected
+
+
 def test_landing_takes_empty_batches_null_keys_and_batches_of_one_kind(spark, tmp_path):
     feed = Feed(spark, tmp_path, "landed_records")
     assert rows_of(feed.deliver()) == []
